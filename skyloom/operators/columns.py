@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from skyloom.functions.text import MAX_QUERY_LENGTH, MIN_QUERY_LENGTH, is_query_text
 from skyloom.parameters import require_number
@@ -13,7 +15,10 @@ from skyloom.parameters import require_number
 def filter_below(df: DataFrame, col: str, threshold: float) -> DataFrame:
     """Keep the rows strictly below a threshold; equal, null and NaN values drop out."""
     require_number(threshold, "threshold")
-    return df.where(F.col(col) < F.lit(threshold))
+    if isinstance(df.schema[col].dataType, IntegralType) and abs(threshold) < 2**63:
+        # The same rows pass, but only a comparison of integers reaches the Parquet scan.
+        return df.where(F.col(col) < math.ceil(threshold))
+    return df.where(F.col(col) < float(threshold))
 
 
 def align_by_name(df: DataFrame, schema: StructType) -> DataFrame:
