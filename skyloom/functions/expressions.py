@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,12 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def hash_is_among(column: str, hashes: Iterable[int]) -> Column:
+    """Say whether a column's ``xxhash64`` is one of some numbers; as SQL text, any number costs one JVM call."""
+    listed = ", ".join(f"{value}L" for value in sorted(hashes))
+    return F.expr(f"xxhash64(`{column}`) IN ({listed})" if listed else "false")
+
+
 def using(value: Column, expression: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once per row, however often ``expression`` refers to it."""
     return F.get(F.transform(F.array(value), expression), 0)

@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, Str
 from skyloom.functions.expressions import ColumnOrName, as_column, using
 
 INTEGER_LITERAL = r"\A-?(0|[1-9][0-9]*)\z"
+# Where a parsed document holds its object.
+_OBJECT = "$[0]"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -25,27 +27,29 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def json_object(text: ColumnOrName) -> Column:
-    """Parse a text that is exactly one strict JSON object; anything else gives null."""
+    """Parse a text that is exactly one strict JSON object, for the functions below; anything else gives null."""
     text = as_column(text)
     # The parser stops after the first value. In "[<text>,<its hash>]" the hash comes second
     # only if the text is one complete value with nothing after it.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    intact = using(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair))
+    return F.when(text.startswith("{") | text.rlike(r"\A\s+\{"), intact)
 
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.when(text.rlike(r"\A\s*\{"), using(sealed, unseal))
+def _path_of(key: str) -> str:
+    return f'{_OBJECT}["{key}"]'
 
 
 def json_keys(document: Column) -> Column:
     """Return the top-level keys of a parsed object."""
-    return F.map_keys(F.try_variant_get(document, "$", "map<string, variant>"))
+    # Values that are no arrays are skipped instead of being copied.
+    return F.map_keys(F.try_variant_get(document, _OBJECT, "map<string, array<binary>>"))
 
 
 def json_field(document: Column, key: str) -> Column:
     """Return a key's value as VARIANT: SQL null if the key is missing, JSON null if its value is."""
-    return F.try_variant_get(document, f'$["{key}"]', "variant")
+    return F.try_variant_get(document, _path_of(key), "variant")
 
 
 def has_value(document: Column, key: str) -> Column:
@@ -83,12 +87,12 @@ def _typed(value: Column, path: str, data_type: DataType) -> Column:
 
 def json_typed(document: Column, key: str, data_type: DataType) -> Column:
     """Return a key's value as ``data_type``. Nothing is coerced: each part of another JSON type is null."""
-    return _typed(document, f'$["{key}"]', data_type)
+    return _typed(document, _path_of(key), data_type)
 
 
 def json_elements(document: Column, key: str) -> Column:
     """Return the elements of a key's array, each as JSON text; null if the value is no array."""
-    return F.transform(F.try_variant_get(document, f'$["{key}"]', "array<variant>"), lambda value: F.to_json(value))
+    return F.transform(F.try_variant_get(document, _path_of(key), "array<variant>"), lambda value: F.to_json(value))
 
 
 def json_quoted_integer(document: Column, key: str, data_type: IntegralType) -> Column:

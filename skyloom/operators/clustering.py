@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.operators.matrices import as_matrix, as_packed, nearest_centre, sum_rows
+from skyloom.operators.matrices import as_matrix, as_packed, in_blocks, nearest_centre, sum_rows
 from skyloom.operators.vectors import collect_sums
 
 # Centres are broadcast. This many take 384 MiB and are the square root of 100 TB of vectors.
@@ -34,13 +35,14 @@ def _move_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     k, dim = centres.shape
 
     def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, totals = np.empty(0, np.int64), np.empty((0, dim + 1))
-        for batch in batches:
+        totals = defaultdict(float)
+        for batch in in_blocks(batches):
             matrix = as_matrix(batch["vec"])
-            counted = np.column_stack([matrix, np.ones(len(matrix))])
             nearest, _ = nearest_centre(matrix, shared.value)
-            cells, totals = sum_rows(np.concatenate([cells, nearest]), np.vstack([totals, counted]))
-        yield pa.record_batch({"key": cells, "vec": as_packed(totals)})
+            for cell, total in zip(*sum_rows(nearest, np.column_stack([matrix, np.ones(len(matrix))]))):
+                totals[cell] += total
+        if totals:
+            yield pa.record_batch({"key": list(totals), "vec": as_packed(np.array(list(totals.values())))})
 
     totals = collect_sums(vectors.mapInArrow(sum_cells, "key bigint, vec binary"), k, dim + 1)
     shared.unpersist()

@@ -6,9 +6,10 @@ import math
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyloom.functions.expressions import hash_is_among
 from skyloom.session import shuffle_width
 
 SPLIT_BYTES = 128 << 20
@@ -37,6 +38,13 @@ class HotKeys(NamedTuple):
     hashes: list[int]
     parts: int
 
+    def parts_of(self, key: str) -> Column:
+        return F.when(hash_is_among(key, self.hashes), self.parts).otherwise(1)
+
+    def salt(self, key: str, salt_by: str) -> Column:
+        """Return the part of its key that a row belongs to."""
+        return F.pmod(F.hash(salt_by), self.parts_of(key))
+
 
 def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
     """Estimate the most frequent keys; any other key holds less than one task's share of the rows."""
@@ -59,7 +67,6 @@ def lookup(
     hot = hot or find_hot_keys(facts, key)
     if not hot.hashes:
         return facts.join(dimension, key, how)
-    parts = F.expr(f"if(xxhash64(`{key}`) IN ({', '.join(f'{value}L' for value in hot.hashes)}), {hot.parts}, 1)")
-    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), parts))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    salted = facts.withColumn("_salt", hot.salt(key, salt_by))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts_of(key) - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -10,7 +10,6 @@ import numpy as np
 from numpy.typing import ArrayLike
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.matrices import unit_rows
 
 BatchEncoder = Callable[[list[str]], ArrayLike]
 
@@ -33,8 +32,11 @@ def trigram_encoder(texts: list[str]) -> np.ndarray:
     _, examples, kinds = np.unique(trigrams, return_index=True, return_inverse=True)
     digests = b"".join(hashlib.md5(joined[at : at + 3].encode()).digest()[:4] for at in starts[examples].tolist())
     buckets = np.frombuffer(digests, ">u4") % DIMENSION
-    counts = np.bincount(owners * DIMENSION + buckets[kinds], minlength=len(texts) * DIMENSION)
-    return unit_rows(counts.reshape(-1, DIMENSION))
+    slots, counts = np.unique(owners * DIMENSION + buckets[kinds], return_counts=True)
+    lengths = np.sqrt(np.bincount(slots // DIMENSION, counts**2))
+    vectors = np.zeros((len(texts), DIMENSION), np.float32)
+    vectors.flat[slots] = counts / lengths[slots // DIMENSION]
+    return vectors
 
 
 class SentenceModelEncoder:

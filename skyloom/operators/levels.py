@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.operators.distribution import lookup
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, nearest_centre, sum_rows
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, nearest_centre, sum_rows
 from skyloom.operators.vectors import map_vectors, merge_sums, partial_sums
 from skyloom.parameters import require_count
 from skyloom.sources.scratch import materialize
@@ -110,12 +110,12 @@ def level_centres(placed: DataFrame) -> DataFrame:
     """Return every cell of every level with its ``level``, its number of ``vectors`` and their mean as ``centre``."""
 
     def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             matrix = as_matrix(batch["vec"])
             yield partial_sums(batch["key"], np.column_stack([matrix, np.ones(len(matrix))]))
 
     def sum_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (partial_sums(batch["key"], as_matrix(batch["vec"], np.float64)) for batch in batches)
+        return (partial_sums(batch["key"], as_matrix(batch["vec"], np.float64)) for batch in in_blocks(batches))
 
     def to_means(totals: np.ndarray) -> list:
         return [totals[:, -1].astype(np.int64), as_lists((totals[:, :-1] / totals[:, -1:]).astype(np.float32))]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,11 @@ def blocks(length: int, size: int = BLOCK_ROWS) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, length, size))
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut batches into non-empty blocks whose matrices stay in the processor's cache."""
+    return (batch[part] for batch in batches for part in blocks(len(batch), size))
+
+
 def as_matrix(column: pa.Array | pa.ChunkedArray, packed_type: type = np.float32) -> np.ndarray:
     """View a non-empty column of equally long vectors, as lists or as packed bytes, as a matrix."""
     if isinstance(column, pa.ChunkedArray):

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from skyloom.functions.vectors import DIMENSION
 from skyloom.operators.distribution import collect_if_small
 from skyloom.operators.keys import dedupe_by_key
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, close_pairs
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, close_pairs, in_blocks
 from skyloom.operators.ordering import top_k_per_group
 from skyloom.operators.vectors import pack_vectors, usable_vectors
 from skyloom.parameters import require_count, require_number
@@ -33,6 +33,7 @@ DEFAULT_MATCHES = 3
 # Each is 24 MiB of vectors with 384 floats.
 MAX_BROADCAST_QUERIES = 16_384
 TILE_ROWS = 16_384
+SCAN_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ def _scan(
         reach[asking] = lowered
         return asking[left], rows[right], distances
 
-    for batch in filter(len, batches):
+    for batch in in_blocks(batches, SCAN_ROWS):
         points = search.decode(batch["vec"])
         rows = _contenders(search, batch, points)
         if search.shelves:
@@ -159,7 +160,8 @@ def _scan_in_tiles(search: Search, queries: DataFrame, corpus: DataFrame) -> Dat
     def scan_tile(query_rows: pa.Table, corpus_rows: pa.Table) -> pa.Table:
         fields = [*query_rows.select(search.query_keys).schema, *corpus_rows.select(carried).schema]
         result = pa.schema([*(field.with_nullable(True) for field in fields), ("distance", pa.float64())])
-        return pa.Table.from_batches(_scan(search, query_rows, corpus_rows.combine_chunks().to_batches(), carried), result)
+        arranged = (corpus_rows.sort_by("cell_id") if search.shelves else corpus_rows).combine_chunks()
+        return pa.Table.from_batches(_scan(search, query_rows, arranged.to_batches(), carried), result)
 
     query_tiles = tiled(queries, search.query_keys, "_query_part", "_corpus_part")
     corpus_tiles = tiled(corpus, [search.key, "vec"], "_corpus_part", "_query_part")

@@ -1,18 +1,21 @@
 """Row numbers, running totals, runs and medians that never put a whole table or key in one task.
 
-A window needs all rows of its partition in one task. Here the sort order is first cut into
-*slices* of limited size (:func:`with_slices`). Windows run inside a slice, and only a summary
-of each slice is carried over to the next.
+A window needs all rows of its partition in one task. Here the sort order of the table, or of
+each hot key, is first cut into *slices* of limited size (:func:`with_slices`). Windows run
+inside a slice, and only a summary of each slice is carried over to the next.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from skyloom.functions.expressions import ColumnOrName, as_column
+from skyloom.functions.expressions import ColumnOrName, as_column, fields_once, hash_is_among
 from skyloom.operators.keys import nulls_last
 from skyloom.parameters import require_count
 from skyloom.session import shuffle_width
@@ -22,6 +25,8 @@ SLICE = "_slice"
 MIN_SLICE_ROWS = 200
 SLICES_PER_TASK = 16
 MAX_SLICES = 50_000
+# A key that is sampled this often is hot.
+MIN_CUTS_PER_KEY = 3
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -33,27 +38,40 @@ def slice_count(spark: SparkSession, rows: int) -> int:
     return max(1, min(rows // MIN_SLICE_ROWS, SLICES_PER_TASK * shuffle_width(spark), MAX_SLICES))
 
 
-def with_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``_slice``, a number that never falls along the ascending ``order`` and that few rows share.
+def _sample_cuts(df: DataFrame, position: Column) -> list[dict]:
+    """Draw about one position per slice, in ascending order."""
+    rows = max(1, df.count())
+    drawn = df.sample(slice_count(df.sparkSession, rows) / rows, seed=0)
+    return json.loads(drawn.agg(F.to_json(F.sort_array(F.collect_list(position)), _EXACT_TIMES)).first()[0])
 
-    The cuts between slices are sampled now and fixed in the plan, so a retried task puts each
-    row in the same slice. Slice the raw input: filters applied afterwards only shrink slices.
+
+def _count_cuts_passed(df: DataFrame, position: Column, cuts: list[dict]) -> DataFrame:
+    """Set ``_slice`` by binary search, with one projection per halving so that all of it is compiled."""
+    df = df.withColumns({"_position": position, SLICE: F.lit(0)})
+    cuts_type = ArrayType(df.schema["_position"].dataType)
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), cuts_type, _EXACT_TIMES)
+        descend = f"2 * {SLICE} + if(get(_middles, {SLICE}) <= _position, 1, 0)"
+        df = df.withColumns({"_middles": middles}).withColumns({SLICE: F.expr(descend)})
+    return df.drop("_position", "_middles")
+
+
+def with_slices(df: DataFrame, order: Sequence[ColumnOrName], key: str | None = None) -> DataFrame:
+    """Add ``_slice``, a number from 1 that never falls along the ascending ``order`` and that few rows share.
+
+    With a ``key``, that holds within each hot key, and all other keys stay whole in slice 0.
+    The cuts are sampled now and fixed in the plan, so a retried task puts each row in the same
+    slice. Slice the raw input: filters applied afterwards only shrink slices.
     """
-    rows = df.count()
-    slices = slice_count(df.sparkSession, rows)
-    if slices == 1:
-        return df.withColumn(SLICE, F.lit(0))
-    position = F.struct(*(as_column(part).alias(f"c{i}") for i, part in enumerate(order)))
-    sampled = df.sample(slices / rows, seed=0).agg(F.sort_array(F.collect_list(position)).alias("cuts"))
-    cut_count, cuts_json = sampled.select(F.size("cuts"), F.to_json("cuts", _EXACT_TIMES)).first()
-    cuts = F.from_json(F.lit(cuts_json), sampled.schema["cuts"].dataType, _EXACT_TIMES)
-    halving_steps = F.lit([1 << bit for bit in range(cut_count.bit_length(), -1, -1)])
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-    )
-    return df.withColumn(SLICE, cuts_passed)
+    parts = [F.xxhash64(key), *order] if key else order
+    position = F.struct(*(as_column(part).alias(f"c{number}") for number, part in enumerate(parts)))
+    cuts, is_cut = _sample_cuts(df, position), F.lit(True)
+    if key:
+        hot = {value for value, count in Counter(cut["c0"] for cut in cuts).items() if count >= MIN_CUTS_PER_KEY}
+        cuts, is_cut = [cut for cut in cuts if cut["c0"] in hot], hash_is_among(key, hot)
+    # A filter pushed through the search would double in size at every halving.
+    number = fields_once(F.struct(F.when(is_cut, F.col(SLICE) + 1).otherwise(0).alias(SLICE)))
+    return _count_cuts_passed(df, position, cuts).select(*df.columns, number)
 
 
 def with_running(
@@ -68,13 +86,14 @@ def with_running(
     ``order`` must be unique within a key, and keys must not be null. The input is read twice.
     """
     totals, previous = totals or {}, previous or {}
-    group = [SLICE, *keys]
+    group = [*keys, SLICE]
     inside = Window.partitionBy(*group).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(SLICE)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
 
-    summaries = sliced.groupBy(*group).agg(
+    cut_groups = sliced.where(f"{SLICE} > 0").groupBy(*group)
+    summaries = cut_groups.agg(
         *(F.sum(value).alias(name) for name, value in totals.items()),
         *(F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()),
     )
@@ -82,13 +101,17 @@ def with_running(
         *(F.sum(name).over(earlier_slices).alias(name) for name in totals),
         *(F.lag(name).over(across).alias(name) for name in previous),
     )
-    carried = summaries.select(*group, F.when(F.row_number().over(across) > 1, carry).alias("_carry"))
+    carried = summaries.select(*group, carry.alias("_carry"))
+    if keys:
+        joined = sliced.join(carried, group, "left")
+    else:
+        # About MAX_SLICES rows at most are carried. Ranges of slices spare a later sort its shuffle.
+        joined = sliced.join(F.broadcast(carried), group, "left").repartitionByRange(SLICE)
 
     running = {name: F.sum(value).over(so_far) + F.zeroifnull(f"_carry.{name}") for name, value in totals.items()}
     opens_slice = F.row_number().over(inside) == 1
     for name, value in previous.items():
         running[name] = F.when(opens_slice, F.col(f"_carry.{name}")).otherwise(F.lag(value).over(inside))
-    joined = sliced.join(carried.where("_carry IS NOT NULL"), group, "left")
     return joined.select(*sliced.columns, *(value.alias(name) for name, value in running.items()))
 
 
@@ -96,7 +119,7 @@ def sorted_report(df: DataFrame, by: str, tie_break: str, number: str = "report_
     """Sort all rows ascending by ``by``, nulls last, then by the unique ``tie_break``, and number them from 1."""
     order = [*nulls_last(by), tie_break]
     numbered = with_running(with_slices(df, order), [], order, totals={number: F.lit(1)})
-    return numbered.select(number, *df.columns).orderBy(number)
+    return numbered.orderBy(SLICE, number).select(number, *df.columns)
 
 
 def top_k_per_group(
@@ -112,21 +135,25 @@ def top_k_per_group(
 
 
 def _runs_inside_slices(sliced: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    inside = Window.partitionBy(SLICE, key).orderBy(*order)
-    rows = sliced.select(SLICE, key, *order, F.struct(*order).alias("position"), F.struct(*values).alias("value"))
-    marked = rows.withColumns(
-        {
-            "starts": (~F.lag("value").over(inside).eqNullSafe(F.col("value"))).cast("int"),
-            "following": F.lead("position").over(inside),
-        }
-    )
-    numbered = marked.withColumn("piece", F.sum("starts").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(SLICE, key, "piece").agg(
-        F.first("value").alias("value"),
-        F.min("position").alias("first"),
-        F.max("position").alias("last"),
-        F.count("*").alias("rows"),
-        F.max_by("following", "position").alias("following"),
+    """Keep the last row of each run of a slice, numbered as ``piece``; the run before tells where it began."""
+    inside = f"OVER (PARTITION BY `{key}`, {SLICE} ORDER BY {', '.join(order)})"
+    rows = sliced.select(SLICE, key, *order, F.struct(*order).alias("last"), F.struct(*values).alias("value"))
+    ends = rows.selectExpr(
+        "*",
+        f"row_number() {inside} AS row_no",
+        f"lead(value) {inside} AS next_value",
+        f"lead(last) {inside} AS following",
+        f"nth_value(last, 1) {inside} AS slice_first",
+    ).where("value IS DISTINCT FROM next_value")
+    return ends.selectExpr(
+        SLICE,
+        f"`{key}`",
+        f"bigint(row_number() {inside}) AS piece",
+        "value",
+        f"coalesce(lag(following) {inside}, slice_first) AS first",
+        "last",
+        f"bigint(row_no - lag(row_no, 1, 0) {inside}) AS rows",
+        "following",
     )
 
 
@@ -135,12 +162,12 @@ def collapse_runs(sliced: DataFrame, key: str, order: Sequence[str], values: Seq
 
     Adds ``run_no`` (from 1), ``rows``, and three structs of the ``order`` columns: the run's
     ``first`` and ``last`` row, and the row ``following`` it, if any. The input must be sliced by
-    ``[key, *order]``, with no null key and no two rows equal in both.
+    this order and key, with no null key and no two rows equal in both.
     """
     pieces = materialize(_runs_inside_slices(sliced, key, order, values))
 
-    # Only a slice's first and last piece can belong to a longer run: two rows per slice to stitch.
-    at_edge = F.expr("piece = 1 OR following IS NULL")
+    # Only the first and last piece in a slice of a hot key can belong to a longer run.
+    at_edge = F.expr(f"{SLICE} > 0 AND (piece = 1 OR following IS NULL)")
     across = Window.partitionBy(key).orderBy(SLICE, "piece")
     continues = F.lag("value").over(across).eqNullSafe(F.col("value"))
     edges = (

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks
 from skyloom.operators.vectors import collect_sums, map_vectors, usable_vectors
 from skyloom.sources.folders import Folder
 
@@ -43,7 +43,7 @@ def learn_components(df: DataFrame, dim: int = DIMENSION) -> Components:
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((dim + 1, dim + 1))
-        for batch in batches:
+        for batch in in_blocks(batches):
             shifted = np.column_stack([as_matrix(batch["vec"]) - origin, np.ones(len(batch))])
             total += shifted.T @ shifted
         if total[dim, dim]:

@@ -32,6 +32,7 @@ def sample_exact(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
             break
         share = min(1.0, share * 2 * n / max(1, found))
 
-    sliced = finalists.withColumn(SLICE, F.floor(F.col("_fraction") / share * slice_count(df.sparkSession, found)))
+    slice_width = share / slice_count(df.sparkSession, found)
+    sliced = finalists.withColumn(SLICE, F.floor(F.col("_fraction") / slice_width) + 1)
     numbered = with_running(sliced, [], ["_ticket", key], totals={"draw_no": F.lit(1)})
     return numbered.where(f"draw_no <= {n}").select("draw_no", *df.columns)

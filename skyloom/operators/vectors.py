@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from skyloom.functions.vectors import DIMENSION, is_usable_vector, to_fixed_vector, vector_verdict
 from skyloom.operators.keys import quarantine
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, sum_rows, unit_rows
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, sum_rows, unit_rows
 from skyloom.sources.tables import Table
 
 
@@ -45,7 +45,7 @@ def map_vectors(
         added = map(pa.array, compute(as_matrix(batch["vec"], packed_type)))
         return pa.record_batch([*batch.drop_columns("vec").columns, *added], names=schema.names)
 
-    return df.mapInArrow(lambda batches: map(convert, batches), schema)
+    return df.mapInArrow(lambda batches: map(convert, in_blocks(batches)), schema)
 
 
 def pack_vectors(df: DataFrame, dim: int = DIMENSION) -> DataFrame:
@@ -75,7 +75,7 @@ def merge_sums(partials: DataFrame) -> DataFrame:
 
     def add_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = None
-        for batch in batches:
+        for batch in in_blocks(batches):
             if unfinished is not None:
                 batch = pa.concat_batches([unfinished.cast(batch.schema), batch])
             sums = partial_sums(batch["key"], as_matrix(batch["vec"], np.float64))
@@ -100,7 +100,7 @@ def mean_direction(df: DataFrame, key: str) -> DataFrame:
     """Return for each key the sum of its vectors, scaled to length 1 and packed."""
     schema = f"key {df.schema[key].dataType.simpleString()}, vec binary"
     partials = df.select(key, "vec").mapInArrow(
-        lambda batches: (partial_sums(batch[key], as_matrix(batch["vec"])) for batch in batches), schema
+        lambda batches: (partial_sums(batch[key], as_matrix(batch["vec"])) for batch in in_blocks(batches)), schema
     )
     sums = merge_sums(partials).withColumnRenamed("key", key)
     return map_vectors(sums, lambda matrix: [as_packed(unit_rows(matrix))], "vec binary", np.float64)

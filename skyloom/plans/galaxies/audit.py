@@ -69,7 +69,7 @@ def reconcile(extracts: DataFrame, stored: DataFrame, threshold: float = DEFAULT
 
 def version_history(extracts: DataFrame) -> DataFrame:
     """List each galaxy's successive versions with the time each held; a return to old values is a new version."""
-    records = with_slices(extracts.select(*COLUMNS, *RECENCY), ["name", *RECENCY]).where("name IS NOT NULL").distinct()
+    records = with_slices(extracts.select(*COLUMNS, *RECENCY), RECENCY, "name").where("name IS NOT NULL").distinct()
     return collapse_runs(records, "name", RECENCY, VALUE_COLUMNS).selectExpr(
         "name",
         "run_no AS version_no",

@@ -11,6 +11,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyloom.operators.distribution import spread
 from skyloom.plans.galaxies.rules import DISTANCE_COLUMNS
 from skyloom.sources.folders import Folder
 
@@ -36,7 +37,7 @@ def _with_features(galaxies: DataFrame) -> DataFrame:
     """Hash the description's words and the order of magnitude of each distance."""
     words = r"regexp_extract_all(lower(coalesce(characteristics, '')), r'[\p{L}\p{N}]+', 0)"
     magnitudes = [f"concat_ws(':', '{name}', floor(2 * log2(greatest({name}, 1))))" for name in DISTANCE_COLUMNS]
-    tokens = galaxies.withColumn("tokens", F.expr(f"concat({words}, array({', '.join(magnitudes)}))"))
+    tokens = spread(galaxies).withColumn("tokens", F.expr(f"concat({words}, array({', '.join(magnitudes)}))"))
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True).transform(tokens)
 
 

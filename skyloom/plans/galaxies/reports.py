@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 2000
 
 def export_report(galaxies: DataFrame, folder: str) -> None:
     """Write the report by distance as CSV files, in place of the folder's earlier export."""
-    write_csv_export(sorted_report(galaxies.select(*COLUMNS), DISTANCE, "name"), folder, "report_row")
+    write_csv_export(sorted_report(galaxies.select(*COLUMNS), DISTANCE, "name"), folder)
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ def endpoint_health(endpoints: DataFrame, responses: DataFrame) -> DataFrame:
 def failure_streaks(responses: DataFrame, min_failures: int = PAUSE_AFTER_FAILURES) -> DataFrame:
     """List each endpoint's series of at least ``min_failures`` successive responses that were not good."""
     require_count(min_failures, "min_failures", minimum=1)
-    parsed = with_payloads(with_slices(responses, ["endpoint_id", *POLL_ORDER]), COUNT_SCHEMA)
+    parsed = with_payloads(with_slices(responses, POLL_ORDER, "endpoint_id"), COUNT_SCHEMA)
     polls = parsed.selectExpr(SLICE, "endpoint_id", *POLL_ORDER, "outcome = 'ok' AS good").distinct()
     streaks = collapse_runs(polls, "endpoint_id", POLL_ORDER, ["good"]).where(f"NOT good AND rows >= {min_failures}")
     return streaks.selectExpr(

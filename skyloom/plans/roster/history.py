@@ -16,7 +16,7 @@ STAY_KEY = ["endpoint_id", "name", "craft"]
 
 def _sliced_snapshots(responses: DataFrame) -> DataFrame:
     """Parse each snapshot once, sliced so that a busy endpoint's history spans many tasks."""
-    sliced = with_slices(responses, ["endpoint_id", *POLL_ORDER])
+    sliced = with_slices(responses, POLL_ORDER, "endpoint_id")
     return materialize(snapshots(sliced).select(SLICE, "endpoint_id", *POLL_ORDER, "people").distinct())
 
 

@@ -1,21 +1,25 @@
 """A word model learned from which words are listed together.
 
-Each list starts with a random direction (random indexing; Kanerva et al., 2000). Words then take
-the mean direction of their lists, and lists that of their words, so words used together draw
-close (Rychalska et al., 2021). The work is linear in the listed words: no pairs are formed, and
-the vocabulary never has to fit on one machine.
+Each list starts with 384 random bits (random indexing; Kanerva et al., 2000). Words then take
+the majority of their lists' bits, and lists that of their words', so words used together draw
+close. The work is linear in the listed words and moves 48 bytes for each: no pairs are formed,
+and the vocabulary never has to fit on one machine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.operators.distribution import find_hot_keys, lookup
+from skyloom.functions.vectors import DIMENSION
+from skyloom.operators.distribution import HotKeys, find_hot_keys, lookup
 from skyloom.operators.embedding import VocabularyEncoder
-from skyloom.operators.matrices import as_packed
-from skyloom.operators.vectors import map_vectors, mean_direction, unpack_vectors
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, unit_rows
+from skyloom.operators.vectors import map_vectors, merge_sums, partial_sums
 from skyloom.parameters import require_count
 from skyloom.plans.search.requests import listed_words
 from skyloom.session import shuffle_width
@@ -25,13 +29,29 @@ from skyloom.sources.tables import Table
 MIN_LISTS = 2
 
 
-def _random_list_directions(listings: DataFrame, seed: int) -> DataFrame:
-    """Give each listing its list's direction: 384 signs, the bits of a hash of the request's id."""
-    bits = listings.selectExpr("text", f"unhex(sha2(concat_ws(':', {int(seed)}, request_id), 384)) AS vec")
-    by_word = bits.repartition(shuffle_width(listings.sparkSession)).sortWithinPartitions("text")
-    return map_vectors(
-        by_word, lambda raw: [as_packed(np.unpackbits(raw, axis=1) - np.float32(0.5))], "vec binary", np.uint8
-    )
+def _count_votes(listings: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Sum each key's bit vectors as votes of +1 or -1 per bit, with their number as one more element."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_blocks(batches):
+            votes = 1 - 2 * np.unpackbits(as_matrix(batch["vec"], np.uint8), axis=1, count=DIMENSION + 1).view(np.int8)
+            yield partial_sums(batch[key], votes)
+
+    # Bits are far smaller than sums, so a key's rows are brought together before they are added.
+    together = listings.repartition(shuffle_width(listings.sparkSession), key, hot.salt(key, "listing"))
+    schema = f"key {listings.schema[key].dataType.simpleString()}, vec binary"
+    return merge_sums(together.select(key, "vec").sortWithinPartitions(key).mapInArrow(count, schema)).toDF(key, "vec")
+
+
+def _majority(votes: np.ndarray) -> list:
+    """Return the winning bits; a tie goes to a neighbouring bit's vote, so that neither value is favoured."""
+    tallies = votes[:, :DIMENSION]
+    leaning = tallies + sum(np.roll(tallies, shift, axis=1).clip(-1, 1) / 2**shift for shift in (1, 2, 3))
+    return [as_packed(np.packbits(leaning < 0, axis=1))]
+
+
+def _direction(votes: np.ndarray) -> list:
+    return [votes[:, DIMENSION].astype(np.int64), as_lists(unit_rows(votes[:, :DIMENSION]))]
 
 
 def train_word_model(
@@ -40,16 +60,17 @@ def train_word_model(
     """Replace ``table`` by a unit vector for each word that stands in at least ``min_lists`` lists."""
     require_count(min_lists, "min_lists", minimum=1)
     require_count(passes, "passes")
-    listed = listed_words(requests)
-    hot_words = find_hot_keys(listed, "text")
-    counts = listed.groupBy("text").agg(F.count("*").alias("list_count")).where(f"list_count >= {min_lists}")
-    listings = materialize(lookup(listed, counts.select("text"), "text", salt_by="request_id", hot=hot_words))
-
-    words = mean_direction(_random_list_directions(listings, seed), "text")
-    for _ in range(passes):
-        lists = mean_direction(lookup(listings, words, "text", salt_by="request_id", hot=hot_words), "request_id")
-        words = mean_direction(lookup(listings, lists, "request_id", salt_by="text"), "text")
-    return table.replace(unpack_vectors(counts.join(words, "text")), key=["text"])
+    listed = listed_words(requests).withColumn("listing", F.hash("request_id", "text"))
+    hot = {key: find_hot_keys(listed, key) for key in ("text", "request_id")}
+    vocabulary = listed.groupBy("text").count().where(f"count >= {min_lists}").select("text")
+    listings = materialize(lookup(listed, vocabulary, "text", "listing", hot=hot["text"]))
+
+    voting = listings.withColumn("vec", F.expr(f"unhex(sha2(concat_ws(':', {int(seed)}, request_id), {DIMENSION}))"))
+    for key in ("text", "request_id") * passes:
+        winners = map_vectors(_count_votes(voting, key, hot[key]), _majority, "vec binary", np.float64)
+        voting = lookup(listings, winners, key, "listing", hot=hot[key])
+    votes = _count_votes(voting, "text", hot["text"])
+    return table.replace(map_vectors(votes, _direction, "list_count bigint, vec array<float>", np.float64), ["text"])
 
 
 def word_model_encoder(table: Table) -> VocabularyEncoder:

@@ -29,12 +29,12 @@ def _rewrite_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
     return df.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
 
 
-def write_csv_export(df: DataFrame, folder: str, order_by: str) -> None:
-    r"""Write CSV files that, taken in name order, hold the rows in ``order_by`` order.
+def write_csv_export(df: DataFrame, folder: str) -> None:
+    r"""Write CSV files that, taken in name order, hold the rows in the order of ``df``.
 
     Null is written as ``\N``, and a text that could be taken for it gets one more backslash.
     """
-    escaped = _rewrite_texts(df.orderBy(order_by), r"\A(\\+N)\z", r"\\$1")
+    escaped = _rewrite_texts(df, r"\A(\\+N)\z", r"\\$1")
     with Folder(df.sparkSession, folder).new_version() as pending:
         escaped.write.options(**CSV_OPTIONS).csv(pending.path)
 

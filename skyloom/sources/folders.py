@@ -20,12 +20,11 @@ VERSION_PATTERN = "v" + "[0-9]" * 6
 class Folder:
     """A path on any file system that Spark can reach."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, parent: Folder | None = None) -> None:
+        self.spark, self.path, self._parent = spark, str(path).rstrip("/"), parent
 
     def __truediv__(self, child: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{child}")
+        return Folder(self.spark, f"{self.path}/{child}", self)
 
     @property
     def name(self) -> str:
@@ -33,10 +32,12 @@ class Folder:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _statuses(self, pattern: str):
@@ -52,7 +53,7 @@ class Folder:
     def glob(self, pattern: str) -> list[Folder]:
         """List the entries that match a glob pattern, in path order."""
         paths = sorted(status.getPath().toString() for status in self._statuses(pattern))
-        return [Folder(self.spark, path) for path in paths]
+        return [Folder(self.spark, path, self) for path in paths]
 
     def write_json(self, name: str, document: dict) -> None:
         """Write a small new file of metadata."""

@@ -76,9 +76,13 @@ class Table:
             raise ValueError(f"a table name is a letter followed by letters, digits or underscores, got {name!r}")
         self.spark, self.location, self.name = spark, str(location), name
         self.folder = Folder(spark, location) / name
+        self._known: _Version | None = None
 
     def _current(self) -> _Version:
-        return _Version.open(self.folder.current_version())
+        folder = self.folder.current_version()
+        if self._known is None or self._known.folder.path != folder.path:
+            self._known = _Version.open(folder)
+        return self._known
 
     def companion(self, suffix: str) -> Table:
         """Return the table ``<name>_<suffix>`` in the same location."""

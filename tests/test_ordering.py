@@ -42,10 +42,15 @@ def shuffled_frame(spark, data):
 
 
 def test_slices_follow_the_order_and_cut_a_hot_key(spark, history):
-    sliced = sorted(rows(with_slices(shuffled_frame(spark, history), ["key", "step"]), "key", "step", SLICE))
-    numbers = [number for _, _, number in sliced]
-    assert numbers == sorted(numbers)
-    assert max(map(numbers.count, set(numbers))) < len(history) / 10
+    sliced = sorted(rows(with_slices(shuffled_frame(spark, history), ["step"], "key"), "key", "step", SLICE))
+    groups = [(key, number) for key, _, number in sliced]
+    assert groups == sorted(groups)
+    assert max(map(groups.count, set(groups))) < len(history) / 10
+
+
+def test_a_filter_on_the_slice_does_not_repeat_the_search(spark):
+    sliced = with_slices(spark.range(100_000), ["id"])
+    assert plan_of(sliced.where(f"{SLICE} > 5")).count("<=") == plan_of(sliced).count("<=") < 12
 
 
 def test_running_totals_and_previous_values_cross_slices(spark, history):
@@ -54,7 +59,7 @@ def test_running_totals_and_previous_values_cross_slices(spark, history):
         group = list(group)
         totals, before = accumulate(row[1] for row in group), [None, *(row[2] for row in group)]
         expected += [(*row, total, last) for row, total, last in zip(group, totals, before)]
-    sliced = with_slices(shuffled_frame(spark, history), ["key", "step"])
+    sliced = with_slices(shuffled_frame(spark, history), ["step"], "key")
     assert_rows(with_running(sliced, ["key"], ["step"], {"total": "step"}, {"before": "value"}).drop(SLICE), expected)
 
 
@@ -64,7 +69,7 @@ def test_runs_are_stitched_across_slices(spark, history):
         runs = [list(run) for _, run in groupby(group, key=lambda row: row[2])]
         starts = [*(run[0][1] for run in runs), None]
         expected += [(key, n, run[0][2], run[0][1], run[-1][1], starts[n], len(run)) for n, run in enumerate(runs, 1)]
-    found = collapse_runs(with_slices(shuffled_frame(spark, history), ["key", "step"]), "key", ["step"], ["value"])
+    found = collapse_runs(with_slices(shuffled_frame(spark, history), ["step"], "key"), "key", ["step"], ["value"])
     assert_rows(found, expected, "key", "run_no", "value", "first.step", "last.step", "following.step", "rows")
 
 
@@ -72,6 +77,7 @@ def test_a_report_is_sorted_with_nulls_last_and_numbered(spark, history):
     data = [(f"{key}/{step}", step, value) for key, step, value in history] + [("￿", 0, 1), ("🌠", 0, 1)]
     in_order = sorted(data, key=lambda row: (row[2] is None, row[2] or 0, row[0]))
     report = sorted_report(shuffled_frame(spark, data), "value", "key")
+    assert plan_of(report).count("Exchange rangepartitioning") == 1
     assert rows(report) == [(number, *row) for number, row in enumerate(in_order, start=1)]
 
 

@@ -3,6 +3,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from skyloom.operators.ordering import sorted_report
 from skyloom.sources import scratch
 from skyloom.sources.exports import read_csv_export, read_entries, write_csv_export, write_entries
 from skyloom.sources.staging import StagingFolder
@@ -89,13 +90,14 @@ def test_csv_export_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "\r", "\n", "\\N", "\\\\N", "\\", '\\"']
     texts += ["#x", "null", "é🌠", "\t", "﻿a", "a\0b", "x" * 70_000]
     data = [(number, text, text) for number, text in enumerate(texts)]
-    write_csv_export(frame(spark, "id int, value string, last string", data), tmp_path, "id")
+    write_csv_export(frame(spark, "id int, value string, last string", data), tmp_path)
     assert_rows(read_csv_export(spark, tmp_path, "id int, value string, last string"), data)
 
 
 def test_csv_files_in_name_order_are_sorted_and_replace_the_earlier_export(spark, tmp_path):
-    write_csv_export(spark.range(5), tmp_path, "id")
-    write_csv_export(spark.range(200_000).selectExpr("199999 - id AS id", "md5(string(id)) AS pad"), tmp_path, "id")
+    write_csv_export(spark.range(5), tmp_path)
+    backwards = spark.range(200_000).selectExpr("199999 - id AS id", "md5(string(id)) AS pad")
+    write_csv_export(sorted_report(backwards, "id", "pad").drop("report_row"), tmp_path)
     files = [path.read_text().splitlines() for path in sorted((tmp_path / "v000002").glob("*.csv"))]
     assert len(files) > 1
     assert all(lines[0] == "id,pad" for lines in files)
