@@ -22,16 +22,14 @@ from skyloom.operators.clustering import DEFAULT_PASSES, learn_centres
 from skyloom.operators.distribution import spread
 from skyloom.operators.keys import new_keys
 from skyloom.operators.matrices import as_lists, as_matrix, as_packed, blocks, nearest_centre, squared_norms
-from skyloom.operators.nearest import DEFAULT_MATCHES, TILE_ROWS, Search, knn_join, run_search
+from skyloom.operators.nearest import DEFAULT_MATCHES, Search, run_search, shelf_count, trial_search
 from skyloom.operators.vectors import map_vectors, pack_vectors, usable_vectors
-from skyloom.parameters import require_count
+from skyloom.parameters import require_count, require_share
 from skyloom.sources.folders import Folder
 from skyloom.sources.tables import Table
 
 MANIFEST_FILE = "_index.json"
 CENTRE_SCHEMA = "cell_id int, centre array<float>, rows bigint"
-CALIBRATION_QUERIES = 512
-_INDEX_COLUMNS = ("cell_id", "centre_distance", "shelf")
 _SCORES_PER_BLOCK = 1 << 24
 
 
@@ -63,6 +61,12 @@ def _nearest_cells(matrix: np.ndarray, centres: pa.Table, n_probe: int, min_rows
     return pa.ListArray.from_arrays(offsets, centres["cell_id"].to_numpy()[nearest[wanted]])
 
 
+def _probes_to_reach(matrix: np.ndarray, cell_ids: pa.ChunkedArray, centres: pa.Table) -> list[int]:
+    """Count the cells that each vector probes until it comes to a given one."""
+    order = as_matrix(_nearest_cells(matrix, centres, len(centres), min_rows=0))
+    return ((order == cell_ids.to_numpy()[:, None]).argmax(axis=1) + 1).tolist()
+
+
 class VectorIndex:
     """The current version of the index stored under a path."""
 
@@ -127,7 +131,7 @@ class VectorIndex:
             return rows.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})")
 
         search = Search(query_keys, self.key, k, shelves=self.shelves, dim=self.dim, **options)
-        return run_search(search, routed, self.read().drop("centre_distance"), probed_shelves).drop(*_INDEX_COLUMNS)
+        return run_search(search, routed, self.read().drop("centre_distance"), probed_shelves).drop("shelf")
 
     def search(
         self, queries: DataFrame, query_key: str, k: int = DEFAULT_MATCHES, n_probe: int | None = None, **options
@@ -136,24 +140,20 @@ class VectorIndex:
         routed = self.route(queries.select(query_key, "vec"), self.default_probes if n_probe is None else n_probe, k)
         return self.search_routed(routed, [query_key], k, **options)
 
-    def probes_for_recall(self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES) -> int:
-        """Measure the least ``n_probe`` that finds the share ``recall`` of the true matches.
-
-        A fixed number of the queries is searched exactly, which costs one scan of the index.
-        """
-        if not 0 < recall <= 1:
-            raise ValueError(f"recall must be above 0 and at most 1, got {recall!r}")
-        usable = usable_vectors(queries.select(query_key, "vec"), self.dim)
-        trial = usable.orderBy(F.xxhash64(query_key)).limit(CALIBRATION_QUERIES).toArrow()
-        if not len(trial):
-            return 1
-        matrix = as_matrix(trial["vec"])
-        numbered = self.spark.createDataFrame(pa.table({"trial": np.arange(len(matrix)), "vec": as_packed(matrix)}))
-        rows = self.read().select(self.key, "cell_id", "vec")
-        matches = knn_join(numbered, rows, "trial", self.key, k, dim=self.dim).select("trial", "cell_id").collect()
-        order = as_matrix(_nearest_cells(matrix, self._centres, self.cell_count, k))
-        needed = sorted(int(np.argmax(order[trial_no] == cell_id)) + 1 for trial_no, cell_id in matches)
-        return needed[math.ceil(recall * len(needed)) - 1] if needed else 1
+    def search_for_recall(
+        self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES, **options
+    ) -> DataFrame:
+        """Search with the least ``n_probe`` that finds the share ``recall`` of the true matches in a trial."""
+        require_share(recall, "recall")
+        queries, rows = queries.select(query_key, "vec"), self.read().select(self.key, "cell_id", "vec")
+        asked, matched = trial_search(queries, rows, query_key, self.key, k, dim=self.dim)
+        needed = [
+            place
+            for part in blocks(len(matched), max(1, _SCORES_PER_BLOCK // self.cell_count))
+            for place in _probes_to_reach(as_matrix(asked["vec"][part]), matched["cell_id"][part], self._centres)
+        ]
+        n_probe = sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
+        return self.search(queries, query_key, k, n_probe, **options)
 
 
 def build_vector_index(
@@ -179,8 +179,7 @@ def build_vector_index(
         k = n_cells or math.ceil(math.sqrt(rows))
         centres = learn_centres(vectors, rows, k, seed, passes) if rows else np.zeros((1, dim), np.float32)
         cell_ids = np.arange(len(centres), dtype=np.int32)
-        full_shelves = max(spark.sparkContext.defaultParallelism, 2 * rows // TILE_ROWS)
-        shelves = len(centres) if shelf_per_cell else min(len(centres), full_shelves)
+        shelves = len(centres) if shelf_per_cell else min(len(centres), shelf_count(spark, rows))
 
         with Folder(spark, path).new_version() as version:
             table = Table(spark, version.path, "vectors")

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,8 @@ DEFAULT_MATCHES = 3
 MAX_BROADCAST_QUERIES = 16_384
 TILE_ROWS = 16_384
 SCAN_ROWS = 2048
+MAX_SHELVES = 1 << 18
+TRIAL_QUERIES = 512
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,9 @@ class Search:
         as_of: A query's and a corpus row's time column; a query sees no later row.
         shelves: If set, a query sees only rows whose ``cell_id`` is among its ``cells``, and the
             cells are dealt out to this many groups for tiling.
+        overlapping_cells: A row may stand in several cells, and then still matches once.
         decode: Turns the corpus's ``vec`` column into a matrix.
+        decode_queries: Does the same for the queries.
         dim: The length of a usable vector; other rows are left out.
         max_broadcast: The most queries to broadcast.
         tile_rows: The rows on each side of a tile.
@@ -64,15 +68,20 @@ class Search:
     repeated_keys: bool = False
     as_of: tuple[str, str] | None = None
     shelves: int | None = None
+    overlapping_cells: bool = False
     decode: Callable[[pa.Array], np.ndarray] = as_matrix
+    decode_queries: Callable[[pa.ChunkedArray], np.ndarray] = as_matrix
     dim: int = DIMENSION
     max_broadcast: int = MAX_BROADCAST_QUERIES
     tile_rows: int = TILE_ROWS
 
 
 def _contenders(search: Search, batch: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
-    """Return a batch's row numbers, less the copies of a vector that ``k`` other copies always beat."""
-    copy_of = as_packed(points).dictionary_encode().indices.to_numpy()
+    """Return a batch's row numbers, less the copies of a vector that ``k`` others in their cell always beat."""
+    packed = as_packed(points) if pa.types.is_nested(batch["vec"].type) else batch["vec"]
+    copy_of = packed.dictionary_encode().indices.to_numpy()
+    if search.shelves:
+        _, copy_of = np.unique(batch["cell_id"].to_numpy() * np.int64(len(batch)) + copy_of, return_inverse=True)
     if not search.k or np.bincount(copy_of).max() <= search.k:
         return np.arange(len(batch))
     rows = pd.DataFrame({"copy_of": copy_of, "key": pc.rank(batch[search.key], tiebreaker="dense")})
@@ -95,7 +104,7 @@ def _scan(
     """Yield the pairs of these queries and corpus batches that can still win, with their distances."""
     if not len(queries):
         return
-    vectors, reach = as_matrix(queries["vec"]), np.full(len(queries), float(search.radius))
+    vectors, reach = search.decode_queries(queries["vec"]), np.full(len(queries), float(search.radius))
     slack = 0.0 if search.decimals is None else 10.0**-search.decimals
     if search.shelves:
         cells = queries["cells"].combine_chunks()
@@ -126,7 +135,8 @@ def _scan(
 
 
 def _pair_schema(search: Search, query_schema: StructType, corpus: DataFrame) -> tuple[list[str], StructType]:
-    carried = [field for field in corpus.schema if field.name != "vec"]
+    used_up = ("vec", "cell_id") if search.shelves else ("vec",)
+    carried = [field for field in corpus.schema if field.name not in used_up]
     fields = [*(query_schema[name] for name in search.query_keys), *carried]
     return [field.name for field in carried], StructType(fields).add("distance", "double")
 
@@ -134,7 +144,13 @@ def _pair_schema(search: Search, query_schema: StructType, corpus: DataFrame) ->
 def _scan_with_broadcast(search: Search, queries: pa.Table, query_schema: StructType, corpus: DataFrame) -> DataFrame:
     carried, schema = _pair_schema(search, query_schema, corpus)
     shared = corpus.sparkSession.sparkContext.broadcast(queries)
-    return corpus.mapInArrow(lambda batches: _scan(search, shared.value, batches, carried), schema)
+    pairs = corpus.mapInArrow(lambda batches: _scan(search, shared.value, batches, carried), schema)
+    return pairs if len(queries) else pairs.limit(0)
+
+
+def shelf_count(spark: SparkSession, rows: int) -> int:
+    """Choose a number of shelves that keeps every core busy and most shelves within one tile."""
+    return min(MAX_SHELVES, max(spark.sparkContext.defaultParallelism, 2 * rows // TILE_ROWS))
 
 
 def _scan_in_tiles(search: Search, queries: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -148,7 +164,7 @@ def _scan_in_tiles(search: Search, queries: DataFrame, corpus: DataFrame) -> Dat
     def part_counts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("_shelf").agg(F.expr(f"int(ceil(count(*) / {search.tile_rows})) AS {name}s"))
 
-    # One row per shelf, and an index has no more shelves than its bounded number of cells.
+    # One row per shelf, of which there are at most MAX_SHELVES.
     counts = part_counts(queries, "_query_part").join(part_counts(corpus, "_corpus_part"), "_shelf")
     layout = F.broadcast(corpus.sparkSession.createDataFrame(counts.toArrow(), counts.schema))
 
@@ -174,7 +190,11 @@ def _ranked(search: Search, pairs: DataFrame) -> DataFrame:
     if search.k is None:
         return pairs
     score = "distance" if search.decimals is None else F.round("distance", search.decimals)
-    ranked = top_k_per_group(pairs, search.query_keys, [score, search.key], search.k)
+    if search.overlapping_cells:
+        rank = F.dense_rank().over(Window.partitionBy(*search.query_keys).orderBy(score, search.key))
+        ranked = pairs.withColumn("match_rank", rank).where(f"match_rank <= {search.k}").distinct()
+    else:
+        ranked = top_k_per_group(pairs, search.query_keys, [score, search.key], search.k)
     return ranked.select(*search.query_keys, "match_rank", *pairs.columns[len(search.query_keys) :])
 
 
@@ -206,6 +226,21 @@ def knn_join(
     return run_search(Search([query_key], key, k, **options), queries, corpus)
 
 
+def trial_search(
+    queries: DataFrame, corpus: DataFrame, query_key: str, key: str, k: int, **options
+) -> tuple[pa.Table, pa.Table]:
+    """Search a fixed number of the queries exactly, in one scan, to measure an index against.
+
+    Returns two tables with a row for each true match: its query, and the match itself.
+    """
+    search = Search(["_trial"], key, k, **options)
+    asked = usable_vectors(queries, search.dim).orderBy(F.xxhash64(query_key)).limit(TRIAL_QUERIES).toArrow()
+    numbered = pa.table({"_trial": np.arange(len(asked)), "vec": asked["vec"]})
+    pairs = _scan_with_broadcast(search, numbered, StructType().add("_trial", "long"), usable_vectors(corpus, search.dim))
+    matched = _ranked(search, pairs).toArrow().sort_by([("_trial", "ascending"), ("match_rank", "ascending")])
+    return asked.take(matched["_trial"]), matched
+
+
 def radius_join(queries: DataFrame, corpus: DataFrame, query_key: str, key: str, radius: float, **options) -> DataFrame:
     """Find every corpus row strictly within ``radius`` of each query."""
     require_number(radius, "radius")

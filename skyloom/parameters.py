@@ -12,6 +12,13 @@ def require_number(value: object, name: str) -> None:
         raise ValueError(f"{name} must be a number, got {value!r}")
 
 
+def require_share(value: object, name: str) -> None:
+    """Refuse anything but a number above 0 and at most 1."""
+    require_number(value, name)
+    if not 0 < value <= 1:
+        raise ValueError(f"{name} must be above 0 and at most 1, got {value!r}")
+
+
 def require_count(value: object, name: str, minimum: int = 0) -> None:
     """Refuse anything but a whole number of at least ``minimum``."""
     if isinstance(value, bool) or not isinstance(value, Integral) or value < minimum:

@@ -10,7 +10,7 @@ from skyloom.operators.embedding import TEXT_DECIMALS, Encoder, embed_query, emb
 from skyloom.operators.encoders import trigram_encoder
 from skyloom.operators.index import VectorIndex, build_vector_index
 from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join
-from skyloom.sources.scratch import materialize
+from skyloom.operators.signatures import SignatureIndex, build_signature_index
 from skyloom.sources.tables import Table
 
 # What a search uses unless it is told otherwise.
@@ -41,20 +41,23 @@ def search_words(
     return matches.drop("query").orderBy("match_rank").limit(k)
 
 
-def index_corpus(corpus: DataFrame, path: str, encoder: Encoder = trigram_encoder) -> VectorIndex:
-    """Embed a corpus and publish it as an indexed vector table, in place of any earlier one."""
-    return build_vector_index(embed_corpus(corpus.select("text_id", "text"), encoder, packed=True), path, "text_id")
+def index_corpus(corpus: DataFrame, path: str, encoder: Encoder = trigram_encoder) -> SignatureIndex | VectorIndex:
+    """Embed a corpus and publish it as an indexed vector table, in place of any earlier one.
+
+    Trigram counts are sparse and are indexed by signatures; a model's dense vectors go into cells.
+    """
+    build = build_signature_index if encoder is trigram_encoder else build_vector_index
+    return build(embed_corpus(corpus.select("text_id", "text"), encoder, packed=True), path, "text_id")
 
 
 def search_indexed_words(
     words: DataFrame,
     word_col: str,
-    index: VectorIndex,
+    index: SignatureIndex | VectorIndex,
     encoder: Encoder = trigram_encoder,
     k: int = DEFAULT_MATCHES,
     recall: float = DEFAULT_RECALL,
 ) -> DataFrame:
-    """Find close texts for each different valid word, with the effort that ``recall`` needs for this encoder."""
+    """Find close texts for each different valid word, with the effort that ``recall`` needs on this corpus."""
     valid = validate_query_text(words, word_col).where("is_valid").select(word_col).distinct()
-    queries = materialize(embed_texts(spread(valid), word_col, encoder, packed=True))
-    return index.search(queries, word_col, k, index.probes_for_recall(queries, word_col, recall, k))
+    return index.search_for_recall(embed_texts(spread(valid), word_col, encoder, packed=True), word_col, recall, k)

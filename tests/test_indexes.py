@@ -13,6 +13,7 @@ from skyloom.operators.keys import quarantine_of
 from skyloom.operators.levels import level_centres, split_into_levels
 from skyloom.operators.nearest import knn_join
 from skyloom.operators.projection import load_components
+from skyloom.operators.signatures import SignatureIndex, build_signature_index
 from skyloom.operators.vectors import pack_vectors, usable_vectors
 from skyloom.plans.search import indexing, queries
 from skyloom.sources.datasets import read_dataset
@@ -125,6 +126,16 @@ def test_indexed_word_search_finds_four_in_five_true_matches(spark, medium_data)
     assert recall_of(matches, dict(zip(words, trigram_encoder(words))), dict(zip(ids, trigram_encoder(texts)))) >= 0.8
 
 
+@pytest.mark.parametrize("options", [{}, {"max_broadcast": 0, "tile_rows": 30}], ids=["broadcast", "tiled"])
+def test_a_stored_signature_index_answers_every_query_in_full(spark, tmp_path, options):
+    texts = [f"{first} {second}" for first in ("red", "blue", "dark") for second in ("star", "dwarf", "giant", "cloud")]
+    points, asking = trigram_encoder([*texts, "", *["red star"] * 40]), trigram_encoder(["red stars", "giant", "Ω", ""])
+    build_signature_index(vector_frame(spark, points), tmp_path, "vector_id")
+    index = SignatureIndex(spark, tmp_path)
+    found = index.search_for_recall(vector_frame(spark, asking, "query_id"), "query_id", 0.5, **options)
+    assert recall_of(rows(found.drop("text")), dict(enumerate(asking)), dict(enumerate(points))) >= 0.5
+
+
 def test_recall_and_cost_rise_with_effort(spark, medium_data, asked, stored):
     efforts, query_counts, vector_counts, means, recalls, shares = zip(
         *sorted(rows(queries.vector_index_recall(spark, medium_data)))
