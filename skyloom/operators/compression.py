@@ -9,24 +9,19 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.distribution import lookup
-from skyloom.operators.matrices import as_matrix, as_packed, pair_distances, squared_norms
-from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join
-from skyloom.operators.ordering import top_k_per_group
+from skyloom.operators.matrices import as_matrix, as_packed, squared_norms
+from skyloom.operators.nearest import DEFAULT_CANDIDATES, DEFAULT_MATCHES, knn_join, rerank
 from skyloom.operators.projection import Components, learn_components, load_components, save_components
 from skyloom.operators.vectors import map_vectors, usable_vectors
 from skyloom.parameters import require_count
 from skyloom.sources.folders import Folder
-from skyloom.sources.scratch import materialize
 from skyloom.sources.tables import Table
 
 CODE_BYTES = 96
 LENGTH_BYTES = 4
 MAX_BITS_PER_COMPONENT = 8
-DEFAULT_CANDIDATES = 100
 
 
 class Codec:
@@ -72,11 +67,6 @@ def compress_vectors(corpus: DataFrame, path: str, key: str, dim: int = DIMENSIO
         Table(corpus.sparkSession, version.path, "codes").replace(codes, [key])
 
 
-def _true_distance(left: pa.Array, right: pa.Array) -> pa.Array:
-    rows = np.arange(len(left))
-    return pa.array(pair_distances(as_matrix(left), rows, as_matrix(right), rows))
-
-
 def search_compressed(
     queries: DataFrame,
     corpus: DataFrame,
@@ -90,14 +80,6 @@ def search_compressed(
     version = Folder(queries.sparkSession, path).current_version()
     codec, codes = Codec(load_components(version / "components")), Table(version.spark, version.path, "codes")
     (key,), dim = codes.key, len(codec.components.mean)
-    queries = usable_vectors(queries.select(query_key, "vec"), dim)
-
     coded = codes.read().withColumnRenamed("code", "vec")
     shortlist = knn_join(queries, coded, query_key, key, candidates, decode=codec.decode, dim=dim)
-    # Once written, the shortlist has a known size, and Spark broadcasts it to the corpus if it is small.
-    fetched = lookup(materialize(shortlist.select(query_key, key)), corpus, key, salt_by=query_key)
-    pairs = fetched.join(queries.withColumnRenamed("vec", "_query_vec"), query_key)
-    measured = pairs.withColumn("distance", F.arrow_udf(_true_distance, "double")("vec", "_query_vec"))
-    carried = [name for name in corpus.columns if name != "vec"]
-    ranked = top_k_per_group(measured.drop("vec", "_query_vec"), [query_key], ["distance", key], k)
-    return ranked.select(query_key, "match_rank", *carried, "distance")
+    return rerank(shortlist, queries, corpus, query_key, key, k)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from skyloom.operators.distribution import lookup
 from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, nearest_centre, sum_rows
-from skyloom.operators.vectors import map_vectors, merge_sums, partial_sums
+from skyloom.operators.nearest import DEFAULT_MATCHES, Search, probed_cells_in_order, run_search, shelf_count
+from skyloom.operators.vectors import map_vectors, merge_sums, pack_vectors, partial_sums
 from skyloom.parameters import require_count
 from skyloom.sources.scratch import materialize
 
@@ -20,6 +21,7 @@ LEAF_SIZE = 64
 FANOUT = 16
 TASK_ROWS = 4096
 SPLIT_PASSES = 4
+DEFAULT_BEAM = 12
 _PLACED_SCHEMA = "cell_path array<int>, vec binary"
 
 
@@ -126,3 +128,36 @@ def level_centres(placed: DataFrame) -> DataFrame:
     partials = leaves.selectExpr(f"explode({ancestors}) AS key", "vec").mapInArrow(sum_again, leaves.schema)
     cells = map_vectors(merge_sums(partials), to_means, "vectors bigint, centre array<float>", np.float64)
     return cells.selectExpr(f"size({path}) AS level", f"{path} AS cell_path", "vectors", "centre")
+
+
+def _cell_id(path: str) -> str:
+    return f"shiftrightunsigned(hash({path}), 1)"
+
+
+def search_levels(
+    queries: DataFrame,
+    cells: DataFrame,
+    rows: DataFrame,
+    query_key: str,
+    key: str,
+    k: int = DEFAULT_MATCHES,
+    beam: int = DEFAULT_BEAM,
+) -> DataFrame:
+    """Follow each query's ``beam`` nearest cells down the levels, then score the ``rows`` of the cells it ends in.
+
+    The centres are joined level by level and never broadcast, so their number has no limit.
+    """
+    require_count(beam, "beam", minimum=k)
+    depth, size = cells.selectExpr("zeroifnull(max(level))", "zeroifnull(max(vectors))").first()
+    shelves = shelf_count(queries.sparkSession, size)
+    root = f"array({_cell_id('cast(array() AS array<int>)')})"
+    probing = pack_vectors(queries.select(query_key, "vec")).selectExpr("*", f"{root} AS cells")
+    for level in range(1, depth + 1):
+        children = cells.where(f"level = {level}").selectExpr(
+            f"{_cell_id('cell_path')} AS child", f"{_cell_id('slice(cell_path, 1, level - 1)')} AS cell_id", "centre AS vec"
+        )
+        nearest = run_search(Search([query_key], "child", beam, shelves=shelves), probing, children)
+        entered = probing.join(nearest.groupBy(query_key).agg(F.collect_list("child").alias("new")), query_key, "left")
+        probing = materialize(entered.selectExpr(query_key, "vec", "coalesce(array_union(cells, new), cells) AS cells"))
+    placed = rows.withColumn("cell_id", F.expr(_cell_id("cell_path"))).drop("cell_path")
+    return run_search(Search([query_key], key, k, shelves=shelves), probing, placed, probed_cells_in_order)

@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.distribution import collect_if_small
+from skyloom.operators.distribution import collect_if_small, lookup
 from skyloom.operators.keys import dedupe_by_key
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, close_pairs, in_blocks
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, close_pairs, in_blocks, pair_distances
 from skyloom.operators.ordering import top_k_per_group
 from skyloom.operators.vectors import pack_vectors, usable_vectors
 from skyloom.parameters import require_count, require_number
 from skyloom.sources.scratch import materialize
 
 DEFAULT_MATCHES = 3
+DEFAULT_CANDIDATES = 100
 # Each is 24 MiB of vectors with 384 floats.
 MAX_BROADCAST_QUERIES = 16_384
 TILE_ROWS = 16_384
@@ -218,6 +219,14 @@ def run_search(
     return _ranked(search, _scan_with_broadcast(search, few, queries.schema, narrow(corpus, few) if narrow else corpus))
 
 
+def probed_cells_in_order(corpus: DataFrame, queries: pa.Table) -> DataFrame:
+    """Narrow a corpus that is not stored by cell to the cells of the collected queries, each cell's rows together."""
+    probed = pa.table({"cell_id": pc.list_flatten(queries["cells"]).unique()})
+    # This is smaller than the queries themselves, whose number has been checked.
+    wanted = F.broadcast(corpus.sparkSession.createDataFrame(probed))
+    return corpus.join(wanted, "cell_id", "left_semi").sortWithinPartitions("cell_id")
+
+
 def knn_join(
     queries: DataFrame, corpus: DataFrame, query_key: str, key: str, k: int = DEFAULT_MATCHES, **options
 ) -> DataFrame:
@@ -241,6 +250,20 @@ def trial_search(
     return asked.take(matched["_trial"]), matched
 
 
+def _row_distances(left: pa.Array, right: pa.Array) -> pa.Array:
+    rows = np.arange(len(left))
+    return pa.array(pair_distances(as_matrix(left), rows, as_matrix(right), rows))
+
+
+def rerank(shortlist: DataFrame, queries: DataFrame, corpus: DataFrame, query_key: str, key: str, k: int) -> DataFrame:
+    """Look up the whole vectors of some shortlisted pairs, and keep each query's ``k`` truly nearest."""
+    # Once written, the shortlist has a known size, and Spark broadcasts it to the corpus if it is small.
+    fetched = lookup(materialize(shortlist.select(query_key, key)), corpus, key, salt_by=query_key)
+    pairs = fetched.join(queries.select(query_key, F.col("vec").alias("_query_vec")), query_key)
+    measured = pairs.withColumn("distance", F.arrow_udf(_row_distances, "double")("vec", "_query_vec"))
+    return _ranked(Search([query_key], key, k), measured.select(query_key, *corpus.drop("vec").columns, "distance"))
+
+
 def radius_join(queries: DataFrame, corpus: DataFrame, query_key: str, key: str, radius: float, **options) -> DataFrame:
     """Find every corpus row strictly within ``radius`` of each query."""
     require_number(radius, "radius")

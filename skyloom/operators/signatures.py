@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from skyloom.functions.vectors import DIMENSION
 from skyloom.operators.matrices import as_matrix, as_packed
-from skyloom.operators.nearest import DEFAULT_MATCHES, Search, knn_join, run_search, shelf_count, trial_search
+from skyloom.operators.nearest import (
+    DEFAULT_MATCHES,
+    Search,
+    knn_join,
+    probed_cells_in_order,
+    run_search,
+    shelf_count,
+    trial_search,
+)
 from skyloom.operators.vectors import map_vectors, usable_vectors
 from skyloom.parameters import require_share
 from skyloom.sources.scratch import materialize
@@ -89,12 +97,6 @@ def _cheapest_banding(asking: np.ndarray, matching: np.ndarray, recall: float, q
     return min(costs, key=costs.get, default=Banding(0, 1))
 
 
-def _probed_cells_in_order(rows: DataFrame, queries: pa.Table) -> DataFrame:
-    # There are at most SIGNATURE_LENGTH cells for each of the queries, whose number was checked.
-    probed = rows.sparkSession.createDataFrame(pa.table({"cell_id": pc.list_flatten(queries["cells"]).unique()}))
-    return rows.join(F.broadcast(probed), "cell_id", "left_semi").sortWithinPartitions("cell_id")
-
-
 class SignatureIndex:
     """The index of sparse vectors stored under a path."""
 
@@ -126,7 +128,7 @@ class SignatureIndex:
         search = Search([query_key], key, k, shelves=shelves, overlapping_cells=True, **options)
         in_cells = rows.withColumn("cell_id", F.explode(banding.cells())).drop("signature")
         probing = queries.withColumn("cells", banding.cells())
-        found = materialize(run_search(search, probing, in_cells, _probed_cells_in_order))
+        found = materialize(run_search(search, probing, in_cells, probed_cells_in_order))
 
         answered = found.where(f"match_rank = {k}").select(query_key)
         rest = exactly(queries.join(answered, query_key, "left_anti"))

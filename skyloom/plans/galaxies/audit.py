@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from skyloom.functions.text import fold_name
 from skyloom.operators.distribution import find_hot_keys, lookup
-from skyloom.operators.keys import dedupe_by_key, key_violations
+from skyloom.operators.keys import dedupe_by_key, key_violations, quarantine_of
 from skyloom.operators.ordering import collapse_runs, with_slices
 from skyloom.plans.galaxies.rules import COLUMNS, DEFAULT_THRESHOLD, DISTANCE, OVERFLOWS, VALUE_COLUMNS, qualifying
 from skyloom.sources.scratch import materialize
+from skyloom.sources.tables import Table
 
 RECENCY = ["extracted_at", "record_id"]
 
@@ -43,6 +44,12 @@ def record_outcomes(extracts: DataFrame, stored: DataFrame, threshold: float = D
     return judged.selectExpr("record_id", "name", outcome)
 
 
+def quarantine_summary(table: Table) -> DataFrame:
+    """Count the rows that loads have kept out of a table, by source and reason, with one id to look at."""
+    by_reason = quarantine_of(table).read().groupBy("source", "reason")
+    return by_reason.agg(F.count("*").alias("rejected"), F.min("source_id").alias("example_id"))
+
+
 def ignored_changes(extracts: DataFrame, stored: DataFrame) -> DataFrame:
     """List each field in which a stored row differs from its name's latest record."""
     latest = dedupe_by_key(extracts.select(*COLUMNS, *RECENCY), ["name"], RECENCY, last=True)

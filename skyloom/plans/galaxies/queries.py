@@ -66,11 +66,20 @@ def galaxy_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.merge_latest(_extracts(spark, data_dir), table.location, table.name)
 
 
+def _loaded_from_both_sources(spark: SparkSession, data_dir: str) -> Table:
+    table = catalog_copy(spark, data_dir, feed.SOURCE_LINEAGE)
+    return feed.load_two_sources(_extracts(spark, data_dir), _feed_lines(spark, data_dir), table.location, table.name)
+
+
 def galaxy_two_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load extracts and feed lines into one table, and say where each row came from."""
-    table = catalog_copy(spark, data_dir, feed.SOURCE_LINEAGE)
-    feed.load_two_sources(_extracts(spark, data_dir), _feed_lines(spark, data_dir), table.location, table.name)
-    return table.read().selectExpr(*COLUMNS, "coalesce(source, 'stored') AS origin")
+    rows = _loaded_from_both_sources(spark, data_dir).read()
+    return rows.selectExpr(*COLUMNS, "coalesce(source, 'stored') AS origin")
+
+
+def galaxy_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both sources, and count what was set aside and why."""
+    return audit.quarantine_summary(_loaded_from_both_sources(spark, data_dir))
 
 
 def galaxy_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:

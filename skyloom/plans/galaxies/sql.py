@@ -98,6 +98,13 @@ TWO_SOURCE_LOAD = f"""
     SELECT *, 'stored' AS origin FROM galaxy_catalog
     UNION ALL SELECT {TABLE_COLUMNS}, origin FROM {inserted("offered", "origin, id")}"""
 
+QUARANTINE_SUMMARY = f"""
+    WITH rejected AS (
+        SELECT 'extract' AS source, if(name IS NULL, 'null_name', 'overflow') AS reason, record_id AS id
+        FROM {_RECORDS} WHERE distance_from_milkyway < 500000 AND NOT ({QUALIFIES})
+        UNION ALL SELECT 'feed', verdict, line_id FROM ({PARSED_FEED}) WHERE verdict <> 'ok')
+    SELECT source, reason, count(*) AS rejected, min(id::VARCHAR) AS example_id FROM rejected GROUP BY ALL"""
+
 NEAR_RECORDS = f"""
     SELECT record_id, run_id, coalesce(threshold, 500000) AS threshold, name, {_VALUES}
     FROM galaxy_extracts LEFT JOIN {_RUNS} AS runs USING (run_id)

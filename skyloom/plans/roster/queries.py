@@ -73,3 +73,8 @@ def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the endpoints that failed five or more polls in a row."""
     return health.failure_streaks(_responses(spark, data_dir))
+
+
+def endpoint_poll_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the endpoints for the next poll, without those that are paused for failing."""
+    return health.endpoints_to_poll(read_dataset(spark, data_dir, "roster_endpoints"), _responses(spark, data_dir))

@@ -125,3 +125,11 @@ FAILURE_STREAKS = f"""
            min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS failures,
            good_so_far < good_in_all AS recovered
     FROM polls WHERE used_fallback GROUP BY endpoint_id, good_so_far, good_in_all HAVING failures >= 5"""
+
+UNPAUSED_ENDPOINTS = f"""
+    WITH {parsed()},
+    recent AS (
+        FROM payloads
+        QUALIFY row_number() OVER (PARTITION BY endpoint_id ORDER BY fetched_at DESC, response_id DESC) <= 5)
+    FROM roster_endpoints
+    WHERE endpoint_id NOT IN (SELECT endpoint_id FROM recent WHERE used_fallback GROUP BY ALL HAVING count(*) = 5)"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyloom.operators.compression import compress_vectors, search_compressed
 from skyloom.operators.distribution import spread
 from skyloom.operators.embedding import embed_texts
-from skyloom.operators.index import append_to_index, approx_nearest_k, build_vector_index
+from skyloom.operators.encoders import SentenceModelEncoder
+from skyloom.operators.index import VectorIndex, append_to_index, approx_nearest_k, build_vector_index
 from skyloom.operators.nearest import radius_join
 from skyloom.operators.vectors import usable_vectors
 from skyloom.plans.search import indexing, neighbours, requests, storage, word_model, words
@@ -49,6 +50,11 @@ def word_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.search_words(_corpus(spark, data_dir), scratch_path(spark))
 
 
+def word_search_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the three texts closest in meaning to 'star'; this needs the optional sentence model."""
+    return words.search_words(_corpus(spark, data_dir), scratch_path(spark), encoder=SentenceModelEncoder())
+
+
 def word_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from its own list of words."""
     return requests.answer_requests(_requests(spark, data_dir), _new_table(spark, "request_matches")).read()
@@ -70,6 +76,13 @@ def word_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_model.train_word_model(_requests(spark, data_dir), _new_table(spark, "word_model")).read()
 
 
+def word_search_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a word model, and answer every request by how its words are used instead of how they are spelt."""
+    model = word_model.train_word_model(_requests(spark, data_dir), _new_table(spark, "word_model"))
+    encoder = word_model.word_model_encoder(model)
+    return requests.answer_requests(_requests(spark, data_dir), model.companion("matches"), encoder).read()
+
+
 def search_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the word and the list of every request."""
     return requests.validate_requests(_requests(spark, data_dir))
@@ -159,15 +172,24 @@ def vector_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read().select("vector_id", "text", "cell_id", "centre_distance")
 
 
-def vector_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the earlier vectors, add the later ones without a rebuild, and read the index back."""
+def _index_in_two_loads(spark: SparkSession, data_dir: str) -> VectorIndex:
     path = scratch_path(spark)
     earlier, later = (part.drop("encoded_at") for part in split_at(_vectors(spark, data_dir), "encoded_at"))
     build_vector_index(earlier, path, "vector_id")
-    rows = append_to_index(later, path).read(with_commit=True)
+    return append_to_index(later, path)
+
+
+def vector_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the earlier vectors, add the later ones without a rebuild, and read the index back."""
+    rows = _index_in_two_loads(spark, data_dir).read(with_commit=True)
     return rows.selectExpr("vector_id", f"{COMMIT} > 1 AS appended", "cell_id", "centre_distance")
 
 
+def vector_index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per cell how well the later vectors fit an index that was built on the earlier ones."""
+    return indexing.index_drift(_index_in_two_loads(spark, data_dir))
+
+
 def vector_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the vectors, and answer every query from the stored index."""
     path = scratch_path(spark)
@@ -186,6 +208,13 @@ def vector_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.build_levels(_vectors(spark, data_dir), scratch_path(spark))
 
 
+def vector_levels_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layered index, and answer every query by descending it."""
+    path = scratch_path(spark)
+    indexing.build_levels(_vectors(spark, data_dir), path)
+    return indexing.search_layered(_queries(spark, data_dir), _vectors(spark, data_dir), path)
+
+
 def vector_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three closest other entries of every entry, and read the lists back."""
     graph = indexing.neighbour_graph(_vectors(spark, data_dir))
@@ -202,3 +231,10 @@ def vector_compressed_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorten the vectors to 32 principal coordinates, and report the variance kept."""
     return indexing.shorten_vectors(_vectors(spark, data_dir), scratch_path(spark))
+
+
+def vector_projected_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the shortened vectors, and search through them."""
+    path = scratch_path(spark)
+    indexing.shorten_vectors(_vectors(spark, data_dir), path)
+    return indexing.search_shortened(_queries(spark, data_dir), _vectors(spark, data_dir), path)

@@ -1,7 +1,6 @@
 import hashlib
 import math
 import sys
-from types import SimpleNamespace
 from unittest import mock
 
 import numpy as np
@@ -11,9 +10,9 @@ from hypothesis import strategies as st
 
 from skyloom.functions.vectors import l2_distance, pack_entries, to_fixed_vector, vector_verdict
 from skyloom.operators.embedding import VocabularyEncoder, embed_query, embed_texts, with_text_distance
-from skyloom.operators.encoders import SentenceModelEncoder, trigram_encoder
+from skyloom.operators.encoders import SENTENCE_MODEL, SentenceModelEncoder, trigram_encoder
 from skyloom.operators.keys import quarantine_of
-from skyloom.plans.search import queries, requests, storage, words
+from skyloom.plans.search import queries, requests, storage, word_model, words
 from skyloom.sources.datasets import read_dataset
 from skyloom.sources.tables import Table
 from tests.helpers import assert_rows, frame, hour, rows, stop_before_publishing
@@ -54,13 +53,33 @@ def test_a_query_must_have_an_allowed_length(spark, text):
         embed_query(spark, text)
 
 
-def test_the_sentence_model_is_loaded_once_and_only_when_used():
-    # A made-up stand-in for the optional package.
-    package = SimpleNamespace(SentenceTransformer=mock.Mock())
-    encoder = SentenceModelEncoder("some-model")
-    with mock.patch.dict(sys.modules, sentence_transformers=package):
-        assert encoder(["a"]) is encoder(["b"]) is package.SentenceTransformer.return_value.encode.return_value
-    package.SentenceTransformer.assert_called_once_with("some-model")
+# A made-up stand-in for the optional package: it logs each load and measures only a text's length.
+FAKE_SENTENCE_PACKAGE = """
+import os
+
+class SentenceTransformer:
+    def __init__(self, name):
+        with open({log!r}, "a") as log:
+            log.write(f"{{os.getpid()}} {{name}}\\n")
+
+    def encode(self, texts, show_progress_bar):
+        return [[len(text)] + [0] * 383 for text in texts]
+"""
+
+
+def test_the_sentence_model_is_loaded_once_per_worker(spark, small_data, tmp_path):
+    log, package = tmp_path / "loads.txt", tmp_path / "sentence_transformers.py"
+    package.write_text(FAKE_SENTENCE_PACKAGE.format(log=str(log)))
+    spark.sparkContext.addPyFile(str(package))
+    texts = spark.range(300, numPartitions=100).selectExpr("string(id) AS text")
+    assert rows(embed_texts(texts, encoder=SentenceModelEncoder()), "max(vec[0])") == [(3.0,)]
+    loads = log.read_text().splitlines()
+    assert len(loads) == len(set(loads)) < 100 and all(load.endswith(SENTENCE_MODEL) for load in loads)
+    matches = rows(queries.word_search_sentence_model(spark, small_data), "text", "distance")
+    assert len(matches) == 3 and all(distance == abs(len(text) - len("star")) for text, distance in matches)
+
+
+def test_a_missing_sentence_package_is_explained():
     with mock.patch.dict(sys.modules, sentence_transformers=None), pytest.raises(ImportError, match="executors"):
         SentenceModelEncoder()(["a"])
 
@@ -159,3 +178,12 @@ def test_words_listed_together_are_learned_to_lie_close(spark, medium_data):
     assert all(abs(np.linalg.norm(vec) - 1) < 1e-3 for _, vec in model.values())
     within = np.mean([spread(texts & model.keys()) for texts in lists if len(texts & model.keys()) >= 2])
     assert 0 < within < 0.7 * spread(model)
+
+
+def test_a_learned_model_matches_by_use_where_spelling_misleads(spark, table):
+    sky, farm = ["star", "sun", "moon", "comet"], ["start", "cow", "barn", "hay"]
+    lists = [[word for word in topic if word != left_out] for topic in (sky, farm) for left_out in topic]
+    model = word_model.train_word_model(request_frame(spark, *(("x", listed) for listed in lists)), table)
+    held_out = request_frame(spark, ("star", ["start", "unheard", "sun"]), ("unheard", ["sun"]))
+    assert_rows(requests.replies(held_out), [("start",), ("sun",)], "best_match")
+    assert_rows(requests.replies(held_out, word_model.word_model_encoder(model)), [("sun",), (None,)], "best_match")

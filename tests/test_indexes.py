@@ -108,11 +108,20 @@ def test_appending_moves_nothing_and_adds_each_row_once(spark, tmp_path, earlier
     assert_rows(grown.centres(), centres)
     assert_rows(grown.read().where(f"vector_id < {earlier}"), old_rows)
     assert_rows(grown.read(), [(key,) for key in range(200)], "vector_id")
+    assert rows(indexing.index_drift(grown), "sum(built_rows)", "sum(appended_rows)") == [(earlier, 200 - earlier)]
     found = grown.search(vector_frame(spark, POINTS[199:200], "query_id"), "query_id", k=1, n_probe=1)
     assert rows(found) == [(0, 1, 199, "word 199", 0.0)]
 
 
-@pytest.mark.parametrize("query", [queries.vector_index_search, queries.vector_compressed_search])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.vector_index_search,
+        queries.vector_compressed_search,
+        queries.vector_levels_search,
+        queries.vector_projected_search,
+    ],
+)
 def test_approximate_searches_find_nine_in_ten_true_matches(spark, medium_data, asked, stored, query):
     matches = rows(query(spark, medium_data), "query_id", "match_rank", "vector_id", "distance")
     assert recall_of(matches, asked, stored) >= 0.9

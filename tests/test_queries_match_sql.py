@@ -19,6 +19,7 @@ STATED = [
     (galaxies.galaxy_daily_runs, galaxy_sql.TABLE_AFTER_RUNS),
     (galaxies.galaxy_upsert_latest, galaxy_sql.MERGED_TABLE),
     (galaxies.galaxy_two_source_load, galaxy_sql.TWO_SOURCE_LOAD),
+    (galaxies.galaxy_quarantine_summary, galaxy_sql.QUARANTINE_SUMMARY),
     (galaxies.galaxy_feed_parse, galaxy_sql.PARSED_FEED),
     (galaxies.galaxy_feed_schema_drift, galaxy_sql.FEED_DRIFT),
     (galaxies.galaxy_near_records, galaxy_sql.NEAR_RECORDS),
@@ -65,6 +66,7 @@ STATED = [
     (roster.crew_networks, roster_sql.CREW_NETWORKS),
     (roster.endpoint_health, roster_sql.ENDPOINT_HEALTH),
     (roster.endpoint_failure_streaks, roster_sql.FAILURE_STREAKS),
+    (roster.endpoint_poll_list, roster_sql.UNPAUSED_ENDPOINTS),
     (streams.galaxy_table_updates, stream_sql.DELIVERED_ROWS),
     (streams.galaxy_feed_stream, stream_sql.FEED_TALLY),
     (streams.galaxy_stream_daily_counts, stream_sql.DAILY_COUNTS),
