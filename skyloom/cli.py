@@ -75,7 +75,10 @@ def _apply_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _search_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Embed a corpus or a list of words, and show the closest matches of a query."""
-    corpus = _read(spark, args.corpus, "corpus_texts") if args.corpus else _numbered(spark, args.words, "text_id", "text")
+    if args.corpus:
+        corpus = _read(spark, args.corpus, "corpus_texts")
+    else:
+        corpus = _numbered(spark, args.words, "text_id", "text")
     return words.search_words(corpus, args.location, args.query, _encoder(spark, args), args.table, args.matches)
 
 

@@ -12,7 +12,16 @@ from operator import or_
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from skyloom.functions.expressions import ColumnOrName, as_column, using
 
@@ -73,6 +82,8 @@ def _typed(value: Column, path: str, data_type: DataType) -> Column:
     if as_bytes := _as_bytes(data_type):
         # Every JSON value casts to string, but only a JSON string casts to binary.
         return F.try_variant_get(value, path, as_bytes.simpleString()).cast(data_type)
+    if data_type in (VariantType(), ArrayType(VariantType())):
+        return F.try_variant_get(value, path, data_type.simpleString())
     if isinstance(data_type, ArrayType):
         elements = F.try_variant_get(value, path, "array<variant>")
         return F.transform(elements, lambda element: _typed(element, "$", data_type.elementType))
@@ -112,13 +123,13 @@ def parse_json_payload(text: ColumnOrName, schema: StructType, required: Sequenc
         missing = F.isnull(json_field(document, key))
         return F.isnull(payload[key]) & missing if key in schema.names else missing
 
-    def judge(document: Column, payload: Column) -> Column:
+    def with_problem(document: Column, payload: Column) -> Column:
         absent = (is_absent(document, payload, key) for key in required)
         problem = F.when(F.isnull(document), "malformed").when(reduce(or_, absent, F.lit(False)), "missing_key")
         return F.struct(payload.alias("payload"), problem.alias("problem"))
 
     def read(document: Column) -> Column:
         values = F.struct(*(json_typed(document, field.name, field.dataType).alias(field.name) for field in schema))
-        return using(values, lambda payload: judge(document, payload))
+        return using(values, lambda payload: with_problem(document, payload))
 
     return using(json_object(text), read)

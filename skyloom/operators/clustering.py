@@ -8,8 +8,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from skyloom.operators.distribution import collect_some
 from skyloom.operators.matrices import as_matrix, as_packed, in_blocks, nearest_centre, sum_rows
 from skyloom.operators.vectors import collect_sums
 
@@ -18,17 +18,6 @@ MAX_CENTRES = 1 << 18
 DEFAULT_PASSES = 3
 
 
-def _seed_centres(vectors: DataFrame, rows: int, k: int, seed: int) -> np.ndarray:
-    """Take the ``k`` different vectors (all, if fewer) with the lowest hashes, shuffling few more than that."""
-    lots = vectors.select("vec", F.expr(f"xxhash64({int(seed)}, vec) / pow(2, 64) + 0.5 AS lot"))
-    share = 4 * k / rows
-    while True:
-        drawn = lots.where(F.col("lot") <= share).distinct().orderBy("lot").limit(k).toArrow()
-        if len(drawn) == k or share >= 1:
-            return as_matrix(drawn["vec"]).copy()
-        share *= 16
-
-
 def _move_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Move each centre to the mean of the vectors nearest to it; a task sends on one sum per centre."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
@@ -52,7 +41,7 @@ def _move_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 def learn_centres(vectors: DataFrame, rows: int, k: int, seed: int = 42, passes: int = DEFAULT_PASSES) -> np.ndarray:
     """Learn at most ``k`` centres from all ``rows`` packed vectors of a non-empty table, best a cached one."""
-    centres = _seed_centres(vectors, rows, min(k, MAX_CENTRES), seed)
+    centres = as_matrix(collect_some(vectors.select("vec"), "vec", min(k, MAX_CENTRES), rows, seed)["vec"])
     for _ in range(passes):
         centres = _move_centres(vectors.select("vec"), centres)
     return centres

@@ -17,8 +17,8 @@ TASK_EDGES = 100_000
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Map each node to the neighbour, or itself, that comes first in a random order."""
     ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-    first = f"least(struct(xxhash64({seed}, node) AS lot, node AS id), struct(xxhash64({seed}, other) AS lot, other AS id))"
-    return ends.groupBy("node").agg(F.expr(f"min({first}).id AS component"))
+    lots = ", ".join(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)" for end in ("node", "other"))
+    return ends.groupBy("node").agg(F.expr(f"min(least({lots})).id AS component"))
 
 
 def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:

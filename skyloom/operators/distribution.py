@@ -17,13 +17,15 @@ HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.005
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Return the optimizer's idea of a result's size; good for choosing a plan, never for a memory bound."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on an input of few file splits; a large input is left alone."""
-    if df.isStreaming:
-        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return df.repartition(cores) if estimated_bytes < cores * SPLIT_BYTES else df
+    return df if df.isStreaming or estimated_bytes(df) >= cores * SPLIT_BYTES else df.repartition(cores)
 
 
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
@@ -32,6 +34,20 @@ def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     return rows.combine_chunks() if len(rows) <= max_rows else None
 
 
+def collect_some(df: DataFrame, key: str, count: int, rows: int, seed: int = 0) -> pa.Table:
+    """Draw ``count`` different rows (all, if fewer) of a table of ``rows`` rows, the same ones on every run.
+
+    The rows whose ``key`` has the lowest hash win, and few more than those are shuffled.
+    """
+    lots = df.withColumn("_lot", F.expr(f"xxhash64({int(seed)}, `{key}`) / pow(2, 64) + 0.5"))
+    share = 4 * count / max(1, rows)
+    while True:
+        drawn = lots.where(F.col("_lot") <= share).distinct().orderBy("_lot").limit(count).toArrow()
+        if len(drawn) == count or share >= 1:
+            return drawn.drop_columns("_lot")
+        share *= 16
+
+
 class HotKeys(NamedTuple):
     """The hashes of the keys that would crowd one task, and into how many parts to split each."""
 
@@ -47,12 +63,14 @@ class HotKeys(NamedTuple):
 
 
 def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
-    """Estimate the most frequent keys; any other key holds less than one task's share of the rows."""
-    width = shuffle_width(df.sparkSession)
+    """Estimate which keys hold over half a task's share of the rows; there are at most two for each task."""
     counts = df.select(F.xxhash64(key).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("hash").count()
-    crowded = HOT_KEY_ROWS * HOT_KEY_SAMPLE
-    hot = counts.where(f"count > {crowded}").orderBy(F.desc("count")).take(width)
-    return HotKeys([row["hash"] for row in hot], min(4 * width, math.ceil(hot[0]["count"] / crowded)) if hot else 1)
+    sampled, largest = counts.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+    crowded = max(HOT_KEY_ROWS * HOT_KEY_SAMPLE, sampled / shuffle_width(df.sparkSession) / 2)
+    if largest <= crowded:
+        return HotKeys([], 1)
+    hot = counts.where(F.col("count") > crowded).collect()
+    return HotKeys([row["hash"] for row in hot], math.ceil(4 * largest / crowded))
 
 
 def lookup(

@@ -22,7 +22,8 @@ from skyloom.operators.clustering import DEFAULT_PASSES, learn_centres
 from skyloom.operators.distribution import spread
 from skyloom.operators.keys import new_keys
 from skyloom.operators.matrices import as_lists, as_matrix, as_packed, blocks, nearest_centre, squared_norms
-from skyloom.operators.nearest import DEFAULT_MATCHES, Search, run_search, shelf_count, trial_search
+from skyloom.operators.nearest import DEFAULT_MATCHES, trial_search
+from skyloom.operators.scanning import Search, run_search, shelf_count
 from skyloom.operators.vectors import map_vectors, pack_vectors, usable_vectors
 from skyloom.parameters import require_count, require_share
 from skyloom.sources.folders import Folder
@@ -140,20 +141,17 @@ class VectorIndex:
         routed = self.route(queries.select(query_key, "vec"), self.default_probes if n_probe is None else n_probe, k)
         return self.search_routed(routed, [query_key], k, **options)
 
-    def search_for_recall(
-        self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES, **options
-    ) -> DataFrame:
-        """Search with the least ``n_probe`` that finds the share ``recall`` of the true matches in a trial."""
+    def effort_for_recall(self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES) -> int:
+        """Measure the least ``n_probe`` that finds the share ``recall`` of the true matches of such queries."""
         require_share(recall, "recall")
         queries, rows = queries.select(query_key, "vec"), self.read().select(self.key, "cell_id", "vec")
-        asked, matched = trial_search(queries, rows, query_key, self.key, k, dim=self.dim)
+        asked, matched = trial_search(queries, queries.count(), rows, query_key, self.key, k, dim=self.dim)
         needed = [
             place
             for part in blocks(len(matched), max(1, _SCORES_PER_BLOCK // self.cell_count))
             for place in _probes_to_reach(as_matrix(asked["vec"][part]), matched["cell_id"][part], self._centres)
         ]
-        n_probe = sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
-        return self.search(queries, query_key, k, n_probe, **options)
+        return sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
 
 
 def build_vector_index(

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from skyloom.functions.expressions import ColumnOrName
 from skyloom.operators.columns import align_by_name
+from skyloom.operators.distribution import estimated_bytes
 from skyloom.sources.tables import Table
 
+LOPSIDED = 20
+
 
 def nulls_last(*columns: str) -> list[Column]:
     """Spell out an ascending order with nulls last, for operators that compare rows as structs."""
@@ -34,7 +37,11 @@ def dedupe_by_key(
 
 def new_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows of a batch whose key is not stored."""
-    return batch.join(stored.select(*key), list(key), "left_anti").select(*batch.columns)
+    taken, offered = stored.select(*key), batch.select(*key)
+    if estimated_bytes(taken) > LOPSIDED * estimated_bytes(offered):
+        # An anti join cannot broadcast its small left side. This join can, so the large table is only scanned.
+        taken = taken.join(offered, list(key), "left_semi")
+    return batch.join(taken, list(key), "left_anti").select(*batch.columns)
 
 
 def key_violations(df: DataFrame, key: str, *measures: Column, rows: Column | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from skyloom.operators.distribution import lookup
 from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, nearest_centre, sum_rows
-from skyloom.operators.nearest import DEFAULT_MATCHES, Search, probed_cells_in_order, run_search, shelf_count
+from skyloom.operators.nearest import DEFAULT_MATCHES
+from skyloom.operators.scanning import Search, probed_cells_in_order, run_search, shelf_count
 from skyloom.operators.vectors import map_vectors, merge_sums, pack_vectors, partial_sums
 from skyloom.parameters import require_count
 from skyloom.sources.scratch import materialize
@@ -49,7 +50,7 @@ def _split_large_cells(cells: DataFrame, leaf_size: int, fanout: int) -> DataFra
 
     def propose(part: pa.Table) -> pa.Table:
         centres = _split_centres(as_matrix(part.sort_by("vec")["vec"]), part["size"][0].as_py(), leaf_size, fanout)
-        return part.select(["cell_path", "parts"]).slice(0, 1).append_column("centres", as_packed(centres.reshape(1, -1)))
+        return part[:1].select(["cell_path", "parts"]).append_column("centres", as_packed(centres.reshape(1, -1)))
 
     def descend(part: pa.Table, proposal: pa.Table) -> pa.Table:
         if not len(part):
@@ -152,10 +153,10 @@ def search_levels(
     shelves = shelf_count(queries.sparkSession, size)
     root = f"array({_cell_id('cast(array() AS array<int>)')})"
     probing = pack_vectors(queries.select(query_key, "vec")).selectExpr("*", f"{root} AS cells")
+    parent = _cell_id("slice(cell_path, 1, level - 1)")
+    tree = cells.selectExpr("level", f"{_cell_id('cell_path')} AS child", f"{parent} AS cell_id", "centre AS vec")
     for level in range(1, depth + 1):
-        children = cells.where(f"level = {level}").selectExpr(
-            f"{_cell_id('cell_path')} AS child", f"{_cell_id('slice(cell_path, 1, level - 1)')} AS cell_id", "centre AS vec"
-        )
+        children = tree.where(f"level = {level}").drop("level")
         nearest = run_search(Search([query_key], "child", beam, shelves=shelves), probing, children)
         entered = probing.join(nearest.groupBy(query_key).agg(F.collect_list("child").alias("new")), query_key, "left")
         probing = materialize(entered.selectExpr(query_key, "vec", "coalesce(array_union(cells, new), cells) AS cells"))

@@ -76,7 +76,8 @@ def close_pairs(
     query_norms, point_norms = squared_norms(queries), squared_norms(points)
     precision = np.finfo(np.float32 if max(query_norms.max(), point_norms.max()) < FLOAT32_SAFE_SQUARE else np.float64)
     error, underflow = (queries.shape[1] + 8) * float(precision.eps), queries.shape[1] * float(precision.tiny)
-    query_terms, point_terms = (1 - error) * query_norms - underflow, ((1 - error) * point_norms).astype(precision.dtype)
+    query_terms = (1 - error) * query_norms - underflow
+    point_terms = ((1 - error) * point_norms).astype(precision.dtype)
 
     found = []
     for across in blocks(len(points), 4 * BLOCK_ROWS):

@@ -1,253 +1,67 @@
-"""Nearest-neighbour and radius joins on ``vec`` by Euclidean distance.
+"""Exact nearest-neighbour and radius joins on ``vec`` by Euclidean distance.
 
-Pairs never become rows: a task multiplies a block of queries with a block of the corpus and
-passes on only the few pairs that can still win. A query side of at most ``max_broadcast`` rows
-is broadcast, so the corpus is scanned once and never shuffled. Beyond that, both sides are
-cut into tiles of bounded size.
+Rows without a usable vector are left out. ``options`` are those of :class:`~skyloom.operators.scanning.Search`.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.distribution import collect_if_small, lookup
-from skyloom.operators.keys import dedupe_by_key
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, close_pairs, in_blocks, pair_distances
-from skyloom.operators.ordering import top_k_per_group
-from skyloom.operators.vectors import pack_vectors, usable_vectors
-from skyloom.parameters import require_count, require_number
+from skyloom.operators.distribution import collect_some, lookup
+from skyloom.operators.matrices import as_lists, as_matrix, pair_distances
+from skyloom.operators.scanning import Search, rank_pairs, run_search, scan_with_broadcast
+from skyloom.operators.vectors import usable_vectors
 from skyloom.sources.scratch import materialize
 
 DEFAULT_MATCHES = 3
 DEFAULT_CANDIDATES = 100
-# Each is 24 MiB of vectors with 384 floats.
-MAX_BROADCAST_QUERIES = 16_384
-TILE_ROWS = 16_384
-SCAN_ROWS = 2048
-MAX_SHELVES = 1 << 18
 TRIAL_QUERIES = 512
 
 
-@dataclass(frozen=True)
-class Search:
-    """What to look for, and how.
-
-    Attributes:
-        query_keys: The columns that identify a query.
-        key: The corpus column that identifies a match and breaks ties.
-        k: Matches per query, or None for all within ``radius``.
-        radius: Only distances strictly below it match.
-        decimals: Rank by the distance rounded to this many places.
-        repeated_keys: Several rows may share a key, which then matches once, by its nearest row.
-        as_of: A query's and a corpus row's time column; a query sees no later row.
-        shelves: If set, a query sees only rows whose ``cell_id`` is among its ``cells``, and the
-            cells are dealt out to this many groups for tiling.
-        overlapping_cells: A row may stand in several cells, and then still matches once.
-        decode: Turns the corpus's ``vec`` column into a matrix.
-        decode_queries: Does the same for the queries.
-        dim: The length of a usable vector; other rows are left out.
-        max_broadcast: The most queries to broadcast.
-        tile_rows: The rows on each side of a tile.
-    """
-
-    query_keys: Sequence[str]
-    key: str
-    k: int | None = DEFAULT_MATCHES
-    radius: float = math.inf
-    decimals: int | None = None
-    repeated_keys: bool = False
-    as_of: tuple[str, str] | None = None
-    shelves: int | None = None
-    overlapping_cells: bool = False
-    decode: Callable[[pa.Array], np.ndarray] = as_matrix
-    decode_queries: Callable[[pa.ChunkedArray], np.ndarray] = as_matrix
-    dim: int = DIMENSION
-    max_broadcast: int = MAX_BROADCAST_QUERIES
-    tile_rows: int = TILE_ROWS
-
-
-def _contenders(search: Search, batch: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
-    """Return a batch's row numbers, less the copies of a vector that ``k`` others in their cell always beat."""
-    packed = as_packed(points) if pa.types.is_nested(batch["vec"].type) else batch["vec"]
-    copy_of = packed.dictionary_encode().indices.to_numpy()
-    if search.shelves:
-        _, copy_of = np.unique(batch["cell_id"].to_numpy() * np.int64(len(batch)) + copy_of, return_inverse=True)
-    if not search.k or np.bincount(copy_of).max() <= search.k:
-        return np.arange(len(batch))
-    rows = pd.DataFrame({"copy_of": copy_of, "key": pc.rank(batch[search.key], tiebreaker="dense")})
-    rows["time"] = batch[search.as_of[1]].to_numpy() if search.as_of else 0
-    rows = rows.drop_duplicates()
-    leading = rows.groupby("copy_of")["key"].rank(method="dense") <= search.k
-    all_visible_from = rows["time"].where(leading).groupby(rows["copy_of"]).transform("max")
-    return rows.index[leading | (rows["time"] < all_visible_from)].to_numpy()
-
-
-def _group_by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(cells, kind="stable")
-    present, starts = np.unique(cells[order], return_index=True)
-    return dict(zip(present.tolist(), np.split(rows[order], starts[1:])))
-
-
-def _scan(
-    search: Search, queries: pa.Table, batches: Iterable[pa.RecordBatch], carried: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Yield the pairs of these queries and corpus batches that can still win, with their distances."""
-    if not len(queries):
-        return
-    vectors, reach = search.decode_queries(queries["vec"]), np.full(len(queries), float(search.radius))
-    slack = 0.0 if search.decimals is None else 10.0**-search.decimals
-    if search.shelves:
-        cells = queries["cells"].combine_chunks()
-        probing = _group_by_cell(pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy())
-
-    def compare(batch: pa.RecordBatch, points: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> tuple:
-        counted = ~batch[search.key].take(rows).to_pandas().duplicated().to_numpy() if search.repeated_keys else None
-        times = search.as_of and (queries[search.as_of[0]].to_numpy()[asking], batch[search.as_of[1]].to_numpy()[rows])
-        lowered = reach[asking]
-        left, right, distances = close_pairs(vectors[asking], points[rows], lowered, search.k, slack, counted, times)
-        reach[asking] = lowered
-        return asking[left], rows[right], distances
-
-    for batch in in_blocks(batches, SCAN_ROWS):
-        points = search.decode(batch["vec"])
-        rows = _contenders(search, batch, points)
-        if search.shelves:
-            stored = _group_by_cell(rows, batch["cell_id"].to_numpy()[rows])
-            found = [compare(batch, points, probing[cell], stored[cell]) for cell in stored.keys() & probing.keys()]
-        else:
-            found = [compare(batch, points, np.arange(len(queries)), rows)]
-        if found:
-            left, right, distances = map(np.concatenate, zip(*found))
-            kept = (distances <= reach[left]) & (distances < search.radius)
-            columns = {name: queries[name].take(left[kept]).combine_chunks() for name in search.query_keys}
-            columns |= {name: batch[name].take(right[kept]) for name in carried}
-            yield pa.record_batch({**columns, "distance": distances[kept]})
-
-
-def _pair_schema(search: Search, query_schema: StructType, corpus: DataFrame) -> tuple[list[str], StructType]:
-    used_up = ("vec", "cell_id") if search.shelves else ("vec",)
-    carried = [field for field in corpus.schema if field.name not in used_up]
-    fields = [*(query_schema[name] for name in search.query_keys), *carried]
-    return [field.name for field in carried], StructType(fields).add("distance", "double")
-
-
-def _scan_with_broadcast(search: Search, queries: pa.Table, query_schema: StructType, corpus: DataFrame) -> DataFrame:
-    carried, schema = _pair_schema(search, query_schema, corpus)
-    shared = corpus.sparkSession.sparkContext.broadcast(queries)
-    pairs = corpus.mapInArrow(lambda batches: _scan(search, shared.value, batches, carried), schema)
-    return pairs if len(queries) else pairs.limit(0)
-
-
-def shelf_count(spark: SparkSession, rows: int) -> int:
-    """Choose a number of shelves that keeps every core busy and most shelves within one tile."""
-    return min(MAX_SHELVES, max(spark.sparkContext.defaultParallelism, 2 * rows // TILE_ROWS))
-
-
-def _scan_in_tiles(search: Search, queries: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Let each part of a shelf's queries meet each part of its rows; a hot shelf just has more parts."""
-    carried, schema = _pair_schema(search, queries.schema, corpus)
-    queries, corpus = materialize(pack_vectors(queries, search.dim)), pack_vectors(corpus, search.dim)
-    probed = f"array_distinct(transform(cells, cell -> cell % {search.shelves}))" if search.shelves else "array(0)"
-    queries = queries.withColumn("_shelf", F.expr(f"explode({probed})"))
-    corpus = corpus.withColumn("_shelf", F.expr(f"cell_id % {search.shelves}" if search.shelves else "0"))
-
-    def part_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("_shelf").agg(F.expr(f"int(ceil(count(*) / {search.tile_rows})) AS {name}s"))
-
-    # One row per shelf, of which there are at most MAX_SHELVES.
-    counts = part_counts(queries, "_query_part").join(part_counts(corpus, "_corpus_part"), "_shelf")
-    layout = F.broadcast(corpus.sparkSession.createDataFrame(counts.toArrow(), counts.schema))
-
-    def tiled(side: DataFrame, keys: Sequence[str], own: str, other: str):
-        placed = side.join(layout, "_shelf").withColumn(own, F.pmod(F.hash(*keys), F.col(f"{own}s")))
-        repeated = placed.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
-        return repeated.drop(f"{own}s", f"{other}s").groupBy("_shelf", "_query_part", "_corpus_part")
-
-    def scan_tile(query_rows: pa.Table, corpus_rows: pa.Table) -> pa.Table:
-        fields = [*query_rows.select(search.query_keys).schema, *corpus_rows.select(carried).schema]
-        result = pa.schema([*(field.with_nullable(True) for field in fields), ("distance", pa.float64())])
-        arranged = (corpus_rows.sort_by("cell_id") if search.shelves else corpus_rows).combine_chunks()
-        return pa.Table.from_batches(_scan(search, query_rows, arranged.to_batches(), carried), result)
-
-    query_tiles = tiled(queries, search.query_keys, "_query_part", "_corpus_part")
-    corpus_tiles = tiled(corpus, [search.key, "vec"], "_corpus_part", "_query_part")
-    return query_tiles.cogroup(corpus_tiles).applyInArrow(scan_tile, schema.toNullable())
-
-
-def _ranked(search: Search, pairs: DataFrame) -> DataFrame:
-    if search.repeated_keys:
-        pairs = dedupe_by_key(pairs, [*search.query_keys, search.key], ["distance"])
-    if search.k is None:
-        return pairs
-    score = "distance" if search.decimals is None else F.round("distance", search.decimals)
-    if search.overlapping_cells:
-        rank = F.dense_rank().over(Window.partitionBy(*search.query_keys).orderBy(score, search.key))
-        ranked = pairs.withColumn("match_rank", rank).where(f"match_rank <= {search.k}").distinct()
-    else:
-        ranked = top_k_per_group(pairs, search.query_keys, [score, search.key], search.k)
-    return ranked.select(*search.query_keys, "match_rank", *pairs.columns[len(search.query_keys) :])
-
-
-def run_search(
-    search: Search,
-    queries: DataFrame,
-    corpus: DataFrame,
-    narrow: Callable[[DataFrame, pa.Table], DataFrame] | None = None,
+def knn_join(
+    queries: DataFrame, corpus: DataFrame, query_key: str, key: str, k: int = DEFAULT_MATCHES, **options
 ) -> DataFrame:
-    """Return the query keys, ``match_rank``, the corpus's columns but ``vec``, and ``distance`` of each match.
+    """Find the ``k`` nearest corpus rows of every query; ties go to the lower ``key``."""
+    return run_search(Search([query_key], key, k, **options), queries, corpus)
 
-    If the queries are few enough to collect, ``narrow`` may use them to filter the corpus scan.
-    """
-    needed = [*search.query_keys, "vec", *(search.as_of or ())[:1], *(["cells"] if search.shelves else [])]
-    queries, corpus = usable_vectors(queries.select(*needed), search.dim), usable_vectors(corpus, search.dim)
-    if search.as_of:
-        queries, corpus = queries.dropna(subset=search.as_of[0]), corpus.dropna(subset=search.as_of[1])
-    few = collect_if_small(queries, search.max_broadcast) if search.max_broadcast else None
-    if few is None:
-        return _ranked(search, _scan_in_tiles(search, queries, corpus))
-    return _ranked(search, _scan_with_broadcast(search, few, queries.schema, narrow(corpus, few) if narrow else corpus))
+
+def radius_join(queries: DataFrame, corpus: DataFrame, query_key: str, key: str, radius: float, **options) -> DataFrame:
+    """Find every corpus row strictly within ``radius`` of each query."""
+    return run_search(Search([query_key], key, None, radius, **options), queries, corpus)
 
 
-def probed_cells_in_order(corpus: DataFrame, queries: pa.Table) -> DataFrame:
-    """Narrow a corpus that is not stored by cell to the cells of the collected queries, each cell's rows together."""
-    probed = pa.table({"cell_id": pc.list_flatten(queries["cells"]).unique()})
-    # This is smaller than the queries themselves, whose number has been checked.
-    wanted = F.broadcast(corpus.sparkSession.createDataFrame(probed))
-    return corpus.join(wanted, "cell_id", "left_semi").sortWithinPartitions("cell_id")
+def _search_numbered(search: Search, vectors: pa.Array | pa.ChunkedArray, corpus: DataFrame) -> DataFrame:
+    queries = pa.table({"_query": np.arange(len(vectors)), "vec": vectors})
+    return rank_pairs(search, scan_with_broadcast(search, queries, usable_vectors(corpus, search.dim)))
 
 
-def knn_join(
-    queries: DataFrame, corpus: DataFrame, query_key: str, key: str, k: int = DEFAULT_MATCHES, **options
+def nearest_k(
+    corpus: DataFrame, query_vec: Sequence[float], key: str, k: int = DEFAULT_MATCHES, **options
 ) -> DataFrame:
-    """Find exactly the ``k`` nearest corpus rows of every query; ``options`` are those of :class:`Search`."""
-    require_count(k, "k", minimum=1)
-    return run_search(Search([query_key], key, k, **options), queries, corpus)
+    """Find the ``k`` corpus rows nearest to one vector, nearest first."""
+    search = Search(["_query"], key, k, **options)
+    vector = np.asarray(query_vec, np.float32)
+    if vector.shape != (search.dim,) or not np.isfinite(vector).all():
+        raise ValueError(f"the query vector must have {search.dim} finite numbers")
+    return _search_numbered(search, as_lists(vector[None]), corpus).drop("_query").orderBy("match_rank").limit(k)
 
 
 def trial_search(
-    queries: DataFrame, corpus: DataFrame, query_key: str, key: str, k: int, **options
+    queries: DataFrame, query_count: int, corpus: DataFrame, query_key: str, key: str, k: int, **options
 ) -> tuple[pa.Table, pa.Table]:
-    """Search a fixed number of the queries exactly, in one scan, to measure an index against.
+    """Search a fixed number of the queries in one scan, to measure an index against.
 
     Returns two tables with a row for each true match: its query, and the match itself.
     """
-    search = Search(["_trial"], key, k, **options)
-    asked = usable_vectors(queries, search.dim).orderBy(F.xxhash64(query_key)).limit(TRIAL_QUERIES).toArrow()
-    numbered = pa.table({"_trial": np.arange(len(asked)), "vec": asked["vec"]})
-    pairs = _scan_with_broadcast(search, numbered, StructType().add("_trial", "long"), usable_vectors(corpus, search.dim))
-    matched = _ranked(search, pairs).toArrow().sort_by([("_trial", "ascending"), ("match_rank", "ascending")])
-    return asked.take(matched["_trial"]), matched
+    search = Search(["_query"], key, k, **options)
+    asked = collect_some(usable_vectors(queries, search.dim), query_key, TRIAL_QUERIES, query_count)
+    matched = _search_numbered(search, asked["vec"], corpus).toArrow().sort_by("match_rank").sort_by("_query")
+    return asked.take(matched["_query"]), matched
 
 
 def _row_distances(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -261,24 +75,4 @@ def rerank(shortlist: DataFrame, queries: DataFrame, corpus: DataFrame, query_ke
     fetched = lookup(materialize(shortlist.select(query_key, key)), corpus, key, salt_by=query_key)
     pairs = fetched.join(queries.select(query_key, F.col("vec").alias("_query_vec")), query_key)
     measured = pairs.withColumn("distance", F.arrow_udf(_row_distances, "double")("vec", "_query_vec"))
-    return _ranked(Search([query_key], key, k), measured.select(query_key, *corpus.drop("vec").columns, "distance"))
-
-
-def radius_join(queries: DataFrame, corpus: DataFrame, query_key: str, key: str, radius: float, **options) -> DataFrame:
-    """Find every corpus row strictly within ``radius`` of each query."""
-    require_number(radius, "radius")
-    return run_search(Search([query_key], key, None, radius, **options), queries, corpus)
-
-
-def nearest_k(
-    corpus: DataFrame, query_vec: Sequence[float], key: str, k: int = DEFAULT_MATCHES, **options
-) -> DataFrame:
-    """Find exactly the ``k`` corpus rows nearest to one vector, nearest first."""
-    require_count(k, "k", minimum=1)
-    search = Search(["_query"], key, k, **options)
-    vector = np.asarray(query_vec, np.float32)
-    if vector.shape != (search.dim,) or not np.isfinite(vector).all():
-        raise ValueError(f"the query vector must have {search.dim} finite numbers")
-    query = pa.table({"_query": [0], "vec": as_lists(vector[None])})
-    pairs = _scan_with_broadcast(search, query, StructType().add("_query", "long"), usable_vectors(corpus, search.dim))
-    return _ranked(search, pairs).drop("_query").orderBy("match_rank").limit(k)
+    return rank_pairs(Search([query_key], key, k), measured.select(query_key, *corpus.drop("vec").columns, "distance"))

@@ -18,15 +18,8 @@ from pyspark.sql import functions as F
 
 from skyloom.functions.vectors import DIMENSION
 from skyloom.operators.matrices import as_matrix, as_packed
-from skyloom.operators.nearest import (
-    DEFAULT_MATCHES,
-    Search,
-    knn_join,
-    probed_cells_in_order,
-    run_search,
-    shelf_count,
-    trial_search,
-)
+from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join, trial_search
+from skyloom.operators.scanning import Search, probed_cells_in_order, run_search, shelf_count
 from skyloom.operators.vectors import map_vectors, usable_vectors
 from skyloom.parameters import require_share
 from skyloom.sources.scratch import materialize
@@ -38,6 +31,8 @@ BAND_LENGTHS = (1, 2, 3, 4, 5, 6)
 # Sending a row to one more band costs about as much as scoring this many pairs.
 PAIRS_PER_ROW = 200
 _ENTRY = np.dtype([("dimension", "<u2"), ("value", "<f4")])
+# Each dimension's place in each order. This generator never changes with numpy, as a stored index requires.
+_PLACES = np.random.RandomState(0).rand(SIGNATURE_LENGTH, DIMENSION).argsort().astype(np.int16)
 
 
 def _as_sparse(matrix: np.ndarray) -> pa.Array:
@@ -55,23 +50,25 @@ def _from_sparse(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _signed(df: DataFrame) -> DataFrame:
-    """Keep only the non-zero entries of each usable ``vec``, and add its ``signature``."""
-    # This generator's output is frozen across numpy versions, as a stored index requires.
-    places = np.random.RandomState(0).rand(SIGNATURE_LENGTH, DIMENSION).argsort().astype(np.int16)
+def _signatures(matrix: np.ndarray) -> np.ndarray:
+    rows, dimensions = np.nonzero(matrix)
+    filled, starts = np.unique(rows, return_index=True)
+    signatures = np.full((len(matrix), SIGNATURE_LENGTH), DIMENSION, np.int16)
+    signatures[filled] = np.minimum.reduceat(_PLACES.take(dimensions, axis=1), starts, axis=1).T
+    return signatures
 
-    def sign(matrix: np.ndarray) -> list:
-        rows, dimensions = np.nonzero(matrix)
-        filled, starts = np.unique(rows, return_index=True)
-        signatures = np.full((len(matrix), SIGNATURE_LENGTH), DIMENSION, np.int16)
-        signatures[filled] = np.minimum.reduceat(places[:, dimensions], starts, axis=1).T
-        return [_as_sparse(matrix), as_packed(signatures)]
 
-    return map_vectors(usable_vectors(df), sign, "vec binary, signature binary")
+def _signed(df: DataFrame) -> DataFrame:
+    """Keep only the non-zero entries of each usable ``vec``, and add its ``signature``."""
+    return map_vectors(
+        usable_vectors(df),
+        lambda matrix: [_as_sparse(matrix), as_packed(_signatures(matrix))],
+        "vec binary, signature binary",
+    )
 
 
 class Banding(NamedTuple):
-    """How many bands of which length a search uses; one band of length 0 compares every pair."""
+    """How many bands of which length a search uses."""
 
     length: int
     bands: int
@@ -83,8 +80,12 @@ class Banding(NamedTuple):
         return F.expr(f"array({', '.join(f'shiftrightunsigned({band}, 1)' for band in bands)})")
 
 
+EVERY_PAIR = Banding(length=0, bands=1)
+
+
 def _cheapest_banding(asking: np.ndarray, matching: np.ndarray, recall: float, queries: int, rows: int) -> Banding:
     """Choose bands that bring together the share ``recall`` of some true pairs' signatures at the least cost."""
+    # Pairing queries with other queries' matches shows how often unrelated rows agree.
     strangers = np.concatenate([asking == np.roll(matching, shift, axis=0) for shift in range(7, 150, 7)])
     costs = {}
     for length in BAND_LENGTHS:
@@ -94,7 +95,7 @@ def _cheapest_banding(asking: np.ndarray, matching: np.ndarray, recall: float, q
             bands = int(np.argmax(found >= recall)) + 1
             pairs = strangers.reshape(shape).all(axis=2).mean() * queries * rows
             costs[Banding(length, bands)] = bands * (pairs + PAIRS_PER_ROW * (queries + rows))
-    return min(costs, key=costs.get, default=Banding(0, 1))
+    return min(costs, key=costs.get, default=EVERY_PAIR)
 
 
 class SignatureIndex:
@@ -103,35 +104,30 @@ class SignatureIndex:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, TABLE_NAME)
 
-    def search_for_recall(
-        self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES, **options
-    ) -> DataFrame:
-        """Find ``k`` near rows for every query, about the share ``recall`` of them among its true nearest.
-
-        The few queries whose bands hold fewer than ``k`` rows are searched exactly.
-        """
+    def effort_for_recall(self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES) -> Banding:
+        """Measure which bands find the share ``recall`` of the true matches of such queries most cheaply."""
         require_share(recall, "recall")
-        (key,), rows = self.table.key, self.table.read()
-        options |= {"decode": _from_sparse, "decode_queries": _from_sparse}
-        queries = materialize(_signed(queries.select(query_key, "vec")))
-
-        def exactly(asking: DataFrame) -> DataFrame:
-            return knn_join(asking, rows.drop("signature"), query_key, key, k, **options)
-
-        asked, matched = trial_search(queries, rows, query_key, key, k, **options)
+        (key,), rows, query_count = self.table.key, self.table.read(), queries.count()
+        queries = queries.select(query_key, "vec")
+        asked, matched = trial_search(queries, query_count, rows, query_key, key, k, decode=_from_sparse)
         if not len(matched):
-            return exactly(queries)
-        signatures, row_count = (as_matrix(side["signature"], np.int16) for side in (asked, matched)), rows.count()
-        banding = _cheapest_banding(*signatures, recall, queries.count(), row_count)
+            return EVERY_PAIR
+        asking, matching = _signatures(as_matrix(asked["vec"])), as_matrix(matched["signature"], np.int16)
+        return _cheapest_banding(asking, matching, recall, query_count, rows.count())
 
-        shelves = shelf_count(rows.sparkSession, banding.bands * row_count)
-        search = Search([query_key], key, k, shelves=shelves, overlapping_cells=True, **options)
+    def search(self, queries: DataFrame, query_key: str, k: int, banding: Banding, **options) -> DataFrame:
+        """Find every query's ``k`` nearest rows within its bands; the few with too few rows there search exactly."""
+        (key,), rows = self.table.key, self.table.read()
+        shelves = shelf_count(rows.sparkSession, banding.bands * rows.count())
+        sparse = {"decode": _from_sparse, "decode_queries": _from_sparse}
+        search = Search([query_key], key, k, shelves=shelves, overlapping_cells=True, **sparse, **options)
         in_cells = rows.withColumn("cell_id", F.explode(banding.cells())).drop("signature")
-        probing = queries.withColumn("cells", banding.cells())
+        probing = _signed(queries.select(query_key, "vec")).withColumn("cells", banding.cells())
         found = materialize(run_search(search, probing, in_cells, probed_cells_in_order))
 
         answered = found.where(f"match_rank = {k}").select(query_key)
-        rest = exactly(queries.join(answered, query_key, "left_anti"))
+        unanswered = queries.join(answered, query_key, "left_anti")
+        rest = knn_join(unanswered, rows.drop("signature"), query_key, key, k, decode=_from_sparse, **options)
         return found.join(answered, query_key, "left_semi").unionByName(rest)
 
 

@@ -9,12 +9,18 @@ from skyloom.functions.text import fold_name
 from skyloom.operators.distribution import find_hot_keys, lookup
 from skyloom.operators.keys import dedupe_by_key, key_violations, quarantine_of
 from skyloom.operators.ordering import collapse_runs, with_slices
-from skyloom.plans.galaxies.rules import COLUMNS, DEFAULT_THRESHOLD, DISTANCE, OVERFLOWS, VALUE_COLUMNS, qualifying
+from skyloom.plans.galaxies.rules import (
+    COLUMNS,
+    DEFAULT_THRESHOLD,
+    DISTANCE,
+    OVERFLOWS,
+    RECENCY,
+    VALUE_COLUMNS,
+    qualifying,
+)
 from skyloom.sources.scratch import materialize
 from skyloom.sources.tables import Table
 
-RECENCY = ["extracted_at", "record_id"]
-
 
 def name_violations(extracts: DataFrame) -> DataFrame:
     """List the names that would break the primary key; more than one version means conflicting values."""
@@ -40,8 +46,8 @@ def record_outcomes(extracts: DataFrame, stored: DataFrame, threshold: float = D
              WHEN is_stored THEN 'already_stored'
              WHEN record_id > first_id THEN 'duplicate'
              ELSE 'insert' END AS outcome"""
-    judged = lookup(records, names, "name", salt_by="record_id", how="left", hot=find_hot_keys(extracts, "name"))
-    return judged.selectExpr("record_id", "name", outcome)
+    checked = lookup(records, names, "name", salt_by="record_id", how="left", hot=find_hot_keys(extracts, "name"))
+    return checked.selectExpr("record_id", "name", outcome)
 
 
 def quarantine_summary(table: Table) -> DataFrame:

@@ -45,7 +45,7 @@ def _typed_value(document: Column, name: str) -> Column:
     return json_typed(document, name, StringType())
 
 
-def _judged(document: Column, record: Column) -> Column:
+def _with_verdict(document: Column, record: Column) -> Column:
     unreadable = reduce(or_, (F.isnull(record[name]) & has_value(document, name) for name in COLUMNS))
     verdict = (
         F.when(F.isnull(document), "malformed")
@@ -59,7 +59,7 @@ def _judged(document: Column, record: Column) -> Column:
 
 def _read_record(document: Column) -> Column:
     record = F.struct(*(_typed_value(document, name).alias(name) for name in COLUMNS))
-    return using(record, lambda typed: _judged(document, typed))
+    return using(record, lambda typed: _with_verdict(document, typed))
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:

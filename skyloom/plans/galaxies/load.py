@@ -16,6 +16,7 @@ from skyloom.plans.galaxies.rules import (
     DEFAULT_TABLE,
     DEFAULT_THRESHOLD,
     DISTANCE,
+    RECENCY,
     VALUE_COLUMNS,
     open_galaxy_table,
     qualifying,
@@ -84,8 +85,7 @@ def merge_latest(
     before = table.read().select("name", F.struct(*VALUE_COLUMNS).alias("before"))
 
     set_aside(rejected_records(extracts, threshold), table)
-    recency = ["extracted_at", "record_id"]
-    upsert_newer(qualifying(extracts, threshold).select(*COLUMNS, *recency), table, recency)
+    upsert_newer(qualifying(extracts, threshold).select(*COLUMNS, *RECENCY), table, RECENCY)
     table.signal_update()
 
     changed = F.col("before") != F.struct(*VALUE_COLUMNS)

@@ -65,7 +65,7 @@ MERGED_TABLE = f"""
     UNION ALL SELECT *, 'unchanged' FROM galaxy_catalog ANTI JOIN changed USING (name)"""
 
 PARSED_FEED = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT line_id, object,
                CASE WHEN object IS NULL THEN 'malformed'
                     WHEN NOT list_has_all({_KEYS}, json_keys(object)) THEN 'unknown_field'
@@ -80,7 +80,7 @@ PARSED_FEED = f"""
            (record ->> '$.distance_from_milkyway')::INT AS distance_from_milkyway,
            (record ->> '$.distance_from_solarsystem')::INT AS distance_from_solarsystem,
            record ->> '$.type_of_galaxy' AS type_of_galaxy, record ->> '$.characteristics' AS characteristics
-    FROM judged"""
+    FROM checked"""
 
 FEED_DRIFT = f"""
     WITH objects AS (
@@ -111,12 +111,12 @@ NEAR_RECORDS = f"""
     WHERE distance_from_milkyway < coalesce(runs.threshold, 500000)"""
 
 _APPLIED_RUNS = f"""
-    judged AS (
+    checked AS (
         SELECT *, distance_from_milkyway < threshold AS kept, kept AND (name IS NULL OR {_OVERFLOWS}) AS invalid
         FROM {_RECORDS} JOIN {_RUNS} USING (run_id)),
     added AS (
-        SELECT * FROM judged ANTI JOIN galaxy_catalog USING (name)
-        WHERE kept AND run_id NOT IN (SELECT run_id FROM judged WHERE invalid)
+        SELECT * FROM checked ANTI JOIN galaxy_catalog USING (name)
+        WHERE kept AND run_id NOT IN (SELECT run_id FROM checked WHERE invalid)
         QUALIFY row_number() OVER (PARTITION BY name ORDER BY started_at, run_id, record_id) = 1)"""
 
 TABLE_AFTER_RUNS = f"""
@@ -126,10 +126,10 @@ TABLE_AFTER_RUNS = f"""
 RUN_AUDIT = f"""
     WITH {_APPLIED_RUNS},
     counts AS (
-        SELECT runs.run_id, runs.started_at, count(judged.record_id) AS extracted,
-               count(*) FILTER (judged.kept) AS kept, count(*) FILTER (judged.invalid) AS invalid,
+        SELECT runs.run_id, runs.started_at, count(checked.record_id) AS extracted,
+               count(*) FILTER (checked.kept) AS kept, count(*) FILTER (checked.invalid) AS invalid,
                count(added.record_id) AS inserted
-        FROM load_runs AS runs LEFT JOIN judged USING (run_id) LEFT JOIN added USING (record_id) GROUP BY ALL)
+        FROM load_runs AS runs LEFT JOIN checked USING (run_id) LEFT JOIN added USING (record_id) GROUP BY ALL)
     SELECT run_id, extracted, kept, invalid, invalid > 0 AS failed, inserted,
            ((SELECT count(*) FROM galaxy_catalog) + sum(inserted) OVER (ORDER BY started_at, run_id))::BIGINT
                AS table_rows

@@ -43,7 +43,9 @@ def failure_streaks(responses: DataFrame, min_failures: int = PAUSE_AFTER_FAILUR
     )
 
 
-def endpoints_to_poll(endpoints: DataFrame, responses: DataFrame, min_failures: int = PAUSE_AFTER_FAILURES) -> DataFrame:
+def endpoints_to_poll(
+    endpoints: DataFrame, responses: DataFrame, min_failures: int = PAUSE_AFTER_FAILURES
+) -> DataFrame:
     """Leave out the endpoints that are paused because their last ``min_failures`` or more polls all failed."""
     paused = failure_streaks(responses, min_failures).where("NOT recovered")
     return endpoints.join(paused, "endpoint_id", "left_anti")

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from skyloom.functions.expressions import fields_once
 from skyloom.functions.json_values import allow_repeated_keys, parse_json_payload
@@ -23,6 +23,7 @@ from skyloom.sources.http import FIRST_ERROR_STATUS
 PERSON_SCHEMA = StructType().add("name", "string").add("craft", "string")
 COUNT_SCHEMA = StructType().add("number", "long")
 PAYLOAD_SCHEMA = StructType().add("number", "long").add("people", ArrayType(PERSON_SCHEMA))
+UNTYPED_PEOPLE_SCHEMA = StructType().add("people", ArrayType(VariantType()))
 POLL_ORDER = ["fetched_at", "response_id"]
 
 # Stands in for the whole payload of a response that is not good. Its count is not its list's length.

@@ -13,7 +13,7 @@ from skyloom.functions.json_values import json_elements, json_object
 from skyloom.functions.text import format_record_line
 from skyloom.operators.keys import insert_new, quarantine
 from skyloom.operators.records import explode_records, map_records
-from skyloom.plans.roster.payloads import COUNT_SCHEMA, DEFAULT_FALLBACK, with_fallback, with_payloads
+from skyloom.plans.roster.payloads import DEFAULT_FALLBACK, UNTYPED_PEOPLE_SCHEMA, with_fallback, with_payloads
 from skyloom.sources.scratch import materialize
 from skyloom.sources.tables import Table
 
@@ -79,8 +79,8 @@ def map_people(responses: DataFrame, table: Table, fn: Callable, result_type: st
     ``table`` is replaced by the calls, the failed ones with their record and error. Returns per
     response the ``results`` in list order, the number of ``failures`` and the ``state``.
     """
-    good = with_payloads(responses, COUNT_SCHEMA).where("outcome = 'ok'")
-    lists = good.select("response_id", json_elements(json_object("body"), "people").alias("people")).distinct()
+    good = with_payloads(responses, UNTYPED_PEOPLE_SCHEMA).where("outcome = 'ok'")
+    lists = good.selectExpr("response_id", "transform(payload.people, person -> to_json(person)) AS people").distinct()
     records = lists.select("response_id", F.posexplode_outer("people").alias("position", "record"))
     calls = map_records(records, "record", lambda record: fn(json.loads(record), **constants), result_type)
     table.replace(calls.withColumn("record", F.expr("if(error IS NULL, NULL, record)")))

@@ -33,8 +33,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def _closest_in_lists(requests: DataFrame, encoder: Encoder, k: int) -> DataFrame:
     """Rank each valid request's own words. Every request keeps a row, with a null distance if nothing matches."""
-    judged = spread(requests).selectExpr("request_id", "word_of_interest", "list_of_words", VERDICT)
-    searched = judged.withColumn("list_of_words", F.expr("if(verdict = 'ok', list_of_words, NULL)"))
+    checked = spread(requests).selectExpr("request_id", "word_of_interest", "list_of_words", VERDICT)
+    searched = checked.withColumn("list_of_words", F.expr("if(verdict = 'ok', list_of_words, NULL)"))
     words = list_source(searched, "list_of_words", keep_empty=True).withColumn("text", F.expr("nullif(text, '')"))
     measured = with_text_distance(words, "word_of_interest", "text", encoder)
     order = [F.round("distance", TEXT_DECIMALS).asc_nulls_last(), "list_pos"]

@@ -20,9 +20,9 @@ DICTIONARY_SCHEMA = "text string, request_count bigint, vec array<float>"
 
 def validate_vectors(vectors: DataFrame) -> DataFrame:
     """Give each delivered vector its ``verdict``, and its length if it is usable."""
-    judged = vectors.withColumns({"element_count": F.array_size("vec"), "verdict": vector_verdict()})
+    checked = vectors.withColumns({"element_count": F.array_size("vec"), "verdict": vector_verdict()})
     norm = F.when(F.col("verdict") == "ok", l2_norm("vec"))
-    return judged.select("vector_id", "element_count", "verdict", norm.alias("norm"))
+    return checked.select("vector_id", "element_count", "verdict", norm.alias("norm"))
 
 
 def append_delivery(vectors: DataFrame, table: Table, load_no: int) -> Table:

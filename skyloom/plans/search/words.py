@@ -11,6 +11,7 @@ from skyloom.operators.encoders import trigram_encoder
 from skyloom.operators.index import VectorIndex, build_vector_index
 from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join
 from skyloom.operators.signatures import SignatureIndex, build_signature_index
+from skyloom.sources.scratch import materialize
 from skyloom.sources.tables import Table
 
 # What a search uses unless it is told otherwise.
@@ -60,4 +61,5 @@ def search_indexed_words(
 ) -> DataFrame:
     """Find close texts for each different valid word, with the effort that ``recall`` needs on this corpus."""
     valid = validate_query_text(words, word_col).where("is_valid").select(word_col).distinct()
-    return index.search_for_recall(embed_texts(spread(valid), word_col, encoder, packed=True), word_col, recall, k)
+    queries = materialize(embed_texts(spread(valid), word_col, encoder, packed=True))
+    return index.search(queries, word_col, k, index.effort_for_recall(queries, word_col, recall, k))

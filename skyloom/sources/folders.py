@@ -41,6 +41,7 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _statuses(self, pattern: str):
+        """Return the matching entries, which Hadoop sorts by path."""
         return self._file_system.globStatus((self / pattern)._hadoop_path) or []
 
     def exists(self) -> bool:
@@ -52,8 +53,7 @@ class Folder:
 
     def glob(self, pattern: str) -> list[Folder]:
         """List the entries that match a glob pattern, in path order."""
-        paths = sorted(status.getPath().toString() for status in self._statuses(pattern))
-        return [Folder(self.spark, path, self) for path in paths]
+        return [Folder(self.spark, status.getPath().toString(), self) for status in self._statuses(pattern)]
 
     def write_json(self, name: str, document: dict) -> None:
         """Write a small new file of metadata."""
@@ -94,10 +94,10 @@ class Folder:
 
     def current_version(self) -> Folder:
         """Return the newest complete version of this folder's contents."""
-        versions = self.glob(VERSION_PATTERN)
+        versions = self._statuses(VERSION_PATTERN)
         if not versions:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return versions[-1]
+        return self / versions[-1].getPath().getName()
 
     def new_version(self) -> AbstractContextManager[Folder]:
         """Yield a folder to fill, which then takes the place of the current version."""

@@ -141,9 +141,11 @@ class Table:
             version.commit(df, "upsert", label)
         return self
 
-    def compact(self) -> Table:
-        """Rewrite the current rows as one commit, which spares readers the superseded rows and small files."""
+    def compact(self, min_commits: int = 1) -> Table:
+        """Rewrite a table of ``min_commits`` or more as one commit, without superseded rows and small files."""
         version = self._current()
+        if version.commits() < min_commits:
+            return self
         return self.replace(self.read().hint("rebalance", *version.partition_by), version.key, version.partition_by)
 
     def read(self, with_commit: bool = False) -> DataFrame:

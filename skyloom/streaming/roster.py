@@ -15,7 +15,7 @@ from skyloom.plans.roster.report import declared_count_line
 from skyloom.sources.http import FIRST_ERROR_STATUS
 from skyloom.sources.scratch import materialize
 from skyloom.sources.tables import Table
-from skyloom.streaming.runner import drop_redeliveries, keep_current, start_stream
+from skyloom.streaming.runner import COMPACT_EVERY, drop_redeliveries, keep_current, start_stream
 
 HEAD_COUNT_SCHEMA = (
     "endpoint_id bigint, response_id bigint, fetched_at timestamp_ntz, used_fallback boolean, "
@@ -55,7 +55,7 @@ def track_head_counts(
         latest = with_fallback(dedupe_by_key(batch, ["endpoint_id"], POLL_ORDER, last=True), fallback, COUNT_SCHEMA)
         count = F.col("payload.number")
         sentences = latest.withColumns({"declared_count": count, "line": declared_count_line(count)})
-        upsert_newer(sentences.select(*table.schema.names), table, POLL_ORDER)
+        upsert_newer(sentences.select(*table.schema.names), table, POLL_ORDER).compact(COMPACT_EVERY)
 
     needed = responses.select("endpoint_id", *POLL_ORDER, "status_code", "body")
     return start_stream(needed, checkpoint, update, interval)
@@ -96,7 +96,7 @@ def track_outages(
         )
         spans = materialize(spans.drop("window"))
         affected = table.read().join(spans, "endpoint_id", "left_semi")
-        table.upsert(_merge_spans(affected.unionByName(spans), gap), label)
+        table.upsert(_merge_spans(affected.unionByName(spans), gap), label).compact(COMPACT_EVERY)
 
     failed = responses.where(f"status_code IS NULL OR status_code >= {FIRST_ERROR_STATUS}")
     delivered = drop_redeliveries(failed.select("endpoint_id", *POLL_ORDER), "response_id")

@@ -21,6 +21,8 @@ from skyloom.sources.tables import Table
 BatchHandler = Callable[[DataFrame, str], object]
 """Called with a batch and a label that is the same when that batch is replayed after a stop."""
 
+# Tables that are upserted in every batch are compacted this often, which bounds the cost of reading them.
+COMPACT_EVERY = 30
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,7 +66,9 @@ def keep_current(
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in a table; each batch writes only the groups that it changed."""
     table.create_if_absent(aggregate.schema, key)
-    return start_stream(aggregate, checkpoint, lambda changed, _: table.upsert(changed), interval, "update")
+    return start_stream(
+        aggregate, checkpoint, lambda changed, _: table.upsert(changed).compact(COMPACT_EVERY), interval, "update"
+    )
 
 
 def drop_redeliveries(stream: DataFrame, id_col: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_the_trigram_encoder_treats_each_text_on_its_own(texts):
 
 
 def test_null_empty_repeated_and_long_texts_are_embedded(spark):
-    texts = ["", "é🌠", "é🌠", "word " * 5000 + "end"]
+    texts = ["", "e\u0301🌠", "e\u0301🌠", "word " * 5000 + "end"]
     expected = [(None, None), *((text, plain_trigrams(text).tolist()) for text in texts)]
     assert_rows(embed_texts(frame(spark, "text string", [row[:1] for row in expected])), expected)
 
@@ -125,7 +125,8 @@ def test_each_search_replaces_the_table_and_uses_one_encoder_throughout(spark, t
 
 
 def test_requests_are_answered_once_from_their_own_lists(spark, table):
-    asked = request_frame(spark, ("star", [None, "", "start", "star", "star", "x"]), ("", ["a"]), ("a", None), ("a", []))
+    listed = [None, "", "start", "star", "star", "x"]
+    asked = request_frame(spark, ("star", listed), ("", ["a"]), ("a", None), ("a", []))
     for _ in range(2):
         requests.answer_requests(asked, table)
     assert_rows(table.read().drop("distance"), [(0, 1, 3, "star"), (0, 2, 4, "star"), (0, 3, 2, "start")])
@@ -136,7 +137,8 @@ def test_only_new_words_are_encoded(spark, table):
     def refuse(texts):
         raise AssertionError(f"encoded again: {texts}")
 
-    asked, corpus = request_frame(spark, ("", ["a", "b", "b", ""]), (None, ["b", "B"])), frame(spark, "text string", ["a"])
+    asked = request_frame(spark, ("", ["a", "b", "b", ""]), (None, ["b", "B"]))
+    corpus = frame(spark, "text string", [("a",)])
     storage.add_listed_words(asked, corpus, table)
     storage.add_listed_words(asked, corpus, table, refuse)
     assert_rows(table.read().drop("vec"), [("b", 2), ("B", 1)])

@@ -131,8 +131,8 @@ def test_runs_apply_in_order_all_or_nothing_across_restarts(spark, tmp_path):
 def test_the_audit_covers_runs_without_records(spark):
     log = frame(spark, "load_runs", [*RUNS, (1, hour(5), "manual", 1.0)])
     found = runs.audit_runs(extracts(spark, RUN_RECORDS), log, catalog(spark, "old"))
-    expected = [(9, 3, 1, 0, False, 1, 2), (2, 2, 2, 1, True, 0, 2), (3, 2, 2, 0, False, 1, 3), (1, 0, 0, 0, False, 0, 3)]
-    assert_rows(found, expected)
+    expected = [(9, 3, 1, 0, False, 1, 2), (2, 2, 2, 1, True, 0, 2), (3, 2, 2, 0, False, 1, 3)]
+    assert_rows(found, [*expected, (1, 0, 0, 0, False, 0, 3)])
 
 
 def test_the_sweep_is_strict_at_each_threshold(spark):
@@ -151,7 +151,7 @@ def test_a_run_staged_again_with_nothing_near_becomes_empty(spark, tmp_path):
 
 
 def test_variants_differ_only_in_case_spacing_or_unicode_form(spark):
-    names = ["Café  X", "café\tx\n", "Cafe X", "Café X", "ΟΔΟΣ", "οδος", " ", ""]
+    names = ["Cafe\u0301  X", "café\tx\n", "Cafe X", "Café\u00a0X", "ΟΔΟΣ", "οδος", " ", ""]
     found = audit.name_variants(extracts(spark, [extract(*pair) for pair in enumerate(names)]), catalog(spark))
     assert_rows(found.groupBy("folded_name").count(), [("café x", 2), ("οδος", 2), ("", 2)])
 

@@ -140,8 +140,8 @@ def test_a_stored_signature_index_answers_every_query_in_full(spark, tmp_path, o
     texts = [f"{first} {second}" for first in ("red", "blue", "dark") for second in ("star", "dwarf", "giant", "cloud")]
     points, asking = trigram_encoder([*texts, "", *["red star"] * 40]), trigram_encoder(["red stars", "giant", "Ω", ""])
     build_signature_index(vector_frame(spark, points), tmp_path, "vector_id")
-    index = SignatureIndex(spark, tmp_path)
-    found = index.search_for_recall(vector_frame(spark, asking, "query_id"), "query_id", 0.5, **options)
+    index, query_rows = SignatureIndex(spark, tmp_path), vector_frame(spark, asking, "query_id")
+    found = index.search(query_rows, "query_id", 3, index.effort_for_recall(query_rows, "query_id", 0.5), **options)
     assert recall_of(rows(found.drop("text")), dict(enumerate(asking)), dict(enumerate(points))) >= 0.5
 
 
@@ -220,7 +220,8 @@ def test_the_projection_matches_a_direct_decomposition(spark, tmp_path):
     points = POINTS + 1000
     report = sorted(rows(indexing.shorten_vectors(vector_frame(spark, points), tmp_path)))
     variances = np.linalg.eigvalsh(np.cov(points.astype(float).T))[::-1]
-    assert np.allclose(report, np.column_stack([range(1, 33), variances[:32], variances.cumsum()[:32] / variances.sum()]))
+    kept_shares = variances.cumsum() / variances.sum()
+    assert np.allclose(report, np.column_stack([range(1, 33), variances[:32], kept_shares[:32]]))
 
     version = Folder(spark, tmp_path).current_version()
     coordinates = np.array([vec for _, vec in sorted(rows(Table(spark, version.path, "coordinates").read()))])

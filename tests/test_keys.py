@@ -1,5 +1,6 @@
 import hashlib
 import math
+import re
 
 import pytest
 
@@ -65,6 +66,12 @@ def test_key_helpers(spark):
     assert_rows(new_keys(batch, frame(spark, SCHEMA, [("a", 0)]), ["name"]), [("b", 3), (None, 4)])
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(spark):
+    fresh = new_keys(spark.range(9_999_998, 10_000_002), spark.range(10_000_000), ["id"])
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(fresh))
+    assert_rows(fresh, [(10_000_000,), (10_000_001,)])
+
+
 def test_an_older_row_never_displaces_a_newer_one(spark, table):
     table.create_if_absent(SCHEMA, key=["name"])
     upsert_newer(frame(spark, SCHEMA, [("a", 5), ("a", 4), ("b", 1)]), table, ["size"])

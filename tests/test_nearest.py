@@ -35,9 +35,8 @@ def best(query: int, candidates, k: int = 3, score=lambda distance: distance) ->
     return [(query, rank, key, float(distance)) for rank, (key, distance) in enumerate(ranked, start=1)]
 
 
-_matrices = arrays(
-    np.float32, st.tuples(st.integers(1, 12), st.just(3)), elements=st.floats(width=32, allow_nan=False, allow_infinity=False)
-)
+_floats = st.floats(width=32, allow_nan=False, allow_infinity=False)
+_matrices = arrays(np.float32, st.tuples(st.integers(1, 12), st.just(3)), elements=_floats)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -67,7 +66,8 @@ def test_the_radius_is_strict_and_has_no_limit(sides, options):
 
 @both_ways
 def test_a_query_sees_no_later_row(sides, options):
-    queries, corpus = sides[0].withColumn("asked", F.expr("query_id - 1")), sides[1].withColumn("made", F.expr("vector_id * 7 % 41"))
+    queries = sides[0].withColumn("asked", F.expr("query_id - 1"))
+    corpus = sides[1].withColumn("made", F.expr("vector_id * 7 % 41"))
     expected = [
         match
         for query, row in enumerate(TRUTH)

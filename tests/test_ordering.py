@@ -74,7 +74,7 @@ def test_runs_are_stitched_across_slices(spark, history):
 
 
 def test_a_report_is_sorted_with_nulls_last_and_numbered(spark, history):
-    data = [(f"{key}/{step}", step, value) for key, step, value in history] + [("￿", 0, 1), ("🌠", 0, 1)]
+    data = [(f"{key}/{step}", step, value) for key, step, value in history] + [("\uffff", 0, 1), ("🌠", 0, 1)]
     in_order = sorted(data, key=lambda row: (row[2] is None, row[2] or 0, row[0]))
     report = sorted_report(shuffled_frame(spark, data), "value", "key")
     assert plan_of(report).count("Exchange rangepartitioning") == 1

@@ -60,7 +60,8 @@ def test_an_upsert_supersedes_all_rows_of_its_keys(spark, table):
     table.upsert(frame(spark, SCHEMA, [(1, "x"), (3, "y")])).upsert(frame(spark, SCHEMA, [(3, "z"), (3, "zz")]))
     expected = [(1, "x"), (2, "c"), (3, "z"), (3, "zz")]
     assert_rows(table.read(), expected)
-    assert_rows(table.compact().read(), expected)
+    assert table.compact(min_commits=4).last_commit == 3
+    assert_rows(table.compact(min_commits=3).read(), expected)
     assert table.last_commit == 1
 
 
@@ -88,7 +89,7 @@ def test_staging_again_replaces_only_the_named_partitions(spark, tmp_path):
 
 def test_csv_export_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "\r", "\n", "\\N", "\\\\N", "\\", '\\"']
-    texts += ["#x", "null", "é🌠", "\t", "﻿a", "a\0b", "x" * 70_000]
+    texts += ["#x", "null", "é🌠", "\t", "\ufeffa", "a\0b", "x" * 70_000]
     data = [(number, text, text) for number, text in enumerate(texts)]
     write_csv_export(frame(spark, "id int, value string, last string", data), tmp_path)
     assert_rows(read_csv_export(spark, tmp_path, "id int, value string, last string"), data)
@@ -106,7 +107,7 @@ def test_csv_files_in_name_order_are_sorted_and_replace_the_earlier_export(spark
 
 def test_vector_entries_survive_export_and_import(spark, tmp_path):
     vec = [0.1, -0.0, 1e-45, 3.4e38, 1 / 3]
-    texts = ["a.b", "a.b", ' "q" ', "back\\slash", "two\nlines\r", "é🌠 ", ""]
+    texts = ["a.b", "a.b", ' "q" ', "back\\slash", "two\nlines\r", "é🌠\u2028", ""]
     vectors = frame(spark, "text string, vec array<float>", [(text, vec) for text in [*texts, None]])
     write_entries(vectors, tmp_path)
     assert_rows(read_entries(spark, tmp_path), rows(vectors.dropna()))
