@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.functions.expressions import hash_is_among
 from skyloom.session import shuffle_width
 
 SPLIT_BYTES = 128 << 20
 HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.005
+# Parts are hashed to tasks, so several small ones even out better than one large one.
+PARTS_PER_CROWD = 4
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -49,13 +50,18 @@ def collect_some(df: DataFrame, key: str, count: int, rows: int, seed: int = 0)
 
 
 class HotKeys(NamedTuple):
-    """The hashes of the keys that would crowd one task, and into how many parts to split each."""
+    """The hashes of the keys that would crowd one task, and how many parts the largest, and all together, need."""
 
     hashes: list[int]
-    parts: int
+    parts: int = 1
+    total_parts: int = 1
+
+    def covers(self, key: str) -> Column:
+        listed = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64(`{key}`) IN ({listed})" if listed else "false")
 
     def parts_of(self, key: str) -> Column:
-        return F.when(hash_is_among(key, self.hashes), self.parts).otherwise(1)
+        return F.when(self.covers(key), self.parts).otherwise(1)
 
     def salt(self, key: str, salt_by: str) -> Column:
         """Return the part of its key that a row belongs to."""
@@ -68,9 +74,10 @@ def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
     sampled, largest = counts.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
     crowded = max(HOT_KEY_ROWS * HOT_KEY_SAMPLE, sampled / shuffle_width(df.sparkSession) / 2)
     if largest <= crowded:
-        return HotKeys([], 1)
-    hot = counts.where(F.col("count") > crowded).collect()
-    return HotKeys([row["hash"] for row in hot], math.ceil(4 * largest / crowded))
+        return HotKeys([])
+    hot = dict(counts.where(F.col("count") > crowded).collect())
+    part_size = crowded / PARTS_PER_CROWD
+    return HotKeys(sorted(hot), math.ceil(largest / part_size), math.ceil(sum(hot.values()) / part_size))
 
 
 def lookup(

@@ -7,71 +7,57 @@ inside a slice, and only a summary of each slice is carried over to the next.
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from skyloom.functions.expressions import ColumnOrName, as_column, fields_once, hash_is_among
-from skyloom.operators.keys import nulls_last
+from skyloom.functions.expressions import ColumnOrName
+from skyloom.operators.distribution import HotKeys, find_hot_keys
 from skyloom.parameters import require_count
-from skyloom.session import shuffle_width
-from skyloom.sources.scratch import materialize
+from skyloom.sources.scratch import checkpointed, materialize
 
 SLICE = "_slice"
-MIN_SLICE_ROWS = 200
-SLICES_PER_TASK = 16
-MAX_SLICES = 50_000
-# A key that is sampled this often is hot.
-MIN_CUTS_PER_KEY = 3
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
-
-def slice_count(spark: SparkSession, rows: int) -> int:
-    """Choose into how many slices to cut a number of rows."""
-    return max(1, min(rows // MIN_SLICE_ROWS, SLICES_PER_TASK * shuffle_width(spark), MAX_SLICES))
-
-
-def _sample_cuts(df: DataFrame, position: Column) -> list[dict]:
-    """Draw about one position per slice, in ascending order."""
-    rows = max(1, df.count())
-    drawn = df.sample(slice_count(df.sparkSession, rows) / rows, seed=0)
-    return json.loads(drawn.agg(F.to_json(F.sort_array(F.collect_list(position)), _EXACT_TIMES)).first()[0])
-
-
-def _count_cuts_passed(df: DataFrame, position: Column, cuts: list[dict]) -> DataFrame:
-    """Set ``_slice`` by binary search, with one projection per halving so that all of it is compiled."""
-    df = df.withColumns({"_position": position, SLICE: F.lit(0)})
-    cuts_type = ArrayType(df.schema["_position"].dataType)
-    for level in reversed(range(len(cuts).bit_length())):
-        middles = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), cuts_type, _EXACT_TIMES)
-        descend = f"2 * {SLICE} + if(get(_middles, {SLICE}) <= _position, 1, 0)"
-        df = df.withColumns({"_middles": middles}).withColumns({SLICE: F.expr(descend)})
-    return df.drop("_position", "_middles")
-
-
-def with_slices(df: DataFrame, order: Sequence[ColumnOrName], key: str | None = None) -> DataFrame:
-    """Add ``_slice``, a number from 1 that never falls along the ascending ``order`` and that few rows share.
-
-    With a ``key``, that holds within each hot key, and all other keys stay whole in slice 0.
-    The cuts are sampled now and fixed in the plan, so a retried task puts each row in the same
-    slice. Slice the raw input: filters applied afterwards only shrink slices.
+
+
+def with_row_numbers(df: DataFrame, order: Sequence[ColumnOrName], number: str) -> DataFrame:
+    """Sort all rows by a unique ``order`` and put their ``number``, from 1, in front.
+
+    A row's number is its place in its own range partition plus the sizes of the partitions before.
     """
-    parts = [F.xxhash64(key), *order] if key else order
-    position = F.struct(*(as_column(part).alias(f"c{number}") for number, part in enumerate(parts)))
-    cuts, is_cut = _sample_cuts(df, position), F.lit(True)
-    if key:
-        hot = {value for value, count in Counter(cut["c0"] for cut in cuts).items() if count >= MIN_CUTS_PER_KEY}
-        cuts, is_cut = [cut for cut in cuts if cut["c0"] in hot], hash_is_among(key, hot)
-    # A filter pushed through the search would double in size at every halving.
-    number = fields_once(F.struct(F.when(is_cut, F.col(SLICE) + 1).otherwise(0).alias(SLICE)))
-    return _count_cuts_passed(df, position, cuts).select(*df.columns, number)
+    place = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) + 1 AS _place"
+    ranged = checkpointed(df.orderBy(*order).selectExpr("*", f"spark_partition_id() AS {SLICE}", place))
+    sizes = dict(ranged.groupBy(SLICE).count().collect())
+    earlier = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    offsets = ", ".join(f"{rows}L" for rows in earlier)
+    return ranged.select(F.expr(f"array({offsets})[{SLICE}] + _place").alias(number), *df.columns)
+
+
+def sorted_report(df: DataFrame, by: str, tie_break: str, number: str = "report_row") -> DataFrame:
+    """Sort all rows ascending by ``by``, nulls last, then by the unique ``tie_break``, and number them from 1."""
+    return with_row_numbers(df, [F.asc_nulls_last(by), tie_break], number)
+
+
+def with_slices(df: DataFrame, order: Sequence[ColumnOrName], slices: int | None = None) -> DataFrame:
+    """Add ``_slice``, a number from 1 that never falls along ``order`` and is shared by one task's worth of rows.
+
+    Spark samples the ranges anew in every job, so the result is stored to keep each row in its slice.
+    """
+    ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id() + 1))
+
+
+def with_key_slices(df: DataFrame, key: str, order: Sequence[ColumnOrName], hot: HotKeys | None = None) -> DataFrame:
+    """Cut only the hot keys into slices along ``order``; all other keys stay whole in slice 0.
+
+    ``hot`` may come from a cheaper form of the same rows.
+    """
+    hot = hot or find_hot_keys(df, key)
+    whole = df.where(~hot.covers(key)).withColumn(SLICE, F.lit(0))
+    if not hot.hashes:
+        return whole
+    return whole.unionByName(with_slices(df.where(hot.covers(key)), [key, *order], hot.total_parts))
 
 
 def with_running(
@@ -101,12 +87,7 @@ def with_running(
         *(F.sum(name).over(earlier_slices).alias(name) for name in totals),
         *(F.lag(name).over(across).alias(name) for name in previous),
     )
-    carried = summaries.select(*group, carry.alias("_carry"))
-    if keys:
-        joined = sliced.join(carried, group, "left")
-    else:
-        # About MAX_SLICES rows at most are carried. Ranges of slices spare a later sort its shuffle.
-        joined = sliced.join(F.broadcast(carried), group, "left").repartitionByRange(SLICE)
+    joined = sliced.join(summaries.select(*group, carry.alias("_carry")), group, "left")
 
     running = {name: F.sum(value).over(so_far) + F.zeroifnull(f"_carry.{name}") for name, value in totals.items()}
     opens_slice = F.row_number().over(inside) == 1
@@ -115,13 +96,6 @@ def with_running(
     return joined.select(*sliced.columns, *(value.alias(name) for name, value in running.items()))
 
 
-def sorted_report(df: DataFrame, by: str, tie_break: str, number: str = "report_row") -> DataFrame:
-    """Sort all rows ascending by ``by``, nulls last, then by the unique ``tie_break``, and number them from 1."""
-    order = [*nulls_last(by), tie_break]
-    numbered = with_running(with_slices(df, order), [], order, totals={number: F.lit(1)})
-    return numbered.orderBy(SLICE, number).select(number, *df.columns)
-
-
 def top_k_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, number: str = "match_rank"
 ) -> DataFrame:
@@ -188,7 +162,7 @@ def collapse_runs(sliced: DataFrame, key: str, order: Sequence[str], values: Seq
         F.max_by("following", "last").alias("following"),
     )
 
-    # At most one key of a slice began in an earlier one, so there are about MAX_SLICES offsets at most.
+    # At most one key of a slice began in an earlier one, so the number of tasks bounds these offsets.
     offsets = edges.where("piece = 1 AND run_no > 1").select(SLICE, key, F.expr("run_no - 1 AS runs_before"))
     inner = pieces.where(~at_edge).join(F.broadcast(offsets), [SLICE, key], "left")
     inner = inner.withColumn("run_no", F.expr("piece + zeroifnull(runs_before)")).select(*stitched.columns)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.operators.ordering import SLICE, slice_count, with_running
+from skyloom.operators.ordering import with_row_numbers
 from skyloom.parameters import require_count
-from skyloom.sources.scratch import materialize
 
 # A ticket's first twelve hex digits, as a number from 0 up to 1.
 _TICKET_FRACTION = "bigint(conv(left(_ticket, 12), 16, 10)) / pow(16, 12)"
@@ -22,17 +21,13 @@ def sample_exact(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
     """
     require_count(n, "sample size")
     ticket = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
-    ticketed = df.withColumn("_ticket", ticket).withColumn("_fraction", F.expr(_TICKET_FRACTION))
+    ticketed = df.withColumn("_ticket", ticket)
 
-    share = min(1.0, (1.6 * n + 100) / max(1, df.count()))
+    share = min(1.0, (1.2 * n + 100) / max(1, df.count()))
     while True:
-        finalists = materialize(ticketed.where(F.col("_fraction") < share).dropDuplicates([key]))
-        found = finalists.count()
+        finalists = ticketed.where(F.expr(_TICKET_FRACTION) < share).dropDuplicates([key])
+        drawn = with_row_numbers(finalists, ["_ticket", key], "draw_no")
+        found = drawn.count()
         if found >= n or share == 1.0:
-            break
+            return drawn.where(f"draw_no <= {n}").drop("_ticket")
         share = min(1.0, share * 2 * n / max(1, found))
-
-    slice_width = share / slice_count(df.sparkSession, found)
-    sliced = finalists.withColumn(SLICE, F.floor(F.col("_fraction") / slice_width) + 1)
-    numbered = with_running(sliced, [], ["_ticket", key], totals={"draw_no": F.lit(1)})
-    return numbered.where(f"draw_no <= {n}").select("draw_no", *df.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyloom.functions.text import fold_name
 from skyloom.operators.distribution import find_hot_keys, lookup
 from skyloom.operators.keys import dedupe_by_key, key_violations, quarantine_of
-from skyloom.operators.ordering import collapse_runs, with_slices
+from skyloom.operators.ordering import collapse_runs, with_key_slices
 from skyloom.plans.galaxies.rules import (
     COLUMNS,
     DEFAULT_THRESHOLD,
@@ -82,7 +82,8 @@ def reconcile(extracts: DataFrame, stored: DataFrame, threshold: float = DEFAULT
 
 def version_history(extracts: DataFrame) -> DataFrame:
     """List each galaxy's successive versions with the time each held; a return to old values is a new version."""
-    records = with_slices(extracts.select(*COLUMNS, *RECENCY), RECENCY, "name").where("name IS NOT NULL").distinct()
+    named = extracts.where("name IS NOT NULL").select(*COLUMNS, *RECENCY)
+    records = with_key_slices(named.distinct(), "name", RECENCY, find_hot_keys(named, "name"))
     return collapse_runs(records, "name", RECENCY, VALUE_COLUMNS).selectExpr(
         "name",
         "run_no AS version_no",

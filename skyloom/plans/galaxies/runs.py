@@ -89,7 +89,7 @@ def audit_runs(extracts: DataFrame, runs: DataFrame, stored: DataFrame) -> DataF
     offered = _kept(extracts, tallies.where("NOT failed")).select("name", *RUN_ORDER)
     inserted = new_keys(dedupe_by_key(offered, ["name"], RUN_ORDER), stored, ["name"])
     inserted = inserted.groupBy("run_id").agg(F.count("*").alias("inserted"))
-    accounts = materialize(tallies.join(inserted, "run_id", "left").fillna({"inserted": 0}))
+    accounts = tallies.join(inserted, "run_id", "left").fillna({"inserted": 0})
 
     growth = with_running(with_slices(accounts, RUN_ORDER), [], RUN_ORDER, totals={"added": "inserted"})
     table_rows = F.col("added") + stored.agg(F.count("*")).scalar()
@@ -109,7 +109,7 @@ def sweep_thresholds(extracts: DataFrame, runs: DataFrame, stored: DataFrame) ->
     names = names.selectExpr("point", "coalesce(kind, 'new_name') AS kind")
     thresholds = run_thresholds(runs).selectExpr("threshold AS point", "'threshold' AS kind")
 
-    axis = materialize(
+    axis = (
         records.unionByName(names)
         .unionByName(thresholds)
         .groupBy("point")

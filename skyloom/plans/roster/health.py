@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.operators.ordering import SLICE, collapse_runs, with_slices
+from skyloom.operators.distribution import find_hot_keys
+from skyloom.operators.ordering import collapse_runs, with_key_slices
 from skyloom.parameters import require_count
 from skyloom.plans.roster.payloads import COUNT_SCHEMA, POLL_ORDER, with_payloads
 
@@ -30,8 +31,8 @@ def endpoint_health(endpoints: DataFrame, responses: DataFrame) -> DataFrame:
 def failure_streaks(responses: DataFrame, min_failures: int = PAUSE_AFTER_FAILURES) -> DataFrame:
     """List each endpoint's series of at least ``min_failures`` successive responses that were not good."""
     require_count(min_failures, "min_failures", minimum=1)
-    parsed = with_payloads(with_slices(responses, POLL_ORDER, "endpoint_id"), COUNT_SCHEMA)
-    polls = parsed.selectExpr(SLICE, "endpoint_id", *POLL_ORDER, "outcome = 'ok' AS good").distinct()
+    polls = with_payloads(responses, COUNT_SCHEMA).selectExpr("endpoint_id", *POLL_ORDER, "outcome = 'ok' AS good")
+    polls = with_key_slices(polls.distinct(), "endpoint_id", POLL_ORDER, find_hot_keys(responses, "endpoint_id"))
     streaks = collapse_runs(polls, "endpoint_id", POLL_ORDER, ["good"]).where(f"NOT good AND rows >= {min_failures}")
     return streaks.selectExpr(
         "endpoint_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyloom.operators.components import connected_components
 from skyloom.operators.distribution import lookup
-from skyloom.operators.ordering import SLICE, with_running, with_slices
+from skyloom.operators.ordering import SLICE, with_key_slices, with_running
 from skyloom.plans.roster.payloads import POLL_ORDER, snapshots
 from skyloom.sources.scratch import materialize
 
@@ -16,8 +16,8 @@ STAY_KEY = ["endpoint_id", "name", "craft"]
 
 def _sliced_snapshots(responses: DataFrame) -> DataFrame:
     """Parse each snapshot once, sliced so that a busy endpoint's history spans many tasks."""
-    sliced = with_slices(responses, POLL_ORDER, "endpoint_id")
-    return materialize(snapshots(sliced).select(SLICE, "endpoint_id", *POLL_ORDER, "people").distinct())
+    parsed = materialize(snapshots(responses).select("endpoint_id", *POLL_ORDER, "people").distinct())
+    return with_key_slices(parsed, "endpoint_id", POLL_ORDER)
 
 
 def arrivals_and_departures(responses: DataFrame) -> DataFrame:

@@ -25,6 +25,14 @@ def scratch_path(spark: SparkSession) -> str:
     return Folder(spark, _shared_root(spark)).temporary_child("skyloom").path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in shared storage with its partitions and their order."""
+    context, root = df.sparkSession.sparkContext, _shared_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it back from shared storage.
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from skyloom.operators import distribution
 from skyloom.session import get_session
 from skyloom.sources.tables import Table
 
@@ -38,3 +39,10 @@ def medium_data() -> str:
 def table(spark, tmp_path) -> Table:
     """A table that does not exist yet."""
     return Table(spark, tmp_path, "target")
+
+
+@pytest.fixture
+def small_keys_are_hot(monkeypatch) -> None:
+    """Let a key of a few dozen rows be split as one of millions would be."""
+    monkeypatch.setattr(distribution, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(distribution, "HOT_KEY_SAMPLE", 1.0)

@@ -6,7 +6,6 @@ from itertools import accumulate, groupby
 
 import pytest
 
-from skyloom.operators import ordering
 from skyloom.operators.components import connected_components
 from skyloom.operators.ordering import (
     SLICE,
@@ -14,6 +13,7 @@ from skyloom.operators.ordering import (
     exact_median,
     sorted_report,
     top_k_per_group,
+    with_key_slices,
     with_running,
     with_slices,
 )
@@ -21,10 +21,7 @@ from tests.helpers import assert_rows, frame, plan_of, rows
 
 SCHEMA = "key string, step int, value int"
 
-
-@pytest.fixture(autouse=True)
-def tiny_slices(monkeypatch):
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 8)
+pytestmark = pytest.mark.usefixtures("small_keys_are_hot")
 
 
 @pytest.fixture(scope="module")
@@ -42,24 +39,19 @@ def shuffled_frame(spark, data):
 
 
 def test_slices_follow_the_order_and_cut_a_hot_key(spark, history):
-    sliced = sorted(rows(with_slices(shuffled_frame(spark, history), ["step"], "key"), "key", "step", SLICE))
+    sliced = sorted(rows(with_key_slices(shuffled_frame(spark, history), "key", ["step"]), "key", "step", SLICE))
     groups = [(key, number) for key, _, number in sliced]
     assert groups == sorted(groups)
     assert max(map(groups.count, set(groups))) < len(history) / 10
 
 
-def test_a_filter_on_the_slice_does_not_repeat_the_search(spark):
-    sliced = with_slices(spark.range(100_000), ["id"])
-    assert plan_of(sliced.where(f"{SLICE} > 5")).count("<=") == plan_of(sliced).count("<=") < 12
-
-
 def test_running_totals_and_previous_values_cross_slices(spark, history):
     expected = []
     for _, group in groupby(history, key=lambda row: row[0]):
         group = list(group)
         totals, before = accumulate(row[1] for row in group), [None, *(row[2] for row in group)]
         expected += [(*row, total, last) for row, total, last in zip(group, totals, before)]
-    sliced = with_slices(shuffled_frame(spark, history), ["step"], "key")
+    sliced = with_key_slices(shuffled_frame(spark, history), "key", ["step"])
     assert_rows(with_running(sliced, ["key"], ["step"], {"total": "step"}, {"before": "value"}).drop(SLICE), expected)
 
 
@@ -69,7 +61,7 @@ def test_runs_are_stitched_across_slices(spark, history):
         runs = [list(run) for _, run in groupby(group, key=lambda row: row[2])]
         starts = [*(run[0][1] for run in runs), None]
         expected += [(key, n, run[0][2], run[0][1], run[-1][1], starts[n], len(run)) for n, run in enumerate(runs, 1)]
-    found = collapse_runs(with_slices(shuffled_frame(spark, history), ["step"], "key"), "key", ["step"], ["value"])
+    found = collapse_runs(with_key_slices(shuffled_frame(spark, history), "key", ["step"]), "key", ["step"], ["value"])
     assert_rows(found, expected, "key", "run_no", "value", "first.step", "last.step", "following.step", "rows")
 
 
@@ -77,10 +69,18 @@ def test_a_report_is_sorted_with_nulls_last_and_numbered(spark, history):
     data = [(f"{key}/{step}", step, value) for key, step, value in history] + [("\uffff", 0, 1), ("🌠", 0, 1)]
     in_order = sorted(data, key=lambda row: (row[2] is None, row[2] or 0, row[0]))
     report = sorted_report(shuffled_frame(spark, data), "value", "key")
-    assert plan_of(report).count("Exchange rangepartitioning") == 1
     assert rows(report) == [(number, *row) for number, row in enumerate(in_order, start=1)]
 
 
+def test_numbers_and_totals_run_through_many_partitions(spark):
+    backwards = spark.range(200_000).selectExpr("200000 - id AS id", "md5(string(id)) AS pad")
+    report = sorted_report(backwards, "id", "pad")
+    assert report.rdd.getNumPartitions() > 1
+    assert rows(report, "count_if(report_row = id)") == [(200_000,)]
+    totals = with_running(with_slices(backwards, ["id"]), [], ["id"], {"total": "id"})
+    assert rows(totals, "count_if(2 * total = id * (id + 1))", f"max({SLICE}) > 1") == [(200_000, True)]
+
+
 def test_top_k_is_applied_before_the_shuffle(spark):
     top = top_k_per_group(spark.range(100, numPartitions=4).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 2)
     assert "row_number(), 2, Partial" in plan_of(top)

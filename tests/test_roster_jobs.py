@@ -8,7 +8,6 @@ from unittest import mock
 
 import pytest
 
-from skyloom.operators import ordering
 from skyloom.operators.keys import quarantine_of
 from skyloom.operators.records import explode_records
 from skyloom.plans.roster import polling, queries, report, sql
@@ -148,9 +147,10 @@ def busy_endpoint(spark, tmp_path_factory) -> str:
         (queries.roster_changes, sql.ARRIVALS_AND_DEPARTURES),
         (queries.roster_stays, sql.STAYS),
         (queries.endpoint_failure_streaks, sql.FAILURE_STREAKS),
+        (queries.crew_networks, sql.CREW_NETWORKS),
     ],
-    ids=["changes", "stays", "streaks"],
+    ids=["changes", "stays", "streaks", "networks"],
 )
-def test_histories_are_right_when_an_endpoint_spans_many_slices(spark, monkeypatch, busy_endpoint, query, statement):
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 5)
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_histories_are_right_when_an_endpoint_spans_many_slices(spark, busy_endpoint, query, statement):
     assert_matches_sql(query(spark, busy_endpoint), statement, busy_endpoint)
