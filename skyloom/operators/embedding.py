@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.functions.text import MAX_QUERY_LENGTH, MIN_QUERY_LENGTH
-from skyloom.functions.vectors import DIMENSION, l2_distance
-from skyloom.operators.distribution import lookup
+from skyloom.functions.vectors import DIMENSION
+from skyloom.operators.distribution import find_hot_keys, lookup
 from skyloom.operators.encoders import BatchEncoder, trigram_encoder
-from skyloom.operators.matrices import as_lists, as_packed, pair_distances
-from skyloom.operators.vectors import mean_direction, pack_vectors, unpack_vectors
+from skyloom.operators.keys import new_keys
+from skyloom.operators.matrices import as_lists, as_packed
+from skyloom.operators.vectors import batched_distance, mean_direction, measure_pairs, pack_vectors, unpack_vectors
+from skyloom.sources.scratch import materialize
 
 # Text distances are ranked at this precision, so that rounding in the 32-bit vectors never decides a tie.
 TEXT_DECIMALS = 5
@@ -33,16 +35,19 @@ class VocabularyEncoder:
 
     vocabulary: DataFrame
 
-    def embed(self, df: DataFrame, text_col: str, out: str, packed: bool) -> DataFrame:
-        known = pack_vectors(self.vocabulary.selectExpr("text AS word", "vec"))
-        texts = df.select(F.col(text_col).alias("_text")).dropna().distinct()
-        whole = texts.join(known.toDF("_text", "vec"), "_text", "left")
-        words = whole.where("vec IS NULL").select("_text", F.explode(F.split("_text", r"\s+")).alias("word"))
-        composed = mean_direction(lookup(words, known, "word", salt_by="_text"), "_text")
-        vectors = whole.where("vec IS NOT NULL").unionByName(composed)
-        vectors = (vectors if packed else unpack_vectors(vectors)).toDF(text_col, out)
+    def join_vectors(self, df: DataFrame, outputs: Mapping[str, str], packed: bool) -> DataFrame:
+        """Add the vectors of some text columns, under the names that ``outputs`` maps them to."""
+        known = materialize(pack_vectors(self.vocabulary.selectExpr("text AS word", "vec")))
+        texts = df.select(F.explode(F.array(*outputs)).alias("text")).dropna().distinct()
+        unknown = new_keys(texts, known.toDF("text", "vec"), ["text"])
+        words = unknown.select("text", F.explode(F.split("text", r"\s+")).alias("word"))
+        vectors = known.toDF("text", "vec").unionByName(mean_direction(lookup(words, known, "word", "text"), "text"))
+        vectors = materialize(vectors if packed else unpack_vectors(vectors))
+
         rows = df.withColumn("_row_hash", F.hash(*df.columns))
-        return lookup(rows, vectors, text_col, salt_by="_row_hash", how="left").select(*df.columns, out)
+        for column, out in outputs.items():
+            rows = lookup(rows, vectors.toDF(column, out), column, "_row_hash", "left", find_hot_keys(df, column))
+        return rows.select(*df.columns, *outputs.values())
 
 
 Encoder = BatchEncoder | VocabularyEncoder
@@ -91,7 +96,7 @@ def embed_texts(
     ``packed`` gives the floats as bytes, the faster form for vectors that go straight into a search.
     """
     if isinstance(encoder, VocabularyEncoder):
-        return encoder.embed(df.drop(out), text_col, out, packed)
+        return encoder.join_vectors(df.drop(out), {text_col: out}, packed)
     shared = _per_worker(df.sparkSession, encoder)
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -117,19 +122,14 @@ def embed_query(spark: SparkSession, text: str, encoder: Encoder = trigram_encod
 def with_text_distance(df: DataFrame, left: str, right: str, encoder: Encoder = trigram_encoder) -> DataFrame:
     """Add the ``distance`` between the encodings of two text columns, null if either text is.
 
-    The vectors stay inside the task; only the distance goes back to Spark.
+    Unless they come from a table, the vectors stay inside the task and only the distance goes back to Spark.
     """
     if isinstance(encoder, VocabularyEncoder):
-        both = embed_texts(embed_texts(df, left, encoder, "_left"), right, encoder, "_right")
-        return both.select(*df.columns, l2_distance("_left", "_right").alias("distance"))
+        both = encoder.join_vectors(df, {left: "_left", right: "_right"}, packed=True)
+        return both.select(*df.columns, batched_distance("_left", "_right").alias("distance"))
     shared = _per_worker(df.sparkSession, encoder)
 
     def measure(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        paired = pc.and_(lefts.is_valid(), rights.is_valid())
-        texts = pa.concat_arrays([lefts.filter(paired), rights.filter(paired)])
-        matrix, rows = _encode_distinct(shared.value, texts, DIMENSION)
-        left_rows, right_rows = np.split(rows.to_numpy(), 2)
-        distances = pa.array(pair_distances(matrix, left_rows, matrix, right_rows))
-        return pc.replace_with_mask(pa.nulls(len(lefts), pa.float64()), paired, distances)
+        return measure_pairs(lefts, rights, lambda texts: _encode_distinct(shared.value, texts, DIMENSION))
 
     return df.withColumn("distance", F.arrow_udf(measure, "double").asNondeterministic()(left, right))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.operators.distribution import collect_some, lookup
-from skyloom.operators.matrices import as_lists, as_matrix, pair_distances
+from skyloom.operators.matrices import as_lists
 from skyloom.operators.scanning import Search, rank_pairs, run_search, scan_with_broadcast
-from skyloom.operators.vectors import usable_vectors
+from skyloom.operators.vectors import batched_distance, usable_vectors
 from skyloom.sources.scratch import materialize
 
 DEFAULT_MATCHES = 3
@@ -64,15 +64,10 @@ def trial_search(
     return asked.take(matched["_query"]), matched
 
 
-def _row_distances(left: pa.Array, right: pa.Array) -> pa.Array:
-    rows = np.arange(len(left))
-    return pa.array(pair_distances(as_matrix(left), rows, as_matrix(right), rows))
-
-
 def rerank(shortlist: DataFrame, queries: DataFrame, corpus: DataFrame, query_key: str, key: str, k: int) -> DataFrame:
     """Look up the whole vectors of some shortlisted pairs, and keep each query's ``k`` truly nearest."""
     # Once written, the shortlist has a known size, and Spark broadcasts it to the corpus if it is small.
     fetched = lookup(materialize(shortlist.select(query_key, key)), corpus, key, salt_by=query_key)
     pairs = fetched.join(queries.select(query_key, F.col("vec").alias("_query_vec")), query_key)
-    measured = pairs.withColumn("distance", F.arrow_udf(_row_distances, "double")("vec", "_query_vec"))
+    measured = pairs.withColumn("distance", batched_distance("vec", "_query_vec"))
     return rank_pairs(Search([query_key], key, k), measured.select(query_key, *corpus.drop("vec").columns, "distance"))

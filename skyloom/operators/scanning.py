@@ -28,12 +28,14 @@ from skyloom.operators.matrices import as_matrix, as_packed, close_pairs, in_blo
 from skyloom.operators.ordering import top_k_per_group
 from skyloom.operators.vectors import pack_vectors, usable_vectors
 from skyloom.parameters import require_count, require_number
+from skyloom.sources.records import empty_frame
 from skyloom.sources.scratch import materialize
 
 # Each is 24 MiB of vectors with 384 floats.
 MAX_BROADCAST_QUERIES = 16_384
 TILE_ROWS = 16_384
 SCAN_ROWS = 2048
+HARMLESS_COPIES = 4
 MAX_SHELVES = 1 << 18
 
 
@@ -80,20 +82,20 @@ class Search:
             require_count(self.k, "k", minimum=1)
 
 
-def _contenders(search: Search, batch: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
-    """Return a batch's row numbers, less the copies of a vector that ``k`` others in their cell always beat."""
-    packed = as_packed(points) if pa.types.is_nested(batch["vec"].type) else batch["vec"]
+def _without_surplus_copies(search: Search, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Drop the copies of a vector that ``k`` others in their cell beat for every query."""
+    packed = as_packed(as_matrix(batch["vec"])) if pa.types.is_nested(batch["vec"].type) else batch["vec"]
     copy_of = packed.dictionary_encode().indices.to_numpy()
     if search.shelves:
         _, copy_of = np.unique(batch["cell_id"].to_numpy() * np.int64(len(batch)) + copy_of, return_inverse=True)
-    if not search.k or np.bincount(copy_of).max() <= search.k:
-        return np.arange(len(batch))
+    if np.bincount(copy_of).max() <= search.k + HARMLESS_COPIES:
+        return batch
     rows = pd.DataFrame({"copy_of": copy_of, "key": pc.rank(batch[search.key], tiebreaker="dense")})
     rows["time"] = batch[search.as_of[1]].to_numpy() if search.as_of else 0
     rows = rows.drop_duplicates()
     leading = rows.groupby("copy_of")["key"].rank(method="dense") <= search.k
     all_visible_from = rows["time"].where(leading).groupby(rows["copy_of"]).transform("max")
-    return rows.index[leading | (rows["time"] < all_visible_from)].to_numpy()
+    return batch.take(rows.index[leading | (rows["time"] < all_visible_from)].to_numpy())
 
 
 def _group_by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
@@ -102,39 +104,51 @@ def _group_by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]
     return dict(zip(present.tolist(), np.split(rows[order], starts[1:])))
 
 
-def _scan(
-    search: Search, queries: pa.Table, batches: Iterable[pa.RecordBatch], carried: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Yield the pairs of these queries and corpus batches that can still win, with their distances."""
-    if not len(queries):
-        return
-    vectors, reach = search.decode_queries(queries["vec"]), np.full(len(queries), float(search.radius))
-    slack = 0.0 if search.decimals is None else 10.0**-search.decimals
-    if search.shelves:
-        cells = queries["cells"].combine_chunks()
-        probing = _group_by_cell(pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy())
-
-    def compare(batch: pa.RecordBatch, points: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> tuple:
-        counted = ~batch[search.key].take(rows).to_pandas().duplicated().to_numpy() if search.repeated_keys else None
-        times = search.as_of and (queries[search.as_of[0]].to_numpy()[asking], batch[search.as_of[1]].to_numpy()[rows])
-        lowered = reach[asking]
-        left, right, distances = close_pairs(vectors[asking], points[rows], lowered, search.k, slack, counted, times)
-        reach[asking] = lowered
-        return asking[left], rows[right], distances
+class _Scan:
+    """One task's pass over corpus batches for a non-empty table of queries."""
 
-    for batch in in_blocks(batches, SCAN_ROWS):
-        points = search.decode(batch["vec"])
-        rows = _contenders(search, batch, points)
+    def __init__(self, search: Search, queries: pa.Table, carried: Sequence[str]) -> None:
+        self.search, self.queries, self.carried = search, queries, carried
+        self.vectors = search.decode_queries(queries["vec"])
+        # The largest distance that still matters to each query; it falls as closer rows turn up.
+        self.reach = np.full(len(queries), float(search.radius))
         if search.shelves:
-            stored = _group_by_cell(rows, batch["cell_id"].to_numpy()[rows])
-            found = [compare(batch, points, probing[cell], stored[cell]) for cell in stored.keys() & probing.keys()]
-        else:
-            found = [compare(batch, points, np.arange(len(queries)), rows)]
-        if found:
+            cells = queries["cells"].combine_chunks()
+            self.probing = _group_by_cell(pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy())
+
+    def _meetings(self, batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+        """List which queries are to be compared with which rows of a batch."""
+        if not self.search.shelves:
+            return [(np.arange(len(self.queries)), np.arange(len(batch)))]
+        stored = _group_by_cell(np.arange(len(batch)), batch["cell_id"].to_numpy())
+        return [(self.probing[cell], rows) for cell, rows in stored.items() if cell in self.probing]
+
+    def _compare(self, batch: pa.RecordBatch, points: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> tuple:
+        search, reach, options = self.search, self.reach[asking], {}
+        if search.decimals is not None:
+            options["slack"] = 10.0**-search.decimals
+        if search.repeated_keys:
+            options["counted"] = ~batch[search.key].take(rows).to_pandas().duplicated().to_numpy()
+        if search.as_of:
+            asked_at, made_at = search.as_of
+            options["times"] = self.queries[asked_at].to_numpy()[asking], batch[made_at].to_numpy()[rows]
+        left, right, distances = close_pairs(self.vectors[asking], points[rows], reach, search.k, **options)
+        self.reach[asking] = reach
+        return asking[left], rows[right], distances
+
+    def pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yield the pairs that can still win, with their distances."""
+        for block in in_blocks(batches, SCAN_ROWS):
+            batch = _without_surplus_copies(self.search, block) if self.search.k else block
+            meetings = self._meetings(batch)
+            if not meetings:
+                continue
+            points = self.search.decode(batch["vec"])
+            found = [self._compare(batch, points, asking, rows) for asking, rows in meetings]
             left, right, distances = map(np.concatenate, zip(*found))
-            kept = (distances <= reach[left]) & (distances < search.radius)
-            columns = {name: queries[name].take(left[kept]).combine_chunks() for name in search.query_keys}
-            columns |= {name: batch[name].take(right[kept]) for name in carried}
+            kept = (distances <= self.reach[left]) & (distances < self.search.radius)
+            columns = {name: self.queries[name].take(left[kept]).combine_chunks() for name in self.search.query_keys}
+            columns |= {name: batch[name].take(right[kept]) for name in self.carried}
             yield pa.record_batch({**columns, "distance": distances[kept]})
 
 
@@ -148,9 +162,10 @@ def _pair_schema(search: Search, query_schema: StructType, corpus: DataFrame) ->
 def scan_with_broadcast(search: Search, queries: pa.Table, corpus: DataFrame) -> DataFrame:
     """Return the pairs that can win for some collected queries, from one scan of a corpus of usable vectors."""
     carried, schema = _pair_schema(search, from_arrow_schema(queries.schema, prefer_timestamp_ntz=True), corpus)
+    if not len(queries):
+        return empty_frame(corpus.sparkSession, schema)
     shared = corpus.sparkSession.sparkContext.broadcast(queries)
-    pairs = corpus.mapInArrow(lambda batches: _scan(search, shared.value, batches, carried), schema)
-    return pairs if len(queries) else pairs.limit(0)
+    return corpus.mapInArrow(lambda batches: _Scan(search, shared.value, carried).pairs(batches), schema)
 
 
 def shelf_count(spark: SparkSession, rows: int) -> int:
@@ -182,7 +197,8 @@ def _scan_in_tiles(search: Search, queries: DataFrame, corpus: DataFrame) -> Dat
         fields = [*query_rows.select(search.query_keys).schema, *corpus_rows.select(carried).schema]
         result = pa.schema([*(field.with_nullable(True) for field in fields), ("distance", pa.float64())])
         arranged = (corpus_rows.sort_by("cell_id") if search.shelves else corpus_rows).combine_chunks()
-        return pa.Table.from_batches(_scan(search, query_rows, arranged.to_batches(), carried), result)
+        found = _Scan(search, query_rows, carried).pairs(arranged.to_batches()) if len(query_rows) else []
+        return pa.Table.from_batches(found, result)
 
     query_tiles = tiled(queries, search.query_keys, "_query_part", "_corpus_part")
     corpus_tiles = tiled(corpus, [search.key, "vec"], "_corpus_part", "_query_part")

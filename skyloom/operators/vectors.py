@@ -6,12 +6,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from skyloom.functions.vectors import DIMENSION, is_usable_vector, to_fixed_vector, vector_verdict
 from skyloom.operators.keys import quarantine
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, sum_rows, unit_rows
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, pair_distances, sum_rows, unit_rows
 from skyloom.sources.tables import Table
 
 
@@ -60,6 +62,28 @@ def unpack_vectors(df: DataFrame) -> DataFrame:
     return map_vectors(df, lambda matrix: [as_lists(matrix)], "vec array<float>")
 
 
+def measure_pairs(lefts: pa.Array, rights: pa.Array, encode: Callable[[pa.Array], tuple]) -> pa.Array:
+    """Return the distance of each pair in a batch, null if either side is.
+
+    ``encode`` turns values into a matrix and gives each value's row in it.
+    """
+    paired, distances = pc.and_(lefts.is_valid(), rights.is_valid()), pa.nulls(len(lefts), pa.float64())
+    if not paired.true_count:
+        return distances
+    matrix, rows = encode(pa.concat_arrays([lefts.filter(paired), rights.filter(paired).cast(lefts.type)]))
+    left_rows, right_rows = np.split(np.asarray(rows), 2)
+    return pc.replace_with_mask(distances, paired, pair_distances(matrix, left_rows, matrix, right_rows))
+
+
+def batched_distance(left: str, right: str) -> Column:
+    """Measure two columns of usable vectors, packed or not, several times faster than ``l2_distance``."""
+
+    def measure(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return measure_pairs(lefts, rights, lambda vectors: (as_matrix(vectors), np.arange(len(vectors))))
+
+    return F.arrow_udf(measure, "double").asNondeterministic()(left, right)
+
+
 def partial_sums(keys: pa.Array, matrix: np.ndarray) -> pa.RecordBatch:
     """Sum a batch's rows by key, in order of first appearance, as input for :func:`merge_sums`."""
     coded = keys.dictionary_encode()

@@ -13,6 +13,7 @@ from skyloom.operators.ordering import top_k_per_group
 from skyloom.operators.vectors import usable_vectors
 from skyloom.parameters import require_count
 from skyloom.plans.search.words import embed_corpus
+from skyloom.sources.records import empty_frame
 from skyloom.sources.scratch import materialize
 
 NEAREST_SCHEMA = "query_id bigint, match_rank int, vector_id bigint, text string, distance double"
@@ -27,7 +28,7 @@ def nearest_to_latest_query(queries: DataFrame, vectors: DataFrame, k: int = DEF
     """Answer the usable query that was asked last, if there is one."""
     latest = usable_vectors(queries).orderBy(F.desc("asked_at"), F.desc("query_id")).first()
     if latest is None:
-        return queries.sparkSession.createDataFrame([], NEAREST_SCHEMA)
+        return empty_frame(queries.sparkSession, NEAREST_SCHEMA)
     matches = nearest_k(vectors.select("vector_id", "text", "vec"), latest["vec"], "vector_id", k)
     return matches.select(F.lit(latest["query_id"]).cast("bigint").alias("query_id"), "*")
 

@@ -22,6 +22,11 @@ def records_source(
     return spark.createDataFrame(list(records), schema)
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Return a table without rows, which the optimizer knows to be empty and runs no task for."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def lines_source(spark: SparkSession, folder: str) -> DataFrame:
     """Read the text files under a folder as ``file_name`` and ``raw_line``, blank lines included."""
     lines = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)

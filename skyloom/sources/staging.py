@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyloom.sources.folders import Folder
+from skyloom.sources.records import empty_frame
 
 STAGING = "staging_no"
 MANIFEST_FILE = "_partitions.json"
@@ -37,5 +38,5 @@ class StagingFolder:
         written = self.folder.glob(f"{STAGING}=*/{self.column}={'*' if partition is None else partition}")
         paths = [folder.path for folder in written if folder.path in current]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(schema.names)

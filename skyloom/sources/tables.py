@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from skyloom.operators.columns import align_by_name
 from skyloom.sources.datasets import file_stream
 from skyloom.sources.folders import VERSION_PATTERN, Folder
+from skyloom.sources.records import empty_frame
 
 COMMIT = "table_commit"
 DEFINITION_FILE = "_table.json"
@@ -180,7 +181,7 @@ class Table:
         """Return one row per update signalled so far."""
         signals = self.folder / "signals"
         if not signals.exists():
-            return self.spark.createDataFrame([], SIGNAL_SCHEMA)
+            return empty_frame(self.spark, SIGNAL_SCHEMA)
         return self.spark.read.schema(SIGNAL_SCHEMA).json(signals.path, recursiveFileLookup=True)
 
 
