@@ -15,6 +15,7 @@ BatchEncoder = Callable[[list[str]], ArrayLike]
 
 # A public sentence model that returns 384 dimensions.
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
+CHARACTERS_AT_ONCE = 1 << 20
 
 
 def trigram_encoder(texts: list[str]) -> np.ndarray:
@@ -23,6 +24,9 @@ def trigram_encoder(texts: list[str]) -> np.ndarray:
     The text is padded with a space at each end, and the counts are scaled to length 1. This
     needs no model and measures spelling, not meaning.
     """
+    if len(texts) > 1 and sum(map(len, texts)) > CHARACTERS_AT_ONCE:
+        half = len(texts) // 2
+        return np.vstack([trigram_encoder(texts[:half]), trigram_encoder(texts[half:])])
     joined = "".join(f" {text} " for text in texts)
     code_points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64)
     owners = np.repeat(np.arange(len(texts)), [len(text) for text in texts])

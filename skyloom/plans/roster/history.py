@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from skyloom.operators.components import connected_components
 from skyloom.operators.distribution import lookup
 from skyloom.operators.ordering import SLICE, with_key_slices, with_running
-from skyloom.plans.roster.payloads import POLL_ORDER, snapshots
+from skyloom.plans.roster.payloads import POLL_ORDER, set_of_people, snapshots
 from skyloom.sources.scratch import materialize
 
 STAY_KEY = ["endpoint_id", "name", "craft"]
+_ARRIVED = set_of_people("array_except", "people", "before")
+_LEFT = set_of_people("array_except", "before", "people")
 
 
 def _sliced_snapshots(responses: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def _sliced_snapshots(responses: DataFrame) -> DataFrame:
 def arrivals_and_departures(responses: DataFrame) -> DataFrame:
     """List who ``arrived`` on or ``left`` a craft between two successive snapshots of an endpoint."""
     steps = with_running(_sliced_snapshots(responses), ["endpoint_id"], POLL_ORDER, previous={"before": "people"})
-    moves = "stack(2, 'arrived', array_except(people, before), 'left', array_except(before, people))"
+    moves = f"stack(2, 'arrived', {_ARRIVED}, 'left', {_LEFT})"
     changes = steps.selectExpr("endpoint_id", *POLL_ORDER, f"{moves} AS (change, movers)")
     return changes.selectExpr("response_id", "inline(movers)", "endpoint_id", "fetched_at", "change")
 
@@ -37,9 +39,9 @@ def _stay_bounds(series: DataFrame) -> DataFrame:
         totals={"number": F.lit(1)},
         previous={"before": "people", "before_at": "fetched_at"},
     )
-    at_changes = """
-        stack(2, true, number, fetched_at, coalesce(array_except(people, before), people),
-                 false, number - 1, before_at, array_except(before, people))
+    at_changes = f"""
+        stack(2, true, number, fetched_at, coalesce({_ARRIVED}, people),
+                 false, number - 1, before_at, {_LEFT})
         AS (opens, snapshot_no, seen_at, movers)"""
     endings = series.groupBy("endpoint_id").agg(
         F.max(SLICE).alias(SLICE),

@@ -32,8 +32,26 @@ DEFAULT_FALLBACK = {
     "people": [{"name": "Standby One", "craft": "Reserve"}, {"name": "Standby Two", "craft": "Reserve"}],
 }
 
+SHORT_LIST = 32
+
+
+def set_of_people(function: str, *lists: str) -> str:
+    """Apply ``array_distinct`` or ``array_except`` to lists of people, in SQL.
+
+    Spark compares structs pair by pair but hashes strings, so a long list is turned into strings for it.
+    """
+    to_text = "person -> concat(lpad(length(person.name), 10, '0'), person.name, person.craft)"
+    length = "int(left(text, 10))"
+    to_person = f"text -> struct(substring(text, 11, {length}) AS name, substring(text, 11 + {length}) AS craft)"
+    texts = ", ".join(f"transform({people}, {to_text})" for people in lists)
+    direct, hashed = f"{function}({', '.join(lists)})", f"transform({function}({texts}), {to_person})"
+    return f"if(array_size({lists[0]}) > {SHORT_LIST}, {hashed}, {direct})"
+
+
 # The different people of a payload that have both a name and a craft.
-NAMED_PEOPLE = "array_distinct(filter(payload.people, person -> person.name IS NOT NULL AND person.craft IS NOT NULL))"
+NAMED_PEOPLE = set_of_people(
+    "array_distinct", "filter(payload.people, listed -> listed.name IS NOT NULL AND listed.craft IS NOT NULL)"
+)
 
 
 def with_payloads(responses: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:

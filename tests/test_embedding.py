@@ -36,7 +36,7 @@ def test_the_trigram_encoder_treats_each_text_on_its_own(texts):
 
 
 def test_null_empty_repeated_and_long_texts_are_embedded(spark):
-    texts = ["", "e\u0301🌠", "e\u0301🌠", "word " * 5000 + "end"]
+    texts = ["", "e\u0301🌠", "e\u0301🌠", "word " * 300_000 + "end"]
     expected = [(None, None), *((text, plain_trigrams(text).tolist()) for text in texts)]
     assert_rows(embed_texts(frame(spark, "text string", [row[:1] for row in expected])), expected)
 

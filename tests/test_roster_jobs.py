@@ -10,7 +10,7 @@ import pytest
 
 from skyloom.operators.keys import quarantine_of
 from skyloom.operators.records import explode_records
-from skyloom.plans.roster import polling, queries, report, sql
+from skyloom.plans.roster import history, polling, queries, report, sql
 from skyloom.sources.http import Client, http_get, http_json_source
 from skyloom.sources.tables import Table
 from tests.comparison import assert_matches_sql
@@ -127,6 +127,13 @@ def test_only_a_newer_snapshot_replaces_an_endpoints_people(spark, table):
     assert table.signals().count() == 3
 
 
+def test_very_long_lists_are_compared_whole(spark):
+    crew = [(f"🌠 {number}", "Kite") for number in range(60_000)]
+    first, second = body(*crew, ("ab", "c"), ("", "")), body(*crew, *crew, ("a", "bc"))
+    changes = history.arrivals_and_departures(responses(spark, response(1, first), response(2, second)))
+    assert_rows(changes, [("ab", "c", "left"), ("", "", "left"), ("a", "bc", "arrived")], "name", "craft", "change")
+
+
 @pytest.fixture(scope="module")
 def busy_endpoint(spark, tmp_path_factory) -> str:
     """A folder in which one endpoint has most responses, with tied times, outages and a changing crew."""
