@@ -23,6 +23,7 @@ from skyloom.plans.galaxies.rules import (
     rejected_records,
     set_aside,
 )
+from skyloom.sources.records import empty_frame
 from skyloom.sources.tables import Table, table_scan
 
 DEFAULT_SAMPLE_SIZE = 20
@@ -75,13 +76,14 @@ def merge_latest(
     """Insert new names, bring stored ones up to their latest near record, and return the table.
 
     ``action`` says what this run did to each row. The table remembers when its rows were
-    extracted, so an older record that arrives in a later run changes nothing.
+    extracted, so an older record that arrives in a later run changes nothing. A table that
+    lacks the columns for this is rewritten with them once.
     """
     require_number(threshold, "threshold")
     table = open_galaxy_table(extracts.sparkSession, location, table_name, MERGE_LINEAGE)
     if "extracted_at" not in table.schema.names:
-        undated = {"extracted_at": F.expr("NULL::timestamp_ntz"), "record_id": F.expr("NULL::bigint")}
-        table.replace(table.read().withColumns(undated), table.key)
+        undated = table.read().unionByName(empty_frame(table.spark, MERGE_LINEAGE), allowMissingColumns=True)
+        table.replace(undated, table.key)
     before = table.read().select("name", F.struct(*VALUE_COLUMNS).alias("before"))
 
     set_aside(rejected_records(extracts, threshold), table)
