@@ -6,6 +6,8 @@ the directions that vary more (transform coding; Brandt, 2010).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from skyloom.functions.vectors import DIMENSION
 from skyloom.operators.matrices import as_matrix, as_packed, squared_norms
 from skyloom.operators.nearest import DEFAULT_CANDIDATES, DEFAULT_MATCHES, knn_join, rerank
 from skyloom.operators.projection import Components, learn_components, load_components, save_components
-from skyloom.operators.vectors import map_vectors, usable_vectors
+from skyloom.operators.vectors import map_vectors
 from skyloom.parameters import require_count
 from skyloom.sources.folders import Folder
 from skyloom.sources.tables import Table
@@ -48,22 +50,27 @@ class Codec:
         stored_lengths = np.minimum(lengths, np.finfo(np.float32).max).astype(np.float32)
         return as_packed(np.hstack([stored_lengths.view(np.uint8), bits]))
 
+    @cached_property
+    def _bit_vectors(self) -> np.ndarray:
+        """What each set bit adds to a vector of length 1."""
+        weights = self.steps[self.bit_component] * 2.0**self.bit_place
+        return (weights[:, None] * self.components.directions[self.bit_component]).astype(np.float32)
+
     def decode(self, codes: pa.Array) -> np.ndarray:
-        raw, directions = as_matrix(codes, np.uint8), self.components.directions
+        raw = as_matrix(codes, np.uint8)
         lengths = raw[:, :LENGTH_BYTES].copy().view(np.float32)
         bits = np.unpackbits(raw[:, LENGTH_BYTES:], axis=1, count=len(self.bit_component)).astype(np.float32)
-        bit_vectors = (self.steps[self.bit_component] * 2.0**self.bit_place)[:, None] * directions[self.bit_component]
-        lowest = (self.steps * (1 - self.levels) / 2) @ directions
-        return self.components.mean + lengths * (bits @ bit_vectors.astype(np.float32) + lowest)
+        lowest = (self.steps * (1 - self.levels) / 2) @ self.components.directions
+        return self.components.mean + lengths * (bits @ self._bit_vectors + lowest)
 
 
 def compress_vectors(corpus: DataFrame, path: str, key: str, dim: int = DIMENSION) -> None:
     """Publish a code for each usable vector under ``path``, together with the components that define them."""
-    vectors = usable_vectors(corpus.select(key, "vec"), dim)
+    vectors = corpus.select(key, "vec")
     codec = Codec(learn_components(vectors, dim))
     with Folder(corpus.sparkSession, path).new_version() as version:
         save_components(codec.components, version / "components")
-        codes = map_vectors(vectors, lambda matrix: [codec.encode(matrix)], "code binary")
+        codes = map_vectors(vectors, lambda matrix: [codec.encode(matrix)], "code binary", dim)
         Table(corpus.sparkSession, version.path, "codes").replace(codes, [key])
 
 

@@ -24,7 +24,7 @@ from skyloom.operators.keys import new_keys
 from skyloom.operators.matrices import as_lists, as_matrix, as_packed, blocks, nearest_centre, squared_norms
 from skyloom.operators.nearest import DEFAULT_MATCHES, trial_search
 from skyloom.operators.scanning import Search, run_search, shelf_count
-from skyloom.operators.vectors import map_vectors, pack_vectors, usable_vectors
+from skyloom.operators.vectors import map_vectors, pack_vectors
 from skyloom.parameters import require_count, require_share
 from skyloom.sources.folders import Folder
 from skyloom.sources.tables import Table
@@ -41,9 +41,9 @@ def _assigned(vectors: DataFrame, cell_ids: np.ndarray, centres: np.ndarray, she
     def assign(matrix: np.ndarray) -> list:
         ids, points = shared.value
         nearest, distances = nearest_centre(matrix, points)
-        return [as_packed(matrix + 0), ids[nearest], distances, ids[nearest] % np.int32(shelves)]
+        return [as_packed(matrix.astype(np.float32) + 0), ids[nearest], distances, ids[nearest] % np.int32(shelves)]
 
-    rows = map_vectors(vectors, assign, "vec binary, cell_id int, centre_distance double, shelf int")
+    rows = map_vectors(vectors, assign, "vec binary, cell_id int, centre_distance double, shelf int", centres.shape[1])
     return rows.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell_id")
 
 
@@ -109,7 +109,7 @@ class VectorIndex:
 
     def append(self, df: DataFrame) -> VectorIndex:
         """Add the usable rows whose key is not yet indexed; no centre and no stored row moves."""
-        fresh = new_keys(usable_vectors(df, self.dim), self.read(), [self.key])
+        fresh = new_keys(df, self.read(), [self.key])
         centres = self._centres
         self.table.append(_assigned(fresh, centres["cell_id"].to_numpy(), as_matrix(centres["centre"]), self.shelves))
         return self
@@ -119,9 +119,10 @@ class VectorIndex:
         require_count(n_probe, "n_probe", minimum=1)
         shared = self._shared_centres
         return map_vectors(
-            usable_vectors(queries, self.dim),
-            lambda matrix: [as_packed(matrix), _nearest_cells(matrix, shared.value, n_probe, k)],
+            queries,
+            lambda matrix: [as_packed(matrix.astype(np.float32)), _nearest_cells(matrix, shared.value, n_probe, k)],
             "vec binary, cells array<int>",
+            self.dim,
         )
 
     def search_routed(self, routed: DataFrame, query_keys: list[str], k: int = DEFAULT_MATCHES, **options) -> DataFrame:

@@ -127,7 +127,7 @@ def level_centres(placed: DataFrame) -> DataFrame:
     ancestors = f"transform(sequence(0, size({path})), depth -> to_json(slice({path}, 1, depth)))"
     leaves = placed.selectExpr("to_json(cell_path) AS key", "vec").mapInArrow(sum_cells, "key string, vec binary")
     partials = leaves.selectExpr(f"explode({ancestors}) AS key", "vec").mapInArrow(sum_again, leaves.schema)
-    cells = map_vectors(merge_sums(partials), to_means, "vectors bigint, centre array<float>", np.float64)
+    cells = map_vectors(merge_sums(partials), to_means, "vectors bigint, centre array<float>", packed_type=np.float64)
     return cells.selectExpr(f"size({path}) AS level", f"{path} AS cell_path", "vectors", "centre")
 
 

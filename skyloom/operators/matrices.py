@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_ROWS = 1024
 FLOAT32_SAFE_SQUARE = 1e30
@@ -20,6 +21,22 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_ROWS) -> Iter
     return (batch[part] for batch in batches for part in blocks(len(batch), size))
 
 
+def usable_blocks(batches: Iterable[pa.RecordBatch], dim: int, size: int = BLOCK_ROWS) -> Iterator[pa.RecordBatch]:
+    """Yield non-empty blocks of the rows whose ``vec`` is packed or has ``dim`` finite elements.
+
+    For rows that come to Python anyway, this is cheaper than the same filter in Spark.
+    """
+    for block in in_blocks(batches, size):
+        if pa.types.is_nested(block["vec"].type):
+            block = block.filter(pc.equal(pc.list_value_length(block["vec"]), dim))
+            elements = block["vec"].flatten().to_numpy(zero_copy_only=False)
+            block = block.filter(np.isfinite(elements).reshape(-1, dim).all(axis=1))
+        elif block["vec"].null_count:
+            block = block.filter(block["vec"].is_valid())
+        if len(block):
+            yield block
+
+
 def as_matrix(column: pa.Array | pa.ChunkedArray, packed_type: type = np.float32) -> np.ndarray:
     """View a non-empty column of equally long vectors, as lists or as packed bytes, as a matrix."""
     if isinstance(column, pa.ChunkedArray):

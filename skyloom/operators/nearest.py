@@ -37,7 +37,7 @@ def radius_join(queries: DataFrame, corpus: DataFrame, query_key: str, key: str,
 
 def _search_numbered(search: Search, vectors: pa.Array | pa.ChunkedArray, corpus: DataFrame) -> DataFrame:
     queries = pa.table({"_query": np.arange(len(vectors)), "vec": vectors})
-    return rank_pairs(search, scan_with_broadcast(search, queries, usable_vectors(corpus, search.dim)))
+    return rank_pairs(search, scan_with_broadcast(search, queries, corpus))
 
 
 def nearest_k(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, usable_blocks
 from skyloom.operators.vectors import collect_sums, map_vectors, usable_vectors
 from skyloom.sources.folders import Folder
 
@@ -36,14 +36,14 @@ def learn_components(df: DataFrame, dim: int = DIMENSION) -> Components:
 
     Each task sends on one scatter matrix, and only their sum, ``dim`` by ``dim``, is decomposed.
     """
-    vectors = usable_vectors(df.select("vec"), dim)
+    vectors = df.select("vec")
     # Measuring from a point among the vectors keeps a common offset from swamping their spread.
-    some = [row["vec"] for row in vectors.take(9)]
+    some = [row["vec"] for row in usable_vectors(vectors, dim).take(9)]
     origin = np.median(as_matrix(pa.array(some)), axis=0).astype(np.float64) if some else np.zeros(dim)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((dim + 1, dim + 1))
-        for batch in in_blocks(batches):
+        for batch in usable_blocks(batches, dim):
             shifted = np.column_stack([as_matrix(batch["vec"]) - origin, np.ones(len(batch))])
             total += shifted.T @ shifted
         if total[dim, dim]:
@@ -59,9 +59,10 @@ def learn_components(df: DataFrame, dim: int = DIMENSION) -> Components:
 def project(df: DataFrame, components: Components) -> DataFrame:
     """Replace each usable ``vec`` by its ``coordinates`` along the components."""
     return map_vectors(
-        usable_vectors(df, len(components.mean)),
+        df,
         lambda matrix: [as_lists(components.coordinates(matrix).astype(np.float32))],
         "coordinates array<float>",
+        dim=len(components.mean),
     )
 
 

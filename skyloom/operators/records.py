@@ -19,6 +19,17 @@ def explode_records(df: DataFrame, array_col: str, number: str = "record_no", /,
     return exploded.select(*kept, F.expr(f"_position + 1 AS {number}"), "_record.*", *bound)
 
 
+def _as_outcomes(outcomes: list[tuple], outcome_type: pa.StructType) -> pa.Array:
+    """Convert a batch at once, halving it to find any result that does not fit, which becomes an error."""
+    try:
+        return pa.array(outcomes, outcome_type)
+    except (TypeError, ValueError, OverflowError) as error:
+        if len(outcomes) == 1:
+            return pa.array([(None, repr(error))], outcome_type)
+    half = len(outcomes) // 2
+    return pa.concat_arrays([_as_outcomes(outcomes[:half], outcome_type), _as_outcomes(outcomes[half:], outcome_type)])
+
+
 def map_records(df: DataFrame, record_col: str, fn: Callable, result_type: str, /, **constants: object) -> DataFrame:
     """Call ``fn(record, **constants)`` on each non-null record, adding its ``result`` or its ``error``.
 
@@ -26,19 +37,16 @@ def map_records(df: DataFrame, record_col: str, fn: Callable, result_type: str,
     Spark may repeat a task, so ``fn`` must be safe to call twice.
     """
     outcome_schema = StructType.fromDDL(f"result {result_type}, error string")
-    value_type = to_arrow_type(outcome_schema["result"].dataType)
+    outcome_type = to_arrow_type(outcome_schema)
+
+    def call(record: object) -> tuple:
+        try:
+            return (None if record is None else fn(record, **constants)), None
+        except Exception as error:
+            return None, repr(error)
 
     def apply(records: pa.Array) -> pa.Array:
-        results, errors = [None] * len(records), [None] * len(records)
-        for position, record in enumerate(records.to_pylist()):
-            if record is None:
-                continue
-            try:
-                results[position] = pa.scalar(fn(record, **constants), value_type)
-            except Exception as error:
-                errors[position] = repr(error)
-        columns = [pa.array(results, value_type), pa.array(errors, pa.string())]
-        return pa.StructArray.from_arrays(columns, ["result", "error"])
+        return _as_outcomes([call(record) for record in records.to_pylist()], outcome_type)
 
     outcome = F.arrow_udf(apply, outcome_schema).asNondeterministic()(record_col)
     return df.withColumn("_outcome", outcome).select(*df.columns, "_outcome.*")

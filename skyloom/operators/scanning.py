@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from skyloom.functions.vectors import DIMENSION
 from skyloom.operators.distribution import collect_if_small
 from skyloom.operators.keys import dedupe_by_key
-from skyloom.operators.matrices import as_matrix, as_packed, close_pairs, in_blocks
+from skyloom.operators.matrices import as_matrix, as_packed, close_pairs, usable_blocks
 from skyloom.operators.ordering import top_k_per_group
 from skyloom.operators.vectors import pack_vectors, usable_vectors
 from skyloom.parameters import require_count, require_number
@@ -138,7 +138,7 @@ class _Scan:
 
     def pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Yield the pairs that can still win, with their distances."""
-        for block in in_blocks(batches, SCAN_ROWS):
+        for block in usable_blocks(batches, self.search.dim, SCAN_ROWS):
             batch = _without_surplus_copies(self.search, block) if self.search.k else block
             meetings = self._meetings(batch)
             if not meetings:
@@ -160,7 +160,7 @@ def _pair_schema(search: Search, query_schema: StructType, corpus: DataFrame) ->
 
 
 def scan_with_broadcast(search: Search, queries: pa.Table, corpus: DataFrame) -> DataFrame:
-    """Return the pairs that can win for some collected queries, from one scan of a corpus of usable vectors."""
+    """Return the pairs that can win for some collected queries, from one scan of the corpus."""
     carried, schema = _pair_schema(search, from_arrow_schema(queries.schema, prefer_timestamp_ntz=True), corpus)
     if not len(queries):
         return empty_frame(corpus.sparkSession, schema)
@@ -231,7 +231,7 @@ def run_search(
     If the queries are few enough to collect, ``narrow`` may use them to filter the corpus scan.
     """
     needed = [*search.query_keys, "vec", *(search.as_of or ())[:1], *(["cells"] if search.shelves else [])]
-    queries, corpus = usable_vectors(queries.select(*needed), search.dim), usable_vectors(corpus, search.dim)
+    queries = usable_vectors(queries.select(*needed), search.dim)
     if search.as_of:
         queries, corpus = queries.dropna(subset=search.as_of[0]), corpus.dropna(subset=search.as_of[1])
     few = collect_if_small(queries, search.max_broadcast) if search.max_broadcast else None

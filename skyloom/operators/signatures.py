@@ -20,7 +20,7 @@ from skyloom.functions.vectors import DIMENSION
 from skyloom.operators.matrices import as_matrix, as_packed
 from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join, trial_search
 from skyloom.operators.scanning import Search, probed_cells_in_order, run_search, shelf_count
-from skyloom.operators.vectors import map_vectors, usable_vectors
+from skyloom.operators.vectors import map_vectors
 from skyloom.parameters import require_share
 from skyloom.sources.scratch import materialize
 from skyloom.sources.tables import Table
@@ -60,11 +60,8 @@ def _signatures(matrix: np.ndarray) -> np.ndarray:
 
 def _signed(df: DataFrame) -> DataFrame:
     """Keep only the non-zero entries of each usable ``vec``, and add its ``signature``."""
-    return map_vectors(
-        usable_vectors(df),
-        lambda matrix: [_as_sparse(matrix), as_packed(_signatures(matrix))],
-        "vec binary, signature binary",
-    )
+    columns = "vec binary, signature binary"
+    return map_vectors(df, lambda matrix: [_as_sparse(matrix), as_packed(_signatures(matrix))], columns)
 
 
 class Banding(NamedTuple):

@@ -13,7 +13,16 @@ from pyspark.sql.types import BinaryType, StructType
 
 from skyloom.functions.vectors import DIMENSION, is_usable_vector, to_fixed_vector, vector_verdict
 from skyloom.operators.keys import quarantine
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, pair_distances, sum_rows, unit_rows
+from skyloom.operators.matrices import (
+    as_lists,
+    as_matrix,
+    as_packed,
+    in_blocks,
+    pair_distances,
+    sum_rows,
+    unit_rows,
+    usable_blocks,
+)
 from skyloom.sources.tables import Table
 
 
@@ -37,9 +46,13 @@ def append_vectors(df: DataFrame, table: Table, dim: int = DIMENSION, label: str
 
 
 def map_vectors(
-    df: DataFrame, compute: Callable[[np.ndarray], Sequence], columns: str, packed_type: type = np.float32
+    df: DataFrame,
+    compute: Callable[[np.ndarray], Sequence],
+    columns: str,
+    dim: int = DIMENSION,
+    packed_type: type = np.float32,
 ) -> DataFrame:
-    """Replace ``vec`` by the ``columns`` (in DDL) that ``compute`` makes of each batch's matrix."""
+    """Keep the usable rows, replacing ``vec`` by the ``columns`` (in DDL) that ``compute`` makes of its matrix."""
     kept = [field for field in df.schema if field.name != "vec"]
     schema = StructType([*kept, *StructType.fromDDL(columns)])
 
@@ -47,7 +60,7 @@ def map_vectors(
         added = map(pa.array, compute(as_matrix(batch["vec"], packed_type)))
         return pa.record_batch([*batch.drop_columns("vec").columns, *added], names=schema.names)
 
-    return df.mapInArrow(lambda batches: map(convert, in_blocks(batches)), schema)
+    return df.mapInArrow(lambda batches: map(convert, usable_blocks(batches, dim)), schema)
 
 
 def pack_vectors(df: DataFrame, dim: int = DIMENSION) -> DataFrame:
@@ -55,7 +68,7 @@ def pack_vectors(df: DataFrame, dim: int = DIMENSION) -> DataFrame:
     if _is_packed(df):
         return usable_vectors(df)
     # Adding zero turns -0.0 into 0.0.
-    return map_vectors(usable_vectors(df, dim), lambda matrix: [as_packed(matrix.astype(np.float32) + 0)], "vec binary")
+    return map_vectors(df, lambda matrix: [as_packed(matrix.astype(np.float32) + 0)], "vec binary", dim)
 
 
 def unpack_vectors(df: DataFrame) -> DataFrame:
@@ -127,4 +140,4 @@ def mean_direction(df: DataFrame, key: str) -> DataFrame:
         lambda batches: (partial_sums(batch[key], as_matrix(batch["vec"])) for batch in in_blocks(batches)), schema
     )
     sums = merge_sums(partials).withColumnRenamed("key", key)
-    return map_vectors(sums, lambda matrix: [as_packed(unit_rows(matrix))], "vec binary", np.float64)
+    return map_vectors(sums, lambda matrix: [as_packed(unit_rows(matrix))], "vec binary", packed_type=np.float64)

@@ -67,10 +67,11 @@ def train_word_model(
 
     voting = listings.withColumn("vec", F.expr(f"unhex(sha2(concat_ws(':', {int(seed)}, request_id), {DIMENSION}))"))
     for key in ("text", "request_id") * passes:
-        winners = map_vectors(_count_votes(voting, key, hot[key]), _majority, "vec binary", np.float64)
+        winners = map_vectors(_count_votes(voting, key, hot[key]), _majority, "vec binary", packed_type=np.float64)
         voting = lookup(listings, winners, key, "listing", hot=hot[key])
     votes = _count_votes(voting, "text", hot["text"])
-    return table.replace(map_vectors(votes, _direction, "list_count bigint, vec array<float>", np.float64), ["text"])
+    model = map_vectors(votes, _direction, "list_count bigint, vec array<float>", packed_type=np.float64)
+    return table.replace(model, key=["text"])
 
 
 def word_model_encoder(table: Table) -> VocabularyEncoder:
