@@ -39,9 +39,12 @@ def _move_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, sums / np.maximum(counts, 1), centres).astype(np.float32)
 
 
-def learn_centres(vectors: DataFrame, rows: int, k: int, seed: int = 42, passes: int = DEFAULT_PASSES) -> np.ndarray:
-    """Learn at most ``k`` centres from all ``rows`` packed vectors of a non-empty table, best a cached one."""
+def learn_centres(
+    vectors: DataFrame, rows: int, k: int, seed: int = 42, passes: int = DEFAULT_PASSES, training_share: float = 1.0
+) -> np.ndarray:
+    """Learn at most ``k`` centres from the ``rows`` packed vectors of a non-empty table, best a cached one."""
+    training = vectors if training_share == 1 else vectors.sample(float(training_share), seed)
     centres = as_matrix(collect_some(vectors.select("vec"), "vec", min(k, MAX_CENTRES), rows, seed)["vec"])
     for _ in range(passes):
-        centres = _move_centres(vectors.select("vec"), centres)
+        centres = _move_centres(training.select("vec"), centres)
     return centres

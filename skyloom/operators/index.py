@@ -23,7 +23,7 @@ from skyloom.operators.distribution import spread
 from skyloom.operators.keys import new_keys
 from skyloom.operators.matrices import as_lists, as_matrix, as_packed, blocks, nearest_centre, squared_norms
 from skyloom.operators.nearest import DEFAULT_MATCHES, trial_search
-from skyloom.operators.scanning import Search, run_search, shelf_count
+from skyloom.operators.scanning import MAX_BROADCAST_QUERIES, Search, run_search, shelf_count
 from skyloom.operators.vectors import map_vectors, pack_vectors
 from skyloom.parameters import require_count, require_share
 from skyloom.sources.folders import Folder
@@ -125,13 +125,15 @@ class VectorIndex:
             self.dim,
         )
 
-    def search_routed(self, routed: DataFrame, query_keys: list[str], k: int = DEFAULT_MATCHES, **options) -> DataFrame:
-        """Find each query's ``k`` nearest rows within its ``cells``, reading only the shelves that are probed."""
+    def search_routed(self, routed: DataFrame, query_keys: list[str], k: int, n_probe: int, **options) -> DataFrame:
+        """Find each query's ``k`` nearest rows within its up to ``n_probe`` cells, reading only their shelves."""
 
         def probed_shelves(rows: DataFrame, queries: pa.Table) -> DataFrame:
             shelves = np.unique(pc.list_flatten(queries["cells"]).to_numpy() % self.shelves)
             return rows.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})")
 
+        # A query's list of cells is broadcast with it and counts against the same number of bytes.
+        options.setdefault("max_broadcast", MAX_BROADCAST_QUERIES * self.dim // (self.dim + n_probe))
         search = Search(query_keys, self.key, k, shelves=self.shelves, dim=self.dim, **options)
         return run_search(search, routed, self.read().drop("centre_distance"), probed_shelves).drop("shelf")
 
@@ -139,8 +141,9 @@ class VectorIndex:
         self, queries: DataFrame, query_key: str, k: int = DEFAULT_MATCHES, n_probe: int | None = None, **options
     ) -> DataFrame:
         """Find about the ``k`` nearest rows of every query, with their true distances; ``n_probe`` is the effort."""
-        routed = self.route(queries.select(query_key, "vec"), self.default_probes if n_probe is None else n_probe, k)
-        return self.search_routed(routed, [query_key], k, **options)
+        n_probe = self.default_probes if n_probe is None else n_probe
+        routed = self.route(queries.select(query_key, "vec"), n_probe, k)
+        return self.search_routed(routed, [query_key], k, n_probe, **options)
 
     def effort_for_recall(self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES) -> int:
         """Measure the least ``n_probe`` that finds the share ``recall`` of the true matches of such queries."""
@@ -163,20 +166,25 @@ def build_vector_index(
     seed: int = 42,
     dim: int = DIMENSION,
     passes: int = DEFAULT_PASSES,
+    training_share: float = 1.0,
     shelf_per_cell: bool = False,
 ) -> VectorIndex:
     """Index the usable rows of a corpus in place of any earlier index under ``path``.
 
-    ``n_cells`` defaults to the square root of their number. Centres and rows are published together.
+    ``n_cells`` defaults to the square root of their number. Each training pass costs as much as
+    the indexing itself, so a huge table may learn its centres from a ``training_share`` of its
+    rows; all rows are indexed either way. Centres and rows are published together.
     """
     if n_cells is not None:
         require_count(n_cells, "n_cells", minimum=1)
+    require_share(training_share, "training_share")
     spark = corpus.sparkSession
     vectors = spread(pack_vectors(corpus, dim)).persist()
     try:
         rows = vectors.count()
         k = n_cells or math.ceil(math.sqrt(rows))
-        centres = learn_centres(vectors, rows, k, seed, passes) if rows else np.zeros((1, dim), np.float32)
+        origin = np.zeros((1, dim), np.float32)
+        centres = learn_centres(vectors, rows, k, seed, passes, training_share) if rows else origin
         cell_ids = np.arange(len(centres), dtype=np.int32)
         shelves = len(centres) if shelf_per_cell else min(len(centres), shelf_count(spark, rows))
 

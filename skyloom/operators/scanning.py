@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,6 +81,9 @@ class Search:
         if self.k is not None:
             require_count(self.k, "k", minimum=1)
 
+    def shelf_of(self, cell: Column) -> Column:
+        return cell % self.shelves
+
 
 def _without_surplus_copies(search: Search, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Drop the copies of a vector that ``k`` others in their cell beat for every query."""
@@ -177,9 +180,12 @@ def _scan_in_tiles(search: Search, queries: DataFrame, corpus: DataFrame) -> Dat
     """Let each part of a shelf's queries meet each part of its rows; a hot shelf just has more parts."""
     carried, schema = _pair_schema(search, queries.schema, corpus)
     queries, corpus = materialize(pack_vectors(queries, search.dim)), pack_vectors(corpus, search.dim)
-    probed = f"array_distinct(transform(cells, cell -> cell % {search.shelves}))" if search.shelves else "array(0)"
-    queries = queries.withColumn("_shelf", F.expr(f"explode({probed})"))
-    corpus = corpus.withColumn("_shelf", F.expr(f"cell_id % {search.shelves}" if search.shelves else "0"))
+    if search.shelves:
+        queries = queries.withColumn("_shelf", F.explode(F.array_distinct(F.transform("cells", search.shelf_of))))
+        queries = queries.withColumn("cells", F.filter("cells", lambda cell: search.shelf_of(cell) == F.col("_shelf")))
+        corpus = corpus.withColumn("_shelf", search.shelf_of(F.col("cell_id")))
+    else:
+        queries, corpus = queries.withColumn("_shelf", F.lit(0)), corpus.withColumn("_shelf", F.lit(0))
 
     def part_counts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("_shelf").agg(F.expr(f"int(ceil(count(*) / {search.tile_rows})) AS {name}s"))

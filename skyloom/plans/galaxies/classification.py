@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +17,9 @@ from skyloom.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
-# Hashing fixes the model's size, however many different words the descriptions hold.
+# The model has a weight per hashed word and type, and proposes only the commonest types: 16 MiB at most.
 FEATURES = 1 << 13
+MAX_TYPES = 256
 SMOOTHING = 0.1
 ROLE = """
     CASE WHEN type_of_galaxy IS NULL THEN 'unlabelled'
@@ -41,10 +42,15 @@ def _with_features(galaxies: DataFrame) -> DataFrame:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True).transform(tokens)
 
 
-def _fit(training: DataFrame) -> PipelineModel:
-    types = StringIndexer(inputCol="type_of_galaxy", outputCol="label").fit(training)
+def _commonest_types(training: DataFrame) -> list[str]:
+    by_size = training.groupBy("type_of_galaxy").count().orderBy(F.desc("count"), "type_of_galaxy")
+    return [kind for kind, _ in by_size.take(MAX_TYPES)]
+
+
+def _fit(training: DataFrame, labels: list[str]) -> PipelineModel:
+    types = StringIndexerModel.from_labels(labels, "type_of_galaxy", "label", handleInvalid="skip")
     classifier = NaiveBayes(smoothing=SMOOTHING).fit(types.transform(_with_features(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
+    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
     return PipelineModel([classifier, names])
 
 
@@ -61,10 +67,11 @@ def learn_types(galaxies: DataFrame, model_path: str) -> TypePrediction:
     """Train on three quarters of the typed rows, test on the rest, and publish the model with its accuracy."""
     rows = galaxies.withColumn("role", F.expr(ROLE))
     training, shown = rows.where("role = 'train'"), ["name", "role", "type_of_galaxy", "predicted_type"]
-    if training.isEmpty():
+    labels = _commonest_types(training)
+    if not labels:
         return TypePrediction(rows.withColumn("predicted_type", F.expr("NULL::string")).select(*shown), None)
 
-    model = _fit(training)
+    model = _fit(training, labels)
     tested = predict_types(rows.where("role = 'test'"), model)
     test_rows, accuracy = tested.selectExpr("count(*)", "avg(int(predicted_type = type_of_galaxy))").first()
     with Folder(galaxies.sparkSession, model_path).new_version() as version:

@@ -109,6 +109,11 @@ def vector_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.validate_vectors(_vectors(spark, data_dir))
 
 
+def vector_text_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find texts that were delivered with different vectors."""
+    return storage.conflicting_vectors(_vectors(spark, data_dir))
+
+
 def vector_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a vector table from two deliveries, and read it back."""
     table = _new_table(spark, words.DEFAULT_TABLE)

@@ -86,6 +86,12 @@ VECTOR_VERDICTS = f"""
            CASE WHEN verdict = 'ok' THEN sqrt(list_sum(list_transform(vec::DOUBLE[], lambda x: x * x))) END AS norm
     FROM word_vectors"""
 
+CONFLICTING_VECTORS = f"""
+    SELECT vector_id, text, first(vector_id) OVER by_id AS first_id,
+           {distance("vec", "(first(vec) OVER by_id)")} AS distance
+    FROM word_vectors WHERE text IS NOT NULL AND {_USABLE}
+    WINDOW by_id AS (PARTITION BY text ORDER BY vector_id) QUALIFY distance > 0"""
+
 APPENDED_VECTORS = f"""
     SELECT vector_id, text, vec, if(encoded_at < '2024-07-16', 1, 2) AS load_no FROM word_vectors WHERE {_USABLE}"""
 

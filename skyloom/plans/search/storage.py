@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.functions.vectors import l2_norm, vector_verdict
+from skyloom.functions.vectors import l2_distance, l2_norm, vector_verdict
+from skyloom.operators.distribution import find_hot_keys, lookup
 from skyloom.operators.embedding import Encoder
 from skyloom.operators.encoders import trigram_encoder
-from skyloom.operators.keys import new_keys
+from skyloom.operators.keys import dedupe_by_key, new_keys
 from skyloom.operators.vectors import append_vectors, quarantine_unusable, usable_vectors
 from skyloom.plans.search.requests import listed_words
 from skyloom.plans.search.words import embed_corpus
@@ -25,6 +26,18 @@ def validate_vectors(vectors: DataFrame) -> DataFrame:
     return checked.select("vector_id", "element_count", "verdict", norm.alias("norm"))
 
 
+def conflicting_vectors(vectors: DataFrame) -> DataFrame:
+    """List the usable vectors that differ from the first one stored for their text, and by how much.
+
+    One encoder gives one vector per text, so a conflict means that deliveries were mixed or rescaled.
+    """
+    named = vectors.where("text IS NOT NULL").select("vector_id", "text", "vec")
+    rows = usable_vectors(named)
+    first = dedupe_by_key(rows, ["text"], ["vector_id"]).toDF("first_id", "text", "first_vec")
+    differing = lookup(rows, first, "text", "vector_id", hot=find_hot_keys(named, "text")).where("vec <> first_vec")
+    return differing.select("vector_id", "text", "first_id", l2_distance("vec", "first_vec").alias("distance"))
+
+
 def append_delivery(vectors: DataFrame, table: Table, load_no: int) -> Table:
     """Quarantine a delivery's unusable vectors and append the rest; repeating a ``load_no`` adds nothing."""
     table.create_if_absent(VECTOR_SCHEMA)

@@ -3,7 +3,7 @@ import math
 import pytest
 
 from skyloom.operators.keys import quarantine_of
-from skyloom.plans.galaxies import audit, classification, feed, load, queries, runs
+from skyloom.plans.galaxies import audit, classification, feed, load, queries, reports, runs
 from skyloom.plans.galaxies.rules import DEFAULT_TABLE, DISTANCE, qualifying
 from skyloom.sources.datasets import read_dataset
 from skyloom.sources.tables import Table
@@ -170,6 +170,11 @@ def test_name_estimates_are_within_five_percent(spark, medium_data):
         assert estimate[2:] == pytest.approx((truth["day_names"], truth["so_far"]), rel=0.05, abs=2)
 
 
+def test_the_empty_name_is_counted_and_a_day_may_have_no_name(spark):
+    records = [extract(1, None), extract(2, "", at=24), extract(3, "a", at=24), extract(4, None, at=48)]
+    assert_rows(reports.name_growth(extracts(spark, records)).drop("extract_date"), [(1, 0, 0), (2, 2, 2), (1, 0, 2)])
+
+
 def test_quantiles_are_real_values_within_half_a_percent(spark, medium_data):
     records = f"SELECT DISTINCT record_id, type_of_galaxy, {DISTANCE} AS d FROM galaxy_extracts WHERE d IS NOT NULL"
     grouped = run_sql(f"SELECT type_of_galaxy, list(d) AS all_d FROM ({records}) GROUP BY 1", medium_data).to_pylist()

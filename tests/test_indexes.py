@@ -101,7 +101,7 @@ def test_one_probe_still_finds_enough_matches(spark, index):
 @pytest.mark.parametrize("earlier", [0, 100])
 def test_appending_moves_nothing_and_adds_each_row_once(spark, tmp_path, earlier):
     vectors = vector_frame(spark, POINTS[:200])
-    first = build_vector_index(vectors.where(f"vector_id < {earlier}"), tmp_path, "vector_id")
+    first = build_vector_index(vectors.where(f"vector_id < {earlier}"), tmp_path, "vector_id", training_share=0.5)
     centres, old_rows = rows(first.centres()), rows(first.read())
     for _ in range(2):
         grown = append_to_index(vectors, tmp_path)

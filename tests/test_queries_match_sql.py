@@ -45,6 +45,7 @@ STATED = [
     (search.corpus_embed, search_sql.CORPUS_VECTORS),
     (search.corpus_add_words, search_sql.ADDED_WORDS),
     (search.vector_validation, search_sql.VECTOR_VERDICTS),
+    (search.vector_text_conflicts, search_sql.CONFLICTING_VECTORS),
     (search.vector_table_append, search_sql.APPENDED_VECTORS),
     (search.vector_table_replace, search_sql.REENCODED_VECTORS),
     (search.vector_entry_exchange, search_sql.EXCHANGED_ENTRIES),
