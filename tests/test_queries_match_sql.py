@@ -8,10 +8,12 @@ from skyloom.plans.roster import queries as roster
 from skyloom.plans.roster import sql as roster_sql
 from skyloom.plans.search import queries as search
 from skyloom.plans.search import sql as search_sql
+from skyloom.sources.datasets import read_dataset
 from skyloom.streaming import queries as streams
 from skyloom.streaming import sql as stream_sql
+from tests.awkward_rows import awkward_rows
 from tests.comparison import assert_matches_sql
-from tests.helpers import plan_of
+from tests.helpers import frame, plan_of
 
 STATED = [
     (galaxies.galaxy_etl, galaxy_sql.LOADED_REPORT),
@@ -80,8 +82,20 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, small_data, tmp_path_factory) -> str:
+    """The small datasets, with awkward rows added to each."""
+    folder = tmp_path_factory.mktemp("datasets")
+    for name, added in awkward_rows().items():
+        rows = read_dataset(spark, small_data, name).union(frame(spark, name, added))
+        unique = rows.dropDuplicates(["name"]) if name == "galaxy_catalog" else rows
+        unique.coalesce(2).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
 @pytest.mark.parametrize(("query", "statement"), STATED, ids=[query.__name__ for query, _ in STATED])
-def test_query_matches_its_sql_without_a_cross_join(spark, small_data, query, statement):
-    result = query(spark, small_data)
-    assert_matches_sql(result, statement, small_data)
+def test_query_matches_its_sql_without_a_cross_join(spark, data_dir, query, statement):
+    result = query(spark, data_dir)
+    assert_matches_sql(result, statement, data_dir)
     assert not any(node in plan_of(result) for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
