@@ -30,6 +30,7 @@ from skyloom.sources.folders import Folder
 from skyloom.sources.tables import Table
 
 MANIFEST_FILE = "_index.json"
+EFFORT_FILE = "_effort.json"
 CENTRE_SCHEMA = "cell_id int, centre array<float>, rows bigint"
 _SCORES_PER_BLOCK = 1 << 24
 
@@ -69,11 +70,11 @@ def _probes_to_reach(matrix: np.ndarray, cell_ids: pa.ChunkedArray, centres: pa.
 
 
 class VectorIndex:
-    """The current version of the index stored under a path."""
+    """The index stored under a path, by default in its current version."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, version: Folder | None = None) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path).current_version()
+        self.folder = version or Folder(spark, path).current_version()
         manifest = self.folder.read_json(MANIFEST_FILE)
         self.key, self.dim, self.shelves = manifest["key"], manifest["dim"], manifest["shelves"]
         self.table = Table(spark, self.folder.path, "vectors")
@@ -96,8 +97,9 @@ class VectorIndex:
 
     @property
     def default_probes(self) -> int:
-        """An effort that suits vectors that gather in topics; the share it scores falls as the index grows."""
-        return min(self.cell_count, math.ceil(2 * math.sqrt(self.cell_count)))
+        """An effort that suits vectors that gather in topics, or the measured one if these need more."""
+        measured = self.folder.read_json(EFFORT_FILE)["n_probe"] if (self.folder / EFFORT_FILE).exists() else 1
+        return min(self.cell_count, max(measured, math.ceil(2 * math.sqrt(self.cell_count))))
 
     def read(self, with_commit: bool = False) -> DataFrame:
         """Return the indexed rows with ``cell_id``, ``centre_distance`` and a packed ``vec``."""
@@ -157,6 +159,12 @@ class VectorIndex:
         ]
         return sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
 
+    def effort_for_own_vectors(self, recall: float, k: int = DEFAULT_MATCHES) -> int:
+        """Measure the least ``n_probe`` with which stored vectors find the share ``recall`` of their neighbours."""
+        stored = self.read().selectExpr("xxhash64(vec) AS vec_hash", "vec")
+        # A vector always finds itself, so the misses allowed fall on k of its k + 1 matches.
+        return self.effort_for_recall(stored, "vec_hash", (1 + k * recall) / (k + 1), k + 1)
+
 
 def build_vector_index(
     corpus: DataFrame,
@@ -168,12 +176,14 @@ def build_vector_index(
     passes: int = DEFAULT_PASSES,
     training_share: float = 1.0,
     shelf_per_cell: bool = False,
+    recall: float | None = None,
 ) -> VectorIndex:
     """Index the usable rows of a corpus in place of any earlier index under ``path``.
 
-    ``n_cells`` defaults to the square root of their number. Each training pass costs as much as
-    the indexing itself, so a huge table may learn its centres from a ``training_share`` of its
-    rows; all rows are indexed either way. Centres and rows are published together.
+    Centres and rows are published together. ``n_cells`` defaults to the square root of the number
+    of rows. Each training pass costs as much as the indexing itself, so a huge table may learn
+    its centres from a ``training_share`` of its rows; all rows are indexed either way. With
+    ``recall``, one more scan measures the effort that reaches it, as the least default for searches.
     """
     if n_cells is not None:
         require_count(n_cells, "n_cells", minimum=1)
@@ -196,6 +206,9 @@ def build_vector_index(
             in_use = cells.join(sizes, "cell_id") if rows else cells.selectExpr("*", "0L AS rows")
             in_use.coalesce(1).write.parquet((version / "centres").path)
             version.write_json(MANIFEST_FILE, {"key": key, "dim": dim, "shelves": shelves})
+            if recall is not None:
+                n_probe = VectorIndex(spark, path, version).effort_for_own_vectors(recall)
+                version.write_json(EFFORT_FILE, {"n_probe": n_probe})
     finally:
         vectors.unpersist()
     return VectorIndex(spark, path)

@@ -198,13 +198,14 @@ def vector_index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the vectors, and answer every query from the stored index."""
     path = scratch_path(spark)
-    build_vector_index(_undated_vectors(spark, data_dir), path, "vector_id")
+    build_vector_index(_undated_vectors(spark, data_dir), path, "vector_id", recall=indexing.INDEX_RECALL)
     return approx_nearest_k(_queries(spark, data_dir), path, "query_id")
 
 
 def vector_index_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the index's recall and cost at four efforts."""
-    index = build_vector_index(_vectors(spark, data_dir).select("vector_id", "vec"), scratch_path(spark), "vector_id")
+    vectors = _vectors(spark, data_dir).select("vector_id", "vec")
+    index = build_vector_index(vectors, scratch_path(spark), "vector_id", recall=indexing.INDEX_RECALL)
     return indexing.measure_recall(_queries(spark, data_dir), index, _new_table(spark, "recall_matches"))
 
 

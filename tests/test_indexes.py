@@ -8,7 +8,7 @@ import pytest
 
 from skyloom.operators.compression import CODE_BYTES, compress_vectors, search_compressed
 from skyloom.operators.encoders import trigram_encoder
-from skyloom.operators.index import VectorIndex, append_to_index, build_vector_index
+from skyloom.operators.index import VectorIndex, append_to_index, approx_nearest_k, build_vector_index
 from skyloom.operators.keys import quarantine_of
 from skyloom.operators.levels import level_centres, split_into_levels
 from skyloom.operators.nearest import knn_join
@@ -93,6 +93,13 @@ def test_probing_every_cell_is_exact_search(spark, index, options):
     assert_rows(index.search(asking, "query_id", n_probe=index.cell_count, **options), rows(exact))
 
 
+def test_the_measured_effort_serves_vectors_without_topics(spark, tmp_path):
+    points, asking = np.split(np.random.default_rng(6).normal(size=(1560, 384)).astype(np.float32), [1500])
+    build_vector_index(vector_frame(spark, points), tmp_path, "vector_id", recall=indexing.INDEX_RECALL)
+    found = approx_nearest_k(vector_frame(spark, asking, "query_id"), tmp_path, "query_id")
+    assert recall_of(rows(found.drop("text")), dict(enumerate(asking)), dict(enumerate(points))) >= 0.9
+
+
 def test_one_probe_still_finds_enough_matches(spark, index):
     found = index.search(vector_frame(spark, QUERIES, "query_id"), "query_id", k=300, n_probe=1)
     assert rows(found.groupBy("query_id").count().select("count").distinct()) == [(300,)]
