@@ -11,22 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.operators.embedding import Encoder
 from skyloom.operators.encoders import SENTENCE_MODEL, SentenceModelEncoder, trigram_encoder
+from skyloom.operators.index import approx_nearest_k
 from skyloom.operators.nearest import DEFAULT_MATCHES
-from skyloom.plans.galaxies import feed, load, rules, runs
+from skyloom.plans.galaxies import feed, load, reports, rules, runs
 from skyloom.plans.galaxies import queries as galaxy_queries
 from skyloom.plans.roster import payloads, polling, report
 from skyloom.plans.roster import queries as roster_queries
+from skyloom.plans.search import indexing, word_model, words
 from skyloom.plans.search import queries as search_queries
-from skyloom.plans.search import word_model, words
 from skyloom.session import get_session
-from skyloom.sources.datasets import SCHEMAS
+from skyloom.sources.datasets import SCHEMAS, file_stream
 from skyloom.sources.http import DEFAULT_TIMEOUT, Client
 from skyloom.sources.records import records_source
 from skyloom.sources.tables import Table
+from skyloom.streaming import galaxies as galaxy_streams
 from skyloom.streaming import queries as stream_queries
+from skyloom.streaming import roster as roster_streams
+from skyloom.streaming import search as search_streams
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# Each streaming job with the dataset that it reads.
+STREAMS = {
+    "load": ("galaxy_extracts", galaxy_streams.incremental_load),
+    "daily-counts": ("galaxy_extracts", galaxy_streams.monitor_extracts),
+    "feed": ("galaxy_feed_lines", galaxy_streams.ingest_feed),
+    "embed": ("corpus_texts", search_streams.embed_arriving_texts),
+    "replies": ("search_requests", search_streams.answer_arriving_requests),
+    "sightings": ("roster_responses", roster_streams.track_sightings),
+    "head-counts": ("roster_responses", roster_streams.track_head_counts),
+    "outages": ("roster_responses", roster_streams.track_outages),
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Return every query that needs only a session and a folder of datasets."""
@@ -73,6 +89,12 @@ def _apply_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return runs.run_log(runs.apply_runs(extracts, log, args.location, args.table)).read().orderBy(*runs.RUN_ORDER)
 
 
+def _export_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export the galaxy table as CSV files ordered by distance."""
+    reports.export_report(Table(spark, args.location, args.table).read(), args.folder)
+    return reports.read_report(spark, args.folder)
+
+
 def _search_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Embed a corpus or a list of words, and show the closest matches of a query."""
     if args.corpus:
@@ -88,6 +110,18 @@ def _train_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return word_model.train_word_model(_read(spark, args.requests, "search_requests"), table).read().drop("vec")
 
 
+def _build_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Index a table of vectors in place of any earlier index, and list its cells."""
+    vectors = _read(spark, args.vectors, "word_vectors")
+    return indexing.index_vectors(vectors, args.location, args.table, recall=args.recall).centres().drop("centre")
+
+
+def _search_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer a table of query vectors from a stored index."""
+    asked = _read(spark, args.queries, "query_vectors")
+    return approx_nearest_k(asked, f"{args.location}/{args.table}", "query_id", args.matches, args.probes)
+
+
 def _poll_roster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ask endpoints who is in space, publish the roster and show the report."""
     if args.endpoints:
@@ -99,6 +133,14 @@ def _poll_roster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lines.orderBy("endpoint_id", "line_no")
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start or resume a streaming job on the Parquet files that arrive in a folder."""
+    (dataset, start), table = STREAMS[args.name], Table(spark, args.location, args.table)
+    arriving = file_stream(spark, SCHEMAS[dataset]).parquet(args.folder)
+    start(arriving, table, (table.folder / f"checkpoint-{args.name}").path, interval=args.interval).awaitTermination()
+    return table.read()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of datasets."""
     return named_queries()[args.name](spark, args.data_dir)
@@ -116,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         if stores:
             command.add_argument("--location", required=True, help="shared folder that holds the tables")
         if table:
-            command.add_argument("--table", default=table, help="name of the table to write (%(default)s)")
+            command.add_argument("--table", default=table, help="name of the table (%(default)s)")
         return command
 
     threshold = {"type": float, "default": rules.DEFAULT_THRESHOLD, "help": "light years (%(default)s)"}
@@ -136,6 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("extracts")
     command.add_argument("runs")
 
+    add_job("export-report", _export_report, rules.DEFAULT_TABLE).add_argument("folder")
+
     command = add_job("search-words", _search_words, words.DEFAULT_TABLE)
     command.add_argument("--query", default=words.DEFAULT_QUERY)
     command.add_argument("--matches", type=int, default=DEFAULT_MATCHES)
@@ -148,6 +192,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add_job("train-words", _train_words, "word_model").add_argument("requests")
 
+    command = add_job("build-index", _build_index, indexing.DEFAULT_INDEX)
+    command.add_argument("vectors")
+    command.add_argument("--recall", type=float, default=indexing.INDEX_RECALL, help="aim of the default search effort")
+
+    command = add_job("search-index", _search_index, indexing.DEFAULT_INDEX)
+    command.add_argument("queries")
+    command.add_argument("--matches", type=int, default=DEFAULT_MATCHES)
+    command.add_argument("--probes", type=int, help="cells to score for each query")
+
     command = add_job("poll-roster", _poll_roster)
     addresses = command.add_mutually_exclusive_group(required=True)
     addresses.add_argument("--endpoints", help="Parquet table of addresses")
@@ -157,6 +210,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--greeting", default=report.DEFAULT_GREETING)
     command.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT, help="seconds per request")
 
+    command = add_job("stream", _stream)
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("folder")
+    command.add_argument("--table", required=True, help="name of the table to keep current")
+    command.add_argument("--interval", help="keep running, with a batch at this interval, such as '1 minute'")
+
     command = add_job("query", _query, stores=False)
     command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     command.add_argument("data_dir")

@@ -99,6 +99,10 @@ class Folder:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return self / versions[-1].getPath().getName()
 
+    def old_versions(self) -> list[Folder]:
+        """List the versions that have been replaced, for a retention job to remove."""
+        return self.glob(VERSION_PATTERN)[:-1]
+
     def new_version(self) -> AbstractContextManager[Folder]:
         """Yield a folder to fill, which then takes the place of the current version."""
         number = int(self.current_version().name[1:]) if self.has_version() else 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
@@ -24,13 +25,20 @@ REPLIES_PER_BATCH = 1024
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """GET a document over HTTP; an error status is an answer like any other."""
+    deadline = time.monotonic() + timeout
     request = urllib.request.Request(url, headers={"Accept": "application/json"})
     try:
         response = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as refusal:
         response = refusal
     with response:
-        return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+        content = bytearray()
+        # The socket's timeout alone would let a server that trickles its body hold a task for ever.
+        while piece := response.read1():
+            content += piece
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"the body took more than {timeout} seconds")
+        return response.status, content.decode(response.headers.get_content_charset("utf-8"), "replace")
 
 
 def _is_timeout(error: Exception) -> bool:
@@ -67,6 +75,8 @@ class Client:
             return {"error": "bad_url"}
         try:
             status, body = self.fetcher(url, timeout=self.timeout, **arguments)
+            # An answer that cannot be stored is this request's failure, not the whole batch's.
+            status, body = pa.scalar(status, pa.int32()).as_py(), pa.scalar(body, pa.string()).as_py()
         except Exception as error:
             return {"error": "timeout" if _is_timeout(error) else "no_reply", "error_detail": repr(error)}
         if status is None:

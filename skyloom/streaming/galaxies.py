@@ -10,7 +10,7 @@ from skyloom.operators.keys import quarantine_of
 from skyloom.parameters import require_number
 from skyloom.plans.galaxies.feed import parse_feed_once
 from skyloom.plans.galaxies.load import load_records
-from skyloom.plans.galaxies.rules import COLUMNS, DEFAULT_TABLE, DEFAULT_THRESHOLD, DISTANCE, open_galaxy_table
+from skyloom.plans.galaxies.rules import COLUMNS, DEFAULT_THRESHOLD, DISTANCE, open_galaxy_table
 from skyloom.sources.datasets import SCHEMAS
 from skyloom.sources.tables import Table
 from skyloom.streaming.runner import drop_redeliveries, keep_current, start_stream
@@ -23,15 +23,14 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 def incremental_load(
     extracts: DataFrame,
-    location: str,
+    table: Table,
     checkpoint: str,
-    table_name: str = DEFAULT_TABLE,
     threshold: float = DEFAULT_THRESHOLD,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Run the keyed load on each batch. The table is the only state, so a replayed batch adds nothing."""
     require_number(threshold, "threshold")
-    table = open_galaxy_table(extracts.sparkSession, location, table_name, RECORD_LINEAGE)
+    open_galaxy_table(table.spark, table.location, table.name, RECORD_LINEAGE)
     return start_stream(extracts, checkpoint, lambda batch, _: load_records(batch, table, threshold), interval)
 
 

@@ -24,7 +24,7 @@ def galaxy_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the extracts into a copy of the catalog, and return the table."""
     table = catalog_copy(spark, data_dir, galaxies.RECORD_LINEAGE)
     extracts = stream_dataset(spark, data_dir, "galaxy_extracts")
-    galaxies.incremental_load(extracts, table.location, f"{table.location}/checkpoint", table.name).awaitTermination()
+    galaxies.incremental_load(extracts, table, f"{table.location}/checkpoint").awaitTermination()
     return with_origin(table, "record_id")
 
 

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from skyloom.cli import main, named_queries
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, frame, response
 
 
 def test_loading_json_records_prints_the_report(spark, tmp_path, capsys):
@@ -12,6 +12,8 @@ def test_loading_json_records_prints_the_report(spark, tmp_path, capsys):
     main(["load-galaxies", f"{tmp_path}/in.json", "--format=json", f"--location={tmp_path}", "--threshold=25"])
     printed = capsys.readouterr().out
     assert printed.index("g10") < printed.index("g20") and "g30" not in printed
+    main(["export-report", f"{tmp_path}/export", f"--location={tmp_path}"])
+    assert "g20" in next((tmp_path / "export").glob("*/*.csv")).read_text()
 
 
 def test_searching_a_list_of_words_writes_the_matches(spark, tmp_path):
@@ -20,6 +22,21 @@ def test_searching_a_list_of_words_writes_the_matches(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, "star"), (2, "stars")], "match_rank", "text")
 
 
+def test_an_index_built_by_one_run_is_searched_by_another(spark, small_data, tmp_path):
+    main(["build-index", f"{small_data}/word_vectors.parquet", f"--location={tmp_path}"])
+    main(["search-index", f"{small_data}/query_vectors.parquet", f"--location={tmp_path}", f"--output={tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").groupBy("query_id").count().select("count").distinct(), [(3,)])
+
+
+def test_a_stream_resumes_where_its_last_run_stopped(spark, tmp_path):
+    for number in (1, 2):
+        failed = frame(spark, "roster_responses", [response(number, None, status=503)])
+        failed.write.mode("append").parquet(f"{tmp_path}/in")
+        options = [f"--location={tmp_path}", "--table=incidents", f"--output={tmp_path}/out{number}"]
+        main(["stream", "outages", f"{tmp_path}/in", *options])
+        assert_rows(spark.read.parquet(f"{tmp_path}/out{number}"), [(number,)], "failures")
+
+
 def test_polling_an_unusable_address_reports_the_fallback(spark, tmp_path, capsys):
     main(["poll-roster", "--urls", "no-scheme.example", "--poll-id=first", f"--location={tmp_path}"])
     assert "12 people are in space!" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Indexes, codes and projections, measured against brute force."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -100,6 +101,11 @@ def test_the_measured_effort_serves_vectors_without_topics(spark, tmp_path):
     assert recall_of(rows(found.drop("text")), dict(enumerate(asking)), dict(enumerate(points))) >= 0.9
 
 
+def test_a_search_opens_only_the_probed_shelves(spark, index):
+    found = index.search(vector_frame(spark, QUERIES[:1], "query_id"), "query_id", k=1, n_probe=1)
+    assert re.search(r"PartitionFilters: \[[^]]*shelf#\d+ = \d", plan_of(found))
+
+
 def test_one_probe_still_finds_enough_matches(spark, index):
     found = index.search(vector_frame(spark, QUERIES, "query_id"), "query_id", k=300, n_probe=1)
     assert rows(found.groupBy("query_id").count().select("count").distinct()) == [(300,)]

@@ -27,6 +27,8 @@ def test_each_kind_of_failure_becomes_a_row(spark):
             raise urllib.error.URLError(TimeoutError())
         if url.endswith("down"):
             raise ConnectionError("refused")
+        if url.endswith("garbled"):
+            return 200, b"\xff"
         return int(url[-3:]), f"{token} {timeout}"
 
     cases = [
@@ -35,6 +37,7 @@ def test_each_kind_of_failure_becomes_a_row(spark):
         ("file:///200", None, None, "bad_url"),
         ("http://a.example/slow", None, None, "timeout"),
         ("http://a.example/down", None, None, "no_reply"),
+        ("http://a.example/garbled", None, None, "no_reply"),
         ("https://a.example/503", 503, "t 2.5", "http_error"),
         ("https://a.example/200", 200, "t 2.5", None),
     ]
@@ -54,6 +57,12 @@ def test_the_default_fetcher_sets_its_timeout_and_returns_error_statuses():
         Client(timeout=0)
 
 
+def test_a_body_that_never_ends_times_out():
+    with mock.patch("urllib.request.urlopen") as urlopen, pytest.raises(TimeoutError):
+        urlopen.return_value.read1.return_value = b"."
+        http_get("http://a.example", timeout=0.05)
+
+
 def test_a_restarted_poll_reuses_the_landed_replies(spark, tmp_path):
     answer, calls = body(("Ada", "Kite"), number=5), tmp_path / "calls.txt"
 

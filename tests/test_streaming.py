@@ -46,7 +46,7 @@ def test_each_name_is_loaded_once(deliver, table):
     first = [extract(5, "a"), extract(6, None), extract(7, "far", 600_000)]
     deliver(
         "galaxy_extracts",
-        lambda stream, checkpoint: galaxies.incremental_load(stream, table.location, checkpoint, table.name),
+        lambda stream, checkpoint: galaxies.incremental_load(stream, table, checkpoint),
         first,
         [*first, extract(1, "a"), extract(8, "far", 5, at=-500)],
     )

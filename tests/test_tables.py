@@ -53,6 +53,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
     assert table.read().columns == ["loud"]
     assert rows(table.read()) == [("B",)]
     assert before.count() == 2
+    assert [version.name for version in table.folder.old_versions()] == ["v000001"]
 
 
 def test_an_upsert_supersedes_all_rows_of_its_keys(spark, table):
