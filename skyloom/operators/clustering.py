@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyloom.operators.distribution import collect_some
-from skyloom.operators.matrices import as_matrix, as_packed, in_blocks, nearest_centre, sum_rows
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, nearest_centre, sum_rows
 from skyloom.operators.vectors import collect_sums
 
 # Centres are broadcast. This many take 384 MiB and are the square root of 100 TB of vectors.
@@ -18,8 +18,8 @@ MAX_CENTRES = 1 << 18
 DEFAULT_PASSES = 3
 
 
-def _move_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of the vectors nearest to it; a task sends on one sum per centre."""
+def _move_centres(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the mean and the number of the vectors nearest to each centre; a task sends on one sum per centre."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
     k, dim = centres.shape
 
@@ -36,15 +36,24 @@ def _move_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     totals = collect_sums(vectors.mapInArrow(sum_cells, "key bigint, vec binary"), k, dim + 1)
     shared.unpersist()
     sums, counts = totals[:, :dim], totals[:, dim:]
-    return np.where(counts > 0, sums / np.maximum(counts, 1), centres).astype(np.float32)
+    return np.where(counts > 0, sums / np.maximum(counts, 1), centres).astype(np.float32), counts.ravel()
 
 
-def learn_centres(
+def cell_table(centres: np.ndarray, sizes: np.ndarray) -> pa.Table:
+    cell_ids = np.arange(len(centres), dtype=np.int32)
+    return pa.table({"cell_id": cell_ids, "centre": as_lists(centres), "rows": sizes.astype(np.int64)})
+
+
+def learn_cells(
     vectors: DataFrame, rows: int, k: int, seed: int = 42, passes: int = DEFAULT_PASSES, training_share: float = 1.0
-) -> np.ndarray:
-    """Learn at most ``k`` centres from the ``rows`` packed vectors of a non-empty table, best a cached one."""
+) -> pa.Table:
+    """Learn at most ``k`` cells from the ``rows`` packed vectors of a non-empty table, best a cached one.
+
+    Each has a ``cell_id``, a ``centre`` and the number of ``rows`` it had in the last pass.
+    """
     training = vectors if training_share == 1 else vectors.sample(float(training_share), seed)
     centres = as_matrix(collect_some(vectors.select("vec"), "vec", min(k, MAX_CENTRES), rows, seed)["vec"])
+    sizes = np.zeros(len(centres))
     for _ in range(passes):
-        centres = _move_centres(training.select("vec"), centres)
-    return centres
+        centres, sizes = _move_centres(training.select("vec"), centres)
+    return cell_table(centres, sizes)

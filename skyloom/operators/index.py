@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.clustering import DEFAULT_PASSES, learn_centres
+from skyloom.operators.clustering import DEFAULT_PASSES, cell_table, learn_cells
 from skyloom.operators.distribution import spread
 from skyloom.operators.keys import new_keys
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, blocks, nearest_centre, squared_norms
+from skyloom.operators.matrices import as_matrix, as_packed, blocks, nearest_centre, squared_norms
 from skyloom.operators.nearest import DEFAULT_MATCHES, trial_search
 from skyloom.operators.scanning import MAX_BROADCAST_QUERIES, Search, run_search, shelf_count
 from skyloom.operators.vectors import map_vectors, pack_vectors
 from skyloom.parameters import require_count, require_share
+from skyloom.session import shuffle_width
 from skyloom.sources.folders import Folder
 from skyloom.sources.tables import Table
 
@@ -35,17 +36,22 @@ CENTRE_SCHEMA = "cell_id int, centre array<float>, rows bigint"
 _SCORES_PER_BLOCK = 1 << 24
 
 
-def _assigned(vectors: DataFrame, cell_ids: np.ndarray, centres: np.ndarray, shelves: int) -> DataFrame:
-    """Put each vector in its nearest cell and arrange the rows for writing; a hot shelf is split among tasks."""
-    shared = vectors.sparkSession.sparkContext.broadcast((cell_ids, centres))
+def _assigned(vectors: DataFrame, key: str, cells: pa.Table, shelves: int) -> DataFrame:
+    """Put each vector in its nearest cell and arrange the rows for writing; a hot cell goes to several tasks."""
+    centres, sizes = as_matrix(cells["centre"]), cells["rows"].to_numpy()
+    width = shuffle_width(vectors.sparkSession)
+    writers = 1 + 2 * sizes * min(width, shelves) // max(1, sizes.sum())
+    shared = vectors.sparkSession.sparkContext.broadcast((cells["cell_id"].to_numpy(), centres, writers))
 
     def assign(matrix: np.ndarray) -> list:
-        ids, points = shared.value
+        ids, points, tasks = shared.value
         nearest, distances = nearest_centre(matrix, points)
-        return [as_packed(matrix.astype(np.float32) + 0), ids[nearest], distances, ids[nearest] % np.int32(shelves)]
+        return [as_packed(matrix.astype(np.float32) + 0), ids[nearest], distances, tasks[nearest]]
 
-    rows = map_vectors(vectors, assign, "vec binary, cell_id int, centre_distance double, shelf int", centres.shape[1])
-    return rows.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell_id")
+    columns = "vec binary, cell_id int, centre_distance double, _writers bigint"
+    rows = map_vectors(vectors, assign, columns, centres.shape[1]).withColumn("shelf", F.col("cell_id") % shelves)
+    writer = (F.col("shelf") + F.pmod(F.hash(key), F.col("_writers"))).cast("int")
+    return rows.repartitionById(width, writer).drop("_writers").sortWithinPartitions("shelf", "cell_id")
 
 
 def _nearest_cells(matrix: np.ndarray, centres: pa.Table, n_probe: int, min_rows: int) -> pa.Array:
@@ -111,9 +117,7 @@ class VectorIndex:
 
     def append(self, df: DataFrame) -> VectorIndex:
         """Add the usable rows whose key is not yet indexed; no centre and no stored row moves."""
-        fresh = new_keys(df, self.read(), [self.key])
-        centres = self._centres
-        self.table.append(_assigned(fresh, centres["cell_id"].to_numpy(), as_matrix(centres["centre"]), self.shelves))
+        self.table.append(_assigned(new_keys(df, self.read(), [self.key]), self.key, self._centres, self.shelves))
         return self
 
     def route(self, queries: DataFrame, n_probe: int, k: int = DEFAULT_MATCHES) -> DataFrame:
@@ -193,17 +197,18 @@ def build_vector_index(
     try:
         rows = vectors.count()
         k = n_cells or math.ceil(math.sqrt(rows))
-        origin = np.zeros((1, dim), np.float32)
-        centres = learn_centres(vectors, rows, k, seed, passes, training_share) if rows else origin
-        cell_ids = np.arange(len(centres), dtype=np.int32)
-        shelves = len(centres) if shelf_per_cell else min(len(centres), shelf_count(spark, rows))
+        if rows:
+            learned = learn_cells(vectors, rows, k, seed, passes, training_share)
+        else:
+            learned = cell_table(np.zeros((1, dim), np.float32), np.zeros(1))
+        shelves = len(learned) if shelf_per_cell else min(len(learned), shelf_count(spark, rows))
 
         with Folder(spark, path).new_version() as version:
             table = Table(spark, version.path, "vectors")
-            table.replace(_assigned(vectors, cell_ids, centres, shelves), [key], partition_by=["shelf"])
-            cells = spark.createDataFrame(pa.table({"cell_id": cell_ids, "centre": as_lists(centres)}))
+            table.replace(_assigned(vectors, key, learned, shelves), [key], partition_by=["shelf"])
+            cells = spark.createDataFrame(learned)
             sizes = table.read().groupBy("cell_id").agg(F.count("*").alias("rows"))
-            in_use = cells.join(sizes, "cell_id") if rows else cells.selectExpr("*", "0L AS rows")
+            in_use = cells.drop("rows").join(sizes, "cell_id") if rows else cells
             in_use.coalesce(1).write.parquet((version / "centres").path)
             version.write_json(MANIFEST_FILE, {"key": key, "dim": dim, "shelves": shelves})
             if recall is not None:

@@ -24,7 +24,7 @@ class StagingFolder:
         """Make ``rows`` the contents of the named partitions; one that gets no rows becomes empty."""
         number = self.folder.count(f"{STAGING}=*") + 1
         with self.folder.publishing(f"{STAGING}={number:08d}") as pending:
-            rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(pending.path)
+            rows.write.partitionBy(self.column).parquet(pending.path)
             pending.write_json(MANIFEST_FILE, {"schema": rows.schema.jsonValue(), "partitions": sorted(partitions)})
 
     def read(self, partition: int | None = None) -> DataFrame:
