@@ -26,6 +26,7 @@ def with_row_numbers(df: DataFrame, order: Sequence[ColumnOrName], number: str)
 
     A row's number is its place in its own range partition plus the sizes of the partitions before.
     """
+    # Spark keeps the partition number above the lowest 33 bits of this id.
     place = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) + 1 AS _place"
     ranged = checkpointed(df.orderBy(*order).selectExpr("*", f"spark_partition_id() AS {SLICE}", place))
     sizes = dict(ranged.groupBy(SLICE).count().collect())
@@ -101,7 +102,7 @@ def top_k_per_group(
 ) -> DataFrame:
     """Keep and number the first ``k`` rows of each group.
 
-    Spark applies the limit before the shuffle, so each task passes on ``k`` rows of a hot group.
+    Spark applies a limit of up to 1000 before the shuffle, so each task passes on ``k`` rows of a hot group.
     """
     require_count(k, "k", minimum=1)
     ranked = df.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

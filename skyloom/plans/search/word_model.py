@@ -34,8 +34,9 @@ def _count_votes(listings: DataFrame, key: str, hot: HotKeys) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches):
-            votes = 1 - 2 * np.unpackbits(as_matrix(batch["vec"], np.uint8), axis=1, count=DIMENSION + 1).view(np.int8)
-            yield partial_sums(batch[key], votes)
+            # The extra bit is always 0, so it votes +1 and counts the rows.
+            bits = np.unpackbits(as_matrix(batch["vec"], np.uint8), axis=1, count=DIMENSION + 1)
+            yield partial_sums(batch[key], 1 - 2 * bits.view(np.int8))
 
     # Bits are far smaller than sums, so a key's rows are brought together before they are added.
     together = listings.repartition(shuffle_width(listings.sparkSession), key, hot.salt(key, "listing"))
