@@ -23,6 +23,7 @@ BatchHandler = Callable[[DataFrame, str], object]
 
 # Tables that are upserted in every batch are compacted this often, which bounds the cost of reading them.
 COMPACT_EVERY = 30
+FOLLOWED_FILE = "followed.json"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,6 +82,15 @@ def drop_redeliveries(stream: DataFrame, id_col: str) -> DataFrame:
     return stream.mapInArrow(distinct_ids, stream.schema).dropDuplicates([id_col])
 
 
+def _require_same_version(source: Table, checkpoint: str) -> None:
+    """Refuse to resume on a rewritten table, all of whose rows would look new."""
+    folder, version = Folder(source.spark, checkpoint), source.folder.current_version().name
+    if not (folder / FOLLOWED_FILE).exists():
+        folder.write_json(FOLLOWED_FILE, {"version": version})
+    elif folder.read_json(FOLLOWED_FILE)["version"] != version:
+        raise ValueError(f"table {source.name} has been rewritten; start again with a new checkpoint and target")
+
+
 def table_updates(
     source: Table,
     downstream: Table,
@@ -89,6 +99,7 @@ def table_updates(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Pass the rows added to a table since the last run, each exactly once, through ``transform`` to another."""
+    _require_same_version(source, checkpoint)
     downstream.create_if_absent(transform(source.read()).schema)
     return start_stream(
         source.read_stream(), checkpoint, lambda rows, label: downstream.append(transform(rows), label), interval

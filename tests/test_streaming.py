@@ -172,3 +172,5 @@ def test_a_running_consumer_receives_rows_added_to_an_empty_table(spark, table,
         consumer.stop()
     assert_rows(received.read(with_commit=True), [(0, 1), (1, 1), (2, 2), (3, 2)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    with pytest.raises(ValueError, match="rewritten"):
+        table_updates(table.compact(), received, tmp_path / "checkpoint")
