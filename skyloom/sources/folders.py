@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -70,11 +70,15 @@ class Folder:
         finally:
             stream.close()
 
-    def temporary_child(self, prefix: str) -> Folder:
-        """Make a folder of a new, unique name that is removed when the application ends."""
+    def temporary_child(self, prefix: str, scope: ExitStack | None = None) -> Folder:
+        """Make a folder of a new, unique name that is removed when ``scope``, or else the application, ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child._file_system.mkdirs(child._hadoop_path)
-        child._file_system.deleteOnExit(child._hadoop_path)
+        file_system, path = child._file_system, child._hadoop_path
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        if scope:
+            scope.callback(file_system.cancelDeleteOnExit, path)
+            scope.callback(file_system.delete, path, True)
         return child
 
     @contextmanager

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyloom.session import is_local
+from skyloom.session import is_local, setting
 from skyloom.sources.folders import Folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -20,9 +27,21 @@ def _shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, scope: ExitStack | None) -> str:
+    return Folder(spark, _shared_root(spark)).temporary_child("skyloom", scope).path
+
+
+def _write_and_reread(df: DataFrame, scope: ExitStack | None) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{_new_folder(spark, scope)}/rows"
+    with setting(spark, SHUFFLE_CLEANUP, "true"):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """Return a new, empty shared folder that lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).temporary_child("skyloom").path
+    """Return a new, empty shared folder that lasts until the enclosing scope, or else the application, ends."""
+    return _new_folder(spark, _scope.get())
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -34,11 +53,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and read it back from shared storage.
+    """Compute ``df`` once, free its shuffle files and read it back from shared storage.
 
     The result survives the loss of any executor. Unlike a checkpoint, it lets later steps
     read single columns and tells the optimizer its real size.
     """
-    path = f"{scratch_path(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_reread(df, _scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    Yields a form of :func:`materialize` for the results that must outlive the block.
+    """
+    outer = _scope.get()
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield lambda df: _write_and_reread(df, outer)
