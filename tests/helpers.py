@@ -33,7 +33,8 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_rows(df: DataFrame, expected, *columns: str) -> None:
     """Require exactly these rows, in any order."""
-    assert Counter(map(repr, rows(df, *columns))) == Counter(map(repr, expected))
+    found, wanted = Counter(map(repr, rows(df, *columns))), Counter(map(repr, expected))
+    assert found == wanted, f"unexpected: {str(found - wanted)[:1000]}\nmissing: {str(wanted - found)[:1000]}"
 
 
 def plan_of(df: DataFrame) -> str:
