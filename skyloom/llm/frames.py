@@ -29,17 +29,14 @@ def unboxed(df: DataFrame, results: Sequence[str]) -> DataFrame:
 
 
 def with_text_results(
-    docs: DataFrame,
-    compute: Callable[[Iterator[Texts]], Iterator[dict]],
-    schema: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    docs: DataFrame, compute: Callable[[Texts], dict], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Append the columns that ``compute`` yields for each chunk of a task's texts; only ``text`` goes to Python."""
+    """Append the columns that ``compute`` gives for each chunk of texts; only ``text`` goes to Python."""
     result = StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in compute(chunks(batches, chunk_bytes)):
-            yield pa.record_batch(columns).select(result.names).to_struct_array()
+        for texts in chunks(batches, chunk_bytes):
+            yield pa.record_batch(compute(texts)).select(result.names).to_struct_array()
 
     # Spark would otherwise run the function again for every filter on one of its fields.
     function = F.arrow_udf(run, result).asNondeterministic()

@@ -23,8 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from skyloom.llm.arrays import list_column, offsets_of, owners_of, ranges
 from skyloom.llm.frames import ROW, boxed, unboxed
-from skyloom.llm.texts import Texts, chunks, is_space
-from skyloom.llm.word_cache import CHUNK_BYTES, TOKEN_LISTS, WordCache
+from skyloom.llm.texts import Texts, is_space, row_chunks
+from skyloom.llm.word_cache import CHUNK_BYTES, TOKEN_LISTS, WordCache, once_per_worker
 from skyloom.parameters import require_count
 from skyloom.sources.scratch import materialize
 
@@ -66,8 +66,8 @@ def _word_openings(data: np.ndarray) -> np.ndarray:
 class _Encoder:
     """Gives a tokenizer's own ids, tokenizing each different word only once where that is safe."""
 
-    def __init__(self, definition: str, by_word: bool) -> None:
-        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
+    def __init__(self, definition: bytes) -> None:
+        self._tokenizer, self._by_word = Tokenizer.from_buffer(definition), _splits_at_spaces(json.loads(definition))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
@@ -121,17 +121,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_i
     ``tokenizer_file`` is a definition for the ``tokenizers`` package; executors need no copy of it.
     """
     require_count(window, "window", minimum=1)
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _splits_at_spaces(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = once_per_worker(docs.sparkSession, _Encoder, Path(tokenizer_file).read_bytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder, done = encoder or _Encoder(shared.value, by_word), 0
-            for texts in chunks([batch["text"]], CHUNK_BYTES):
-                yield _cut(batch["doc_id"].slice(done, len(texts)), encoder.encode(texts), window, end_id)
-                done += len(texts)
+        for rows, texts in row_chunks(batches, CHUNK_BYTES):
+            yield _cut(rows["doc_id"], encoder().encode(texts), window, end_id)
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(run, PIECES)
 

@@ -51,12 +51,17 @@ class Texts:
         return Texts(self.data | capital.view(np.uint8) * np.uint8(32), self.offsets)
 
 
-def chunks(batches: Iterable[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
-    """Cut batches into runs of whole texts of about ``chunk_bytes``, which bounds a task's working memory."""
+def row_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Cut batches into runs of rows with about ``chunk_bytes`` of ``text``, which bounds a task's working memory."""
     for batch in batches:
-        starts = np.flatnonzero(opens_run(Texts.of(batch).offsets[:-1] // chunk_bytes))
+        starts = np.flatnonzero(opens_run(Texts.of(batch["text"]).offsets[:-1] // chunk_bytes))
         for start, stop in pairwise([*starts, len(batch)]):
-            yield Texts.of(batch[start:stop])
+            yield batch[start:stop], Texts.of(batch["text"][start:stop])
+
+
+def chunks(columns: Iterable[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
+    """Cut columns of texts as :func:`row_chunks` cuts rows."""
+    return (texts for _, texts in row_chunks((pa.record_batch({"text": column}) for column in columns), chunk_bytes))
 
 
 def is_space(data: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Tokenizing each different word of a task once, for tokenizers whose tokens never cross a word's start."""
+"""Tokenizing each different word once in a worker, for tokenizers whose tokens never cross a word's start."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from skyloom.llm.texts import Texts
 
@@ -38,3 +39,15 @@ class WordCache:
 
         by_word = tokens.take(places[encoded.indices.to_numpy()])
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(bounds, texts.offsets)), by_word.values)
+
+
+def once_per_worker[Built](spark: SparkSession, build: Callable[[bytes], Built], source: bytes) -> Callable[[], Built]:
+    """Broadcast a tokenizer's file, and let all tasks of a Python worker share what is built from it, caches included."""
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["source"])
+        return shared.value["built"]
+
+    return built
