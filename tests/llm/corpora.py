@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.helpers import frame
+from tests.helpers import frame, plan_of
 
 DOCS = "doc_id bigint, text string"
 STOP_WORDS = "the of and to a in is that it was for on".split()
@@ -48,3 +49,7 @@ def with_clashing_columns(df: DataFrame, *results: str) -> DataFrame:
     """Add columns named like an operator's working columns and, in other case, like its ``results``."""
     names = [*WORKING_NAMES, *(name.upper() for name in results)]
     return df.select("*", *(F.lit("mine").alias(name) for name in names))
+
+
+def assert_native(df: DataFrame) -> None:
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD", plan_of(df))
