@@ -2,17 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.llm.datasets import read_corpus_table, tokenizer_file
 from skyloom.llm.jaccard import jaccard_components
+from skyloom.llm.licenses import default_examples, scan_licenses, train_license_model
 from skyloom.llm.packing import cut_pieces, pack_pieces
+from skyloom.llm.quality import build_references, judge_quality
 from skyloom.llm.repeats import bytes_outside, find_repeats
+from skyloom.llm.sentence_pieces import encode_pieces
+from skyloom.llm.sharding import assign_shards
 from skyloom.llm.top_k import quantized, top_inner_products
+from skyloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from skyloom.llm.urls import Rule, host_reputation, judge_urls, spam_label
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 QUERY_EVERY = 50
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+
+def _held_out() -> Column:
+    """Mark the fifth of the documents whose labels are kept for measuring."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def corpus_toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """Learn toxicity from the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~_held_out())
+    return train_toxicity(read_corpus_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and its offending sentences, and whether its label was held out."""
+    scored = score_toxicity(read_corpus_table(spark, sf_dir, "documents"), corpus_toxicity_model(spark, sf_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "offences")
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and the paragraphs that were taken for notices."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return scan_licenses(docs, train_license_model(default_examples(docs))).select("doc_id", "licenses", "notices")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's base counts, its distances from the corpus's languages, and whether it is kept."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return judge_quality(docs.select("doc_id", "text"), build_references(docs)).drop("text")
+
+
+def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes, with a checksum of its text."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    checked = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assign_shards(checked, shards=16).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_pieces(read_corpus_table(spark, sf_dir, "documents"), tokenizer_file(PIECE_MODEL))
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or else by its host's record of spam."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    reputation = host_reputation(pages.withColumn("bad", spam_label()))
+    return judge_urls(pages.select("page_id", "url"), reputation, URL_RULES).drop("url")
 
 
 def embedding_top_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
