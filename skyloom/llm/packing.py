@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -67,13 +68,15 @@ class _Encoder:
     """Gives a tokenizer's own ids, tokenizing each different word only once where that is safe."""
 
     def __init__(self, definition: bytes) -> None:
+        # A task has one core, and each further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._by_word = Tokenizer.from_buffer(definition), _splits_at_spaces(json.loads(definition))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache()
 
     def _encode_each(self, texts: Texts) -> pa.Array:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
@@ -91,7 +94,9 @@ class _Encoder:
         return list_column(ids, np.diff(bounds))
 
     def encode(self, texts: Texts) -> pa.Array:
-        return self._cache.encode(texts, _word_openings(texts.data)) if self._by_word else self._encode_each(texts)
+        if self._by_word:
+            return self._cache.encode(texts, _word_openings(texts.data), self._encode_words)
+        return self._encode_each(texts)
 
 
 def _cut(doc_ids: pa.Array, tokens: pa.Array, window: int, end_id: int) -> pa.RecordBatch:

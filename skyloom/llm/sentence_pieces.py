@@ -7,7 +7,7 @@ gives the segmentation. The ``sentencepiece`` package only reads the model and n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
@@ -56,7 +56,7 @@ class PieceModel:
         self._adds_space = model.normalizer_spec.add_dummy_prefix
         self._vocabulary = Texts.of(pa.array(self._pieces))
         self._separable = _separable_pairs(self._pieces)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache()
 
         spellings = [piece.replace(SPACE_MARK, " ").encode() for piece in self._pieces]
         spellings[self._processor.unk_id()] = settings.unk_surface.encode()
@@ -91,7 +91,7 @@ class PieceModel:
         """Return the list of piece ids of each text."""
         normalized = Texts.of(pa.array(map(self._processor.normalize, texts.strings().to_pylist()), pa.large_string()))
         pairs = np.roll(normalized.data, 1).astype(np.uint16) << 8 | normalized.data
-        id_lists = self._cache.encode(normalized, self._separable[pairs])
+        id_lists = self._cache.encode(normalized, self._separable[pairs], self._encode_words)
 
         # A run of unknown characters is a single unknown piece.
         ids, offsets = id_lists.values.to_numpy(), id_lists.offsets.to_numpy()

@@ -17,13 +17,12 @@ TOKEN_LISTS = pa.list_(pa.int32())
 
 
 class WordCache:
-    """Remembers the token ids that ``encode`` gave for binary words, until ``CACHE_BYTES`` are used."""
+    """Remembers the token ids of binary words, until ``CACHE_BYTES`` are used."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
-        self._encode = encode
+    def __init__(self) -> None:
         self._words, self._tokens = pa.array([], pa.large_binary()), pa.array([], TOKEN_LISTS)
 
-    def encode(self, texts: Texts, opens_word: np.ndarray) -> pa.Array:
+    def encode(self, texts: Texts, opens_word: np.ndarray, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """Return the list of token ids of each text; ``opens_word`` marks the bytes before which it may be cut."""
         cuts = np.append(opens_word, True)
         cuts[texts.offsets] = True
@@ -33,7 +32,7 @@ class WordCache:
         places = pc.index_in(encoded.dictionary, self._words).fill_null(-1).to_numpy().copy()
         unseen = encoded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
-        tokens = pa.concat_arrays([self._tokens, self._encode(unseen)]) if len(unseen) else self._tokens
+        tokens = pa.concat_arrays([self._tokens, encode_words(unseen)]) if len(unseen) else self._tokens
         if self._words.nbytes + unseen.nbytes + tokens.nbytes <= CACHE_BYTES:
             self._words, self._tokens = pa.concat_arrays([self._words, unseen]), tokens
 
