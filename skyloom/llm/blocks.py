@@ -26,16 +26,27 @@ MAX_FAN_OUT = 2048
 PARCELS = "receiver bigint, sender bigint, payload binary"
 
 
+def _number_bytes(dtype: np.dtype) -> int:
+    """Return the width of a record's numbers; a last field named ``bytes`` holds text."""
+    return dtype.fields["bytes"][1] if "bytes" in (dtype.names or ()) else dtype.itemsize
+
+
 def pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress fixed-width records with their first bytes together, then their second bytes, and so on."""
-    return compressor.compress(records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes())
+    """Compress fixed-width records: first all their numbers' first bytes, then the second, and so on, then their text."""
+    rows, split = records.view(np.uint8).reshape(-1, records.itemsize), _number_bytes(records.dtype)
+    return compressor.compress(rows[:, :split].T.tobytes() + rows[:, split:].tobytes())
 
 
 def unpack(parcels: pa.Table, dtype: np.dtype) -> list[np.ndarray]:
     """Return the records of each parcel."""
-    decompressor = zstandard.ZstdDecompressor()
-    planes = (np.frombuffer(decompressor.decompress(payload), np.uint8) for payload in parcels["payload"].to_pylist())
-    return [plane.reshape(dtype.itemsize, -1).T.ravel().view(dtype) for plane in planes]
+    decompressor, split, parts = zstandard.ZstdDecompressor(), _number_bytes(dtype), []
+    for payload in parcels["payload"].to_pylist():
+        data = np.frombuffer(decompressor.decompress(payload), np.uint8)
+        rows = np.empty((len(data) // dtype.itemsize, dtype.itemsize), np.uint8)
+        rows[:, :split] = data[: len(rows) * split].reshape(split, -1).T
+        rows[:, split:] = data[len(rows) * split :].reshape(len(rows), -1)
+        parts.append(rows.ravel().view(dtype))
+    return parts
 
 
 def gather(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:

@@ -36,6 +36,15 @@ class Parse:
     nearest: np.ndarray
     farthest: np.ndarray
 
+    def select(self, phrases: np.ndarray) -> Parse:
+        return Parse(self.triggers[phrases], self.owners[phrases], self.nearest[phrases], self.farthest[phrases])
+
+    def single_suffixes(self) -> Parse:
+        """Give each suffix an entry of its own."""
+        counts = self.farthest - self.nearest + 1
+        leads = ranges(self.nearest, counts)
+        return Parse(np.repeat(self.triggers, counts), np.repeat(self.owners, counts), leads, leads)
+
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1

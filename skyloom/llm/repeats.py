@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already has, by a suffix array built from a prefix-free parse.
 
-1. Blocks of documents are parsed into phrases, and every trigger is counted over the corpus.
-   The suffixes of a phrase whose trigger occurs once are unique, and need no sorting.
+1. Blocks of documents are parsed into phrases, and the documents of every trigger are counted.
+   A phrase whose trigger is in no other document can repeat nothing, and needs no sorting.
 2. The other phrases go to the shard of their trigger, each block sending one of every kind.
    Those of a very frequent trigger are cut into single suffixes, which spread by their own bytes.
 3. Each shard combines the suffix arrays of its dictionary and its parse. Neighbours that agree in
@@ -14,34 +14,44 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.llm.arrays import list_column, mixed, opens_run, ranges
+from skyloom.llm.arrays import list_column, opens_run
 from skyloom.llm.blocks import BLOCK_BYTES, PARCELS, Blocks, deal, gather, map_with_frequencies
 from skyloom.llm.frames import boxed, unboxed
 from skyloom.llm.prefix_free import Parse, Parser, row_hashes
 from skyloom.llm.texts import Texts
 from skyloom.parameters import require_count
-from skyloom.sources.scratch import materialize, scratch_scope
+from skyloom.sources.scratch import materialize
 
 MIN_BYTES = 50
 HOT_TRIGGER = 4096
 SHARDS_PER_BLOCK = 2
 SPARK_HASH_SEED = 42
 NO_ID = np.iinfo(np.int64).max
-SPAN = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("end", "<i4")])
+HOT_PHRASES_PER_STEP = 1 << 14
+# A document goes by its block's number in the upper 32 bits and its place in that block's directory in the lower.
+SPAN = np.dtype([("document", "<i8"), ("start", "<i4"), ("end", "<i4")])
+DIRECTORY_ENTRY = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8")])
 SPANS = "array<struct<start: int, end: int>>"
+LABELLED_PARCELS = f"{PARCELS}, content string"
+
+
+def _labelled(parcels: pa.Table, content: str) -> pa.Table:
+    return parcels.append_column("content", pa.repeat(content, len(parcels)))
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:
     """Sort spans by document and start, and join those that touch or overlap."""
-    spans = spans.take(np.lexsort((spans["start"], spans["text_hash"], spans["doc_id"])))
-    base = opens_run(spans["doc_id"], spans["text_hash"]).cumsum() << 32
+    spans = spans.take(np.lexsort((spans["start"], spans["document"])))
+    base = opens_run(spans["document"]).cumsum() << 32
     covered = np.maximum.accumulate(base + spans["end"])
     firsts = np.flatnonzero(base + spans["start"] > np.append(0, covered)[:-1])
     joined = spans.take(firsts)
@@ -49,12 +59,13 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _covering(phrases: np.ndarray, rows: np.ndarray, nearest: np.ndarray, farthest: np.ndarray, depth: int) -> np.ndarray:
-    """Return the spans covered by the first ``depth`` bytes of some suffixes of some phrases."""
-    spans, triggers = np.empty(len(rows), SPAN), phrases["trigger"][rows]
-    spans["doc_id"], spans["text_hash"] = phrases["doc_id"][rows], phrases["text_hash"][rows]
-    spans["start"], spans["end"] = triggers - farthest, triggers - nearest + depth
-    return _merged(spans)
+def _directory(rows: pa.Table, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """List a block's different documents in an order that a retried task finds again, and each row's place."""
+    entries = np.empty(len(rows), DIRECTORY_ENTRY)
+    entries["doc_id"] = rows["doc_id"].fill_null(NO_ID).to_numpy()
+    digests = (xxhash.xxh64_intdigest(text, SPARK_HASH_SEED) for text in texts.binary().to_pylist())
+    entries["text_hash"] = np.fromiter(digests, np.uint64).view(np.int64)
+    return np.unique(entries, return_inverse=True)
 
 
 @dataclass(frozen=True)
@@ -67,54 +78,59 @@ class _Search:
 
     @property
     def phrase_type(self) -> np.dtype:
-        place = [("doc_id", "<i8"), ("text_hash", "<i8"), ("trigger", "<i4"), ("nearest", "<i4"), ("farthest", "<i4")]
+        place = [("doc_id", "<i8"), ("document", "<i8"), ("trigger", "<i4"), ("nearest", "<i4"), ("farthest", "<i4")]
         return np.dtype([*place, ("bytes", "u1", (self.parser.width,))])
 
-    def parse(self, rows: pa.Table) -> tuple[np.ndarray, tuple[Texts, Parse, np.ndarray]]:
+    def parse(self, rows: pa.Table) -> tuple[np.ndarray, tuple]:
+        """Return each document's different triggers, and the parse with each phrase's place among those."""
         texts = Texts.of(rows["text"])
         parse = self.parser.parse(texts)
         hashes = self.parser.trigger_hashes(texts, parse.triggers)
-        return hashes, (texts, parse, hashes)
-
-    def _deal_spans(self, spans: np.ndarray) -> pa.Table:
-        receivers = max(1, self.shards // SHARDS_PER_BLOCK // 4)
-        return deal(spans, mixed(spans["doc_id"] ^ spans["text_hash"]) % np.uint64(receivers))
-
-    def send(self, rows: pa.Table, parsed: tuple[Texts, Parse, np.ndarray], frequencies: np.ndarray) -> pa.Table:
+        different, places = np.unique(hashes + parse.owners.view(np.uint64), return_inverse=True)
+        different[places] = hashes
+        return different, (texts, parse, places)
+
+    def _spans(self, phrases: np.ndarray) -> pa.Table:
+        """Send the spans that some phrases' suffixes cover back to the blocks of their documents."""
+        spans = np.empty(len(phrases), SPAN)
+        spans["document"], spans["start"] = phrases["document"], phrases["trigger"] - phrases["farthest"]
+        spans["end"] = phrases["trigger"] - phrases["nearest"] + self.parser.depth
+        spans = _merged(spans)
+        return _labelled(deal(spans, spans["document"] >> 32), "spans")
+
+    def send(self, rows: pa.Table, parsed: tuple, frequencies: np.ndarray) -> pa.Table:
         """Deal a block's phrases to their shards, and settle at once those that repeat within the block."""
-        texts, whole, trigger_hashes = parsed
-        shared = np.flatnonzero(frequencies > 1)
-        hot = frequencies[shared] > self.hot_trigger
-        parts = np.where(hot, whole.farthest[shared] - whole.nearest[shared] + 1, 1)
-        nearest, shared, hot = ranges(whole.nearest[shared], parts), np.repeat(shared, parts), np.repeat(hot, parts)
-        farthest = np.where(hot, nearest, whole.farthest[shared])
-        parse = Parse(whole.triggers[shared], whole.owners[shared], nearest, farthest)
-
-        digests = (xxhash.xxh64_intdigest(text, SPARK_HASH_SEED) for text in texts.binary().to_pylist())
-        phrases = np.empty(len(shared), self.phrase_type)
-        phrases["doc_id"] = rows["doc_id"].fill_null(NO_ID).to_numpy()[parse.owners]
-        phrases["text_hash"] = np.fromiter(digests, np.uint64).view(np.int64)[parse.owners]
-        phrases["trigger"] = parse.triggers - texts.offsets[parse.owners]
-        phrases["nearest"], phrases["farthest"] = nearest, farthest
-        phrases["bytes"] = self.parser.surroundings(texts, parse)
-
-        content = phrases.view(np.uint8).reshape(-1, phrases.itemsize)[:, phrases.dtype.fields["nearest"][1] :]
-        kinds = Texts(content.ravel(), np.arange(len(phrases) + 1) * content.shape[1]).binary().dictionary_encode()
-        earliest, kind = np.full(len(kinds.dictionary), NO_ID), kinds.indices.to_numpy()
-        np.minimum.at(earliest, kind, phrases["doc_id"])
-        later = phrases["doc_id"] > earliest[kind]
-        spans = _covering(phrases, np.flatnonzero(later), nearest[later], farthest[later], self.parser.depth)
-
-        phrases, hot, routes = phrases[~later], hot[~later], trigger_hashes[shared[~later]]
-        routes[hot] = row_hashes(phrases["bytes"][hot])
-        parcels = {False: deal(phrases, routes % np.uint64(self.shards)), True: self._deal_spans(spans)}
-        return pa.concat_tables(
-            table.append_column("settled", pa.repeat(settled, len(table))) for settled, table in parcels.items()
-        )
+        texts, whole, places = parsed
+        block, (directory, entries) = rows["block"][0].as_py(), _directory(rows, texts)
+        parcels = [_labelled(deal(directory, np.full(len(directory), block)), "directory")]
+
+        def unsettled(parse: Parse) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.empty(len(parse.triggers), self.phrase_type)
+            phrases["doc_id"] = directory["doc_id"][entries[parse.owners]]
+            phrases["document"] = block << 32 | entries[parse.owners]
+            phrases["trigger"] = parse.triggers - texts.offsets[parse.owners]
+            phrases["nearest"], phrases["farthest"] = parse.nearest, parse.farthest
+            phrases["bytes"] = self.parser.surroundings(texts, parse)
+            later = _follows_its_equal(phrases)
+            parcels.append(self._spans(phrases.compress(later)))
+            return phrases, ~later
+
+        def dispatch(phrases: np.ndarray, keys: np.ndarray) -> None:
+            parcels.append(_labelled(deal(phrases, row_hashes(keys) % np.uint64(self.shards)), "phrases"))
+
+        shared = frequencies[places] > 1
+        parse, hot = whole.select(shared), frequencies[places[shared]] > self.hot_trigger
+        phrases, still_open = unsettled(parse)
+        phrases = phrases.compress(still_open & ~hot)
+        dispatch(phrases, phrases["bytes"][:, self.parser.reach : self.parser.depth])
+        for step in batched(np.flatnonzero(still_open & hot), HOT_PHRASES_PER_STEP):
+            suffixes, left = unsettled(parse.select(np.array(step)).single_suffixes())
+            dispatch(suffixes.compress(left), suffixes["bytes"][left])
+        return pa.concat_tables(parcels)
 
     def sort_shard(self, parcels: pa.Table) -> pa.Table:
         """Sort a shard's suffixes and return the spans of those that an earlier document has too."""
-        phrases = gather(parcels, self.phrase_type)
+        phrases = gather(parcels, self.phrase_type).copy()
         rows, leads, differs = self.parser.corpus_order(phrases["bytes"], phrases["nearest"], phrases["farthest"])
         doc_ids = phrases["doc_id"][rows]
         later = doc_ids > np.minimum.reduceat(doc_ids, np.flatnonzero(differs))[differs.cumsum() - 1]
@@ -123,27 +139,41 @@ class _Search:
         nearest, farthest = np.full(len(phrases), self.parser.reach), np.full(len(phrases), -1)
         np.minimum.at(nearest, rows[later], leads[later])
         np.maximum.at(farthest, rows[later], leads[later])
-        found = np.flatnonzero(farthest >= 0)
-        return self._deal_spans(_covering(phrases, found, nearest[found], farthest[found], self.parser.depth))
+        phrases["nearest"], phrases["farthest"] = nearest, farthest
+        return self._spans(phrases.compress(farthest >= 0))
+
+
+def _follows_its_equal(phrases: np.ndarray) -> np.ndarray:
+    """Mark the phrases that are equal, surroundings included, to one with a smaller ``doc_id``."""
+    content = phrases.view(np.uint8).reshape(-1, phrases.itemsize)[:, phrases.dtype.fields["nearest"][1] :]
+    kinds = Texts(content.ravel(), np.arange(len(phrases) + 1) * content.shape[1]).binary().dictionary_encode()
+    earliest, kind = np.full(len(kinds.dictionary), NO_ID), kinds.indices.to_numpy()
+    np.minimum.at(earliest, kind, phrases["doc_id"])
+    return phrases["doc_id"] > earliest[kind]
 
 
 def _by_document(parcels: pa.Table) -> pa.Table:
-    spans = _merged(gather(parcels, SPAN))
-    firsts = np.flatnonzero(opens_run(spans["doc_id"], spans["text_hash"]))
+    """Turn the spans that came back to a block into one row for each document."""
+    spans = _merged(gather(parcels.filter(pc.equal(parcels["content"], "spans")), SPAN))
+    directory = gather(parcels.filter(pc.equal(parcels["content"], "directory")), DIRECTORY_ENTRY)
+    firsts = np.flatnonzero(opens_run(spans["document"]))
+    entries = spans["document"][firsts] & 0xFFFFFFFF
     bounds = pa.StructArray.from_arrays([spans["start"].copy(), spans["end"].copy()], ["start", "end"])
     listed = list_column(bounds, np.diff(firsts, append=len(spans)))
-    return pa.table({"doc_id": spans["doc_id"][firsts], "text_hash": spans["text_hash"][firsts], "spans": listed})
+    return pa.table({**{name: directory[name][entries] for name in DIRECTORY_ENTRY.names}, "spans": listed})
 
 
 def _find_spans(docs: DataFrame, min_bytes: int, block_bytes: int, hot_trigger: int) -> DataFrame:
     blocks = Blocks.of(docs, block_bytes)
     search = _Search(Parser(min_bytes), SHARDS_PER_BLOCK * blocks.count, hot_trigger)
-    with scratch_scope() as keep:
-        parcels = materialize(map_with_frequencies(blocks, search.parse, search.send, f"{PARCELS}, settled boolean"))
-        settled, open_phrases = (parcels.where(F.col("settled") == flag).drop("settled") for flag in (True, False))
-        found = open_phrases.groupBy("receiver").applyInArrow(lambda shard: search.sort_shard(shard), PARCELS)
-        schema = f"doc_id bigint, text_hash bigint, spans {SPANS}"
-        return keep(found.unionByName(settled).groupBy("receiver").applyInArrow(_by_document, schema))
+
+    def sort_or_pass_on(key: tuple, parcels: pa.Table) -> pa.Table:
+        return search.sort_shard(parcels) if key[0].as_py() == "phrases" else parcels
+
+    sent = map_with_frequencies(blocks, search.parse, search.send, LABELLED_PARCELS)
+    returned = sent.groupBy("content", "receiver").applyInArrow(sort_or_pass_on, LABELLED_PARCELS)
+    schema = f"doc_id bigint, text_hash bigint, spans {SPANS}"
+    return materialize(returned.groupBy("receiver").applyInArrow(_by_document, schema))
 
 
 def find_repeats(
