@@ -17,7 +17,7 @@ from skyloom.llm.quality import build_references, judge_quality
 from skyloom.llm.queries import PACKING_TOKENIZER, corpus_toxicity_model
 from skyloom.llm.repeats import find_repeats, text_outside
 from skyloom.llm.toxicity import score_toxicity
-from skyloom.sources.scratch import materialize, scratch_scope
+from skyloom.sources.scratch import scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
