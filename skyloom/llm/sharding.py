@@ -30,7 +30,8 @@ Key = tuple[int, int]
 
 def _range_of(boundaries: Sequence[Key]) -> Column:
     """Count, by binary search, the sorted boundaries that lie at or below a row's key."""
-    listed = constant([{"group": group, "tie": tie} for group, tie in boundaries], "array<struct<group: long, tie: long>>")
+    keys = [{"group": group, "tie": tie} for group, tie in boundaries]
+    listed = constant(keys, "array<struct<group: long, tie: long>>")
     steps = constant([1 << power for power in reversed(range(len(boundaries).bit_length()))], "array<int>")
 
     def advance(passed: Column, step: Column) -> Column:
@@ -46,10 +47,14 @@ def _of_range(values: Mapping[int, dict], fields: str) -> Column:
 
 
 def _measure(ranged: DataFrame) -> list[Row]:
-    """Return, in order, each range's size and whether its keys differ in their group or at all."""
-    groups, ties = (F.min(name) < F.max(name) for name in ("group", "tie"))
-    sizes = F.sum("size").alias("bytes"), F.count("*").alias("rows")
-    return sorted(ranged.groupBy("range").agg(*sizes, groups.alias("mixed"), (groups | ties).alias("divisible")).collect())
+    """Return, in order, each range's size and whether it has several groups."""
+    summaries = ranged.groupBy("range").agg(
+        F.sum("size").alias("bytes"),
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("keys"),
+        (F.min("group") < F.max("group")).alias("mixed"),
+    )
+    return sorted(summaries.collect())
 
 
 def _splitters(ranged: DataFrame, overfull: Sequence[Row], target: float, samples: int, seed: int) -> set[Key]:
@@ -62,12 +67,15 @@ def _splitters(ranged: DataFrame, overfull: Sequence[Row], target: float, sample
     stride = target / samples
     drawn = ranged.withColumn("mixed", mixed).dropna(subset="mixed")
     drawn = drawn.where(lot(F.lit(seed), "group", "tie") * stride < F.col("size"))
-    weighed = drawn.groupBy("range", "mixed", "group", "tie").agg(F.sum(F.greatest("size", F.lit(stride))).alias("weight"))
+    weighed = drawn.withColumn("weight", F.greatest("size", F.lit(stride)))
     # The sample has about `samples` keys for each range to be made, however many rows there are.
     passed = F.sum("weight").over(Window.partitionBy("range").orderBy("group", "tie"))
     quantiles = weighed.withColumn("crosses", F.floor(passed / target) > F.floor((passed - F.col("weight")) / target))
-    chosen = quantiles.where("crosses").collect()
-    return {(row["group"], tie) for row in chosen for tie in ((LEAST_LONG, GREATEST_LONG) if row["mixed"] else [row["tie"]])}
+    splitters = set()
+    for group, tie, among_groups in quantiles.where("crosses").select("group", "tie", "mixed").collect():
+        sides = (LEAST_LONG, GREATEST_LONG) if among_groups else (tie, min(tie + 1, GREATEST_LONG))
+        splitters.update((group, side) for side in sides)
+    return splitters
 
 
 def _plan(keys: DataFrame, shards: int, tolerance: float, samples: int) -> tuple[list[Key], dict[int, dict]]:
@@ -78,10 +86,11 @@ def _plan(keys: DataFrame, shards: int, tolerance: float, samples: int) -> tuple
         ranges = _measure(ranged)
         total = sum(row["bytes"] for row in ranges)
         limit = min(MAX_RANGE_BYTES, tolerance * total / shards)
-        overfull = [row for row in ranges if row["bytes"] > limit and row["divisible"]]
+        overfull = [row for row in ranges if row["bytes"] > limit and row["keys"] > 1]
         if not overfull:
             break
-        boundaries = sorted({*boundaries, *_splitters(ranged, overfull, limit / RANGES_PER_TOLERANCE, samples, attempt)})
+        added = _splitters(ranged, overfull, limit / RANGES_PER_TOLERANCE, samples, attempt)
+        boundaries = sorted(added.union(boundaries))
 
     layout, passed, filled = {}, 0, [0] * shards
     for row in ranges:
@@ -111,7 +120,8 @@ def assign_shards(
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + 1
     keyed = boxed(docs, size=size, group=F.xxhash64("text"), tie=F.xxhash64("doc_id"))
     with scratch_scope():
-        boundaries, layout = _plan(materialize(keyed.select("size", "group", "tie")), shards, tolerance, samples_per_range)
+        keys = keyed.groupBy("group", "tie").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        boundaries, layout = _plan(materialize(keys), shards, tolerance, samples_per_range)
 
     place = _of_range(layout, "shard: int, before: long")
     inside = F.row_number().over(Window.partitionBy("range").orderBy("group", "tie"))

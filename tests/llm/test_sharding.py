@@ -41,6 +41,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert assign_shards(documents(spark, []), 4).isEmpty()
 
 
+def test_a_flood_of_one_row_cannot_be_divided_but_is_set_apart(spark):
+    assigned = assign_shards(documents(spark, [(1, "x")] * 3000 + [(key, "x") for key in range(2, 3002)]), 4)
+    assert len(set(rows(assigned.where("doc_id = 1"), "shard"))) == 1
+    assert max(shard_bytes(assigned).values()) <= 2 * (3000 + 1500)
+
+
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     assigned = assign_shards(documents(spark, [(key, prose(key, 5)) for key in range(90)]), 3, tolerance=0.5)
     folders = sorted(Path(write_shards(assigned, str(tmp_path))).glob("shard=*"))
@@ -51,8 +57,9 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
 
 def test_the_corpus_is_sharded_evenly_without_python(spark, medium_data):
     assigned = queries.shard_assignments(spark, medium_data)
-    texts = [(key, text.encode()) for key, text in rows(read_corpus_table(spark, medium_data, "documents"), "doc_id", "text")]
-    assert_rows(assigned, [(key, len(text) + 1, zlib.crc32(text)) for key, text in texts], "doc_id", "size", "text_crc32")
+    texts = rows(read_corpus_table(spark, medium_data, "documents"), "doc_id", "binary(text)")
+    expected = [(key, len(text) + 1, zlib.crc32(text)) for key, text in texts]
+    assert_rows(assigned, expected, "doc_id", "size", "text_crc32")
     sizes = shard_bytes(assigned).values()
     assert all(abs(size - sum(sizes) / 16) <= max(len(text) + 1 for _, text in texts) for size in sizes)
     assert_native(assigned)
