@@ -3,6 +3,8 @@ import math
 import numpy as np
 import pytest
 
+from skyloom.llm.__main__ import main
+from skyloom.llm.datasets import read_corpus_table
 from skyloom.llm.mtree import MTree
 from skyloom.llm.top_k import quantized, top_inner_products
 from tests.helpers import assert_rows, frame, rows
@@ -55,3 +57,11 @@ def test_empty_sides(spark):
 def test_quantizing_rounds_down_and_blanks_what_is_not_finite(spark):
     vectors = frame(spark, "vector array<float>", [([0.5, -0.001, math.nan, math.inf, None, 1e30],)])
     assert rows(vectors.select(quantized("vector", 256))) == [([128, -1, None, None, None, None],)]
+
+
+def test_the_command_line_writes_the_matches_of_the_corpus(spark, small_data, tmp_path):
+    main(["top-matches", small_data, f"{tmp_path}/out"])
+    embeddings = rows(read_corpus_table(spark, small_data, "embeddings"))
+    corpus = [(key, [math.floor(256 * value) for value in vector]) for key, vector in embeddings]
+    asked = [row for row in corpus if row[0] % 50 == 0]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), brute_force(asked, corpus, 5))
