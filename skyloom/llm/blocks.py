@@ -32,7 +32,7 @@ def _number_bytes(dtype: np.dtype) -> int:
 
 
 def pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress fixed-width records: first all their numbers' first bytes, then the second, and so on, then their text."""
+    """Compress fixed-width records: their numbers' first bytes, then the second and so on, and last their text."""
     rows, split = records.view(np.uint8).reshape(-1, records.itemsize), _number_bytes(records.dtype)
     return compressor.compress(rows[:, :split].T.tobytes() + rows[:, split:].tobytes())
 

@@ -80,7 +80,8 @@ class _Join:
         residents, visitors = np.flatnonzero(~visiting), np.flatnonzero(visiting)
         lists = InvertedLists([sets[row] for row in residents], self.threshold)
         for row in visitors if len(visitors) else residents:
-            yield from ((row, other) for other in residents[lists.similar_to(sets[row])] if visiting[row] or other < row)
+            similar = residents[lists.similar_to(sets[row])]
+            yield from ((row, other) for other in similar if visiting[row] or other < row)
 
     def _spanning_links(self, sets: Sequence[np.ndarray], visiting: np.ndarray) -> Iterator[tuple[int, int]]:
         """Walk each component once. If there are visitors, only links between them and the residents are followed."""
@@ -202,7 +203,7 @@ def jaccard_components(
         named = materialize(sets.join(least, "component").drop("component"))
 
         profiles = cells.profiles.select("doc_id", "n_shingles", "digest")
-        alone = profiles.where("digest IS NULL").withColumns(dict.fromkeys(["class_id", "component_id"], F.col("doc_id")))
+        alone = profiles.where("digest IS NULL").selectExpr("*", "doc_id AS class_id", "doc_id AS component_id")
         return keep(profiles.join(named, "digest").unionByName(alone).drop("digest"))
 
 

@@ -89,7 +89,13 @@ LOOKALIKES = (
 )
 
 # Words that often stand before a notice of any family.
-OPENINGS = ("", "This work is", "This project is", "Copyright 2020 The Authors.", "The source code and documentation are")
+OPENINGS = (
+    "",
+    "This work is",
+    "This project is",
+    "Copyright 2020 The Authors.",
+    "The source code and documentation are",
+)
 
 # English function words; an n-gram of these and numbers alone is no evidence of a licence.
 FUNCTION_WORDS = "a and any are as at be by can in into is it may no not of or that the this to v with you".split()

@@ -30,6 +30,8 @@ MAX_FEATURES = 4096
 BACKGROUND_DOCUMENTS = 200
 VARIANTS = 40
 DROPPED_WORDS = 0.06
+# The L1 part of the penalty sets most weights to zero.
+FIT_SETTINGS = {"regParam": 3e-4, "elasticNetParam": 0.3, "standardization": False, "maxIter": 60}
 HELD_OUT = 0.25
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
@@ -117,7 +119,9 @@ def _template_pairs(templates: Sequence[str]) -> list[list[str]]:
 
 
 def default_examples(
-    docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, background_documents: int = BACKGROUND_DOCUMENTS
+    docs: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    background_documents: int = BACKGROUND_DOCUMENTS,
 ) -> DataFrame:
     """Make labelled rows of ``paragraph`` and ``family`` for a corpus that has none.
 
@@ -170,19 +174,21 @@ def train_license_model(
         held_out = lot("lot") < HELD_OUT
         notices = sample.where(~held_out & (F.col("family") != UNKNOWN))
         classes = [UNKNOWN, *sorted(notices.agg(F.collect_set("family")).first()[0])]
-        common = notices.select(F.explode("grams").alias("gram")).groupBy("gram").count().orderBy(F.desc("count"), "gram")
-        grams = [row["gram"] for row in common.take(max_features) if any(map(_is_content_word, row["gram"].split()))]
+        common = notices.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+        commonest = common.orderBy(F.desc("count"), "gram").take(max_features)
+        grams = [gram for gram, _ in commonest if any(map(_is_content_word, gram.split()))]
         if not grams:
             return LicenseModel([UNKNOWN], [0.0], {})
 
         label = F.array_position(constant(classes, "array<string>"), F.col("family")).cast("int") - 1
         sample = sample.withColumn("label", label).where("label >= 0")
         vectorizer = CountVectorizerModel.from_vocabulary(grams, inputCol="grams", outputCol="features", binary=True)
-        learner = LogisticRegression(family="multinomial", regParam=3e-4, elasticNetParam=0.3, standardization=False, maxIter=60)
+        learner = LogisticRegression(family="multinomial", **FIT_SETTINGS)
         fitted = learner.fit(vectorizer.transform(sample.where(~held_out)))
         columns = fitted.coefficientMatrix.toArray().T.round(3).tolist()
         weights = {gram: column for gram, column in zip(grams, columns) if any(column)}
-        return _calibrated(LicenseModel(classes, fitted.interceptVector.toArray().tolist(), weights), sample.where(held_out))
+        model = LicenseModel(classes, fitted.interceptVector.toArray().tolist(), weights)
+        return _calibrated(model, sample.where(held_out))
 
 
 def scan_licenses(
@@ -204,7 +210,8 @@ def scan_licenses(
     result are replaced. No shuffle.
     """
     require_share(min_probability, "min_probability")
-    wording = constant([_template_pairs(templates.get(name, ())) for name in model.classes], "array<array<array<string>>>")
+    by_class = [_template_pairs(templates.get(name, ())) for name in model.classes]
+    wording = constant(by_class, "array<array<array<string>>>")
     cues = model.cue_words()
 
     def classify(words: Column, number: Column) -> Column:

@@ -73,12 +73,10 @@ class MTree:
         else:
             groups = self._split(rows, min(FAN_OUT, math.ceil(len(rows) / self._page_entries)))
             routers = np.array([self._medoid(group) for group in groups])
-            page = Page(
-                self._vectors[routers],
-                self._distances(routers, self._lifted[router]),
-                children=np.array([self._load(group, own) for group, own in zip(groups, routers)]),
-                radii=np.array([self._distances(group, self._lifted[own]).max() for group, own in zip(groups, routers)]),
-            )
+            children = [self._load(group, own) for group, own in zip(groups, routers)]
+            radii = [self._distances(group, self._lifted[own]).max() for group, own in zip(groups, routers)]
+            distances = self._distances(routers, self._lifted[router])
+            page = Page(self._vectors[routers], distances, children=np.array(children), radii=np.array(radii))
         self.pages.append(page)
         return len(self.pages) - 1
 

@@ -43,7 +43,7 @@ def _splits_at_spaces(definition: dict) -> bool:
     """Say whether a tokenizer spells out each word's bytes, with the white space before it, on their own."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not definition["normalizer"]
         and model.get("type") == "BPE"
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))

@@ -53,7 +53,6 @@ class PieceModel:
         self._pieces = [piece.piece if piece.type == kind.NORMAL else "" for piece in model.pieces]
         self._scores = [piece.score for piece in model.pieces]
         self._merges = Merges(self._pieces, self._scores) if settings.model_type == settings.BPE else None
-        self._adds_space = model.normalizer_spec.add_dummy_prefix
         self._vocabulary = Texts.of(pa.array(self._pieces))
         self._separable = _separable_pairs(self._pieces)
         self._cache = WordCache()
@@ -66,7 +65,8 @@ class PieceModel:
             for value, number in enumerate(self._byte_ids):
                 spellings[number] = bytes([value])
         # After all pieces come their spellings at the start of a text, without the space that encoding added.
-        opening = [text[self._adds_space and piece.startswith(SPACE_MARK) :] for text, piece in zip(spellings, self._pieces)]
+        added = b" " if model.normalizer_spec.add_dummy_prefix else b""
+        opening = [text.removeprefix(added) if piece else text for text, piece in zip(spellings, self._pieces)]
         self._spellings = pa.array(spellings + opening, pa.large_binary())
         self._silent = np.array([not text for text in spellings])
 

@@ -51,7 +51,9 @@ class Texts:
         return Texts(self.data | capital.view(np.uint8) * np.uint8(32), self.offsets)
 
 
-def row_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def row_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches into runs of rows with about ``chunk_bytes`` of ``text``, which bounds a task's working memory."""
     for batch in batches:
         starts = np.flatnonzero(opens_run(Texts.of(batch["text"]).offsets[:-1] // chunk_bytes))

@@ -86,12 +86,12 @@ def top_inner_products(
 
     def tiled(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.hash("id", "vector"), F.lit(own_parts)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))).groupBy("tile", "block")
+        return placed.withColumn(other, F.expr(f"explode(sequence(0, {other_parts - 1}))")).groupBy("tile", "block")
 
     asked, blocks = prepared(queries, "query_id", 1)
     stored, tiles = prepared(corpus, "vec_id", corpus.sparkSession.sparkContext.defaultParallelism)
-    meetings = tiled(asked.distinct(), "block", blocks, "tile", tiles).cogroup(tiled(stored, "tile", tiles, "block", blocks))
-    matches = meetings.applyInArrow(
+    query_blocks = tiled(asked.distinct(), "block", blocks, "tile", tiles)
+    matches = query_blocks.cogroup(tiled(stored, "tile", tiles, "block", blocks)).applyInArrow(
         lambda block, tile: _search_tile(block, tile, k, skip_own_id, page_entries),
         "query_id bigint, vec_id bigint, score bigint",
     )

@@ -124,7 +124,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             pairs = np.sort((uses >> 32 << 32 | codes)[codes >= 0])
             pairs = pairs[opens_run(pairs)]
             in_toxic = np.bincount(pairs & 0xFFFFFFFF, toxic[pairs >> 32]).astype(np.int64)
-            yield pa.record_batch([encoded.dictionary, in_toxic, np.bincount(pairs & 0xFFFFFFFF)], ["feature", "toxic", "seen"])
+            seen = np.bincount(pairs & 0xFFFFFFFF)
+            yield pa.record_batch({"feature": encoded.dictionary, "toxic": in_toxic, "seen": seen})
 
 
 def _telling_features(sample: DataFrame, toxic: int, total: int, max_features: int) -> list[str]:
@@ -156,8 +157,8 @@ def _bags(sample: DataFrame, features: list[str]) -> pa.Table:
             words, kinds = np.nonzero((places >= 0)[sentences.words.codes])
             counts = np.bincount(sentences.owners, minlength=len(rows))
             owners = sentences.owners[sentences.of_word[words]]
-            numbers, sizes = sentences.of_word[words] - offsets_of(counts)[owners], np.bincount(owners, minlength=len(rows))
-            hits = (numbers, places[sentences.words.codes[words], kinds])
+            sizes = np.bincount(owners, minlength=len(rows))
+            hits = sentences.of_word[words] - offsets_of(counts)[owners], places[sentences.words.codes[words], kinds]
             columns = [rows["toxic"], rows["hash"], counts, *(list_column(hit.astype(np.int32), sizes) for hit in hits)]
             yield pa.record_batch(columns, ["toxic", "hash", "sentences", "in_sentence", "feature"])
 

@@ -23,11 +23,11 @@ CONFIDENCE = 0.9
 # How many pages' worth of evidence a prior may count for.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 200.0
 # Common public suffixes of two labels. Every last label is a suffix too.
-PUBLIC_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
+PUBLIC_SUFFIXES = tuple("ac.uk co.in co.jp co.kr co.nz co.uk co.za com.au com.br com.cn org.uk".split())
 # Words typical of gambling, adult, pharmacy and link spam.
 SPAM_TERMS = ("adult", "bets", "casino", "escort", "jackpot", "pills", "poker", "porn", "spam", "viagra", "xxx")
+RULE_LIST = "array<struct<verdict: string, host: string, path: string>>"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-LEVELS = ("suffix", "domain", "host")
 
 
 class Rule(NamedTuple):
@@ -69,9 +69,8 @@ def _with_ancestors(hosts: DataFrame, public_suffixes: Sequence[str]) -> DataFra
     def last(count: Column) -> Column:
         return F.call_function("substring_index", name, F.lit("."), -count)
 
-    return hosts.withColumns(
-        {"domain": F.when(address, name).otherwise(last(labels + 1)), "suffix": F.when(address, "").otherwise(last(labels))}
-    )
+    domain, suffix = F.when(address, name).otherwise(last(labels + 1)), F.when(address, "").otherwise(last(labels))
+    return hosts.withColumns({"domain": domain, "suffix": suffix})
 
 
 def _prior_strength(nodes: DataFrame) -> float:
@@ -89,7 +88,8 @@ def _prior_strength(nodes: DataFrame) -> float:
 def _lower_quantile(alpha: Column, beta: Column, confidence: float) -> Column:
     """Approximate the rate that a beta distribution exceeds with this confidence, by Paulson's cube roots."""
     z, first, second = NormalDist().inv_cdf(confidence), 1 / (9 * alpha), 1 / (9 * beta)
-    spread = F.sqrt(F.greatest((1 - first) ** 2 * second + (1 - second) ** 2 * first - z * z * first * second, F.lit(0.0)))
+    discriminant = (1 - first) ** 2 * second + (1 - second) ** 2 * first - z * z * first * second
+    spread = F.sqrt(F.greatest(discriminant, F.lit(0.0)))
     root = F.greatest(((1 - first) ** 2 - z * z * first) / ((1 - first) * (1 - second) + z * spread), F.lit(0.0))
     return alpha * root**3 / (alpha * root**3 + beta)
 
@@ -112,13 +112,13 @@ def host_reputation(
         hosts = materialize(_with_ancestors(counts, public_suffixes))
         bad, labelled = (value or 0 for value in hosts.agg(*sums).first())
         nodes = hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit((bad + 0.5) / (labelled + 1)))
-        for depth, level in enumerate(LEVELS, 1):
+        for level in ("suffix", "domain", "host"):
             strength = _prior_strength(nodes)
             rate = (F.col("bad") + strength * F.col("prior")) / (F.col("labelled") + strength)
             if level != "host":
                 # Both sides are stored, which lets adaptive execution split a domain with very many hosts.
                 parents = materialize(nodes.select(level, rate.alias("prior")))
-                children = hosts if LEVELS[depth] == "host" else materialize(hosts.groupBy(*LEVELS[: depth + 1]).agg(*sums))
+                children = hosts if level == "domain" else materialize(hosts.groupBy("suffix", "domain").agg(*sums))
                 nodes = children.join(parents, level)
 
         # Half a page on either side, as in Jeffreys' prior, keeps the quantile defined at rates near 0 and 1.
@@ -131,7 +131,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict must be 'allow' or 'block'")
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block", rule))
-    listed = constant([rule._asdict() for rule in ordered], "array<struct<verdict: string, host: string, path: string>>")
+    listed = constant([rule._asdict() for rule in ordered], RULE_LIST)
 
     def fits(rule: Column) -> Column:
         on_host = F.endswith(F.concat(F.lit("."), F.col("url_host")), F.concat(F.lit("."), rule["host"]))

@@ -41,7 +41,7 @@ class WordCache:
 
 
 def once_per_worker[Built](spark: SparkSession, build: Callable[[bytes], Built], source: bytes) -> Callable[[], Built]:
-    """Broadcast a tokenizer's file, and let all tasks of a Python worker share what is built from it, caches included."""
+    """Broadcast a tokenizer's file, and let all tasks of a Python worker share what is built from it."""
     shared = spark.sparkContext.broadcast({"source": source})
 
     def built() -> Built:

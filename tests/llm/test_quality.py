@@ -68,7 +68,8 @@ def test_a_text_below_the_guards_is_not_judged_by_its_histograms(spark, referenc
 @pytest.mark.parametrize("with_references", [True, False])
 def test_odd_rows_and_clashing_columns(spark, references, with_references):
     half_repeated = "a b c d e " * 5 + " ".join(f"w{place}" for place in range(25))
-    data = [*enumerate([*ODD_TEXTS, half_repeated, "x\n \n \nx\nx \n#*$%&|<>@"]), (None, prose(1)), *[(3, prose(2))] * 2]
+    texts = [*ODD_TEXTS, half_repeated, "x\n \n \nx\nx \n#*$%&|<>@"]
+    data = [*enumerate(texts), (None, prose(1)), (3, prose(2)), (3, prose(2))]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", data), "kept")
     judged = judge_quality(docs, references if with_references else {})
     assert_rows(judged, [base_counts(*row) for row in data], *BASE)

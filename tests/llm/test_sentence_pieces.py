@@ -15,6 +15,7 @@ from skyloom.llm.texts import Texts
 from tests.helpers import assert_rows, frame, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
+FEW_LETTERS = st.text("ab\x00é", min_size=1, max_size=25)
 PARTS = st.sampled_from([*" \n\x00.=-aeinrst01é東🙂▁", "  ", "the", "ing", "<s>", "<0x41>", "======", "aaa", "ла"])
 
 
@@ -37,7 +38,7 @@ def model_pair(kind):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab\x00é", min_size=1, max_size=25), min_size=1, max_size=4), st.sets(st.text("ab\x00é", min_size=1), min_size=1))
+@given(st.lists(FEW_LETTERS, min_size=1, max_size=4), st.sets(FEW_LETTERS, min_size=1))
 def test_the_lattice_has_every_occurrence_of_every_piece(words, pieces):
     texts, pieces = Texts.of(pa.array(words)), [piece.encode() for piece in pieces]
     lattice = Lattice.over(texts, Texts.of(pa.array(pieces)))

@@ -24,7 +24,8 @@ def labelled_text(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [(seed, labelled_text(seed)) for seed in range(400)] + [(400, None), (None, "x"), (401, "")])
+    texts = [(seed, labelled_text(seed)) for seed in range(400)]
+    docs = documents(spark, [*texts, (400, None), (None, "x"), (401, "")])
     labels = frame(spark, LABELS, [(seed, int(seed % 4 == 0)) for seed in range(402)] + [(None, 1), (3, None), (4, 1)])
     return train_toxicity(with_clashing_columns(docs, "toxic", "lot"), with_clashing_columns(labels, "text"), 500)
 
@@ -44,7 +45,8 @@ def test_length_neither_hides_an_offence_nor_makes_one(spark, model):
 
 def test_sentence_scores_combine_by_noisy_or(spark):
     model = ToxicityModel({"bad ": math.log(4)}, bias=math.log(1 / 9), leak=0.2)
-    [(score, offences)] = rows(score_toxicity(documents(spark, [(1, "Bad. Fine 3.5\nso bad")]), model), "score", "offences")
+    scored = score_toxicity(documents(spark, [(1, "Bad. Fine 3.5\nso bad")]), model)
+    [(score, offences)] = rows(scored, "score", "offences")
     assert score == pytest.approx(1 - 0.8 * (1 - CEILING * 4 / 13) ** 2 * (1 - CEILING / 10))
     assert [found[:2] for found in offences] == [(0, 4), (14, 20)]
 

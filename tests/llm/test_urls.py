@@ -19,7 +19,8 @@ def outcomes(host, bad, good):
 def reputation(spark):
     data = [page for number in range(12) for page in outcomes(f"www.site{number}.test", 1, 40)]
     data += [page for number in range(6) for page in outcomes(f"m{number}.shady.co.uk", 12, 0)]
-    data += outcomes("new.shady.co.uk", 0, 0) + outcomes("me@new.shady.co.uk.:80", 0, 0) + outcomes("honest.co.uk", 0, 70)
+    data += outcomes("new.shady.co.uk", 0, 0) + outcomes("me@new.shady.co.uk.:80", 0, 0)
+    data += outcomes("honest.co.uk", 0, 70)
     data += outcomes("once.site1.test", 1, 0) + outcomes("hacked.site2.test", 30, 0) + outcomes("10.0.0.1", 20, 0)
     data += outcomes("11.0.0.1", 0, 20) + [(None, True), ("no scheme", True)] * 20
     return host_reputation(with_clashing_columns(frame(spark, PAGES, data), "host", "prior"))
@@ -71,8 +72,9 @@ def test_empty_table(spark):
 
 def test_weak_labels(spark):
     # Made-up pages.
-    data = [("http://a-casino.test", ""), ("http://a.test", "POKER, pills"), ("http://alphabets.test", "spam spam"), ("x", None)]
-    assert rows(frame(spark, "url string, html string", data).select(spam_label())) == [(True,), (True,), (False,), (None,)]
+    data = [("http://a-casino.test", ""), ("http://a.test", "POKER, pills"), ("http://alphabets.test", "spam spam")]
+    pages = frame(spark, "url string, html string", [*data, ("x", None)])
+    assert rows(pages.select(spam_label())) == [(True,), (True,), (False,), (None,)]
 
 
 def test_the_corpus_is_judged_without_python(spark, medium_data):
