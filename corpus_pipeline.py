@@ -6,17 +6,20 @@ return the columns they were given, whatever their names, and null values in tho
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyloom.llm.datasets import read_corpus_table, tokenizer_file
 from skyloom.llm.frames import boxed, unboxed
 from skyloom.llm.jaccard import jaccard_components
-from skyloom.llm.packing import cut_pieces, pack_pieces
+from skyloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from skyloom.llm.quality import build_references, judge_quality
 from skyloom.llm.queries import PACKING_TOKENIZER, corpus_toxicity_model
 from skyloom.llm.repeats import find_repeats, text_outside
 from skyloom.llm.toxicity import score_toxicity
+from skyloom.session import get_session
 from skyloom.sources.scratch import scratch_scope
 
 
@@ -53,7 +56,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     untouched = F.size("spans") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     kept = shortened.where(untouched | F.col("text").rlike(r"\S"))
-    return unboxed(kept.withColumn("row", F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)), [])
+    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return unboxed(kept.withColumn("row", updated), [])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope() as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into padded training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(get_session(), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
