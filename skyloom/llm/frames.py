@@ -51,3 +51,9 @@ def constant(value: object, data_type: str) -> Column:
 def lot(*columns: Column | str) -> Column:
     """Draw a number from 0 to 1 that depends only on the given values, so that a retried task draws the same."""
     return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
+def lowest_lots(df: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Draw the ``size`` rows with the lowest ``lot`` of their keys; few more than those are shuffled."""
+    share = (2 * size + 100) / max(1, df.count())
+    return df.withColumn("lot", lot(*keys)).where(F.col("lot") <= share).orderBy("lot").limit(size)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyloom.llm.arrays import list_column, offsets_of, opens_run, owners_of
-from skyloom.llm.frames import with_text_results
+from skyloom.llm.frames import lowest_lots, with_text_results
 from skyloom.llm.texts import Texts, Words, is_space, row_chunks
 from skyloom.operators.distribution import spread
 from skyloom.parameters import require_count
@@ -96,8 +96,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
 
     Texts with the same few lowest word hashes count once, or a crowd of near copies would make all its words telling.
     """
-    drawn = labels.withColumn("lot", F.xxhash64("doc_id"))
-    toxic, clean = (drawn.where(F.col("toxic") == value).orderBy("lot").limit(max_documents // 2) for value in (1, 0))
+    toxic, clean = (lowest_lots(labels.where(f"toxic = {value}"), max_documents // 2, "doc_id") for value in (1, 0))
     # The two limits bound this broadcast.
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     word_hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
