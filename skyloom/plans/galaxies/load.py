@@ -38,10 +38,15 @@ def insert_first(records: DataFrame, table: Table, order_by: Sequence[str]) -> N
     insert_new(dedupe_by_key(candidates, ["name"], ["_precedence"]).select(*kept), table)
 
 
-def load_records(records: DataFrame, table: Table, threshold: float = DEFAULT_THRESHOLD) -> None:
-    """Quarantine near records that do not fit, insert each new name's earliest one and signal the update."""
+def store_records(records: DataFrame, table: Table, threshold: float = DEFAULT_THRESHOLD) -> None:
+    """Quarantine near records that do not fit, and insert each new name's earliest one."""
     set_aside(rejected_records(records, threshold), table)
     insert_first(qualifying(records, threshold), table, ["record_id"])
+
+
+def load_records(records: DataFrame, table: Table, threshold: float = DEFAULT_THRESHOLD) -> None:
+    """Store the records and signal the update."""
+    store_records(records, table, threshold)
     table.signal_update()
 
 

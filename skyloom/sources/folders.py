@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -55,6 +55,28 @@ class Folder:
         """List the entries that match a glob pattern, in path order."""
         return [Folder(self.spark, status.getPath().toString(), self) for status in self._statuses(pattern)]
 
+    def last(self, pattern: str) -> Folder | None:
+        """Return the last child in name order that matches a glob pattern."""
+        statuses = self._statuses(pattern)
+        return self / statuses[-1].getPath().getName() if statuses else None
+
+    def size(self) -> int:
+        """Return the bytes of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def has_parquet_rows(self) -> bool:
+        """Say, without running a job, whether the write that filled this folder had any rows.
+
+        A write without rows leaves no partition folder and at most one file.
+        """
+        entries = self._statuses("{part-*,*=*}")
+        if len(entries) != 1 or entries[0].isDirectory():
+            return len(entries) > 0
+        input_files = getattr(self.spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(input_files.fromStatus(entries[0], self._file_system.getConf()))) as reader:
+            return reader.getRecordCount() > 0
+
     def write_json(self, name: str, document: dict) -> None:
         """Write a small new file of metadata."""
         stream = self._file_system.create((self / name)._hadoop_path, False)
@@ -98,10 +120,10 @@ class Folder:
 
     def current_version(self) -> Folder:
         """Return the newest complete version of this folder's contents."""
-        versions = self._statuses(VERSION_PATTERN)
-        if not versions:
+        version = self.last(VERSION_PATTERN)
+        if not version:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return self / versions[-1].getPath().getName()
+        return version
 
     def old_versions(self) -> list[Folder]:
         """List the versions that have been replaced, for a retention job to remove."""

@@ -6,14 +6,15 @@ A table is a plain partitioned Parquet folder::
     <location>/<name>/v000001/table_commit=00000001-append-<label>/*.parquet
     <location>/<name>/signals/00000001/update.json                update signals
 
-Each write adds one ``table_commit`` folder, and a replacement adds a version. A table takes
-one writer at a time and any number of readers.
+Each write that has rows adds one ``table_commit`` folder, and a replacement or compaction adds a
+version. A table takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -33,6 +34,10 @@ _COMMIT_DIGITS = 8
 _COMMIT_PATTERN = f"{COMMIT}={'?' * _COMMIT_DIGITS}"
 
 
+class _NoRows(Exception):
+    """Stops the publishing of a commit that would change nothing."""
+
+
 class _Version(NamedTuple):
     """One version of a table: its folder and its definition."""
 
@@ -64,9 +69,11 @@ class _Version(NamedTuple):
         return self.folder.count(f"{_COMMIT_PATTERN}-{kind}-*")
 
     def commit(self, df: DataFrame, kind: str, label: str = "") -> None:
-        rows = align_by_name(df, self.schema)
-        with self.folder.publishing(f"{COMMIT}={self.commits() + 1:0{_COMMIT_DIGITS}d}-{kind}-{label}") as pending:
+        rows, name = align_by_name(df, self.schema), f"{COMMIT}={self.commits() + 1:0{_COMMIT_DIGITS}d}-{kind}-{label}"
+        with suppress(_NoRows), self.folder.publishing(name) as pending:
             rows.write.partitionBy(*self.partition_by).parquet(pending.path)
+            if kind in ("append", "upsert") and not pending.has_parquet_rows():
+                raise _NoRows
 
 
 class Table:
@@ -102,7 +109,7 @@ class Table:
 
     @property
     def last_commit(self) -> int:
-        """The number of writes since the table was created or last replaced."""
+        """The number of commits since the table was created or last rewritten."""
         return self._current().commits()
 
     def has_commit(self, label: str) -> bool:
@@ -123,8 +130,11 @@ class Table:
 
     def replace(self, df: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         """Put the rows and schema of ``df``, which may read this table, in place of the old ones."""
+        return self._rewrite(df, key, partition_by, "replace")
+
+    def _rewrite(self, df: DataFrame, key: Sequence[str], partition_by: Sequence[str], kind: str) -> Table:
         with self.folder.new_version() as folder:
-            _Version.define(folder, df.schema, key, partition_by).commit(df, "append")
+            _Version.define(folder, df.schema, key, partition_by).commit(df, kind)
         return self
 
     def append(self, df: DataFrame, label: str = "") -> Table:
@@ -142,12 +152,20 @@ class Table:
             version.commit(df, "upsert", label)
         return self
 
-    def compact(self, min_commits: int = 1) -> Table:
-        """Rewrite a table of ``min_commits`` or more as one commit, without superseded rows and small files."""
+    def compact(self, min_commits: int = 1, min_growth: float = 0.0) -> Table:
+        """Rewrite a table of ``min_commits`` or more as one commit, without superseded rows and small files.
+
+        With ``min_growth``, wait until the later commits add that share to the size of the first, which
+        keeps the cost of all compactions in proportion to the table. Consumers are not disturbed.
+        """
         version = self._current()
-        if version.commits() < min_commits:
+        if version.commits() < max(1, min_commits):
             return self
-        return self.replace(self.read().hint("rebalance", *version.partition_by), version.key, version.partition_by)
+        (first,) = version.folder.glob(f"{COMMIT}={1:0{_COMMIT_DIGITS}d}-*")
+        if min_growth and version.folder.size() < (1 + min_growth) * first.size():
+            return self
+        rows = self.read().hint("rebalance", *version.partition_by)
+        return self._rewrite(rows, version.key, version.partition_by, "compact")
 
     def read(self, with_commit: bool = False) -> DataFrame:
         """Return the rows as of now, optionally with the number of the commit that wrote each."""
@@ -158,20 +176,36 @@ class Table:
         extra = [F.expr(f"int(left({COMMIT}, {_COMMIT_DIGITS})) AS {COMMIT}")] if with_commit else []
         return rows.select(*version.schema.names, *extra)
 
-    def read_stream(self) -> DataFrame:
-        """Return the rows written to the current version as a stream."""
-        version = self._current()
-        return file_stream(self.spark, version.file_schema).parquet(version.folder.path).select(*version.schema.names)
+    def replaced_since(self, version: str) -> bool:
+        """Say whether the table has been replaced, and not merely compacted, after the named version."""
+        replacements = self.folder.glob(f"{VERSION_PATTERN}/{_COMMIT_PATTERN}-replace-*")
+        return any(commit.path.split("/")[-2] > version for commit in replacements)
 
-    def signal_update(self) -> None:
-        """Tell downstream jobs that a load has finished."""
+    def read_stream(self, first_version: str) -> DataFrame:
+        """Stream the rows of the named version and all that are appended or upserted later, across compactions.
+
+        A version must therefore be kept until every consumer has caught up with the one after it.
+        """
+        version = self._current()
+        if version.partition_by:
+            raise ValueError(f"table {self.name} is partitioned and cannot be followed")
+        commits = f"{self.folder.path}/{VERSION_PATTERN}/{COMMIT}=*"
+        rows = file_stream(self.spark, version.schema).option("recursiveFileLookup", True).parquet(commits)
+        own_version, own_commit = (F.split_part("_metadata.file_path", F.lit("/"), F.lit(back)) for back in (-3, -2))
+        is_change = own_commit.rlike(r"=\d+-(append|upsert)-")
+        return rows.where((own_version == first_version) | (own_version > first_version) & is_change)
+
+    def signal_update(self, only_if_changed: bool = False) -> None:
+        """Tell downstream jobs that a load has finished, if so wished only when it has changed the table."""
         signals, version = self.folder / "signals", self._current()
-        number = signals.count("[0-9]*") + 1
+        state, newest = {"version": version.folder.name, "last_commit": version.commits()}, signals.last("[0-9]*")
+        if only_if_changed and newest and state.items() <= newest.read_json("update.json").items():
+            return
+        number = int(newest.name) + 1 if newest else 1
         update = {
             "signal_no": number,
             "table_path": self.folder.path,
-            "version": version.folder.name,
-            "last_commit": version.commits(),
+            **state,
             "signalled_at": datetime.now(timezone.utc).isoformat(),
         }
         with signals.publishing(f"{number:08d}") as pending:

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from skyloom.operators.keys import quarantine_of
 from skyloom.parameters import require_number
 from skyloom.plans.galaxies.feed import parse_feed_once
-from skyloom.plans.galaxies.load import load_records
+from skyloom.plans.galaxies.load import store_records
 from skyloom.plans.galaxies.rules import COLUMNS, DEFAULT_THRESHOLD, DISTANCE, open_galaxy_table
 from skyloom.sources.datasets import SCHEMAS
 from skyloom.sources.tables import Table
-from skyloom.streaming.runner import drop_redeliveries, keep_current, start_stream
+from skyloom.streaming.runner import APPEND_GROWTH, COMPACT_EVERY, drop_redeliveries, keep_current, start_stream
 
 RECORD_LINEAGE = "record_id bigint"
 FEED_RECORD_SCHEMA = f"line_id bigint, file_name string, {SCHEMAS['galaxy_catalog']}"
@@ -21,6 +21,11 @@ FEED_REJECT_SCHEMA = "line_id bigint, file_name string, reason string, raw_line
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
+def _compact_with_quarantine(table: Table) -> None:
+    for target in (table, quarantine_of(table)):
+        target.compact(COMPACT_EVERY, APPEND_GROWTH)
+
+
 def incremental_load(
     extracts: DataFrame,
     table: Table,
@@ -28,10 +33,16 @@ def incremental_load(
     threshold: float = DEFAULT_THRESHOLD,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Run the keyed load on each batch. The table is the only state, so a replayed batch adds nothing."""
+    """Run the keyed load on each batch. The table is the only state, and a batch with nothing new leaves no trace."""
     require_number(threshold, "threshold")
     open_galaxy_table(table.spark, table.location, table.name, RECORD_LINEAGE)
-    return start_stream(extracts, checkpoint, lambda batch, _: load_records(batch, table, threshold), interval)
+
+    def load(batch: DataFrame, _: str) -> None:
+        store_records(batch, table, threshold)
+        _compact_with_quarantine(table)
+        table.signal_update(only_if_changed=True)
+
+    return start_stream(extracts, checkpoint, load, interval)
 
 
 def ingest_feed(lines: DataFrame, table: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -44,6 +55,7 @@ def ingest_feed(lines: DataFrame, table: Table, checkpoint: str, interval: str |
         rejected = parsed.where("verdict <> 'ok'").selectExpr("line_id", "file_name", "verdict AS reason", "raw_line")
         rejects.append(rejected, label)
         table.append(parsed.where("verdict = 'ok'").select("line_id", "file_name", *COLUMNS), label)
+        _compact_with_quarantine(table)
 
     return start_stream(lines, checkpoint, route, interval)
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyloom.session import shuffle_width
 from skyloom.sources.folders import Folder
+from skyloom.sources.scratch import scratch_scope
 from skyloom.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -23,6 +24,8 @@ BatchHandler = Callable[[DataFrame, str], object]
 
 # Tables that are upserted in every batch are compacted this often, which bounds the cost of reading them.
 COMPACT_EVERY = 30
+# Tables that only grow wait for their compaction until they have doubled as well.
+APPEND_GROWTH = 1.0
 FOLLOWED_FILE = "followed.json"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,7 +57,8 @@ def start_stream(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = Folder(spark, checkpoint).read_json("metadata")["id"]
-        handle(batch, f"{stream_id}.{batch_id}")
+        with scratch_scope():
+            handle(batch, f"{stream_id}.{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -82,13 +86,15 @@ def drop_redeliveries(stream: DataFrame, id_col: str) -> DataFrame:
     return stream.mapInArrow(distinct_ids, stream.schema).dropDuplicates([id_col])
 
 
-def _require_same_version(source: Table, checkpoint: str) -> None:
-    """Refuse to resume on a rewritten table, all of whose rows would look new."""
-    folder, version = Folder(source.spark, checkpoint), source.folder.current_version().name
+def follow_table(source: Table, checkpoint: str, handle: BatchHandler, interval: str | None = None) -> StreamingQuery:
+    """Start or resume a consumer of a table's rows and of all later ones. It refuses to resume after a replacement."""
+    folder = Folder(source.spark, checkpoint)
     if not (folder / FOLLOWED_FILE).exists():
-        folder.write_json(FOLLOWED_FILE, {"version": version})
-    elif folder.read_json(FOLLOWED_FILE)["version"] != version:
+        folder.write_json(FOLLOWED_FILE, {"version": source.folder.current_version().name})
+    first_version = folder.read_json(FOLLOWED_FILE)["version"]
+    if source.replaced_since(first_version):
         raise ValueError(f"table {source.name} has been rewritten; start again with a new checkpoint and target")
+    return start_stream(source.read_stream(first_version), checkpoint, handle, interval)
 
 
 def table_updates(
@@ -99,8 +105,5 @@ def table_updates(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Pass the rows added to a table since the last run, each exactly once, through ``transform`` to another."""
-    _require_same_version(source, checkpoint)
     downstream.create_if_absent(transform(source.read()).schema)
-    return start_stream(
-        source.read_stream(), checkpoint, lambda rows, label: downstream.append(transform(rows), label), interval
-    )
+    return follow_table(source, checkpoint, lambda rows, label: downstream.append(transform(rows), label), interval)

@@ -27,6 +27,13 @@ def frame(spark: SparkSession, schema: str, data) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def write_datasets(spark: SparkSession, folder, **datasets) -> str:
+    """Write rows as the named datasets, and return their folder."""
+    for name, data in datasets.items():
+        frame(spark, name, data).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (df.selectExpr(*columns) if columns else df).collect()]
 

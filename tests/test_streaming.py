@@ -7,9 +7,11 @@ import pytest
 from skyloom.operators.keys import quarantine_of
 from skyloom.plans.galaxies.rules import COLUMNS
 from skyloom.plans.galaxies.sql import LOADED_REPORT, QUALIFIES
-from skyloom.sources.datasets import stream_dataset
+from skyloom.sources.datasets import SCHEMAS, stream_dataset
+from skyloom.sources.folders import Folder
+from skyloom.sources.scratch import scratch_path
 from skyloom.streaming import galaxies, queries, roster, search
-from skyloom.streaming.runner import table_updates
+from skyloom.streaming.runner import COMPACT_EVERY, table_updates
 from tests.comparison import run_sql
 from tests.helpers import assert_rows, body, extract, frame, hour, response, rows, stop_before_publishing, vector_frame
 
@@ -172,5 +174,41 @@ def test_a_running_consumer_receives_rows_added_to_an_empty_table(spark, table,
         consumer.stop()
     assert_rows(received.read(with_commit=True), [(0, 1), (1, 1), (2, 2), (3, 2)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_consumer_resumes_after_compactions_but_not_after_a_replacement(spark, table, tmp_path):
+    def consume(name):
+        table_updates(table, table.companion(name), tmp_path / name).awaitTermination()
+        return table.companion(name).read()
+
+    table.replace(spark.range(2))
+    consume("early")
+    table.append(spark.range(2, 4)).compact().append(spark.range(4, 6)).compact().append(spark.range(6, 8))
+    for name in ("early", "late"):
+        assert_rows(consume(name), [(number,) for number in range(8)])
+    table.replace(spark.range(1)).compact()
     with pytest.raises(ValueError, match="rewritten"):
-        table_updates(table.compact(), received, tmp_path / "checkpoint")
+        consume("early")
+
+
+def drop_one_by_one(spark, folder, dataset, data):
+    """Return a stream that has one batch for each row."""
+    frame(spark, dataset, data).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{folder}/in")
+    return spark.readStream.schema(SCHEMAS[dataset]).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in")
+
+
+def test_batches_with_nothing_new_add_no_commit_or_signal(spark, table, tmp_path):
+    arriving = drop_one_by_one(spark, tmp_path, "galaxy_extracts", [extract(1, "a")] * 5)
+    galaxies.incremental_load(arriving, table, f"{tmp_path}/checkpoint").awaitTermination()
+    assert (table.last_commit, quarantine_of(table).last_commit, table.signals().count()) == (1, 0, 1)
+
+
+def test_fifty_batches_leave_no_scratch_and_a_compacted_table(spark, table, tmp_path):
+    lines = [(number, "f", hour(0), '{"name": "a"}') for number in range(50)]
+    scratch_root = Folder(spark, scratch_path(spark).rpartition("/")[0])
+    before = scratch_root.count("skyloom-*")
+    arriving = drop_one_by_one(spark, tmp_path, "galaxy_feed_lines", lines)
+    galaxies.ingest_feed(arriving, table, f"{tmp_path}/checkpoint").awaitTermination()
+    assert scratch_root.count("skyloom-*") == before
+    assert table.last_commit < COMPACT_EVERY
+    assert_rows(table.read(), [(number,) for number in range(50)], "line_id")
