@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from skyloom.functions.expressions import ColumnOrName, as_column
 
 DIMENSION = 384
-ENTRY_TYPE = "map<string, array<float>>"
 
 
 def is_usable_vector(vec: ColumnOrName = "vec", dim: int = DIMENSION) -> Column:
@@ -54,6 +53,19 @@ def pack_entries(text: ColumnOrName, vec: ColumnOrName) -> Column:
     return F.when(F.isnotnull(text), F.create_map(text, vec))
 
 
+def parse_entry(line: ColumnOrName) -> Column:
+    """Read the JSON line ``{"<text>":[<numbers>]}`` as a map; a line of any other form is an error.
+
+    The parser limits the length of keys, so the text is cut out and decoded as a value.
+    """
+    line = as_column(line)
+    numbers = F.substring_index(line, ":", -1)
+    key = F.substr(line, F.lit(2), F.length(line) - F.length(numbers) - 2)
+    record = F.concat(F.lit('{"key":'), key, F.lit(',"value":'), numbers)
+    options = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+    return F.map_from_entries(F.array(F.from_json(record, "key string, value array<float>", options)))
+
+
 def unpack_entries(entries: ColumnOrName) -> Column:
     """Turn each entry of a map back into a row of ``text`` and ``vec``."""
     return F.explode(entries).alias("text", "vec")

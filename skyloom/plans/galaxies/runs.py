@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.operators.distribution import collect_if_small
 from skyloom.operators.keys import dedupe_by_key, new_keys
 from skyloom.operators.ordering import with_running, with_slices
 from skyloom.plans.galaxies.load import insert_first
@@ -22,7 +21,6 @@ from skyloom.sources.tables import Table
 RUN_LINEAGE = "loaded_by_run bigint"
 RUN_LOG_SCHEMA = "run_id bigint, started_at timestamp_ntz, threshold double, invalid bigint, failed boolean"
 RUN_ORDER = ["started_at", "run_id"]
-MAX_RUNS_PER_STAGING = 100_000
 _IS_KEPT = f"{DISTANCE} < threshold"
 
 
@@ -39,11 +37,8 @@ def near_records(extracts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def stage_near_records(extracts: DataFrame, runs: DataFrame, folder: str) -> StagingFolder:
     """Stage the near records of the runs found in ``extracts``; other runs keep what was staged for them."""
-    run_ids = collect_if_small(extracts.select("run_id").distinct(), MAX_RUNS_PER_STAGING)
-    if run_ids is None:
-        raise ValueError(f"each run gets a folder, so stage at most {MAX_RUNS_PER_STAGING} runs at a time")
     staging = StagingFolder(extracts.sparkSession, folder, "run_id")
-    staging.replace(near_records(extracts, runs), run_ids["run_id"].to_pylist())
+    staging.replace(near_records(extracts, runs), extracts.select("run_id"))
     return staging
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from skyloom.functions.vectors import ENTRY_TYPE, pack_entries, unpack_entries
+from skyloom.functions.vectors import pack_entries, parse_entry, unpack_entries
 from skyloom.sources.folders import Folder
 
 CSV_NULL = r"\N"
@@ -55,4 +55,4 @@ def write_entries(vectors: DataFrame, folder: str) -> None:
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Read the current export of entries back as ``text`` and ``vec``."""
     lines = spark.read.text(Folder(spark, folder).current_version().path)
-    return lines.select(unpack_entries(F.from_json("value", ENTRY_TYPE, {"mode": "FAILFAST"})))
+    return lines.select(unpack_entries(parse_entry("value")))

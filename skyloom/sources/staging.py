@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyloom.sources.folders import Folder
-from skyloom.sources.records import empty_frame
 
 STAGING = "staging_no"
-MANIFEST_FILE = "_partitions.json"
+SCHEMA_FILE = "_schema.json"
 
 
 class StagingFolder:
-    """Parquet folders ``<path>/staging_no=<n>/<column>=<id>``; a partition's latest staging counts."""
+    """Parquet folders ``<path>/rows/staging_no=<n>/<column>=<id>``; a partition's latest staging counts.
+
+    A staging counts only once the list of its partitions stands in ``<path>/partitions/staging_no=<n>``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, column: str) -> None:
-        self.spark, self.folder, self.column = spark, Folder(spark, path), column
+        self.spark, self.column = spark, column
+        self._rows, self._lists = Folder(spark, path) / "rows", Folder(spark, path) / "partitions"
 
-    def replace(self, rows: DataFrame, partitions: Iterable[int]) -> None:
-        """Make ``rows`` the contents of the named partitions; one that gets no rows becomes empty."""
-        number = self.folder.count(f"{STAGING}=*") + 1
-        with self.folder.publishing(f"{STAGING}={number:08d}") as pending:
+    def replace(self, rows: DataFrame, partitions: DataFrame) -> None:
+        """Make ``rows`` the contents of the listed partitions; one that gets no rows becomes empty."""
+        name = f"{STAGING}={self._rows.count(f'{STAGING}=*') + 1:08d}"
+        with self._rows.publishing(name) as pending:
             rows.write.partitionBy(self.column).parquet(pending.path)
-            pending.write_json(MANIFEST_FILE, {"schema": rows.schema.jsonValue(), "partitions": sorted(partitions)})
+        with self._lists.publishing(name) as pending:
+            partitions.select(self.column).distinct().write.parquet(pending.path)
+            pending.write_json(SCHEMA_FILE, rows.schema.jsonValue())
 
     def read(self, partition: int | None = None) -> DataFrame:
-        """Return the current rows of one partition, or of all."""
-        stagings = [(folder, folder.read_json(MANIFEST_FILE)) for folder in self.folder.glob(f"{STAGING}=*")]
-        if not stagings:
-            raise FileNotFoundError(f"nothing has been staged in {self.folder.path}")
-        schema = StructType.fromJson(stagings[-1][1]["schema"])
-        latest = {value: folder for folder, manifest in stagings for value in manifest["partitions"]}
-        current = {f"{folder.path}/{self.column}={value}" for value, folder in latest.items()}
-        written = self.folder.glob(f"{STAGING}=*/{self.column}={'*' if partition is None else partition}")
-        paths = [folder.path for folder in written if folder.path in current]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(schema.names)
+        """Return the current rows of one partition, opening no other's files, or of all."""
+        newest = self._lists.last(f"{STAGING}=*")
+        if not newest:
+            raise FileNotFoundError(f"nothing has been staged in {self._rows.path}")
+        schema = StructType.fromJson(newest.read_json(SCHEMA_FILE))
+        latest = self.spark.read.parquet(self._lists.path).groupBy(self.column).agg(F.max(STAGING).alias(STAGING))
+        rows = self.spark.read.schema(StructType([*schema]).add(STAGING, "integer")).parquet(self._rows.path)
+        if partition is not None:
+            rows = rows.where(F.col(self.column) == partition)
+        return rows.join(latest, [self.column, STAGING], "left_semi").select(schema.names)

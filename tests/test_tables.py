@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyloom.operators.ordering import sorted_report
 from skyloom.sources import scratch
 from skyloom.sources.exports import read_csv_export, read_entries, write_csv_export, write_entries
+from skyloom.sources.folders import Folder
 from skyloom.sources.staging import StagingFolder
 from skyloom.sources.tables import Table, table_scan
 from tests.helpers import assert_rows, frame, rows, stop_before_publishing
@@ -38,6 +39,20 @@ def test_a_labelled_write_happens_once_even_after_compaction(spark, table):
     assert not table.has_commit("11")
 
 
+@pytest.mark.parametrize("partition_by", [[], ["id"]])
+def test_a_write_without_rows_adds_no_commit(spark, table, partition_by):
+    batch = frame(spark, SCHEMA, [(1, "a")])
+    table.create_if_absent(SCHEMA, ["id"], partition_by).append(batch.where("id > 1")).upsert(batch.limit(0))
+    assert table.last_commit == 0 and table.folder.count("*/*") == 1
+    assert table.append(batch).last_commit == 1
+
+
+def test_a_growing_table_is_compacted_only_once_it_has_grown_enough(spark, table):
+    table.replace(spark.range(50_000)).append(spark.range(1, numPartitions=1))
+    assert table.compact(2, min_growth=1.0).last_commit == 2
+    assert table.append(spark.range(60_000)).compact(2, min_growth=1.0).last_commit == 1
+
+
 def test_a_stopped_write_is_invisible(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a")]))
     with stop_before_publishing(table.name):
@@ -81,8 +96,8 @@ def test_a_table_name_cannot_leave_its_location(spark, tmp_path, name):
 
 def test_staging_again_replaces_only_the_named_partitions(spark, tmp_path):
     staging = StagingFolder(spark, tmp_path, "id")
-    staging.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (3, "c")]), [1, 2, 3])
-    staging.replace(frame(spark, SCHEMA, [(2, "new")]), [2, 3])
+    staging.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (3, "c")]), spark.range(1, 4))
+    staging.replace(frame(spark, SCHEMA, [(2, "new")]), spark.range(2, 4))
     assert_rows(staging.read(), [(1, "a"), (2, "new")])
     assert rows(staging.read(2)) == [(2, "new")]
     assert rows(staging.read(3)) == []
@@ -108,7 +123,7 @@ def test_csv_files_in_name_order_are_sorted_and_replace_the_earlier_export(spark
 
 def test_vector_entries_survive_export_and_import(spark, tmp_path):
     vec = [0.1, -0.0, 1e-45, 3.4e38, 1 / 3]
-    texts = ["a.b", "a.b", ' "q" ', "back\\slash", "two\nlines\r", "é🌠\u2028", ""]
+    texts = ["a.b", "a.b", ' "q" ', "back\\slash", "two\nlines\r", "é🌠\u2028", "", 'a":[1]}', "x" * 100_000]
     vectors = frame(spark, "text string, vec array<float>", [(text, vec) for text in [*texts, None]])
     write_entries(vectors, tmp_path)
     assert_rows(read_entries(spark, tmp_path), rows(vectors.dropna()))
@@ -120,3 +135,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(cluster)
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_keeps_its_result(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope() as keep:
+        inner = scratch.materialize(before)
+        folder = Folder(spark, scratch.scratch_path(spark))
+        kept = keep(inner.where("id > 0"))
+    assert not folder.exists() and not Folder(spark, inner.inputFiles()[0]).exists()
+    assert (before.count(), kept.count()) == (3, 2)
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
