@@ -1,26 +1,31 @@
-"""Proposing a type for stored galaxies that lack one, by naive Bayes on hashed words."""
+"""Proposing a type for stored galaxies that lack one, by a sparse naive Bayes model held in a table.
+
+Types are free text, so there may be any number of them. The model has a row only where a word
+speaks for a type, and prediction is a join on the word.
+"""
 
 from __future__ import annotations
 
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.operators.distribution import spread
+from skyloom.operators.distribution import lookup, spread
 from skyloom.plans.galaxies.rules import DISTANCE_COLUMNS
 from skyloom.sources.folders import Folder
+from skyloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# The model has a weight per hashed word and type, and proposes only the commonest types: 16 MiB at most.
-FEATURES = 1 << 13
-MAX_TYPES = 256
-SMOOTHING = 0.1
+# A word's shares of the types are shrunk towards the overall ones, as if by this many rows.
+SMOOTHING = 2.0
+# A word speaks for a type that has this share of its rows, or this many standard deviations more than by chance.
+TELLING_SHARE = 0.05
+TELLING_DEVIATIONS = 3.0
+# Every galaxy has this token, and it proposes the commonest type.
+ANY_TOKEN = ""
 ROLE = """
     CASE WHEN type_of_galaxy IS NULL THEN 'unlabelled'
          WHEN left(md5(name), 1) IN ('0', '1', '2', '3') THEN 'test'
@@ -34,48 +39,59 @@ class TypePrediction(NamedTuple):
     test_accuracy: float | None
 
 
-def _with_features(galaxies: DataFrame) -> DataFrame:
-    """Hash the description's words and the order of magnitude of each distance."""
-    words = r"regexp_extract_all(lower(coalesce(characteristics, '')), r'[\p{L}\p{N}]+', 0)"
-    magnitudes = [f"concat_ws(':', '{name}', floor(2 * log2(greatest({name}, 1))))" for name in DISTANCE_COLUMNS]
-    tokens = spread(galaxies).withColumn("tokens", F.expr(f"concat({words}, array({', '.join(magnitudes)}))"))
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True).transform(tokens)
+def _tokens(galaxies: DataFrame, kept: str) -> DataFrame:
+    """List the description's different words and the order of magnitude of each distance."""
+    words = r"array_distinct(regexp_extract_all(lower(coalesce(characteristics, '')), r'[\p{L}\p{N}]+', 0))"
+    magnitudes = [f"concat('{name}:', nvl(floor(2 * log2({name})), -1))" for name in DISTANCE_COLUMNS]
+    tokens = f"concat({words}, array('{ANY_TOKEN}', {', '.join(magnitudes)}))"
+    return spread(galaxies).selectExpr(kept, f"explode({tokens}) AS token")
 
 
-def _commonest_types(training: DataFrame) -> list[str]:
-    by_size = training.groupBy("type_of_galaxy").count().orderBy(F.desc("count"), "type_of_galaxy")
-    return [kind for kind, _ in by_size.take(MAX_TYPES)]
+def _fit(training: DataFrame) -> DataFrame:
+    """Return the log ``prior`` of a ``kind`` and the log ``lift`` that a ``token`` gives it.
 
+    Both are whole millionths, so that their sums, and with them ties, do not depend on the order of rows.
+    """
+    counts = materialize(_tokens(training, "type_of_galaxy AS kind").groupBy("token", "kind").count())
+    kinds = counts.where(F.col("token") == ANY_TOKEN)
+    total, commonest = kinds.selectExpr("sum(count)", "min(struct(-count, kind)).kind").first()
+    shares = kinds.select("kind", (F.col("count") / F.lit(total)).alias("share"))
+    uses = counts.groupBy("token").agg(F.sum("count").alias("uses"))
+    pairs = lookup(lookup(counts, shares, "kind", salt_by="token"), uses, "token", salt_by="kind")
 
-def _fit(training: DataFrame, labels: list[str]) -> PipelineModel:
-    types = StringIndexerModel.from_labels(labels, "type_of_galaxy", "label", handleInvalid="skip")
-    classifier = NaiveBayes(smoothing=SMOOTHING).fit(types.transform(_with_features(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
-    return PipelineModel([classifier, names])
+    surplus = F.expr("(count - uses * share) / sqrt(uses * share)")
+    large_share = F.col("count") >= TELLING_SHARE * F.col("uses")
+    telling = (F.col("token") != ANY_TOKEN) & (large_share & (surplus > 0) | (surplus >= TELLING_DEVIATIONS))
+    by_default = (F.col("token") == ANY_TOKEN) & (F.col("kind") == F.lit(commonest))
+    return pairs.where(telling | by_default).selectExpr(
+        "token",
+        "kind",
+        "bigint(1e6 * ln(share)) AS prior",
+        f"bigint(1e6 * ln((count / share + {SMOOTHING}) / (uses + {SMOOTHING}))) AS lift",
+    )
 
 
-def predict_types(galaxies: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add a trained model's ``predicted_type``."""
-    return model.transform(_with_features(galaxies)).select(*galaxies.columns, "predicted_type")
+def predict_types(galaxies: DataFrame, model: DataFrame) -> DataFrame:
+    """Add a trained model's ``predicted_type``; a tie goes to the first type by name."""
+    votes = lookup(_tokens(galaxies, "name"), model, "token", salt_by="name")
+    scores = votes.groupBy("name", "kind").agg(F.expr("max(prior) + sum(lift) AS score"))
+    best = scores.groupBy("name").agg(F.expr("min(struct(-score, kind)).kind AS predicted_type"))
+    return galaxies.join(best, "name", "left").select(*galaxies.columns, "predicted_type")
 
 
-def load_type_model(spark: SparkSession, model_path: str) -> PipelineModel:
-    return PipelineModel.load((Folder(spark, model_path).current_version() / "model").path)
+def load_type_model(spark: SparkSession, model_path: str) -> DataFrame:
+    return spark.read.parquet((Folder(spark, model_path).current_version() / "model").path)
 
 
 def learn_types(galaxies: DataFrame, model_path: str) -> TypePrediction:
     """Train on three quarters of the typed rows, test on the rest, and publish the model with its accuracy."""
-    rows = galaxies.withColumn("role", F.expr(ROLE))
-    training, shown = rows.where("role = 'train'"), ["name", "role", "type_of_galaxy", "predicted_type"]
-    labels = _commonest_types(training)
-    if not labels:
-        return TypePrediction(rows.withColumn("predicted_type", F.expr("NULL::string")).select(*shown), None)
-
-    model = _fit(training, labels)
-    tested = predict_types(rows.where("role = 'test'"), model)
-    test_rows, accuracy = tested.selectExpr("count(*)", "avg(int(predicted_type = type_of_galaxy))").first()
-    with Folder(galaxies.sparkSession, model_path).new_version() as version:
-        model.save((version / "model").path)
+    spark, rows = galaxies.sparkSession, galaxies.withColumn("role", F.expr(ROLE))
+    with Folder(spark, model_path).new_version() as version:
+        _fit(rows.where("role = 'train'")).write.parquet((version / "model").path)
+        predicted = predict_types(rows, spark.read.parquet((version / "model").path))
+        predictions = materialize(predicted.select("name", "role", "type_of_galaxy", "predicted_type"))
+        tested = predictions.where("role = 'test'")
+        test_rows, accuracy = tested.selectExpr("count(*)", "avg(int(predicted_type <=> type_of_galaxy))").first()
         version.write_json("accuracy.json", {"test_rows": test_rows, "test_accuracy": accuracy})
     logger.info("galaxy type model: accuracy %s on %d test rows", accuracy, test_rows)
-    return TypePrediction(predict_types(rows, model).select(*shown), accuracy)
+    return TypePrediction(predictions, accuracy)

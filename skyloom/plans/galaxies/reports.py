@@ -16,8 +16,8 @@ REPORT_SCHEMA = f"report_row bigint, {SCHEMAS['galaxy_catalog']}"
 DEFAULT_PERCENTS = (10, 25, 50, 75, 90, 99)
 # 2 ** 15 registers give a standard error of about 0.6%.
 SKETCH_PRECISION = 15
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# A quantile sketch of this size keeps 64-bit values as they are, and misses a rank by about 0.1% at most.
+QUANTILE_SKETCH_SIZE = 4000
 
 
 def export_report(galaxies: DataFrame, folder: str) -> None:
@@ -68,7 +68,8 @@ def name_growth(extracts: DataFrame) -> DataFrame:
 def distance_quantiles(extracts: DataFrame, percents: Sequence[int] = DEFAULT_PERCENTS) -> DataFrame:
     """Estimate, per type, the distance at or below which each given percentage of the records lies."""
     records = extracts.where(F.isnotnull(DISTANCE)).select("record_id", "type_of_galaxy", DISTANCE).distinct()
-    quantiles = F.percentile_approx(DISTANCE, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    ranks = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(DISTANCE, QUANTILE_SKETCH_SIZE), ranks)
     types = records.groupBy("type_of_galaxy").agg(F.count("*").alias("records"), quantiles.alias("distances"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "distances")).alias("pct", "distance")
     return types.select("*", by_percent).select("type_of_galaxy", "pct", "records", "distance")

@@ -8,7 +8,7 @@ from skyloom.plans.galaxies.rules import DEFAULT_TABLE, DISTANCE, qualifying
 from skyloom.sources.datasets import read_dataset
 from skyloom.sources.tables import Table
 from tests.comparison import run_sql
-from tests.helpers import assert_rows, extract, frame, hour, plan_of, rows, stop_before_publishing
+from tests.helpers import assert_rows, extract, frame, hour, plan_of, rows, stop_before_publishing, write_datasets
 
 RECORDS = [
     extract(2, "twice", 20),
@@ -203,3 +203,17 @@ def test_the_saved_type_model_beats_the_commonest_type_on_held_out_rows(spark, m
 def test_type_prediction_with_one_type_or_none(spark, tmp_path, kind):
     galaxies = frame(spark, "galaxy_catalog", [(f"g{number}", None, None, kind, None) for number in range(9)])
     assert set(rows(classification.learn_types(galaxies, tmp_path).predictions, "predicted_type")) == {(kind,)}
+
+
+def test_every_one_of_two_thousand_types_is_learned(spark, tmp_path):
+    kinds = [number % 2000 for number in range(24_000)]
+    data = [(f"g{place}", place, None, f"type {kind}", f"a dim{kind} glow{kind}") for place, kind in enumerate(kinds)]
+    predicted = queries.galaxy_type_prediction(spark, write_datasets(spark, tmp_path, galaxy_catalog=data))
+    assert rows(predicted, "count(predicted_type)", "count(DISTINCT predicted_type)") == [(24_000, 2000)]
+    assert predicted.where("role = 'test' AND predicted_type <> type_of_galaxy").isEmpty()
+
+
+def test_quantiles_keep_values_that_a_double_cannot_hold(spark):
+    records = [extract(1, "far", 2**53 + 1), extract(2, "odd", -(2**63) + 1, kind=None)]
+    found = reports.distance_quantiles(extracts(spark, records))
+    assert set(rows(found, "type_of_galaxy", "distance")) == {("Wisp", 2**53 + 1), (None, -(2**63) + 1)}
