@@ -26,13 +26,18 @@ from pyspark.sql.types import (
 from skyloom.functions.expressions import ColumnOrName, as_column, using
 
 INTEGER_LITERAL = r"\A-?(0|[1-9][0-9]*)\z"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 # Where a parsed document holds its object.
 _OBJECT = "$[0]"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let a repeated key keep its last value; by default Spark rejects such a document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Let a repeated key keep its last value, unless the session says itself whether to reject such a document.
+
+    Spark reads the setting when a result is computed, so it cannot be taken back before.
+    """
+    if spark.conf.get(REPEATED_KEYS, None) is None:
+        spark.conf.set(REPEATED_KEYS, "true")
 
 
 def json_object(text: ColumnOrName) -> Column:

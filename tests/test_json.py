@@ -112,3 +112,16 @@ def test_people_are_read_as_python_reads_them(spark, people, escaped):
     expected = [(number, text_of(one, "name"), text_of(one, "craft")) for number, one in enumerate(people, start=1)]
     found = listed_people(frame(spark, "roster_responses", [response(1, text)]))
     assert_rows(found, expected, "person_no", "name", "craft")
+
+
+def test_the_limits_of_sparks_parser_make_valid_json_malformed(spark):
+    beyond = ['"' + "k" * 50_001 + '": 1', '"k": ' + "1" * 1100, '"k": ' + "[" * 1100 + "]" * 1100]
+    within = ['"' + "k" * 50_000 + '": 1', '"k": ' + "1" * 300, '"k": ' + "[" * 900 + "]" * 900]
+    bodies = ['{"number": 0, "people": [], ' + extra + "}" for extra in beyond + within]
+    outcomes = payload_outcomes(frame(spark, "roster_responses", [response(*pair) for pair in enumerate(bodies)]))
+    assert_rows(outcomes, enumerate(["malformed"] * 3 + ["ok"] * 3), "response_id", "outcome")
+
+
+def test_half_of_a_surrogate_pair_reads_as_a_question_mark(spark):
+    listed = '{"number": 1, "people": [{"name": "\\ud800", "craft": "\\ud801"}]}'
+    assert_rows(listed_people(frame(spark, "roster_responses", [response(1, listed)])), [("?", "?")], "name", "craft")
