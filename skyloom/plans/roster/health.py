@@ -11,6 +11,7 @@ from skyloom.parameters import require_count
 from skyloom.plans.roster.payloads import COUNT_SCHEMA, POLL_ORDER, with_payloads
 
 PAUSE_AFTER_FAILURES = 5
+PAUSE_HOURS = 72
 
 
 def endpoint_health(endpoints: DataFrame, responses: DataFrame) -> DataFrame:
@@ -45,8 +46,18 @@ def failure_streaks(responses: DataFrame, min_failures: int = PAUSE_AFTER_FAILUR
 
 
 def endpoints_to_poll(
-    endpoints: DataFrame, responses: DataFrame, min_failures: int = PAUSE_AFTER_FAILURES
+    endpoints: DataFrame,
+    responses: DataFrame,
+    min_failures: int = PAUSE_AFTER_FAILURES,
+    pause_hours: int = PAUSE_HOURS,
+    now: str | None = None,
 ) -> DataFrame:
-    """Leave out the endpoints that are paused because their last ``min_failures`` or more polls all failed."""
-    paused = failure_streaks(responses, min_failures).where("NOT recovered")
+    """Leave out the endpoints that are paused because their last ``min_failures`` or more polls all failed.
+
+    A paused endpoint is tried again ``pause_hours`` after its last poll. ``now`` defaults to the latest poll of all.
+    """
+    require_count(pause_hours, "pause_hours", minimum=1)
+    moment = F.lit(now).cast("timestamp_ntz") if now else responses.agg(F.max("fetched_at")).scalar()
+    resting = F.col("ended_at") + F.make_dt_interval(hours=F.lit(pause_hours)) > moment
+    paused = failure_streaks(responses, min_failures).where(~F.col("recovered") & resting)
     return endpoints.join(paused, "endpoint_id", "left_anti")

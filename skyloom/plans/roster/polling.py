@@ -16,7 +16,9 @@ from skyloom.sources.tables import Table
 REPLIES_TABLE = "poll_replies"
 LINES_TABLE = "poll_lines"
 POLLED_ROSTER_TABLE = "poll_roster"
+POLLS_PER_COMPACTION = 30
 POLL_KEY = ["poll_id", "endpoint_id"]
+LANDED_SCHEMA = f"poll_id string, endpoint_id bigint, fetched_at timestamp, url string, {REPLY_SCHEMA}"
 ROSTER_SCHEMA = (
     "endpoint_id bigint, response_id bigint, fetched_at timestamp_ntz, declared_count bigint, "
     "people array<struct<name: string, craft: string>>"
@@ -26,13 +28,14 @@ ROSTER_SCHEMA = (
 def land_replies(endpoints: DataFrame, location: str, poll_id: str, client: Client = HTTP_CLIENT) -> DataFrame:
     """Fetch the endpoints that this poll has no reply for yet, and return all its replies from the table."""
     table = Table(endpoints.sparkSession, location, REPLIES_TABLE)
-    table.create_if_absent(f"poll_id string, endpoint_id bigint, url string, {REPLY_SCHEMA}", POLL_KEY)
+    table.create_if_absent(LANDED_SCHEMA, POLL_KEY)
     of_this_poll = F.col("poll_id") == poll_id
     pending = endpoints.select("endpoint_id", "url", *client.argument_cols)
     if table.last_commit:
         pending = new_keys(pending, table.read().where(of_this_poll), ["endpoint_id"])
     replies = http_json_source(pending, "url", client)
-    return table.append(replies.withColumn("poll_id", F.lit(poll_id))).read().where(of_this_poll)
+    stamped = replies.withColumns({"poll_id": F.lit(poll_id), "fetched_at": F.current_timestamp()})
+    return table.append(stamped).read().where(of_this_poll)
 
 
 def poll_roster(
@@ -46,17 +49,19 @@ def poll_roster(
     """Fetch every endpoint, publish the roster and return the report's lines.
 
     A failed fetch gets the fallback. Everything derives from the landed replies, so running the
-    same ``poll_id`` again asks only the endpoints that have none.
+    same ``poll_id`` again asks only the endpoints that have none. The roster keeps each endpoint's latest
+    reply: retrying an old poll takes nothing back, and a poll of some endpoints leaves the others.
     """
     spark = endpoints.sparkSession
     replies = land_replies(endpoints, location, poll_id, client)
-    parsed = parse_for_report(replies, POLL_KEY, fallback)
+    parsed = parse_for_report(replies, [*POLL_KEY, "fetched_at"], fallback)
     lines = write_lines(parsed, POLL_KEY, Table(spark, location, LINES_TABLE), greeting)
 
     roster = parsed.selectExpr(
-        *POLL_KEY, "used_fallback", "payload.number AS declared_count", f"{NAMED_PEOPLE} AS people"
+        *POLL_KEY, "fetched_at", "used_fallback", "payload.number AS declared_count", f"{NAMED_PEOPLE} AS people"
     )
-    Table(spark, location, POLLED_ROSTER_TABLE).replace(roster, ["endpoint_id"]).signal_update()
+    published = Table(spark, location, POLLED_ROSTER_TABLE).create_if_absent(roster.schema, ["endpoint_id"])
+    upsert_newer(roster, published, ["fetched_at", "poll_id"]).compact(POLLS_PER_COMPACTION).signal_update()
     return lines.read().where(F.col("poll_id") == poll_id).drop("poll_id")
 
 

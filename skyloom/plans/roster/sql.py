@@ -132,4 +132,6 @@ UNPAUSED_ENDPOINTS = f"""
         FROM payloads
         QUALIFY row_number() OVER (PARTITION BY endpoint_id ORDER BY fetched_at DESC, response_id DESC) <= 5)
     FROM roster_endpoints
-    WHERE endpoint_id NOT IN (SELECT endpoint_id FROM recent WHERE used_fallback GROUP BY ALL HAVING count(*) = 5)"""
+    WHERE endpoint_id NOT IN (
+        SELECT endpoint_id FROM recent WHERE used_fallback GROUP BY ALL
+        HAVING count(*) = 5 AND max(fetched_at) + INTERVAL 72 HOURS > (SELECT max(fetched_at) FROM roster_responses))"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,7 +21,10 @@ from skyloom.session import shuffle_width
 DEFAULT_TIMEOUT = 10.0
 FIRST_ERROR_STATUS = 400
 REPLY_SCHEMA = "status_code int, body string, error string, error_detail string"
-REPLIES_PER_BATCH = 1024
+# A task hands on its replies once their bodies have this many characters.
+BATCH_CHARACTERS = 16 << 20
+# Requests are queued this many times deeper than they run, so that one slow reply seldom idles the others.
+QUEUE_DEPTH = 4
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -97,16 +101,28 @@ def http_json_source(addresses: DataFrame, url_col: str = "url", client: Client
     reply_schema = StructType.fromDDL(REPLY_SCHEMA)
     reply_type = to_arrow_type(reply_schema)
 
-    def fetch_batch(batch: pa.RecordBatch, pool: ThreadPoolExecutor) -> pa.RecordBatch:
-        rows = batch.select([url_col, *client.argument_cols]).to_pylist()
-        replies = pa.array(list(pool.map(lambda row: client.fetch(row.pop(url_col), row), rows)), reply_type)
-        return pa.record_batch([*batch.select(kept.names).columns, *replies.flatten()], kept.names + reply_schema.names)
+    def replies_to(batch: pa.RecordBatch, pool: ThreadPoolExecutor) -> Iterator[dict]:
+        queued: deque[Future] = deque()
+        for row in batch.select([url_col, *client.argument_cols]).to_pylist():
+            queued.append(pool.submit(client.fetch, row.pop(url_col), row))
+            if len(queued) >= QUEUE_DEPTH * client.requests_per_task:
+                yield queued.popleft().result()
+        yield from (request.result() for request in queued)
+
+    def fetch_batch(batch: pa.RecordBatch, pool: ThreadPoolExecutor) -> Iterator[pa.RecordBatch]:
+        replies, characters = [], 0
+        for done, reply in enumerate(replies_to(batch, pool), start=1):
+            replies.append(reply)
+            characters += len(reply.get("body") or "")
+            if characters >= BATCH_CHARACTERS or done == len(batch):
+                asked, answers = batch.select(kept.names)[done - len(replies) : done], pa.array(replies, reply_type)
+                yield pa.record_batch([*asked.columns, *answers.flatten()], kept.names + reply_schema.names)
+                replies, characters = [], 0
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(client.requests_per_task) as pool:
             for batch in batches:
-                for start in range(0, len(batch), REPLIES_PER_BATCH):
-                    yield fetch_batch(batch.slice(start, REPLIES_PER_BATCH), pool)
+                yield from fetch_batch(batch, pool)
 
     # Waiting, not data volume, sets the cost here. Hashing whole rows also spreads a repeated address.
     spread_out = addresses.repartition(shuffle_width(addresses.sparkSession), *kept.names)

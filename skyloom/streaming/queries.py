@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from skyloom.plans.galaxies.load import load_records
 from skyloom.plans.galaxies.queries import catalog_copy, with_origin
+from skyloom.plans.roster.polling import merge_roster
 from skyloom.sources.datasets import read_dataset, split_at, stream_dataset
 from skyloom.sources.scratch import scratch_path
 from skyloom.sources.tables import Table
 from skyloom.streaming import galaxies, roster, search
 from skyloom.streaming.runner import table_updates
 
+THIRD_LOAD_FROM = "2024-07-17"
+
 
 def _new_target(spark: SparkSession, name: str) -> tuple[Table, str]:
     """Return a table that does not exist yet, and a checkpoint folder for the stream that fills it."""
@@ -82,6 +85,24 @@ def search_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def roster_table_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the roster in three loads and a retry of the first, and return what its consumer got after each."""
+    received, checkpoint = _new_target(spark, "received_rosters")
+    published = Table(spark, received.location, "roster")
+    first, rest = split_at(read_dataset(spark, data_dir, "roster_responses"), "landed_at")
+
+    def consume(delivery: int) -> None:
+        def numbered(updates: DataFrame) -> DataFrame:
+            return updates.select(F.lit(delivery).alias("delivery"), "*").drop("fetched_at")
+
+        roster.follow_roster(published, received, checkpoint, transform=numbered).awaitTermination()
+
+    for delivery, responses in enumerate([first, *split_at(rest, "landed_at", THIRD_LOAD_FROM), first], start=1):
+        merge_roster(responses, published)
+        consume(delivery)
+    return received.read()
+
+
 def roster_stream_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each person's first and last sighting on each craft from the streamed responses."""
     table, checkpoint = _new_target(spark, "sightings")

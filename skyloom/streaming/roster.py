@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,12 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyloom.operators.keys import dedupe_by_key, upsert_newer
 from skyloom.parameters import require_count
-from skyloom.plans.roster.payloads import COUNT_SCHEMA, DEFAULT_FALLBACK, POLL_ORDER, snapshots, with_fallback
+from skyloom.plans.roster.payloads import (
+    COUNT_SCHEMA,
+    DEFAULT_FALLBACK,
+    POLL_ORDER,
+    set_of_people,
+    snapshots,
+    with_fallback,
+)
 from skyloom.plans.roster.report import declared_count_line
 from skyloom.sources.http import FIRST_ERROR_STATUS
 from skyloom.sources.scratch import materialize
 from skyloom.sources.tables import Table
-from skyloom.streaming.runner import COMPACT_EVERY, drop_redeliveries, keep_current, start_stream
+from skyloom.streaming.runner import COMPACT_EVERY, drop_redeliveries, follow_table, keep_current, start_stream
 
 HEAD_COUNT_SCHEMA = (
     "endpoint_id bigint, response_id bigint, fetched_at timestamp_ntz, used_fallback boolean, "
@@ -61,6 +68,40 @@ def track_head_counts(
     return start_stream(needed, checkpoint, update, interval)
 
 
+def follow_roster(
+    roster: Table,
+    downstream: Table,
+    checkpoint: str,
+    order: Sequence[str] = POLL_ORDER,
+    transform: Callable[[DataFrame], DataFrame] = lambda updates: updates,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Pass each update of a published roster downstream once, with counts of its people, arrivals and departures.
+
+    The counts compare with the endpoint's previous update by ``order``, which is kept in a companion table.
+    """
+    delivered = downstream.companion("last_delivered").create_if_absent(roster.schema, ["endpoint_id"])
+
+    def counted(updates: DataFrame) -> DataFrame:
+        earlier = delivered.read().join(updates, "endpoint_id", "left_semi").withColumn("_is_new", F.lit(False))
+        history = earlier.unionByName(updates.withColumn("_is_new", F.lit(True)))
+        steps = history.withColumn("before", F.lag("people").over(Window.partitionBy("endpoint_id").orderBy(*order)))
+        counts = steps.where("_is_new").selectExpr(
+            *updates.drop("people").columns,
+            "bigint(size(people)) AS people",
+            f"bigint(size(nvl({set_of_people('array_except', 'people', 'before')}, people))) AS arrived",
+            f"bigint(zeroifnull(array_size({set_of_people('array_except', 'before', 'people')}))) AS departed",
+        )
+        return transform(counts)
+
+    def deliver(updates: DataFrame, label: str) -> None:
+        downstream.append(counted(updates), label)
+        upsert_newer(updates, delivered, order).compact(COMPACT_EVERY)
+
+    downstream.create_if_absent(counted(roster.read()).schema)
+    return follow_table(roster, checkpoint, deliver, interval)
+
+
 def _merge_spans(spans: DataFrame, gap: str) -> DataFrame:
     """Join an endpoint's spans of failures that overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("endpoint_id").orderBy("started_at", "ended_at")

@@ -30,6 +30,26 @@ REQUEST_REPLIES = f"""
            text AS best_match, distance
     FROM ({REQUEST_VERDICTS}) LEFT JOIN (FROM ({REQUEST_MATCHES}) WHERE match_rank = 1) USING (request_id)"""
 
+DELIVERED_ROSTERS = f"""
+    WITH {parsed()},
+    loaded AS (
+        SELECT snapshots.*, declared_count,
+               CASE WHEN landed_at < '2024-07-16' THEN 1 WHEN landed_at < '2024-07-17' THEN 2 ELSE 3 END AS delivery
+        FROM snapshots JOIN payloads USING (response_id)),
+    published AS (
+        FROM loaded QUALIFY snapshot_no = max(snapshot_no) OVER (PARTITION BY endpoint_id ORDER BY delivery)),
+    steps AS (SELECT *, lag(response_id) OVER (PARTITION BY endpoint_id ORDER BY delivery) AS before FROM published),
+    counts AS (
+        SELECT *,
+               (SELECT count(*) FROM listed WHERE listed.response_id = steps.response_id) AS people,
+               (SELECT count(*) FROM listed WHERE listed.response_id = before) AS people_before,
+               (SELECT count(*) FROM listed AS later JOIN listed AS earlier USING (name, craft)
+                WHERE later.response_id = steps.response_id AND earlier.response_id = before) AS stayed
+        FROM steps)
+    SELECT delivery, endpoint_id, response_id, declared_count, people,
+           people - stayed AS arrived, people_before - stayed AS departed
+    FROM counts"""
+
 SIGHTINGS = f"""
     WITH {parsed()}
     SELECT name, craft, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(*) AS snapshots

@@ -76,6 +76,7 @@ STATED = [
     (streams.corpus_stream_embed, stream_sql.DISTINCT_TEXT_VECTORS),
     (streams.vector_stream_nearest, search_sql.NEAREST_VECTORS),
     (streams.search_request_stream, stream_sql.REQUEST_REPLIES),
+    (streams.roster_table_updates, stream_sql.DELIVERED_ROSTERS),
     (streams.roster_stream_sightings, stream_sql.SIGHTINGS),
     (streams.roster_stream_head_count, stream_sql.HEAD_COUNTS),
     (streams.roster_stream_outages, stream_sql.INCIDENTS),

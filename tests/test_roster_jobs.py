@@ -10,11 +10,13 @@ import pytest
 
 from skyloom.operators.keys import quarantine_of
 from skyloom.operators.records import explode_records
-from skyloom.plans.roster import history, polling, queries, report, sql
+from skyloom.plans.roster import health, history, polling, queries, report, sql
+from skyloom.sources import http
 from skyloom.sources.http import Client, http_get, http_json_source
 from skyloom.sources.tables import Table
+from skyloom.streaming.roster import follow_roster
 from tests.comparison import assert_matches_sql
-from tests.helpers import assert_rows, body, frame, response, rows, stop_before_publishing
+from tests.helpers import assert_rows, body, frame, hour, response, rows, stop_before_publishing
 
 
 def responses(spark, *data):
@@ -95,6 +97,43 @@ def test_a_restarted_poll_reuses_the_landed_replies(spark, tmp_path):
     assert roster.signals().count() == 2
 
 
+def test_retried_and_partial_polls_take_nothing_back_and_one_consumer_follows_them(spark, tmp_path):
+    roster, received = (Table(spark, tmp_path, name) for name in (polling.POLLED_ROSTER_TABLE, "received"))
+
+    def poll(poll_id, endpoint_ids, *names):
+        answer = body(*((name, "Kite") for name in names))
+        urls = frame(spark, "roster_endpoints", [(number, "http://a.example") for number in endpoint_ids])
+        polling.poll_roster(urls, tmp_path, poll_id, Client(lambda url, timeout: (200, answer)))
+
+    def consume():
+        follow_roster(roster, received, tmp_path / "checkpoint", order=["fetched_at"]).awaitTermination()
+
+    poll("mon", [1, 2], "Ada")
+    consume()
+    poll("tue", [1, 2], "Bo", "Cy")
+    poll("mon", [1, 2], "Ada")
+    roster.compact()
+    poll("wed", [2], "Bo")
+    consume()
+    assert_rows(roster.read(), [(1, "tue", ["Bo", "Cy"]), (2, "wed", ["Bo"])], "endpoint_id", "poll_id", "people.name")
+    updates = [(1, "mon", 1, 0), (2, "mon", 1, 0), (1, "tue", 2, 1), (2, "tue", 2, 1), (2, "wed", 0, 1)]
+    assert_rows(received.read(), updates, "endpoint_id", "poll_id", "arrived", "departed")
+
+
+def test_replies_stay_with_their_addresses_when_large_bodies_cut_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(http, "BATCH_CHARACTERS", 50)
+    addresses = spark.range(500).selectExpr("concat('http://a.example/', id) AS url")
+    fetched = http_json_source(addresses, client=Client(lambda url, timeout: (200, url)))
+    assert rows(fetched, "count(DISTINCT url)", "count_if(body = url)") == [(500, 500)]
+
+
+def test_a_paused_endpoint_is_tried_again_later(spark):
+    endpoints = frame(spark, "roster_endpoints", [(1, "http://a.example")])
+    failures = responses(spark, *(response(number, None, status=503) for number in range(5)))
+    assert health.endpoints_to_poll(endpoints, failures, now=str(hour(75))).isEmpty()
+    assert health.endpoints_to_poll(endpoints, failures, now=str(hour(76))).count() == 1
+
+
 def test_the_report_sets_incomplete_people_aside_and_a_rerun_adds_nothing(spark, tmp_path):
     mixed = '{"number": "3", "people": [{"name": "Ada"}, null, {"name": "Bo", "craft": "Kite"}, "Cy"]}'
     landed = responses(spark, response(1, mixed), response(1, mixed), response(2, body()))
