@@ -1,59 +1,130 @@
-"""K-means over a whole table, with one matrix product per Arrow batch."""
+"""Two-level k-means over a whole table, with one matrix product per Arrow batch and shelf.
+
+Neighbouring cells are grouped into *shelves*, about the square root of their number. In training,
+a vector meets the shelves' centres and then only the cells of its own shelf.
+"""
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyloom.operators.distribution import collect_some
-from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, nearest_centre, sum_rows
-from skyloom.operators.vectors import collect_sums
+from skyloom.operators.matrices import as_matrix, as_packed, in_blocks, nearest_centre, squared_norms, sum_rows
+from skyloom.operators.vectors import map_vectors, merge_sums
 
-# Centres are broadcast. This many take 384 MiB and are the square root of 100 TB of vectors.
-MAX_CENTRES = 1 << 18
+# Centres are broadcast. The square root of 100 TB of vectors takes 384 MiB.
+MAX_CENTRE_BYTES = 1 << 30
 DEFAULT_PASSES = 3
+SHELF_PASSES = 8
+TRAINING_BLOCK_ROWS = 4096
+# Lower bounds on distances are reduced by this share of the lengths involved, which covers their rounding.
+BOUND_SLACK = 1e-6
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Centres in shelf order: shelf ``s`` has the cells from ``bounds[s]`` on, all within ``radii[s]`` of its hub."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    hubs: np.ndarray
+    radii: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def on_shelves(cls, centres: np.ndarray, sizes: np.ndarray, shelves: np.ndarray) -> Cells:
+        """Arrange cells by the shelves they are given."""
+        order = np.argsort(shelves, kind="stable")
+        _, shelves, counts = np.unique(shelves[order], return_inverse=True, return_counts=True)
+        centres, bounds = centres[order], np.append(0, counts.cumsum())
+        hubs = (np.add.reduceat(centres, bounds[:-1], dtype=np.float64) / counts[:, None]).astype(np.float32)
+        shelved = zip(np.split(centres, bounds[1:-1]), hubs.astype(np.float64))
+        radii = np.array([math.sqrt(squared_norms(own - hub).max()) for own, hub in shelved])
+        return cls(centres, sizes[order], hubs, radii, bounds)
+
+    @classmethod
+    def grouped(cls, centres: np.ndarray, sizes: np.ndarray) -> Cells:
+        """Put neighbouring cells on one shelf, by k-means over their centres."""
+        count = math.ceil(math.sqrt(len(centres)))
+        hubs = centres[np.linspace(0, len(centres) - 1, count).astype(int)]
+        for _ in range(SHELF_PASSES):
+            cells = cls.on_shelves(centres, sizes, nearest_centre(centres, hubs)[0])
+            hubs = cells.hubs
+        return cells
+
+    @property
+    def shelves(self) -> np.ndarray:
+        """Each cell's shelf."""
+        return np.repeat(np.arange(len(self.hubs), dtype=np.int32), np.diff(self.bounds))
 
+    def _search(self, matrix: np.ndarray, wanted: np.ndarray, cells: np.ndarray, distances: np.ndarray) -> None:
+        """Improve each vector's cell and distance, in place, from the shelves marked in its row of ``wanted``."""
+        for shelf in np.flatnonzero(wanted.any(axis=0)):
+            rows, first = np.flatnonzero(wanted[:, shelf]), self.bounds[shelf]
+            found, measured = nearest_centre(matrix[rows], self.centres[first : self.bounds[shelf + 1]])
+            better = (measured < distances[rows]) | (measured == distances[rows]) & (first + found < cells[rows])
+            cells[rows[better]], distances[rows[better]] = first + found[better], measured[better]
 
-def _move_centres(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the mean and the number of the vectors nearest to each centre; a task sends on one sum per centre."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    k, dim = centres.shape
+    def nearest(self, matrix: np.ndarray, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Return each vector's nearest cell on its nearest shelf, and the distance to it.
+
+        With ``exact``, every other shelf is searched too unless the triangle inequality rules it out.
+        """
+        cells, distances = np.zeros(len(matrix), np.int64), np.full(len(matrix), np.inf)
+        own = nearest_centre(matrix, self.hubs)[0][:, None] == np.arange(len(self.hubs))
+        self._search(matrix, own, cells, distances)
+        if exact:
+            squares = squared_norms(matrix)[:, None] + squared_norms(self.hubs)
+            to_hubs = np.sqrt(np.maximum(squares - 2 * matrix.astype(np.float64) @ self.hubs.T, 0))
+            least = to_hubs - self.radii - BOUND_SLACK * np.sqrt(squares)
+            self._search(matrix, ~own & (least <= distances[:, None]), cells, distances)
+        return cells, distances
+
+
+def _move_centres(vectors: DataFrame, cells: Cells) -> Cells:
+    """Move each centre to the mean of its vectors; a task sends on one sum per centre."""
+    shared = vectors.sparkSession.sparkContext.broadcast(vars(cells))
 
     def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
-        for batch in in_blocks(batches):
+        totals, known = defaultdict(float), Cells(**shared.value)
+        for batch in in_blocks(batches, TRAINING_BLOCK_ROWS):
             matrix = as_matrix(batch["vec"])
-            nearest, _ = nearest_centre(matrix, shared.value)
+            nearest, _ = known.nearest(matrix, exact=False)
             for cell, total in zip(*sum_rows(nearest, np.column_stack([matrix, np.ones(len(matrix))]))):
                 totals[cell] += total
         if totals:
             yield pa.record_batch({"key": list(totals), "vec": as_packed(np.array(list(totals.values())))})
 
-    totals = collect_sums(vectors.mapInArrow(sum_cells, "key bigint, vec binary"), k, dim + 1)
-    shared.unpersist()
-    sums, counts = totals[:, :dim], totals[:, dim:]
-    return np.where(counts > 0, sums / np.maximum(counts, 1), centres).astype(np.float32), counts.ravel()
+    def to_means(totals: np.ndarray) -> list:
+        return [totals[:, -1].astype(np.int64), as_packed((totals[:, :-1] / totals[:, -1:]).astype(np.float32))]
 
-
-def cell_table(centres: np.ndarray, sizes: np.ndarray) -> pa.Table:
-    cell_ids = np.arange(len(centres), dtype=np.int32)
-    return pa.table({"cell_id": cell_ids, "centre": as_lists(centres), "rows": sizes.astype(np.int64)})
+    sums = merge_sums(vectors.mapInArrow(sum_cells, "key bigint, vec binary"))
+    moved = map_vectors(sums, to_means, "size bigint, centre binary", packed_type=np.float64).toArrow()
+    shared.unpersist()
+    centres, sizes, used = cells.centres.copy(), np.zeros_like(cells.sizes), moved["key"].to_numpy()
+    if len(moved):
+        centres[used], sizes[used] = as_matrix(moved["centre"]), moved["size"].to_numpy()
+    return Cells.grouped(centres, sizes)
 
 
 def learn_cells(
-    vectors: DataFrame, rows: int, k: int, seed: int = 42, passes: int = DEFAULT_PASSES, training_share: float = 1.0
-) -> pa.Table:
-    """Learn at most ``k`` cells from the ``rows`` packed vectors of a non-empty table, best a cached one.
-
-    Each has a ``cell_id``, a ``centre`` and the number of ``rows`` it had in the last pass.
-    """
+    vectors: DataFrame, rows: int, k: int, dim: int, seed: int, passes: int, training_share: float
+) -> Cells:
+    """Learn ``k`` cells from the ``rows`` packed vectors of a stored table, or one for each if fewer are different."""
+    if 4 * dim * min(k, rows) > MAX_CENTRE_BYTES:
+        raise ValueError(f"{k} centres are too many to broadcast; ask for fewer, or use the layered index")
+    if not rows:
+        return Cells.grouped(np.zeros((1, dim), np.float32), np.zeros(1, np.int64))
     training = vectors if training_share == 1 else vectors.sample(float(training_share), seed)
-    centres = as_matrix(collect_some(vectors.select("vec"), "vec", min(k, MAX_CENTRES), rows, seed)["vec"])
-    sizes = np.zeros(len(centres))
+    seeds = as_matrix(collect_some(vectors.select("vec"), "vec", k, rows, seed)["vec"])
+    cells = Cells.grouped(seeds, np.zeros(len(seeds), np.int64))
     for _ in range(passes):
-        centres, sizes = _move_centres(training.select("vec"), centres)
-    return cell_table(centres, sizes)
+        cells = _move_centres(training.select("vec"), cells)
+    return cells

@@ -1,8 +1,7 @@
 """A persistent inverted-file index (Jégou, Douze and Schmid, 2011).
 
 Each vector is stored in the *cell* of its nearest centre, and a query scores only the cells
-nearest to it. Cells lie in partition folders called *shelves*: one cell each in a large index,
-and several, sorted, where a folder per cell would make tiny files.
+nearest to it. Neighbouring cells share a partition folder called a *shelf*, so a query opens few of them.
 """
 
 from __future__ import annotations
@@ -18,49 +17,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.clustering import DEFAULT_PASSES, cell_table, learn_cells
+from skyloom.operators.clustering import DEFAULT_PASSES, Cells, learn_cells
 from skyloom.operators.distribution import spread
 from skyloom.operators.keys import new_keys
-from skyloom.operators.matrices import as_matrix, as_packed, blocks, nearest_centre, squared_norms
+from skyloom.operators.matrices import as_lists, as_matrix, as_packed, blocks, squared_norms
 from skyloom.operators.nearest import DEFAULT_MATCHES, trial_search
 from skyloom.operators.scanning import MAX_BROADCAST_QUERIES, Search, run_search, shelf_count
 from skyloom.operators.vectors import map_vectors, pack_vectors
 from skyloom.parameters import require_count, require_share
 from skyloom.session import shuffle_width
 from skyloom.sources.folders import Folder
+from skyloom.sources.scratch import materialize, scratch_scope
 from skyloom.sources.tables import Table
 
 MANIFEST_FILE = "_index.json"
 EFFORT_FILE = "_effort.json"
-CENTRE_SCHEMA = "cell_id int, centre array<float>, rows bigint"
+CENTRE_SCHEMA = "cell_id int, centre array<float>, rows bigint, shelf int"
 _SCORES_PER_BLOCK = 1 << 24
 
 
-def _assigned(vectors: DataFrame, key: str, cells: pa.Table, shelves: int) -> DataFrame:
-    """Put each vector in its nearest cell and arrange the rows for writing; a hot cell goes to several tasks."""
-    centres, sizes = as_matrix(cells["centre"]), cells["rows"].to_numpy()
-    width = shuffle_width(vectors.sparkSession)
-    writers = 1 + 2 * sizes * min(width, shelves) // max(1, sizes.sum())
-    shared = vectors.sparkSession.sparkContext.broadcast((cells["cell_id"].to_numpy(), centres, writers))
+def _assigned(vectors: DataFrame, key: str, cells: pa.Table) -> DataFrame:
+    """Put each vector in its nearest cell and arrange the rows for writing; a large shelf goes to several tasks."""
+    shelves, sizes, width = cells["shelf"].to_numpy(), cells["rows"].to_numpy(), shuffle_width(vectors.sparkSession)
+    known = Cells.on_shelves(as_matrix(cells["centre"]), sizes, shelves)
+    shares = np.bincount(shelves, sizes) / max(1, sizes.sum())
+    first_writers = ((shares.cumsum() - shares) * width).astype(np.int32)
+    writers = (shares * width).astype(np.int32) + 1
+    columns = cells["cell_id"].to_numpy(), shelves, first_writers[shelves], writers[shelves]
+    shared = vectors.sparkSession.sparkContext.broadcast((vars(known), columns))
 
     def assign(matrix: np.ndarray) -> list:
-        ids, points, tasks = shared.value
-        nearest, distances = nearest_centre(matrix, points)
-        return [as_packed(matrix.astype(np.float32) + 0), ids[nearest], distances, tasks[nearest]]
+        fields, by_cell = shared.value
+        nearest, distances = Cells(**fields).nearest(matrix)
+        ids, *placement = (column[nearest] for column in by_cell)
+        return [as_packed(matrix.astype(np.float32) + 0), ids, distances, *placement]
 
-    columns = "vec binary, cell_id int, centre_distance double, _writers bigint"
-    rows = map_vectors(vectors, assign, columns, centres.shape[1]).withColumn("shelf", F.col("cell_id") % shelves)
-    writer = (F.col("shelf") + F.pmod(F.hash(key), F.col("_writers"))).cast("int")
-    return rows.repartitionById(width, writer).drop("_writers").sortWithinPartitions("shelf", "cell_id")
+    added = "vec binary, cell_id int, centre_distance double, shelf int, _first_writer int, _writers int"
+    rows = map_vectors(vectors, assign, added, known.centres.shape[1])
+    arranged = rows.repartitionById(width, F.col("_first_writer") + F.pmod(F.hash(key), F.col("_writers")))
+    return arranged.drop("_first_writer", "_writers").sortWithinPartitions("shelf", "cell_id")
 
 
 def _nearest_cells(matrix: np.ndarray, centres: pa.Table, n_probe: int, min_rows: int) -> pa.Array:
     """List each vector's ``n_probe`` nearest cells in order, and further ones until they hold ``min_rows``."""
-    points = as_matrix(centres["centre"]).astype(np.float64)
+    points = as_matrix(centres["centre"])
     halved_norms, width = squared_norms(points) / 2, min(len(points), max(n_probe, min_rows))
     nearest = np.empty((len(matrix), width), np.int64)
     for part in blocks(len(matrix), max(1, _SCORES_PER_BLOCK // len(points))):
-        scores = halved_norms - matrix[part] @ points.T
+        asking = matrix[part].astype(np.float64)
+        scores = halved_norms - np.hstack([asking @ points[some].T for some in blocks(len(points))])
         best = np.argpartition(scores, width - 1)[:, :width]
         nearest[part] = np.take_along_axis(best, np.take_along_axis(scores, best, 1).argsort(), 1)
     sizes = centres["rows"].to_numpy()[nearest]
@@ -82,16 +87,16 @@ class VectorIndex:
         self.spark = spark
         self.folder = version or Folder(spark, path).current_version()
         manifest = self.folder.read_json(MANIFEST_FILE)
-        self.key, self.dim, self.shelves = manifest["key"], manifest["dim"], manifest["shelves"]
+        self.key, self.dim = manifest["key"], manifest["dim"]
         self.table = Table(spark, self.folder.path, "vectors")
 
     def centres(self) -> DataFrame:
-        """Return each cell's centre and the number of rows it had when the index was built."""
+        """Return each cell's centre, its shelf and the number of rows it had when the index was built."""
         return self.spark.read.schema(CENTRE_SCHEMA).parquet((self.folder / "centres").path)
 
     @cached_property
     def _centres(self) -> pa.Table:
-        return self.centres().toArrow().sort_by("cell_id")
+        return self.centres().toArrow().sort_by("cell_id").combine_chunks()
 
     @cached_property
     def _shared_centres(self) -> Broadcast:
@@ -111,13 +116,17 @@ class VectorIndex:
         """Return the indexed rows with ``cell_id``, ``centre_distance`` and a packed ``vec``."""
         return self.table.read(with_commit)
 
+    def _on_shelves_of(self, rows: DataFrame, cell_ids: pa.Array | pa.ChunkedArray) -> DataFrame:
+        shelves = self._centres["shelf"].filter(pc.is_in(self._centres["cell_id"], cell_ids)).unique()
+        return rows.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})")
+
     def read_cell(self, cell_id: int) -> DataFrame:
         """Read one cell without opening any other shelf."""
-        return self.read().where(f"shelf = {cell_id % self.shelves} AND cell_id = {cell_id}")
+        return self._on_shelves_of(self.read(), pa.array([cell_id], pa.int32())).where(F.col("cell_id") == cell_id)
 
     def append(self, df: DataFrame) -> VectorIndex:
         """Add the usable rows whose key is not yet indexed; no centre and no stored row moves."""
-        self.table.append(_assigned(new_keys(df, self.read(), [self.key]), self.key, self._centres, self.shelves))
+        self.table.append(_assigned(new_keys(df, self.read(), [self.key]), self.key, self._centres))
         return self
 
     def route(self, queries: DataFrame, n_probe: int, k: int = DEFAULT_MATCHES) -> DataFrame:
@@ -135,12 +144,13 @@ class VectorIndex:
         """Find each query's ``k`` nearest rows within its up to ``n_probe`` cells, reading only their shelves."""
 
         def probed_shelves(rows: DataFrame, queries: pa.Table) -> DataFrame:
-            shelves = np.unique(pc.list_flatten(queries["cells"]).to_numpy() % self.shelves)
-            return rows.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})")
+            return self._on_shelves_of(rows, pc.list_flatten(queries["cells"]))
 
         # A query's list of cells is broadcast with it and counts against the same number of bytes.
         options.setdefault("max_broadcast", MAX_BROADCAST_QUERIES * self.dim // (self.dim + n_probe))
-        search = Search(query_keys, self.key, k, shelves=self.shelves, dim=self.dim, **options)
+        groups = shelf_count(self.spark, pc.sum(self._centres["rows"]).as_py())
+        run = math.ceil(self.cell_count / groups)
+        search = Search(query_keys, self.key, k, shelves=groups, neighbouring_cells=run, dim=self.dim, **options)
         return run_search(search, routed, self.read().drop("centre_distance"), probed_shelves).drop("shelf")
 
     def search(
@@ -151,11 +161,8 @@ class VectorIndex:
         routed = self.route(queries.select(query_key, "vec"), n_probe, k)
         return self.search_routed(routed, [query_key], k, n_probe, **options)
 
-    def effort_for_recall(self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES) -> int:
-        """Measure the least ``n_probe`` that finds the share ``recall`` of the true matches of such queries."""
+    def _effort(self, asked: pa.Table, matched: pa.Table, recall: float) -> int:
         require_share(recall, "recall")
-        queries, rows = queries.select(query_key, "vec"), self.read().select(self.key, "cell_id", "vec")
-        asked, matched = trial_search(queries, queries.count(), rows, query_key, self.key, k, dim=self.dim)
         needed = [
             place
             for part in blocks(len(matched), max(1, _SCORES_PER_BLOCK // self.cell_count))
@@ -163,11 +170,21 @@ class VectorIndex:
         ]
         return sorted(needed)[math.ceil(recall * len(needed)) - 1] if needed else 1
 
+    def effort_for_recall(self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES) -> int:
+        """Measure the least ``n_probe`` that finds the share ``recall`` of the true matches of such queries."""
+        queries, rows = queries.select(query_key, "vec"), self.read().select(self.key, "cell_id", "vec")
+        return self._effort(*trial_search(queries, queries.count(), rows, query_key, self.key, k, dim=self.dim), recall)
+
     def effort_for_own_vectors(self, recall: float, k: int = DEFAULT_MATCHES) -> int:
-        """Measure the least ``n_probe`` with which stored vectors find the share ``recall`` of their neighbours."""
-        stored = self.read().selectExpr("xxhash64(vec) AS vec_hash", "vec")
-        # A vector always finds itself, so the misses allowed fall on k of its k + 1 matches.
-        return self.effort_for_recall(stored, "vec_hash", (1 + k * recall) / (k + 1), k + 1)
+        """Measure the least ``n_probe`` with which stored vectors find the share ``recall`` of their neighbours.
+
+        A vector's own copies lie in its first cell and say nothing about other queries, so they do not count.
+        """
+        rows = self.read().selectExpr("xxhash64(vec) AS vec_hash", "cell_id", "vec")
+        options = {"dim": self.dim, "repeated_keys": True}
+        asked, matched = trial_search(rows, rows.count(), rows, "vec_hash", "vec_hash", k + 1, **options)
+        others = pc.greater(matched["distance"], 0)
+        return self._effort(asked.filter(others), matched.filter(others), recall)
 
 
 def build_vector_index(
@@ -181,41 +198,41 @@ def build_vector_index(
     training_share: float = 1.0,
     shelf_per_cell: bool = False,
     recall: float | None = None,
+    examples: DataFrame | None = None,
 ) -> VectorIndex:
     """Index the usable rows of a corpus in place of any earlier index under ``path``.
 
     Centres and rows are published together. ``n_cells`` defaults to the square root of the number
-    of rows. Each training pass costs as much as the indexing itself, so a huge table may learn
-    its centres from a ``training_share`` of its rows; all rows are indexed either way. With
-    ``recall``, one more scan measures the effort that reaches it, as the least default for searches.
+    of rows. The centres are learned from all rows, or from a ``training_share`` of them; all rows are
+    indexed either way. With ``recall``, one more scan measures the effort that reaches it, as the
+    least default for searches: for queries like the ``vec`` of ``examples``, or else like the stored rows.
     """
     if n_cells is not None:
         require_count(n_cells, "n_cells", minimum=1)
     require_share(training_share, "training_share")
     spark = corpus.sparkSession
-    vectors = spread(pack_vectors(corpus, dim)).persist()
-    try:
+    with scratch_scope(), Folder(spark, path).new_version() as version:
+        vectors = materialize(spread(pack_vectors(corpus, dim)))
         rows = vectors.count()
-        k = n_cells or math.ceil(math.sqrt(rows))
-        if rows:
-            learned = learn_cells(vectors, rows, k, seed, passes, training_share)
-        else:
-            learned = cell_table(np.zeros((1, dim), np.float32), np.zeros(1))
-        shelves = len(learned) if shelf_per_cell else min(len(learned), shelf_count(spark, rows))
-
-        with Folder(spark, path).new_version() as version:
-            table = Table(spark, version.path, "vectors")
-            table.replace(_assigned(vectors, key, learned, shelves), [key], partition_by=["shelf"])
-            cells = spark.createDataFrame(learned)
-            sizes = table.read().groupBy("cell_id").agg(F.count("*").alias("rows"))
-            in_use = cells.drop("rows").join(sizes, "cell_id") if rows else cells
-            in_use.coalesce(1).write.parquet((version / "centres").path)
-            version.write_json(MANIFEST_FILE, {"key": key, "dim": dim, "shelves": shelves})
-            if recall is not None:
-                n_probe = VectorIndex(spark, path, version).effort_for_own_vectors(recall)
-                version.write_json(EFFORT_FILE, {"n_probe": n_probe})
-    finally:
-        vectors.unpersist()
+        learned = learn_cells(vectors, rows, n_cells or math.ceil(math.sqrt(rows)), dim, seed, passes, training_share)
+        cell_ids = np.arange(len(learned.centres), dtype=np.int32)
+        shelves = cell_ids if shelf_per_cell else learned.shelves
+        centre_lists = as_lists(learned.centres)
+        cells = pa.table({"cell_id": cell_ids, "centre": centre_lists, "rows": learned.sizes, "shelf": shelves})
+
+        table = Table(spark, version.path, "vectors").replace(_assigned(vectors, key, cells), [key], ["shelf"])
+        sizes = table.read().groupBy("cell_id").agg(F.count("*").alias("rows"))
+        centres = spark.createDataFrame(cells)
+        in_use = centres.drop("rows").join(sizes, "cell_id") if rows else centres
+        in_use.coalesce(1).write.parquet((version / "centres").path)
+        version.write_json(MANIFEST_FILE, {"key": key, "dim": dim})
+        if recall is not None:
+            index = VectorIndex(spark, path, version)
+            if examples is None:
+                n_probe = index.effort_for_own_vectors(recall)
+            else:
+                n_probe = index.effort_for_recall(examples.withColumn("example", F.xxhash64("*")), "example", recall)
+            version.write_json(EFFORT_FILE, {"n_probe": n_probe})
     return VectorIndex(spark, path)
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +24,15 @@ FANOUT = 16
 TASK_ROWS = 4096
 SPLIT_PASSES = 4
 DEFAULT_BEAM = 12
+PREFIX_LEVELS = 3
+BRANCH_ROWS = 1 << 18
 _PLACED_SCHEMA = "cell_path array<int>, vec binary"
 
 
-def _split_centres(matrix: np.ndarray, cell_size: int, leaf_size: int, fanout: int) -> np.ndarray:
+def _split_centres(matrix: np.ndarray, cell_size: int, leaf_size: int, fanout: int, seed: int) -> np.ndarray:
     """Return two or more centres, each the nearest one to some of these distinct vectors."""
     count = min(fanout, len(matrix), -(-2 * cell_size // leaf_size))
-    centres = matrix[np.random.default_rng(len(matrix)).choice(len(matrix), count, replace=False)]
+    centres = matrix[np.random.default_rng([len(matrix), seed]).choice(len(matrix), count, replace=False)]
     nearest, _ = nearest_centre(matrix, centres)
     for _ in range(SPLIT_PASSES):
         used, sums = sum_rows(nearest, matrix)
@@ -45,11 +48,12 @@ def _placed(paths: list[list[int]], vectors: pa.ChunkedArray) -> pa.Table:
     return pa.table({"cell_path": pa.array(paths, pa.list_(pa.int32())), "vec": vectors})
 
 
-def _split_large_cells(cells: DataFrame, leaf_size: int, fanout: int) -> DataFrame:
+def _split_large_cells(cells: DataFrame, leaf_size: int, fanout: int, seed: int) -> DataFrame:
     """Split, by one level, cells that span several tasks: one part proposes centres and all parts follow them."""
 
     def propose(part: pa.Table) -> pa.Table:
-        centres = _split_centres(as_matrix(part.sort_by("vec")["vec"]), part["size"][0].as_py(), leaf_size, fanout)
+        matrix = as_matrix(part.sort_by("vec")["vec"])
+        centres = _split_centres(matrix, part["size"][0].as_py(), leaf_size, fanout, seed)
         return part[:1].select(["cell_path", "parts"]).append_column("centres", as_packed(centres.reshape(1, -1)))
 
     def descend(part: pa.Table, proposal: pa.Table) -> pa.Table:
@@ -67,7 +71,7 @@ def _split_large_cells(cells: DataFrame, leaf_size: int, fanout: int) -> DataFra
     return grouped.applyInArrow(descend, _PLACED_SCHEMA)
 
 
-def _split_small_cells(cells: DataFrame, leaf_size: int, fanout: int) -> DataFrame:
+def _split_small_cells(cells: DataFrame, leaf_size: int, fanout: int, seed: int) -> DataFrame:
     """Split cells that fit in a task all the way down."""
 
     def finish(cell: pa.Table) -> pa.Table:
@@ -78,7 +82,7 @@ def _split_small_cells(cells: DataFrame, leaf_size: int, fanout: int) -> DataFra
             members = crowded.pop()
             if len(members) > leaf_size:
                 points = matrix[members]
-                nearest, _ = nearest_centre(points, _split_centres(points, len(points), leaf_size, fanout))
+                nearest, _ = nearest_centre(points, _split_centres(points, len(points), leaf_size, fanout, seed))
                 for member, child in zip(members.tolist(), nearest.tolist()):
                     paths[member].append(child)
                 crowded += [members[nearest == child] for child in np.unique(nearest)]
@@ -88,7 +92,7 @@ def _split_small_cells(cells: DataFrame, leaf_size: int, fanout: int) -> DataFra
 
 
 def split_into_levels(
-    distinct: DataFrame, leaf_size: int = LEAF_SIZE, fanout: int = FANOUT, task_rows: int = TASK_ROWS
+    distinct: DataFrame, leaf_size: int = LEAF_SIZE, fanout: int = FANOUT, task_rows: int = TASK_ROWS, seed: int = 0
 ) -> DataFrame:
     """Give each distinct packed ``vec`` the ``cell_path`` of child numbers down to a cell of at most ``leaf_size``.
 
@@ -102,11 +106,11 @@ def split_into_levels(
     while True:
         sizes = cells.groupBy("cell_path").agg(F.count("*").alias("size")).where(f"size > {task_rows}")
         if sizes.isEmpty():
-            return _split_small_cells(reduce(DataFrame.unionByName, small, cells), leaf_size, fanout)
+            return _split_small_cells(reduce(DataFrame.unionByName, small, cells), leaf_size, fanout, seed)
         large = materialize(sizes.withColumn("parts", F.expr(f"int(ceil(size / {task_rows}))")))
         sized = lookup(cells, large, "cell_path", salt_by="vec", how="left")
         small.append(sized.where("parts IS NULL").select("cell_path", "vec"))
-        cells = materialize(_split_large_cells(sized.where("parts IS NOT NULL"), leaf_size, fanout))
+        cells = materialize(_split_large_cells(sized.where("parts IS NOT NULL"), leaf_size, fanout, seed))
 
 
 def level_centres(placed: DataFrame) -> DataFrame:
@@ -131,8 +135,16 @@ def level_centres(placed: DataFrame) -> DataFrame:
     return cells.selectExpr(f"size({path}) AS level", f"{path} AS cell_path", "vectors", "centre")
 
 
-def _cell_id(path: str) -> str:
-    return f"shiftrightunsigned(hash({path}), 1)"
+def cell_id(path: str) -> str:
+    """Name a cell, in SQL, by a hash of its path above the path's first child numbers, four bits each."""
+    prefix = " + ".join(f"shiftleft(nvl(get({path}, {level}), 0) % 16, {4 * level})" for level in range(PREFIX_LEVELS))
+    return f"shiftleft(shiftrightunsigned(xxhash64({path}), {4 * PREFIX_LEVELS + 1}), {4 * PREFIX_LEVELS}) + {prefix}"
+
+
+def branch_count(vectors: int) -> int:
+    """Choose how many folders hold the rows; ``cell_id`` modulo this number is a prefix of the cell's path."""
+    counts = [16**levels for levels in range(1, PREFIX_LEVELS + 1)]
+    return next((count for count in counts if count * BRANCH_ROWS >= vectors), counts[-1])
 
 
 def search_levels(
@@ -146,19 +158,35 @@ def search_levels(
 ) -> DataFrame:
     """Follow each query's ``beam`` nearest cells down the levels, then score the ``rows`` of the cells it ends in.
 
-    The centres are joined level by level and never broadcast, so their number has no limit.
+    The centres are joined level by level and never broadcast, so their number has no limit. ``rows``
+    has a ``cell_id`` and is stored by ``branch``, and a few queries open only the branches they end in.
     """
     require_count(beam, "beam", minimum=k)
     depth, size = cells.selectExpr("zeroifnull(max(level))", "zeroifnull(max(vectors))").first()
     shelves = shelf_count(queries.sparkSession, size)
-    root = f"array({_cell_id('cast(array() AS array<int>)')})"
-    probing = pack_vectors(queries.select(query_key, "vec")).selectExpr("*", f"{root} AS cells")
-    parent = _cell_id("slice(cell_path, 1, level - 1)")
-    tree = cells.selectExpr("level", f"{_cell_id('cell_path')} AS child", f"{parent} AS cell_id", "centre AS vec")
+    root = f"array({cell_id('cast(array() AS array<int>)')})"
+    probing = pack_vectors(queries.select(query_key, "vec")).selectExpr("*", f"{root} AS cells", f"{root} AS leaves")
+    tree = cells.selectExpr(
+        "level",
+        f"{cell_id('cell_path')} AS child",
+        f"vectors <= {LEAF_SIZE} AS is_leaf",
+        f"{cell_id('slice(cell_path, 1, level - 1)')} AS cell_id",
+        "centre AS vec",
+    )
     for level in range(1, depth + 1):
         children = tree.where(f"level = {level}").drop("level")
         nearest = run_search(Search([query_key], "child", beam, shelves=shelves), probing, children)
-        entered = probing.join(nearest.groupBy(query_key).agg(F.collect_list("child").alias("new")), query_key, "left")
-        probing = materialize(entered.selectExpr(query_key, "vec", "coalesce(array_union(cells, new), cells) AS cells"))
-    placed = rows.withColumn("cell_id", F.expr(_cell_id("cell_path"))).drop("cell_path")
-    return run_search(Search([query_key], key, k, shelves=shelves), probing, placed, probed_cells_in_order)
+        entered = nearest.groupBy(query_key).agg(
+            F.expr("collect_list(child) FILTER (WHERE NOT is_leaf) AS inner"),
+            F.expr("collect_list(child) FILTER (WHERE is_leaf) AS reached"),
+        )
+        leaves = "reached" if level == 1 else "coalesce(concat(leaves, reached), leaves)"
+        state = query_key, "vec", "nvl(inner, array()) AS cells", f"{leaves} AS leaves"
+        probing = materialize(probing.join(entered, query_key, "left").selectExpr(*state))
+
+    def probed_branches(stored: DataFrame, few: pa.Table) -> DataFrame:
+        branches = np.unique(pc.list_flatten(few["cells"]).to_numpy() % branch_count(size))
+        return probed_cells_in_order(stored.where(f"branch IN ({', '.join(map(str, branches)) or 'NULL'})"), few)
+
+    at_leaves = probing.selectExpr(query_key, "vec", "leaves AS cells")
+    return run_search(Search([query_key], key, k, shelves=shelves), at_leaves, rows, probed_branches).drop("branch")

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,9 +53,8 @@ class Search:
         as_of: A query's and a corpus row's time column; a query sees no later row.
         shelves: If set, a query sees only rows whose ``cell_id`` is among its ``cells``, and the
             cells are dealt out to this many groups for tiling.
-        overlapping_cells: A row may stand in several cells, and then still matches once.
+        neighbouring_cells: So many cells with consecutive ids are dealt out together.
         decode: Turns the corpus's ``vec`` column into a matrix.
-        decode_queries: Does the same for the queries.
         dim: The length of a usable vector; other rows are left out.
         max_broadcast: The most queries to broadcast.
         tile_rows: The rows on each side of a tile.
@@ -69,9 +68,8 @@ class Search:
     repeated_keys: bool = False
     as_of: tuple[str, str] | None = None
     shelves: int | None = None
-    overlapping_cells: bool = False
+    neighbouring_cells: int = 1
     decode: Callable[[pa.Array], np.ndarray] = as_matrix
-    decode_queries: Callable[[pa.ChunkedArray], np.ndarray] = as_matrix
     dim: int = DIMENSION
     max_broadcast: int = MAX_BROADCAST_QUERIES
     tile_rows: int = TILE_ROWS
@@ -82,7 +80,7 @@ class Search:
             require_count(self.k, "k", minimum=1)
 
     def shelf_of(self, cell: Column) -> Column:
-        return cell % self.shelves
+        return F.call_function("div", cell, F.lit(self.neighbouring_cells)) % self.shelves
 
 
 def _without_surplus_copies(search: Search, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -90,7 +88,8 @@ def _without_surplus_copies(search: Search, batch: pa.RecordBatch) -> pa.RecordB
     packed = as_packed(as_matrix(batch["vec"])) if pa.types.is_nested(batch["vec"].type) else batch["vec"]
     copy_of = packed.dictionary_encode().indices.to_numpy()
     if search.shelves:
-        _, copy_of = np.unique(batch["cell_id"].to_numpy() * np.int64(len(batch)) + copy_of, return_inverse=True)
+        cells = batch["cell_id"].dictionary_encode().indices.to_numpy()
+        _, copy_of = np.unique(cells * np.int64(len(batch)) + copy_of, return_inverse=True)
     if np.bincount(copy_of).max() <= search.k + HARMLESS_COPIES:
         return batch
     rows = pd.DataFrame({"copy_of": copy_of, "key": pc.rank(batch[search.key], tiebreaker="dense")})
@@ -112,7 +111,7 @@ class _Scan:
 
     def __init__(self, search: Search, queries: pa.Table, carried: Sequence[str]) -> None:
         self.search, self.queries, self.carried = search, queries, carried
-        self.vectors = search.decode_queries(queries["vec"])
+        self.vectors = as_matrix(queries["vec"])
         # The largest distance that still matters to each query; it falls as closer rows turn up.
         self.reach = np.full(len(queries), float(search.radius))
         if search.shelves:
@@ -179,7 +178,7 @@ def shelf_count(spark: SparkSession, rows: int) -> int:
 def _scan_in_tiles(search: Search, queries: DataFrame, corpus: DataFrame) -> DataFrame:
     """Let each part of a shelf's queries meet each part of its rows; a hot shelf just has more parts."""
     carried, schema = _pair_schema(search, queries.schema, corpus)
-    queries, corpus = materialize(pack_vectors(queries, search.dim)), pack_vectors(corpus, search.dim)
+    queries = materialize(pack_vectors(queries, search.dim))
     if search.shelves:
         queries = queries.withColumn("_shelf", F.explode(F.array_distinct(F.transform("cells", search.shelf_of))))
         queries = queries.withColumn("cells", F.filter("cells", lambda cell: search.shelf_of(cell) == F.col("_shelf")))
@@ -190,7 +189,7 @@ def _scan_in_tiles(search: Search, queries: DataFrame, corpus: DataFrame) -> Dat
     def part_counts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("_shelf").agg(F.expr(f"int(ceil(count(*) / {search.tile_rows})) AS {name}s"))
 
-    # One row per shelf, of which there are at most MAX_SHELVES.
+    # One row per shelf, of which there are at most MAX_SHELVES. Counting neither reads nor computes a vector.
     counts = part_counts(queries, "_query_part").join(part_counts(corpus, "_corpus_part"), "_shelf")
     layout = F.broadcast(corpus.sparkSession.createDataFrame(counts.toArrow(), counts.schema))
 
@@ -207,7 +206,7 @@ def _scan_in_tiles(search: Search, queries: DataFrame, corpus: DataFrame) -> Dat
         return pa.Table.from_batches(found, result)
 
     query_tiles = tiled(queries, search.query_keys, "_query_part", "_corpus_part")
-    corpus_tiles = tiled(corpus, [search.key, "vec"], "_corpus_part", "_query_part")
+    corpus_tiles = tiled(pack_vectors(corpus, search.dim), [search.key, "vec"], "_corpus_part", "_query_part")
     return query_tiles.cogroup(corpus_tiles).applyInArrow(scan_tile, schema.toNullable())
 
 
@@ -218,11 +217,7 @@ def rank_pairs(search: Search, pairs: DataFrame) -> DataFrame:
     if search.k is None:
         return pairs
     score = "distance" if search.decimals is None else F.round("distance", search.decimals)
-    if search.overlapping_cells:
-        rank = F.dense_rank().over(Window.partitionBy(*search.query_keys).orderBy(score, search.key))
-        ranked = pairs.withColumn("match_rank", rank).where(f"match_rank <= {search.k}").distinct()
-    else:
-        ranked = top_k_per_group(pairs, search.query_keys, [score, search.key], search.k)
+    ranked = top_k_per_group(pairs, search.query_keys, [score, search.key], search.k)
     return ranked.select(*search.query_keys, "match_rank", *pairs.columns[len(search.query_keys) :])
 
 

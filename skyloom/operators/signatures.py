@@ -1,14 +1,16 @@
-"""A persistent index for sparse vectors, by min-hash signatures (Broder, 1997).
+"""A persistent index for sparse vectors: a forest of min-hash prefix trees (Bawa, Condie and Ganesan, 2005).
 
 Sparse encodings, such as counts of trigrams, do not gather around centres, so cells serve them
-badly. Here a signature lists, for many random orders of the dimensions, the first one that a
-vector uses. A query is compared only with the rows that agree with it on a whole *band* of
-the signature. Each search chooses its bands, and longer ones pay off as the index grows.
+badly. Here each tree draws a few of a vector's dimensions, so that similar vectors tend to draw the
+same, and every prefix of that draw is a *band* with a stored list of postings. A vector is listed
+under its shortest band that has room. So bands grow longer where the index is crowded, and a query
+meets a bounded number of vectors. Each insert sizes its own lists for a measured recall.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import logging
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +19,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.matrices import as_matrix, as_packed
-from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join, trial_search
-from skyloom.operators.scanning import Search, probed_cells_in_order, run_search, shelf_count
-from skyloom.operators.vectors import map_vectors
-from skyloom.parameters import require_share
-from skyloom.sources.scratch import materialize
+from skyloom.operators.distribution import spread
+from skyloom.operators.keys import new_keys
+from skyloom.operators.matrices import as_lists, as_matrix, blocks
+from skyloom.operators.nearest import DEFAULT_MATCHES, trial_search
+from skyloom.operators.ordering import top_k_per_group
+from skyloom.operators.vectors import map_vectors, measure_pairs, pack_vectors
+from skyloom.parameters import require_count, require_share
+from skyloom.sources.folders import Folder
+from skyloom.sources.scratch import materialize, scratch_scope
 from skyloom.sources.tables import Table
 
-TABLE_NAME = "signed_vectors"
-SIGNATURE_LENGTH = 120
-BAND_LENGTHS = (1, 2, 3, 4, 5, 6)
-# Sending a row to one more band costs about as much as scoring this many pairs.
-PAIRS_PER_ROW = 200
+logger = logging.getLogger(__name__)
+
+TREES = 24
+DEPTH = 4
+LEAST_LIST_SIZE = 4
+DEFAULT_RECALL = 0.87
+POSTING_SCHEMA = "band bigint, vec_hash bigint"
+# The empty prefix, which all trees share. Its list ensures that every query finds enough matches.
+ROOT_BAND = 0
+MAX_MATCHES = 32
 _ENTRY = np.dtype([("dimension", "<u2"), ("value", "<f4")])
-# Each dimension's place in each order. This generator never changes with numpy, as a stored index requires.
-_PLACES = np.random.RandomState(0).rand(SIGNATURE_LENGTH, DIMENSION).argsort().astype(np.int16)
+# Each dimension's handicap in each draw. This generator never changes with numpy, as a stored index requires.
+_HANDICAPS = np.random.RandomState(0).standard_exponential((TREES * DEPTH, DIMENSION)).astype(np.float32)
+_DIMENSION_BITS = DIMENSION.bit_length()
+# Vectors with few entries are listed first: each shared dimension makes them more similar to a query.
+_PRIORITY = "struct(length(vec) AS entries, vec_hash)"
 
 
 def _as_sparse(matrix: np.ndarray) -> pa.Array:
@@ -50,85 +63,125 @@ def _from_sparse(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _signatures(matrix: np.ndarray) -> np.ndarray:
+def _bands(matrix: np.ndarray) -> np.ndarray:
+    """Return each vector's bands, tree by tree and shortest first; a band's digits are its tree and its dimensions."""
     rows, dimensions = np.nonzero(matrix)
     filled, starts = np.unique(rows, return_index=True)
-    signatures = np.full((len(matrix), SIGNATURE_LENGTH), DIMENSION, np.int16)
-    signatures[filled] = np.minimum.reduceat(_PLACES.take(dimensions, axis=1), starts, axis=1).T
-    return signatures
-
-
-def _signed(df: DataFrame) -> DataFrame:
-    """Keep only the non-zero entries of each usable ``vec``, and add its ``signature``."""
-    columns = "vec binary, signature binary"
-    return map_vectors(df, lambda matrix: [_as_sparse(matrix), as_packed(_signatures(matrix))], columns)
-
-
-class Banding(NamedTuple):
-    """How many bands of which length a search uses."""
-
-    length: int
-    bands: int
-
-    def cells(self) -> Column:
-        """Name one cell for each band of a row's ``signature``."""
-        width = 2 * self.length
-        bands = (f"hash({band}, substring(signature, {band * width + 1}, {width}))" for band in range(self.bands))
-        return F.expr(f"array({', '.join(f'shiftrightunsigned({band}, 1)' for band in bands)})")
-
-
-EVERY_PAIR = Banding(length=0, bands=1)
-
-
-def _cheapest_banding(asking: np.ndarray, matching: np.ndarray, recall: float, queries: int, rows: int) -> Banding:
-    """Choose bands that bring together the share ``recall`` of some true pairs' signatures at the least cost."""
-    # Pairing queries with other queries' matches shows how often unrelated rows agree.
-    strangers = np.concatenate([asking == np.roll(matching, shift, axis=0) for shift in range(7, 150, 7)])
-    costs = {}
-    for length in BAND_LENGTHS:
-        shape = (-1, SIGNATURE_LENGTH // length, length)
-        found = np.logical_or.accumulate((asking == matching).reshape(shape).all(axis=2), axis=1).mean(axis=0)
-        if found[-1] >= recall:
-            bands = int(np.argmax(found >= recall)) + 1
-            pairs = strangers.reshape(shape).all(axis=2).mean() * queries * rows
-            costs[Banding(length, bands)] = bands * (pairs + PAIRS_PER_ROW * (queries + rows))
-    return min(costs, key=costs.get, default=EVERY_PAIR)
+    # Positive floats sort like their bits, whose lowest can therefore carry the dimension through a minimum.
+    lots = (_HANDICAPS.take(dimensions, axis=1) / np.abs(matrix[rows, dimensions], dtype=np.float32)).view(np.int32)
+    lots = lots >> _DIMENSION_BITS << _DIMENSION_BITS | dimensions.astype(np.int32)
+    drawn = np.full((len(matrix), TREES * DEPTH), DIMENSION + 1)
+    drawn[filled] = np.minimum.reduceat(lots, starts, axis=1).T % (1 << _DIMENSION_BITS) + 1
+    prefixes = (drawn.reshape(-1, TREES, DEPTH) << _DIMENSION_BITS * np.arange(DEPTH)[::-1]).cumsum(axis=2)
+    return (prefixes + (np.arange(TREES)[:, None] << _DIMENSION_BITS * DEPTH)).reshape(len(matrix), -1)
+
+
+def _with_bands(df: DataFrame) -> DataFrame:
+    """Keep only the non-zero entries of each usable ``vec``, and add its ``bands`` and its ``vec_hash``."""
+    columns = "vec binary, bands array<bigint>"
+    sparse = map_vectors(df, lambda matrix: [_as_sparse(matrix), as_lists(_bands(matrix))], columns)
+    return sparse.withColumn("vec_hash", F.xxhash64("vec"))
+
+
+def _sparse_distance(left: str, right: str) -> Column:
+    def decode(vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        coded = vectors.dictionary_encode()
+        return _from_sparse(coded.dictionary), coded.indices
+
+    def measure(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return pa.concat_arrays([measure_pairs(lefts[part], rights[part], decode) for part in blocks(len(lefts))])
+
+    return F.arrow_udf(measure, "double").asNondeterministic()(left, right)
+
+
+def _list_size(vectors: DataFrame, examples: DataFrame, recall: float, skip_equal: bool) -> int:
+    """Measure how long lists must be for some example queries to meet the share ``recall`` of their true matches."""
+    examples, k = examples.selectExpr("xxhash64(vec) AS example", "vec"), DEFAULT_MATCHES + skip_equal
+    asked, matched = trial_search(examples, examples.count(), vectors, "example", "vec_hash", k, decode=_from_sparse)
+    counted = pc.greater(matched["match_rank"], int(skip_equal))
+    asked, matched = asked.filter(counted), matched.filter(counted)
+    if not len(matched):
+        return LEAST_LIST_SIZE
+
+    # A match is met if it is early enough on some band that it shares with its query.
+    bands = as_matrix(matched["bands"])
+    pairs, places = np.nonzero(_bands(as_matrix(asked["vec"])) == bands)
+    shared = pa.table({"pair": pairs, "band": bands[pairs, places], "own": matched["priority"].take(pairs)})
+    # The number of trial queries bounds this broadcast.
+    wanted = F.broadcast(vectors.sparkSession.createDataFrame(shared))
+    listed = vectors.select("priority", F.explode("bands").alias("band"))
+    ahead = listed.join(wanted, "band").where("priority <= own").groupBy("pair", "band").count()
+    sizes = sorted(size for _, size in ahead.groupBy("pair").min("count").collect())
+    if len(sizes) < recall * len(matched):
+        logger.warning("only %d of %d trial matches share a band with their query", len(sizes), len(matched))
+    return max([LEAST_LIST_SIZE, *sizes[: math.ceil(recall * len(matched))]])
+
+
+def _postings(vectors: DataFrame, list_size: int) -> DataFrame:
+    """List each vector once in every tree, and under its own hash. The longest bands take any number."""
+    listed = vectors.select("priority", "vec_hash", F.posexplode("bands").alias("place", "band"))
+    longest = F.col("place") % DEPTH == DEPTH - 1
+    early = top_k_per_group(listed.where(~longest), ["band"], ["priority"], list_size).drop("match_rank")
+    by_tree = early.union(listed.where(longest)).groupBy("vec_hash", F.expr(f"place div {DEPTH}"))
+    root = vectors.orderBy("priority").limit(MAX_MATCHES).select(F.lit(ROOT_BAND), "vec_hash")
+    in_trees = by_tree.agg(F.min("band").alias("band")).select("band", "vec_hash")
+    return in_trees.union(root).union(vectors.select("vec_hash", "vec_hash")).sortWithinPartitions("band")
 
 
 class SignatureIndex:
-    """The index of sparse vectors stored under a path."""
+    """The index of sparse vectors stored under a path, by default in its current version."""
+
+    def __init__(self, spark: SparkSession, path: str, version: Folder | None = None) -> None:
+        folder = version or Folder(spark, path).current_version()
+        self.table, self.postings = Table(spark, folder.path, "vectors"), Table(spark, folder.path, "postings")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, TABLE_NAME)
+    def append(
+        self, df: DataFrame, examples: DataFrame | None = None, recall: float = DEFAULT_RECALL
+    ) -> SignatureIndex:
+        """Add the usable rows whose key is not yet indexed; no stored row or posting is rewritten.
 
-    def effort_for_recall(self, queries: DataFrame, query_key: str, recall: float, k: int = DEFAULT_MATCHES) -> Banding:
-        """Measure which bands find the share ``recall`` of the true matches of such queries most cheaply."""
+        The new lists are sized for queries like the ``vec`` of ``examples``, or else like the new rows.
+        """
         require_share(recall, "recall")
-        (key,), rows, query_count = self.table.key, self.table.read(), queries.count()
-        queries = queries.select(query_key, "vec")
-        asked, matched = trial_search(queries, query_count, rows, query_key, key, k, decode=_from_sparse)
-        if not len(matched):
-            return EVERY_PAIR
-        asking, matching = _signatures(as_matrix(asked["vec"])), as_matrix(matched["signature"], np.int16)
-        return _cheapest_banding(asking, matching, recall, query_count, rows.count())
-
-    def search(self, queries: DataFrame, query_key: str, k: int, banding: Banding, **options) -> DataFrame:
-        """Find every query's ``k`` nearest rows within its bands; the few with too few rows there search exactly."""
+        (key,) = self.table.key
+        with scratch_scope():
+            fresh = materialize(pack_vectors(new_keys(df, self.table.read(), [key]) if self.table.last_commit else df))
+            different = _with_bands(spread(fresh.select("vec").distinct()))
+            vectors = materialize(different.withColumn("priority", F.expr(_PRIORITY)))
+            list_size = _list_size(vectors, fresh if examples is None else examples, recall, examples is None)
+            # Postings without rows match nothing, so the rows' commit completes the insert.
+            self.postings.append(_postings(vectors, list_size))
+            sparse = map_vectors(fresh, lambda matrix: [_as_sparse(matrix)], "vec binary")
+            self.table.append(sparse.withColumn("vec_hash", F.xxhash64("vec")))
+        return self
+
+    def search(self, queries: DataFrame, query_key: str, k: int = DEFAULT_MATCHES) -> DataFrame:
+        """Find about the ``k`` nearest rows of every query, measuring only the vectors on its bands' lists."""
+        require_count(k, "k", minimum=1)
+        if k > MAX_MATCHES:
+            raise ValueError(f"this index finds at most {MAX_MATCHES} matches for a query")
         (key,), rows = self.table.key, self.table.read()
-        shelves = shelf_count(rows.sparkSession, banding.bands * rows.count())
-        sparse = {"decode": _from_sparse, "decode_queries": _from_sparse}
-        search = Search([query_key], key, k, shelves=shelves, overlapping_cells=True, **sparse, **options)
-        in_cells = rows.withColumn("cell_id", F.explode(banding.cells())).drop("signature")
-        probing = _signed(queries.select(query_key, "vec")).withColumn("cells", banding.cells())
-        found = materialize(run_search(search, probing, in_cells, probed_cells_in_order))
-
-        answered = found.where(f"match_rank = {k}").select(query_key)
-        unanswered = queries.join(answered, query_key, "left_anti")
-        rest = knn_join(unanswered, rows.drop("signature"), query_key, key, k, decode=_from_sparse, **options)
-        return found.join(answered, query_key, "left_semi").unionByName(rest)
-
-
-def build_signature_index(corpus: DataFrame, path: str, key: str) -> SignatureIndex:
-    """Index the usable rows of a corpus of sparse vectors, in place of any earlier index under ``path``."""
-    Table(corpus.sparkSession, path, TABLE_NAME).replace(_signed(corpus), [key])
-    return SignatureIndex(corpus.sparkSession, path)
+        asking = materialize(_with_bands(queries.select(query_key, "vec")))
+        probes = spread(asking).selectExpr(query_key, f"explode(concat(bands, array(vec_hash, {ROOT_BAND}))) AS band")
+        candidates = probes.join(self.postings.read(), "band").select(query_key, "vec_hash").distinct()
+
+        first_copies = materialize(top_k_per_group(rows, ["vec_hash"], [key], k, "_copy"))
+        pairs = candidates.join(first_copies.where("_copy = 1").select("vec_hash", "vec"), "vec_hash")
+        pairs = pairs.join(asking.select(query_key, F.col("vec").alias("_asked")), query_key)
+        measured = pairs.select(query_key, "vec_hash", _sparse_distance("vec", "_asked").alias("distance"))
+        nearest = top_k_per_group(measured, [query_key], ["distance", "vec_hash"], k).drop("match_rank")
+        ranked = top_k_per_group(nearest.join(first_copies, "vec_hash"), [query_key], ["distance", key], k)
+        return ranked.select(query_key, "match_rank", *rows.drop("vec", "vec_hash").columns, "distance")
+
+
+def build_signature_index(
+    corpus: DataFrame, path: str, key: str, examples: DataFrame | None = None, recall: float = DEFAULT_RECALL
+) -> SignatureIndex:
+    """Index the usable rows of a corpus of sparse vectors, which may be empty, in place of any index under ``path``."""
+    spark = corpus.sparkSession
+    with Folder(spark, path).new_version() as version:
+        index = SignatureIndex(spark, path, version)
+        index.table.create_if_absent(_with_bands(corpus).drop("bands").schema, [key])
+        index.postings.create_if_absent(POSTING_SCHEMA)
+        index.append(corpus, examples, recall)
+    return SignatureIndex(spark, path)

@@ -25,6 +25,9 @@ from skyloom.operators.matrices import (
 )
 from skyloom.sources.tables import Table
 
+# A short value that stands for a packed vector in joins.
+DIGEST = "unhex(sha2(vec, 256)) AS digest"
+
 
 def _is_packed(df: DataFrame) -> bool:
     return isinstance(df.schema["vec"].dataType, BinaryType)

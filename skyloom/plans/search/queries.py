@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.operators.compression import compress_vectors, search_compressed
 from skyloom.operators.distribution import spread
 from skyloom.operators.embedding import embed_texts
-from skyloom.operators.encoders import SentenceModelEncoder
+from skyloom.operators.encoders import SentenceModelEncoder, trigram_encoder
 from skyloom.operators.index import VectorIndex, append_to_index, approx_nearest_k, build_vector_index
 from skyloom.operators.nearest import radius_join
 from skyloom.operators.vectors import usable_vectors
@@ -15,7 +17,7 @@ from skyloom.plans.search import indexing, neighbours, requests, storage, word_m
 from skyloom.sources.datasets import read_dataset, split_at
 from skyloom.sources.exports import read_entries, write_entries
 from skyloom.sources.records import list_source
-from skyloom.sources.scratch import scratch_path
+from skyloom.sources.scratch import materialize, scratch_path
 from skyloom.sources.tables import COMMIT, Table
 
 CLOSE_RADIUS = 0.6
@@ -62,8 +64,20 @@ def word_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the corpus, and find close texts for every word ever asked."""
-    index = words.index_corpus(_corpus(spark, data_dir), scratch_path(spark))
-    return words.search_indexed_words(_requests(spark, data_dir), "word_of_interest", index)
+    asked = words.embed_words(_requests(spark, data_dir), "word_of_interest")
+    index = words.index_corpus(_corpus(spark, data_dir), scratch_path(spark), examples=asked)
+    return index.search(asked, "word_of_interest")
+
+
+def word_index_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the corpus into an empty index in two loads, and after each find close texts for every word asked."""
+    path, matches = scratch_path(spark), []
+    words.create_text_index(spark, path)
+    asked = words.embed_words(_requests(spark, data_dir), "word_of_interest")
+    for load_no, texts in enumerate(split_at(_corpus(spark, data_dir), "added_at"), start=1):
+        found = words.insert_texts(texts, path, examples=asked).search(asked, "word_of_interest")
+        matches.append(materialize(found.selectExpr(f"{load_no} AS load_no", "*")))
+    return reduce(DataFrame.unionByName, matches)
 
 
 def word_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +91,10 @@ def word_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_search_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a word model, and answer every request by how its words are used instead of how they are spelt."""
+    """Learn a word model, and answer every request by how its words are used, or if unknown by their spelling."""
     model = word_model.train_word_model(_requests(spark, data_dir), _new_table(spark, "word_model"))
-    encoder = word_model.word_model_encoder(model)
-    return requests.answer_requests(_requests(spark, data_dir), model.companion("matches"), encoder).read()
+    encoders = {"learned": word_model.word_model_encoder(model), "trigram": trigram_encoder}
+    return requests.answer_with_back_off(_requests(spark, data_dir), model.companion("matches"), encoders).read()
 
 
 def search_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,16 +211,16 @@ def vector_index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the vectors, and answer every query from the stored index."""
-    path = scratch_path(spark)
-    build_vector_index(_undated_vectors(spark, data_dir), path, "vector_id", recall=indexing.INDEX_RECALL)
-    return approx_nearest_k(_queries(spark, data_dir), path, "query_id")
+    path, vectors, asked = scratch_path(spark), _undated_vectors(spark, data_dir), _queries(spark, data_dir)
+    build_vector_index(vectors, path, "vector_id", recall=indexing.INDEX_RECALL, examples=asked)
+    return approx_nearest_k(asked, path, "query_id")
 
 
 def vector_index_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the index's recall and cost at four efforts."""
-    vectors = _vectors(spark, data_dir).select("vector_id", "vec")
-    index = build_vector_index(vectors, scratch_path(spark), "vector_id", recall=indexing.INDEX_RECALL)
-    return indexing.measure_recall(_queries(spark, data_dir), index, _new_table(spark, "recall_matches"))
+    vectors, asked = _vectors(spark, data_dir).select("vector_id", "vec"), _queries(spark, data_dir)
+    index = build_vector_index(vectors, scratch_path(spark), "vector_id", recall=indexing.INDEX_RECALL, examples=asked)
+    return indexing.measure_recall(asked, index, _new_table(spark, "recall_matches"))
 
 
 def vector_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +232,7 @@ def vector_levels_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layered index, and answer every query by descending it."""
     path = scratch_path(spark)
     indexing.build_levels(_vectors(spark, data_dir), path)
-    return indexing.search_layered(_queries(spark, data_dir), _vectors(spark, data_dir), path)
+    return indexing.search_layered(_queries(spark, data_dir), path)
 
 
 def vector_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:

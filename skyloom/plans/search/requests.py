@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +43,36 @@ def _closest_in_lists(requests: DataFrame, encoder: Encoder, k: int) -> DataFram
     return top_k_per_group(measured, ["request_id"], order, k)
 
 
+def _open_matches(requests: DataFrame, table: Table, schema: str) -> None:
+    table.create_if_absent(schema, key=["request_id", "match_rank"])
+    quarantine(requests.selectExpr("*", VERDICT).where("verdict <> 'ok'"), table, ["request_id"])
+
+
+def _new_matches(requests: DataFrame, table: Table, encoder: Encoder, k: int) -> DataFrame:
+    pending = new_keys(requests, table.read(), ["request_id"]) if table.last_commit else requests
+    return _closest_in_lists(pending, encoder, k).where("distance IS NOT NULL")
+
+
 def answer_requests(
     requests: DataFrame, table: Table, encoder: Encoder = trigram_encoder, k: int = DEFAULT_MATCHES
 ) -> Table:
     """Quarantine the invalid requests, and store the closest words of each other one not yet answered."""
-    table.create_if_absent(MATCH_SCHEMA, key=["request_id", "match_rank"])
-    quarantine(requests.selectExpr("*", VERDICT).where("verdict <> 'ok'"), table, ["request_id"])
-    pending = new_keys(requests, table.read(), ["request_id"]) if table.last_commit else requests
-    matches = _closest_in_lists(pending, encoder, k).where("distance IS NOT NULL")
-    return table.append(matches.select(*table.schema.names))
+    _open_matches(requests, table, MATCH_SCHEMA)
+    return table.append(_new_matches(requests, table, encoder, k).select(*table.schema.names))
+
+
+def answer_with_back_off(
+    requests: DataFrame, table: Table, encoders: Mapping[str, Encoder], k: int = DEFAULT_MATCHES
+) -> Table:
+    """Answer each request with the first of some named encoders that knows its word and one on its list.
+
+    The ``encoder`` column says which one that was. Their distances are not comparable, so no request mixes them.
+    """
+    _open_matches(requests, table, f"{MATCH_SCHEMA}, encoder string")
+    for name, encoder in encoders.items():
+        matches = _new_matches(requests, table, encoder, k).withColumn("encoder", F.lit(name))
+        table.append(matches.select(*table.schema.names))
+    return table
 
 
 def replies(requests: DataFrame, encoder: Encoder = trigram_encoder) -> DataFrame:

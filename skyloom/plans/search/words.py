@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.operators.columns import validate_query_text
 from skyloom.operators.distribution import spread
 from skyloom.operators.embedding import TEXT_DECIMALS, Encoder, embed_query, embed_texts
 from skyloom.operators.encoders import trigram_encoder
 from skyloom.operators.index import VectorIndex, build_vector_index
+from skyloom.operators.keys import new_keys
 from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join
 from skyloom.operators.signatures import SignatureIndex, build_signature_index
+from skyloom.sources.folders import Folder
+from skyloom.sources.records import empty_frame
 from skyloom.sources.scratch import materialize
 from skyloom.sources.tables import Table
 
@@ -18,7 +21,10 @@ from skyloom.sources.tables import Table
 DEFAULT_TABLE = "embeddings_table"
 DEFAULT_QUERY = "star"
 DEFAULT_WORDS = ("sun", "rocket", "planet", "light", "happiness")
-DEFAULT_RECALL = 0.87
+# The effort of an index of cells is measured on its first texts, so it has a margin for later ones.
+DENSE_RECALL = 0.95
+
+TextIndex = SignatureIndex | VectorIndex
 
 
 def embed_corpus(corpus: DataFrame, encoder: Encoder = trigram_encoder, packed: bool = False) -> DataFrame:
@@ -42,24 +48,45 @@ def search_words(
     return matches.drop("query").orderBy("match_rank").limit(k)
 
 
-def index_corpus(corpus: DataFrame, path: str, encoder: Encoder = trigram_encoder) -> SignatureIndex | VectorIndex:
+def embed_words(words: DataFrame, word_col: str, encoder: Encoder = trigram_encoder) -> DataFrame:
+    """Return each different valid query word with its ``vec``, encoded once."""
+    valid = validate_query_text(words, word_col).where("is_valid").select(word_col).distinct()
+    return materialize(embed_texts(spread(valid), word_col, encoder, packed=True))
+
+
+def open_text_index(spark: SparkSession, path: str, encoder: Encoder = trigram_encoder) -> TextIndex:
+    """Trigram counts are sparse and are indexed by signatures; any other encoder's vectors go into cells."""
+    return SignatureIndex(spark, path) if encoder is trigram_encoder else VectorIndex(spark, path)
+
+
+def index_corpus(
+    corpus: DataFrame, path: str, encoder: Encoder = trigram_encoder, examples: DataFrame | None = None
+) -> TextIndex:
     """Embed a corpus and publish it as an indexed vector table, in place of any earlier one.
 
-    Trigram counts are sparse and are indexed by signatures; a model's dense vectors go into cells.
+    The index is tuned for queries like ``examples``, from :func:`embed_words`, or else like its own texts.
     """
-    build = build_signature_index if encoder is trigram_encoder else build_vector_index
-    return build(embed_corpus(corpus.select("text_id", "text"), encoder, packed=True), path, "text_id")
+    vectors = embed_corpus(corpus.select("text_id", "text"), encoder, packed=True)
+    if encoder is trigram_encoder:
+        return build_signature_index(vectors, path, "text_id", examples)
+    return build_vector_index(vectors, path, "text_id", recall=DENSE_RECALL, examples=examples)
 
 
-def search_indexed_words(
-    words: DataFrame,
-    word_col: str,
-    index: SignatureIndex | VectorIndex,
-    encoder: Encoder = trigram_encoder,
-    k: int = DEFAULT_MATCHES,
-    recall: float = DEFAULT_RECALL,
-) -> DataFrame:
-    """Find close texts for each different valid word, with the effort that ``recall`` needs on this corpus."""
-    valid = validate_query_text(words, word_col).where("is_valid").select(word_col).distinct()
-    queries = materialize(embed_texts(spread(valid), word_col, encoder, packed=True))
-    return index.search(queries, word_col, k, index.effort_for_recall(queries, word_col, recall, k))
+def create_text_index(spark: SparkSession, path: str, encoder: Encoder = trigram_encoder) -> TextIndex:
+    """Create an empty indexed table for :func:`insert_texts`; an existing one is left alone."""
+    if Folder(spark, path).has_version():
+        return open_text_index(spark, path, encoder)
+    return index_corpus(empty_frame(spark, "text_id bigint, text string"), path, encoder)
+
+
+def insert_texts(
+    texts: DataFrame, path: str, encoder: Encoder = trigram_encoder, examples: DataFrame | None = None
+) -> TextIndex:
+    """Embed and index the texts whose ``text_id`` is new; earlier rows are neither encoded nor written again."""
+    index = open_text_index(texts.sparkSession, path, encoder)
+    if isinstance(index, VectorIndex) and index.read().isEmpty():
+        # Cells cannot be learned from an empty table, so the first texts provide them.
+        return index_corpus(texts, path, encoder, examples)
+    unseen = new_keys(texts.select("text_id", "text"), index.table.read(), ["text_id"])
+    vectors = embed_corpus(unseen, encoder, packed=True)
+    return index.append(vectors, examples) if isinstance(index, SignatureIndex) else index.append(vectors)

@@ -189,3 +189,10 @@ def test_a_learned_model_matches_by_use_where_spelling_misleads(spark, table):
     held_out = request_frame(spark, ("star", ["start", "unheard", "sun"]), ("unheard", ["sun"]))
     assert_rows(requests.replies(held_out), [("start",), ("sun",)], "best_match")
     assert_rows(requests.replies(held_out, word_model.word_model_encoder(model)), [("sun",), (None,)], "best_match")
+
+
+def test_the_learned_model_backs_off_so_that_every_request_is_answered(spark, medium_data):
+    answers = queries.word_search_learned_model(spark, medium_data).select("request_id", "encoder").distinct()
+    answerable = queries.word_search_requests(spark, medium_data).where("match_rank = 1")
+    assert_rows(answers, rows(answerable, "request_id"), "request_id")
+    assert set(rows(answers, "encoder")) == {("learned",), ("trigram",)}

@@ -12,15 +12,26 @@ from skyloom.operators.encoders import trigram_encoder
 from skyloom.operators.index import VectorIndex, append_to_index, approx_nearest_k, build_vector_index
 from skyloom.operators.keys import quarantine_of
 from skyloom.operators.levels import level_centres, split_into_levels
+from skyloom.operators.matrices import unit_rows
 from skyloom.operators.nearest import knn_join
 from skyloom.operators.projection import load_components
 from skyloom.operators.signatures import SignatureIndex, build_signature_index
 from skyloom.operators.vectors import pack_vectors, usable_vectors
-from skyloom.plans.search import indexing, queries
+from skyloom.plans.search import indexing, queries, words
 from skyloom.sources.datasets import read_dataset
 from skyloom.sources.folders import Folder
 from skyloom.sources.tables import Table
-from tests.helpers import assert_rows, distances, frame, plan_of, rows, topic_vectors, vector_frame
+from tests.helpers import (
+    assert_rows,
+    distances,
+    frame,
+    hour,
+    plan_of,
+    rows,
+    topic_vectors,
+    vector_frame,
+    write_datasets,
+)
 
 POINTS = topic_vectors(600)
 POINTS[::3] = POINTS[1]
@@ -66,7 +77,7 @@ def index(spark, tmp_path_factory) -> VectorIndex:
 
 
 def test_every_row_lies_in_its_nearest_cell(index):
-    cell_ids, centres, sizes = zip(*rows(index.centres()))
+    cell_ids, centres, sizes = zip(*rows(index.centres().drop("shelf")))
     ids, cells, measured = zip(*sorted(rows(index.read(), "vector_id", "cell_id", "centre_distance")))
     truth = distances(POINTS, np.array(centres))
     assert ids == tuple(range(600)) and 13 <= len(centres) <= 25
@@ -101,6 +112,56 @@ def test_the_measured_effort_serves_vectors_without_topics(spark, tmp_path):
     assert recall_of(rows(found.drop("text")), dict(enumerate(asking)), dict(enumerate(points))) >= 0.9
 
 
+def test_the_recall_holds_when_every_vector_is_stored_four_times(spark, tmp_path):
+    different, asking = np.split(unit_rows(np.random.default_rng(7).normal(size=(1100, 384))), [1000])
+    stored, asked = dict(enumerate(np.tile(different, (4, 1)))), dict(enumerate(asking))
+    vectors, questions = ([(key, None, vec.tolist(), hour(0)) for key, vec in side.items()] for side in (stored, asked))
+    data_dir = write_datasets(spark, tmp_path, word_vectors=vectors, query_vectors=questions)
+    assert recall_of(rows(queries.vector_index_search(spark, data_dir).drop("text")), asked, stored) >= 0.9
+    assert queries.vector_index_recall(spark, data_dir).where("effort = 3").first()["recall"] >= 0.9
+
+    corpus = read_dataset(spark, data_dir, "word_vectors").select("vector_id", "vec")
+    index = build_vector_index(corpus, tmp_path / "index", "vector_id", recall=indexing.INDEX_RECALL)
+    assert recall_of(rows(index.search(vector_frame(spark, asking, "query_id"), "query_id")), asked, stored) >= 0.9
+
+
+def test_the_number_of_cells_is_honoured_and_one_query_opens_few_shelves(spark, tmp_path):
+    points = topic_vectors(3000, topics=40)
+    index = build_vector_index(vector_frame(spark, points), tmp_path, "vector_id", n_cells=200)
+    shelves = index.centres().select("shelf").distinct().count()
+    assert index.cell_count > 190 and 10 <= shelves <= 15
+
+    asking = vector_frame(spark, topic_vectors(20, topics=40, seed=1), "query_id")
+    found = index.search(asking.limit(1), "query_id", n_probe=index.effort_for_recall(asking, "query_id", 0.97))
+    opened = re.search(r"PartitionFilters: \[[^]]*shelf#\d+ (?:= |IN \(|INSET )([\d, ]+)", plan_of(found))[1]
+    assert len(opened.split(",")) < shelves / 2
+
+
+def test_the_built_and_the_grown_index_hold_every_row_in_a_good_cell(spark, medium_data, stored):
+    later = read_dataset(spark, medium_data, "word_vectors").where("encoded_at >= '2024-07-16'")
+    later_keys = {key for (key,) in rows(later, "vector_id")}
+    built = rows(queries.vector_index_build(spark, medium_data), "vector_id", "false", "cell_id", "centre_distance")
+    grown = rows(queries.vector_index_append(spark, medium_data))
+    assert all(appended == (key in later_keys) for key, appended, _, _ in grown)
+    for members in (built, grown):
+        keys, appended, cells, _ = map(np.array, zip(*members))
+        points, used, most = np.array([stored[key] for key in keys]), np.unique(cells), math.sqrt((~appended).sum())
+        assert sorted(keys) == sorted(stored) and most / 2 <= len(used) and used.max() < most
+        means = np.array([points[(cells == cell) & ~appended].mean(axis=0) for cell in used])
+        assert np.mean(used[distances(points, means).argmin(axis=1)] == cells) >= 0.8
+
+    for cell, *reported in rows(queries.vector_index_drift(spark, medium_data)):
+        loads = [[row[3] for row in grown if row[1:3] == (appended, cell)] for appended in (False, True)]
+        assert reported == pytest.approx([*map(len, loads), *(np.mean(load) if load else None for load in loads)])
+
+
+def test_a_layered_search_opens_only_the_branches_it_ends_in(spark, tmp_path):
+    indexing.build_levels(vector_frame(spark, POINTS), tmp_path)
+    found = indexing.search_layered(vector_frame(spark, POINTS[2:3], "query_id"), tmp_path, k=1, beam=2)
+    assert re.search(r"PartitionFilters: \[[^]]*branch#\d+L? (= \d+|IN \(\d+,\d+\))", plan_of(found))
+    assert rows(found) == [(0, 1, 2, "word 2", 0.0)]
+
+
 def test_a_search_opens_only_the_probed_shelves(spark, index):
     found = index.search(vector_frame(spark, QUERIES[:1], "query_id"), "query_id", k=1, n_probe=1)
     assert re.search(r"PartitionFilters: \[[^]]*shelf#\d+ = \d", plan_of(found))
@@ -143,19 +204,53 @@ def test_approximate_searches_find_nine_in_ten_true_matches(spark, medium_data,
 def test_indexed_word_search_finds_four_in_five_true_matches(spark, medium_data):
     ids, texts = zip(*rows(read_dataset(spark, medium_data, "corpus_texts").where("text <> ''"), "text_id", "text"))
     requests = read_dataset(spark, medium_data, "search_requests").where("length(word_of_interest) BETWEEN 1 AND 50")
-    words = [word for (word,) in rows(requests, "word_of_interest")]
+    asked = [word for (word,) in rows(requests, "word_of_interest")]
     matches = rows(queries.word_search_indexed(spark, medium_data).drop("text"))
-    assert recall_of(matches, dict(zip(words, trigram_encoder(words))), dict(zip(ids, trigram_encoder(texts)))) >= 0.8
+    assert recall_of(matches, dict(zip(asked, trigram_encoder(asked))), dict(zip(ids, trigram_encoder(texts)))) >= 0.8
 
 
-@pytest.mark.parametrize("options", [{}, {"max_broadcast": 0, "tile_rows": 30}], ids=["broadcast", "tiled"])
-def test_a_stored_signature_index_answers_every_query_in_full(spark, tmp_path, options):
+def test_each_load_of_an_index_is_searchable_with_all_before_it(spark, medium_data):
+    corpus = read_dataset(spark, medium_data, "corpus_texts").where("text <> ''")
+    found = queries.word_index_inserts(spark, medium_data).drop("text")
+    for load_no, loaded in ((1, corpus.where("added_at < '2024-07-16'")), (2, corpus)):
+        ids, texts = zip(*rows(loaded, "text_id", "text"))
+        matches = rows(found.where(f"load_no = {load_no}").drop("load_no"))
+        asked = [match[0] for match in matches]
+        stored = dict(zip(ids, trigram_encoder(texts)))
+        assert recall_of(matches, dict(zip(asked, trigram_encoder(asked))), stored) >= 0.8
+        assert all(distance == 0 for word, rank, _, distance in matches if rank == 1 and word in texts)
+
+
+@pytest.mark.parametrize("first_load", [0, 60])
+def test_inserts_with_a_dense_encoder_encode_each_text_once(spark, tmp_path, first_load):
+    calls, path = tmp_path / "calls.txt", tmp_path / "index"
+
+    def encoder(texts):
+        with calls.open("a") as log:
+            log.writelines(text + "\n" for text in texts)
+        return trigram_encoder(texts) @ np.random.default_rng(0).normal(size=(384, 384))
+
+    texts = spark.range(100).selectExpr("id AS text_id", "concat('text ', id) AS text")
+    words.create_text_index(spark, path, encoder)
+    for load in (texts.where(f"text_id < {first_load}"), texts, texts):
+        words.insert_texts(load, path, encoder)
+    assert sorted(calls.read_text().splitlines()) == sorted(f"text {number}" for number in range(100))
+    asked = words.embed_words(texts.toDF("id", "word"), "word", encoder)
+    found = words.create_text_index(spark, path, encoder).search(asked, "word", 1)
+    assert rows(found, "count_if(word = text AND distance < 1e-4)") == [(100,)]
+
+
+def test_a_stored_signature_index_answers_every_query_in_full(spark, tmp_path):
     texts = [f"{first} {second}" for first in ("red", "blue", "dark") for second in ("star", "dwarf", "giant", "cloud")]
     points, asking = trigram_encoder([*texts, "", *["red star"] * 40]), trigram_encoder(["red stars", "giant", "Ω", ""])
-    build_signature_index(vector_frame(spark, points), tmp_path, "vector_id")
-    index, query_rows = SignatureIndex(spark, tmp_path), vector_frame(spark, asking, "query_id")
-    found = index.search(query_rows, "query_id", 3, index.effort_for_recall(query_rows, "query_id", 0.5), **options)
-    assert recall_of(rows(found.drop("text")), dict(enumerate(asking)), dict(enumerate(points))) >= 0.5
+    vectors = vector_frame(spark, points)
+    stored = build_signature_index(vectors.where("vector_id < 5"), tmp_path, "vector_id").table.read().inputFiles()
+    index = SignatureIndex(spark, tmp_path).append(vectors).append(vectors)
+    assert index.table.last_commit == index.postings.last_commit == 2
+    assert set(stored) < set(index.table.read().inputFiles())
+    found = index.search(vector_frame(spark, asking, "query_id"), "query_id")
+    assert plan_of(found).count("Generate") == 1
+    assert recall_of(rows(found.drop("text")), dict(enumerate(asking)), dict(enumerate(points))) == 1
 
 
 def test_recall_and_cost_rise_with_effort(spark, medium_data, asked, stored):
@@ -179,6 +274,17 @@ def test_copies_are_each_others_neighbours(spark):
     assert sorted(row[::2] for row in graph if row[0] in (1, 9)) == [(1, 0), (1, 3), (1, 6), (9, 0), (9, 1), (9, 3)]
 
 
+def test_small_leaves_are_refined_until_the_graph_reaches_its_recall(spark):
+    points = topic_vectors(500, topics=10)
+    graph = rows(indexing.neighbour_graph(vector_frame(spark, points), leaf_size=48))
+    assert recall_of(graph, dict(enumerate(points)), dict(enumerate(points)), skip_self=True) >= 0.9
+
+
+@pytest.mark.parametrize("count", [0, 1, 2])
+def test_a_tiny_table_links_all_its_rows(spark, count):
+    assert indexing.neighbour_graph(vector_frame(spark, POINTS[1 : count + 1])).count() == count * (count - 1)
+
+
 def assert_well_layered(paths: list[tuple], leaf_size: int) -> None:
     """Only crowded cells are split, into 2 to 16 children, and no crowded cell is left."""
     sizes, children = Counter(), defaultdict(set)
@@ -242,6 +348,12 @@ def test_the_projection_matches_a_direct_decomposition(spark, tmp_path):
     assert np.allclose(load_components(version / "components").coordinates(points), coordinates, atol=1e-6)
 
 
+def test_the_projection_of_the_delivered_vectors_keeps_the_most_variance(spark, medium_data, stored):
+    variances = np.linalg.eigvalsh(np.cov(np.array(list(stored.values()), float).T))[::-1]
+    expected = np.column_stack([range(1, 33), variances[:32], variances.cumsum()[:32] / variances.sum()])
+    assert np.allclose(sorted(rows(queries.vector_projection(spark, medium_data))), expected)
+
+
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_there_is_no_projection_without_two_different_vectors(spark, tmp_path, count):
     assert indexing.shorten_vectors(vector_frame(spark, [[1 / math.pi] * 384] * count), tmp_path).isEmpty()
