@@ -104,6 +104,22 @@ def _search_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return words.search_words(corpus, args.location, args.query, _encoder(spark, args), args.table, args.matches)
 
 
+def _insert_texts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Embed new texts and insert them into an indexed table, which is created if absent."""
+    path, encoder = f"{args.location}/{args.table}", _encoder(spark, args)
+    words.create_text_index(spark, path, encoder)
+    index = words.insert_texts(_read(spark, args.corpus, "corpus_texts"), path, encoder)
+    return index.table.read().select("text_id", "text")
+
+
+def _search_texts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find close texts for some words in an indexed table, with the encoder that filled it."""
+    encoder = _encoder(spark, args)
+    asked = words.embed_words(_numbered(spark, args.words, "word_id", "word"), "word", encoder)
+    index = words.open_text_index(spark, f"{args.location}/{args.table}", encoder)
+    return index.search(asked, "word", args.matches).orderBy("word", "match_rank")
+
+
 def _train_words(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Learn a word model from the lists of some search requests."""
     table = Table(spark, args.location, args.table)
@@ -141,6 +157,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite a table without superseded rows and small files, while no job writes to it."""
+    return Table(spark, args.location, args.table).compact().read()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of datasets."""
     return named_queries()[args.name](spark, args.data_dir)
@@ -161,6 +182,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--table", default=table, help="name of the table (%(default)s)")
         return command
 
+    def add_encoder_options(command: argparse.ArgumentParser) -> None:
+        choice = command.add_mutually_exclusive_group()
+        choice.add_argument("--sentence-model", nargs="?", const=SENTENCE_MODEL, help="match by meaning, not spelling")
+        choice.add_argument("--word-model", help="match by use, with this table from train-words")
+
     threshold = {"type": float, "default": rules.DEFAULT_THRESHOLD, "help": "light years (%(default)s)"}
 
     command = add_job("load-galaxies", _load_galaxies, rules.DEFAULT_TABLE)
@@ -186,9 +212,16 @@ def _parser() -> argparse.ArgumentParser:
     texts = command.add_mutually_exclusive_group()
     texts.add_argument("--corpus", help="Parquet texts to search")
     texts.add_argument("--words", nargs="+", default=words.DEFAULT_WORDS, help="words to search")
-    encoders = command.add_mutually_exclusive_group()
-    encoders.add_argument("--sentence-model", nargs="?", const=SENTENCE_MODEL, help="match by meaning, not by spelling")
-    encoders.add_argument("--word-model", help="match by use, with this table from train-words")
+    add_encoder_options(command)
+
+    command = add_job("insert-texts", _insert_texts, "text_index")
+    command.add_argument("corpus")
+    add_encoder_options(command)
+
+    command = add_job("search-texts", _search_texts, "text_index")
+    command.add_argument("words", nargs="+")
+    command.add_argument("--matches", type=int, default=DEFAULT_MATCHES)
+    add_encoder_options(command)
 
     add_job("train-words", _train_words, "word_model").add_argument("requests")
 
@@ -216,6 +249,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--table", required=True, help="name of the table to keep current")
     command.add_argument("--interval", help="keep running, with a batch at this interval, such as '1 minute'")
 
+    add_job("compact", _compact).add_argument("table")
+
     command = add_job("query", _query, stores=False)
     command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     command.add_argument("data_dir")

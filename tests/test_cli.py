@@ -3,7 +3,7 @@ import json
 import pytest
 
 from skyloom.cli import main, named_queries
-from tests.helpers import assert_rows, frame, response
+from tests.helpers import assert_rows, frame, hour, response, write_datasets
 
 
 def test_loading_json_records_prints_the_report(spark, tmp_path, capsys):
@@ -28,12 +28,20 @@ def test_an_index_built_by_one_run_is_searched_by_another(spark, small_data, tmp
     assert_rows(spark.read.parquet(f"{tmp_path}/out").groupBy("query_id").count().select("count").distinct(), [(3,)])
 
 
+def test_texts_inserted_by_one_run_are_found_by_another(spark, tmp_path):
+    data_dir = write_datasets(spark, tmp_path, corpus_texts=[(1, "moon", hour(0)), (2, "stars", hour(0))])
+    main(["insert-texts", f"{data_dir}/corpus_texts.parquet", f"--location={tmp_path}"])
+    main(["search-texts", "star", "--matches=1", f"--location={tmp_path}", f"--output={tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("star", "stars")], "word", "text")
+
+
 def test_a_stream_resumes_where_its_last_run_stopped(spark, tmp_path):
     for number in (1, 2):
         failed = frame(spark, "roster_responses", [response(number, None, status=503)])
         failed.write.mode("append").parquet(f"{tmp_path}/in")
         options = [f"--location={tmp_path}", "--table=incidents", f"--output={tmp_path}/out{number}"]
         main(["stream", "outages", f"{tmp_path}/in", *options])
+        main(["compact", "incidents", f"--location={tmp_path}"])
         assert_rows(spark.read.parquet(f"{tmp_path}/out{number}"), [(number,)], "failures")
 
 
