@@ -144,15 +144,16 @@ def _summed(tables: list[pa.Table]) -> pa.Table:
     return sums.rename_columns({"count_sum": "count"})
 
 
-def _without_mass_copies(docs: DataFrame, rows: int) -> DataFrame:
-    """Leave out texts with so many copies that they would shape a reference; there are at most a thousand."""
+def _mass_copies_once(docs: DataFrame, rows: int) -> DataFrame:
+    """Keep one row of each text with so many copies that it would shape a reference; there are at most a thousand."""
     copies = docs.groupBy(F.xxhash64("text").alias("hash")).count()
     crowding = copies.where(F.col("count") > max(1, rows * MASS_COPY_SHARE)).collect()
-    return docs.where(~F.xxhash64("text").isin([row["hash"] for row in crowding]))
+    copied = F.xxhash64("text").isin([row["hash"] for row in crowding])
+    return docs.where(~copied).union(docs.where(copied).distinct())
 
 
 def build_references(docs: DataFrame, rules: Rules = Rules(), common_words: int = COMMON_WORDS) -> dict[str, Reference]:
-    """Count the histograms of each ``lang`` over all documents that pass the base rules and are not mass copies.
+    """Count the histograms of each ``lang`` over all documents that pass the base rules, mass copies once.
 
     Character shares are averaged by their square roots, so that a minority of junk hardly moves them.
     A null language counts as ``""``. One with under ``LEAST_LANGUAGE_SHARE`` of the documents gets no
@@ -172,7 +173,7 @@ def build_references(docs: DataFrame, rules: Rules = Rules(), common_words: int
     docs = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.col("text").cast("binary"))
     rows = docs.count()
     large = docs.groupBy("lang").count().where(F.col("count") >= rows * LEAST_LANGUAGE_SHARE).collect()
-    docs = _without_mass_copies(docs, rows).where(F.col("lang").isin([row["lang"] for row in large]))
+    docs = _mass_copies_once(docs, rows).where(F.col("lang").isin([row["lang"] for row in large]))
     partial = docs.mapInArrow(count, "lang string, kind int, item string, count bigint")
     counts = partial.groupBy("lang", "kind", "item").agg(F.sum("count").alias("count"))
     order = [F.col("item") != "", F.desc("count"), "item"]

@@ -32,7 +32,7 @@ def other_language(text):
 @pytest.fixture(scope="module")
 def references(spark):
     data = [(prose(seed), "en") for seed in range(60)] + [(other_language(prose(seed)), None) for seed in range(60)]
-    data += [(" ".join(f"flood{place % 7} w{place}" for place in range(60)), "en")] * 60 + [(None, "en"), ("x", "fr")]
+    data += [(prose(60), "en")] * 60 + [(None, "en"), ("x", "fr")]
     return build_references(with_clashing_columns(frame(spark, "text string, lang string", data), "kind", "item"))
 
 
@@ -41,11 +41,11 @@ def test_jensen_shannon_distance():
     assert found == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))], abs=1e-7)
 
 
-def test_references_ignore_mass_copies_and_failed_documents(references):
+def test_references_count_mass_copies_once_and_failed_documents_not_at_all(references):
     assert list(references) == ["", "en"]
     assert set(references["en"].words[: len(STOP_WORDS) + 1]) == {"", *STOP_WORDS}
-    assert sum(references["en"].word_counts) == 60 * 120
-    spaces = np.mean([prose(seed).count(" ") / len(prose(seed)) for seed in range(60)])
+    assert sum(references["en"].word_counts) == 61 * 120
+    spaces = np.mean([prose(seed).count(" ") / len(prose(seed)) for seed in range(61)])
     assert references["en"].class_shares[SPACE] == pytest.approx(spaces, rel=0.01)
 
 
