@@ -16,17 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyloom.functions.expressions import using
 from skyloom.llm.arrays import list_column, offsets_of, opens_run, owners_of
 from skyloom.llm.frames import lowest_lots, with_text_results
 from skyloom.llm.texts import Texts, Words, is_space, row_chunks
 from skyloom.operators.distribution import spread
+from skyloom.operators.ordering import top_k_per_group
 from skyloom.parameters import require_count
 from skyloom.sources.scratch import materialize, scratch_scope
 
 MAX_DOCUMENTS = 16_000
 MAX_BYTES = 64 << 20
 MAX_FEATURES = 4096
-SKETCH_WORDS = 4
+SKETCH_RUNS = 2
+TEXTS_PER_SKETCH = 3
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 # No sentence is taken as certain, so every further offence in a toxic document still teaches the model.
 CEILING = 0.8
@@ -91,23 +94,27 @@ class _Sentences:
         return (pc.index_in(values, known).fill_null(-1).to_numpy() for values in self.features())
 
 
+def _sketch(words: Column) -> Column:
+    """Hash the lowest few hashes of a text's three-word runs, which its near copies mostly share."""
+    runs = F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1), F.get(words, place + 2)))
+    return F.xxhash64(F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH_RUNS))
+
+
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """Draw texts by a hash of their id, giving each label half of both bounds.
 
-    Texts with the same few lowest word hashes count once, or a crowd of near copies would make all its words telling.
+    Only a few texts of one sketch are taken, or a crowd of near copies would make all its words telling.
     """
     toxic, clean = (lowest_lots(labels.where(f"toxic = {value}"), max_documents // 2, "doc_id") for value in (1, 0))
-    # The two limits bound this broadcast.
+    # The two limits bound this broadcast, and everything after it.
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    word_hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-    sketch = F.xxhash64(F.slice(F.sort_array(word_hashes), 1, SKETCH_WORDS))
-    texts = materialize(texts.withColumns({"hash": sketch, "bytes": F.zeroifnull(F.octet_length("text"))}))
-    different = texts.groupBy("toxic", "hash").agg(F.min("lot").alias("lot"), F.max("bytes").alias("bytes"))
-    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("lot", "hash"))
-    fitting = different.where(F.col("bytes") <= max_bytes // 2).withColumn("so_far", so_far)
-    chosen = F.broadcast(fitting.where(F.col("so_far") <= max_bytes // 2))
-    sample = texts.join(chosen, ["toxic", "hash", "lot"], "left_semi").dropDuplicates(["toxic", "hash"])
-    return materialize(spread(sample.select("toxic", "hash", F.col("text").cast("binary"))))
+    texts = spread(materialize(texts.groupBy("toxic", "lot").agg(F.max("text").alias("text"))))
+    sized = texts.withColumn("bytes", F.zeroifnull(F.octet_length("text"))).where(F.col("bytes") <= max_bytes // 2)
+    sketched = sized.withColumn("sketch", using(F.split("text", " "), _sketch))
+    alike = top_k_per_group(sketched, ["toxic", "sketch"], ["lot"], TEXTS_PER_SKETCH)
+    so_far = alike.withColumn("so_far", F.sum("bytes").over(Window.partitionBy("toxic").orderBy("lot")))
+    chosen = F.broadcast(so_far.where(F.col("so_far") <= max_bytes // 2))
+    return materialize(texts.join(chosen, ["toxic", "lot"], "left_semi").withColumn("text", F.expr("binary(text)")))
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +165,11 @@ def _bags(sample: DataFrame, features: list[str]) -> pa.Table:
             owners = sentences.owners[sentences.of_word[words]]
             sizes = np.bincount(owners, minlength=len(rows))
             hits = sentences.of_word[words] - offsets_of(counts)[owners], places[sentences.words.codes[words], kinds]
-            columns = [rows["toxic"], rows["hash"], counts, *(list_column(hit.astype(np.int32), sizes) for hit in hits)]
-            yield pa.record_batch(columns, ["toxic", "hash", "sentences", "in_sentence", "feature"])
+            columns = [rows["toxic"], rows["lot"], counts, *(list_column(hit.astype(np.int32), sizes) for hit in hits)]
+            yield pa.record_batch(columns, ["toxic", "lot", "sentences", "in_sentence", "feature"])
 
-    schema = "toxic int, hash bigint, sentences bigint, in_sentence array<int>, feature array<int>"
-    return sample.mapInArrow(run, schema).toArrow().sort_by([("toxic", "ascending"), ("hash", "ascending")])
+    schema = "toxic int, lot double, sentences bigint, in_sentence array<int>, feature array<int>"
+    return sample.mapInArrow(run, schema).toArrow().sort_by([("toxic", "ascending"), ("lot", "ascending")])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -217,8 +224,9 @@ def train_toxicity(
     """Learn a sentence model from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The model is fitted on at most ``max_documents`` whole texts of ``max_bytes`` in all, half of
-    each for either label and weighted back to the labels' true shares. Copies count once. Rows
-    with a null id or label are ignored. Without examples of both labels, the model finds nothing toxic.
+    each for either label and weighted back to the labels' true shares. Repeated rows count
+    once, and those with a null id or label are ignored.
+    Without examples of both labels, the model finds nothing toxic.
     """
     require_count(max_documents, "max_documents", minimum=2)
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")

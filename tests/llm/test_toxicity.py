@@ -60,6 +60,12 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_copies_of_two_texts_are_enough_to_learn_from(spark):
+    docs = documents(spark, enumerate(["A fine day. You know.", "A fine day. You snarf."] * 20))
+    model = train_toxicity(docs, frame(spark, LABELS, [(key, key % 2) for key in range(40)]))
+    assert score_toxicity(docs, model).where("predicted <> doc_id % 2").isEmpty()
+
+
 def test_too_few_labels_give_a_model_without_features(spark):
     docs = documents(spark, [(1, "one"), (2, None)])
     assert train_toxicity(docs, frame(spark, LABELS, [])) == ToxicityModel()
