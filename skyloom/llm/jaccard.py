@@ -7,9 +7,9 @@
    *cell* of its first document, so a document's set travels once to each cell, not to each list.
 4. In a cell, DivideSkip heap-merges each document's short lists and probes its long ones.
 
-A crowded cell is cut into parts of bounded size. These are first searched on their own, and then
-only the documents outside the cell's largest component visit the other parts. Shingles are
-compared by 64-bit hashes.
+A crowded cell is cut into parts of bounded size. These are first searched on their own, with a few
+guests that tie them together, and then only the documents outside the cell's largest component
+visit the other parts. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from skyloom.llm.arrays import list_column, offsets_of, opens_run, owners_of
 from skyloom.llm.blocks import BLOCK_BYTES, Blocks, map_with_frequencies
 from skyloom.llm.divide_skip import InvertedLists, Threshold, Unreached
+from skyloom.llm.frames import lot
 from skyloom.llm.texts import Texts, Words
 from skyloom.operators.components import connected_components
 from skyloom.parameters import require_count, require_share
@@ -35,6 +36,7 @@ from skyloom.sources.scratch import materialize, scratch_scope
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 PART_SHINGLES = 1 << 18
+GUEST_SHARE = 0.1
 PROFILES = "doc_id bigint, n_shingles bigint, digest binary, shingles binary, rarest array<bigint>"
 LINKS = "a binary, b binary"
 
@@ -151,7 +153,11 @@ class _Cells:
         return self.join.search(seats.join(self.sets.select("digest", "shingles"), "digest"), every_link)
 
     def links_within_parts(self, every_link: bool = False) -> DataFrame:
-        return self._search(self.seats.withColumn("visiting", F.lit(False)), every_link)
+        """Search each part. Some sets also sit in a second one, so a crowd's parts end up in one component."""
+        second_part = F.pmod(F.xxhash64("digest", "cell"), "parts")
+        guests = self.seats.where((lot("cell", "digest") < GUEST_SHARE) & (second_part != F.col("part")))
+        seats = self.seats.union(guests.withColumn("part", second_part))
+        return self._search(seats.withColumn("visiting", F.lit(False)), every_link)
 
     def links_across_parts(self, visitors: DataFrame, every_link: bool = False) -> DataFrame:
         """Take some seats to every other part of their cell."""

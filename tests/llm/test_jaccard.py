@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from skyloom.llm import queries
 from skyloom.llm.datasets import read_corpus_table
 from skyloom.llm.divide_skip import InvertedLists, Threshold, merge_skip
-from skyloom.llm.jaccard import jaccard_components, jaccard_links
+from skyloom.llm.jaccard import _Cells, jaccard_components, jaccard_links
 from tests.helpers import assert_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -75,6 +75,19 @@ def test_components_equal_brute_force_however_cells_are_split(spark, options):
     assert_rows(found, brute_force_components(data, 3, 0.85), "doc_id", "n_shingles", "component_id")
 
 
+def test_a_crowd_of_near_copies_is_joined_without_visiting_all_parts(spark, monkeypatch):
+    crowd = documents(spark, [(key, f"{prose(1, 60)} end{key}") for key in range(1500)])
+    search, visitor_counts = _Cells.links_across_parts, []
+
+    def counting(cells, visitors):
+        visitor_counts.append(visitors.count())
+        return search(cells, visitors)
+
+    monkeypatch.setattr(_Cells, "links_across_parts", counting)
+    assert set(rows(jaccard_components(crowd, part_shingles=8000), "component_id")) == {(0,)}
+    assert visitor_counts == [0]
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     data = edited_copies()
     classes = {shingle_set(text, 3): key for key, text in sorted(data, reverse=True)}
