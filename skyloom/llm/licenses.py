@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.functions.expressions import using
-from skyloom.llm.frames import boxed, constant, lot, unboxed
+from skyloom.llm.frames import boxed, constant, lot, lowest_lots, unboxed
 from skyloom.llm.license_notices import FUNCTION_WORDS, LOOKALIKES, OPENINGS, TEMPLATES, UNKNOWN
 from skyloom.parameters import require_count, require_share
 from skyloom.sources.scratch import materialize, scratch_scope
@@ -136,11 +136,11 @@ def default_examples(
     opening = F.get(constant(OPENINGS, "array<string>"), (F.col("id") % len(OPENINGS)).cast("int"))
     varied = variants.select(F.concat_ws(" ", opening, kept).alias("paragraph"), "family")
 
-    drawn = docs.select(F.xxhash64("doc_id", "text").alias("lot"), "text").orderBy("lot").limit(background_documents)
+    drawn = lowest_lots(docs.select("doc_id", "text"), background_documents, "doc_id", "text")
     paragraphs = drawn.select(F.explode(F.array_distinct(F.split("text", PARAGRAPH_BREAK))).alias("paragraph"))
     known = constant(_template_pairs([text for texts in templates.values() for text in texts]), "array<array<string>>")
     ordinary = using(_words(F.col("paragraph")), lambda words: _best_containment(known, words)) < MIN_CONTAINMENT / 2
-    return varied.union(paragraphs.where(ordinary).withColumn("family", F.lit(UNKNOWN)))
+    return materialize(varied.union(paragraphs.where(ordinary).withColumn("family", F.lit(UNKNOWN))))
 
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
@@ -166,8 +166,8 @@ def train_license_model(
     the rest, the model finds none.
     """
     require_count(max_examples, "max_examples", minimum=1)
-    rows = examples.select("paragraph", "family").dropna().withColumn("lot", lot("paragraph", "family"))
-    rows = rows.orderBy("lot").limit(max_examples).select("family", "lot", _words(F.col("paragraph")).alias("words"))
+    rows = lowest_lots(examples.select("paragraph", "family").dropna(), max_examples, "paragraph", "family")
+    rows = rows.select("family", "lot", _words(F.col("paragraph")).alias("words"))
     with scratch_scope():
         # The sample is bounded, and one partition spares each of the many small passes its shuffle.
         sample = materialize(rows.withColumn("grams", _grams(F.col("words")))).coalesce(1)
