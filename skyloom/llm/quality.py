@@ -29,7 +29,7 @@ CATEGORY_CLASSES = {"Ll": LOWER, "Lu": UPPER, "Lt": UPPER, "L": UNCASED, "M": UN
 COMMON_WORDS = 20
 LEAST_LANGUAGE_SHARE = 1e-4
 MASS_COPY_SHARE = 1e-3
-PENDING_COUNTS = 1 << 20
+PENDING_COUNTS = 1 << 19
 # Square roots of shares are summed as whole multiples of this, so that the order of adding does not matter.
 ROOT_STEP = 1e-6
 CLASS_ROW, WORD_ROW, TOTAL_ROW = range(3)

@@ -223,5 +223,6 @@ def text_outside(text: str, spans: str) -> Column:
         return pa.array(("".join(piece.decode(errors="ignore") for piece in pieces) for pieces in kept), pa.string())
 
     affected = F.size(spans) > 0
-    shortened = F.arrow_udf(cut, "string")(F.when(affected, F.col(text).cast("binary")), spans)
+    # Declared nondeterministic, or a later filter on the text would cut it again in a second Python worker.
+    shortened = F.arrow_udf(cut, "string").asNondeterministic()(F.when(affected, F.col(text).cast("binary")), spans)
     return F.when(affected, shortened).otherwise(F.col(text))

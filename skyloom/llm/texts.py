@@ -12,7 +12,7 @@ import xxhash
 
 from skyloom.llm.arrays import mixed, offsets_of, opens_run, owners_of, ranges
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -51,14 +51,22 @@ class Texts:
         return Texts(self.data | capital.view(np.uint8) * np.uint8(32), self.offsets)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker serves many jobs, and Arrow and NumPy would each keep their largest need."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def row_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches into runs of rows with about ``chunk_bytes`` of ``text``, which bounds a task's working memory."""
     for batch in batches:
+        _release_memory()
         starts = np.flatnonzero(opens_run(Texts.of(batch["text"]).offsets[:-1] // chunk_bytes))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch[start:stop], Texts.of(batch["text"][start:stop])
+    _release_memory()
 
 
 def chunks(columns: Iterable[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from skyloom.llm.texts import Texts
 
-CHUNK_BYTES = 4 << 20
-CACHE_BYTES = 32 << 20
+CHUNK_BYTES = 2 << 20
+CACHE_BYTES = 16 << 20
 TOKEN_LISTS = pa.list_(pa.int32())
 
 

@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from skyloom.llm.datasets import SCHEMAS, read_corpus_table
 from skyloom.sources.scratch import materialize
-from tests.helpers import assert_rows, frame, rows
+from tests.helpers import assert_rows, frame, plan_of, rows
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 
 PASSAGE = prose(900, 60)
@@ -45,9 +45,11 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, corpus):
 def test_odd_rows_clashing_columns_and_empty_tables(spark, corpus, name, stage):
     data = [*enumerate(ODD_TEXTS), (None, prose(300)), (301, prose(301, 30_000)), *[(302, prose(302))] * 2]
     docs = with_clashing_columns(document_table(spark, data), "kept", "score", "spans", "component_id", "turn")
-    result = materialize(stage(spark, docs, corpus))
+    planned = stage(spark, docs, corpus)
+    result = materialize(planned)
     survivors = {"quality_rules": data[len(ODD_TEXTS) :], "near_duplicates": data[:-1]}
     kept = [key for key, _ in survivors.get(name, data)]
     assert_rows(result.where("start = 0") if name == "packing" else result, [(key,) for key in kept], "doc_id")
     assert name == "packing" or result.columns == docs.columns
     assert stage(spark, docs.limit(0), corpus).isEmpty()
+    assert plan_of(planned).count("ArrowEvalPython") <= 1
