@@ -28,6 +28,8 @@ from skyloom.sources.scratch import materialize, scratch_scope
 MAX_DOCUMENTS = 16_000
 MAX_BYTES = 64 << 20
 MAX_FEATURES = 4096
+# A feature must be this many times as common in toxic documents, which rules out the words that all texts have.
+LEAST_LIFT = 1.5
 SKETCH_RUNS = 2
 TEXTS_PER_SKETCH = 3
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -149,7 +151,8 @@ def _telling_features(sample: DataFrame, toxic: int, total: int, max_features: i
     having, seen = F.col("toxic"), F.col("seen")
     split = log_likelihood(having, seen) + log_likelihood(toxic - having, total - seen)
     scored = counts.withColumn("evidence", 2 * (split - log_likelihood(F.lit(toxic), F.lit(total))))
-    telling = scored.where((having * total > seen * toxic) & (F.col("evidence") >= 2 * math.log(total) + 2))
+    lifted = having / toxic >= LEAST_LIFT * (seen - having) / (total - toxic)
+    telling = scored.where(lifted & (F.col("evidence") >= 2 * math.log(total) + 2))
     return [row["feature"] for row in telling.orderBy(F.desc("evidence"), "feature").take(max_features)]
 
 
