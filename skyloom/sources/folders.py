@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 VERSION_PATTERN = "v" + "[0-9]" * 6
+MAX_FOOTER_BYTES = 16 << 10
 
 
 class Folder:
@@ -67,10 +68,10 @@ class Folder:
     def has_parquet_rows(self) -> bool:
         """Say, without running a job, whether the write that filled this folder had any rows.
 
-        A write without rows leaves no partition folder and at most one file.
+        A write without rows leaves no partition folder and at most one file, which is all footer.
         """
         entries = self._statuses("{part-*,*=*}")
-        if len(entries) != 1 or entries[0].isDirectory():
+        if len(entries) != 1 or entries[0].isDirectory() or entries[0].getLen() > MAX_FOOTER_BYTES:
             return len(entries) > 0
         input_files = getattr(self.spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
