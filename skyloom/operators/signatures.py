@@ -163,9 +163,11 @@ class SignatureIndex:
         (key,), rows = self.table.key, self.table.read()
         asking = materialize(_with_bands(queries.select(query_key, "vec")))
         probes = spread(asking).selectExpr(query_key, f"explode(concat(bands, array(vec_hash, {ROOT_BAND}))) AS band")
-        candidates = probes.join(self.postings.read(), "band").select(query_key, "vec_hash").distinct()
+        postings = self.postings.read()
+        candidates = probes.join(postings, "band").select(query_key, "vec_hash").distinct()
 
-        first_copies = materialize(top_k_per_group(rows, ["vec_hash"], [key], k, "_copy"))
+        listed = materialize(postings.join(probes.select("band").distinct(), "band").select("vec_hash").distinct())
+        first_copies = materialize(top_k_per_group(rows.join(listed, "vec_hash"), ["vec_hash"], [key], k, "_copy"))
         pairs = candidates.join(first_copies.where("_copy = 1").select("vec_hash", "vec"), "vec_hash")
         pairs = pairs.join(asking.select(query_key, F.col("vec").alias("_asked")), query_key)
         measured = pairs.select(query_key, "vec_hash", _sparse_distance("vec", "_asked").alias("distance"))
