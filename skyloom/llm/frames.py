@@ -23,9 +23,12 @@ def boxed(df: DataFrame, **working: Column | str) -> DataFrame:
 
 def unboxed(df: DataFrame, results: Sequence[str]) -> DataFrame:
     """Undo :func:`boxed` and append ``results``; these replace the caller's columns of the same names."""
-    taken = {name.lower() for name in results}
-    kept = (name for name in df.schema[ROW].dataType.names if name.lower() not in taken)
-    return df.select(*(F.col(ROW)[name].alias(name) for name in kept), *results)
+    own, taken = df.schema[ROW].dataType.names, {name.lower() for name in results}
+    names = [*own, *results]
+    # Columns are picked by position, since the caller's may share a name.
+    flat = df.select(f"{ROW}.*", *results).toDF(*map(str, range(len(names))))
+    kept = (place for place, name in enumerate(names) if place >= len(own) or name.lower() not in taken)
+    return flat.select(*(F.col(str(place)).alias(names[place]) for place in kept))
 
 
 def with_text_results(
