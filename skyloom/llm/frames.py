@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyloom.llm.texts import CHUNK_BYTES, Texts, chunks
+from skyloom.llm.texts import CHUNK_BYTES, Texts, row_chunks
 
 ROW = "row"
 
@@ -31,19 +31,31 @@ def unboxed(df: DataFrame, results: Sequence[str]) -> DataFrame:
     return flat.select(*(F.col(str(place)).alias(names[place]) for place in kept))
 
 
-def with_text_results(
-    docs: DataFrame, compute: Callable[[Texts], dict], schema: str, chunk_bytes: int = CHUNK_BYTES
+def unboxed_with_results(
+    df: DataFrame, compute: Callable[[pa.RecordBatch, Texts], dict], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Append the columns that ``compute`` gives for each chunk of texts; only ``text`` goes to Python."""
+    """Undo :func:`boxed` and append what ``compute`` gives for each chunk of the working columns.
+
+    Only those go to Python, and one of them is a binary ``text``.
+    """
     result = StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in chunks(batches, chunk_bytes):
-            yield pa.record_batch(compute(texts)).select(result.names).to_struct_array()
+        for rows, texts in row_chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_bytes):
+            yield pa.record_batch(compute(rows, texts)).select(result.names).to_struct_array()
 
     # Spark would otherwise run the function again for every filter on one of its fields.
     function = F.arrow_udf(run, result).asNondeterministic()
-    return unboxed(boxed(docs, result=function(F.col("text").cast("binary"))).select(ROW, "result.*"), result.names)
+    computed = function(F.struct(*(name for name in df.columns if name != ROW)))
+    return unboxed(df.select(ROW, computed.alias("result")).select(ROW, "result.*"), result.names)
+
+
+def with_text_results(
+    docs: DataFrame, compute: Callable[[Texts], dict], schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Append the columns that ``compute`` gives for each chunk of texts; only ``text`` goes to Python."""
+    rows = boxed(docs, text=F.col("text").cast("binary"))
+    return unboxed_with_results(rows, lambda _, texts: compute(texts), schema, chunk_bytes)
 
 
 def constant(value: object, data_type: str) -> Column:

@@ -6,20 +6,24 @@
 
 from __future__ import annotations
 
+import json
 import unicodedata
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.llm.arrays import mixed, offsets_of, opens_run, owners_of
-from skyloom.llm.frames import with_text_results
+from skyloom.llm.frames import boxed, unboxed_with_results
 from skyloom.llm.texts import Texts, Words, row_chunks
 from skyloom.operators.ordering import top_k_per_group
+from skyloom.parameters import require_share
+from skyloom.sources.scratch import materialize
 
 SYMBOLS = "#*$%&|<>"
 SENTENCE_MARKS = ".,;:'\"()-"
@@ -27,12 +31,11 @@ LOWER, UPPER, UNCASED, DIGIT, SPACE, SENTENCE_MARK, SYMBOL, OTHER_SIGN, UNPRINTA
 # Character classes by Unicode general category, or by its first letter.
 CATEGORY_CLASSES = {"Ll": LOWER, "Lu": UPPER, "Lt": UPPER, "L": UNCASED, "M": UNCASED, "N": DIGIT, "C": UNPRINTABLE}
 COMMON_WORDS = 20
-LEAST_LANGUAGE_SHARE = 1e-4
 MASS_COPY_SHARE = 1e-3
 PENDING_COUNTS = 1 << 19
 # Square roots of shares are summed as whole multiples of this, so that the order of adding does not matter.
 ROOT_STEP = 1e-6
-CLASS_ROW, WORD_ROW, TOTAL_ROW = range(3)
+CLASS_ROW, WORD_ROW, TOTAL_ROW, TEXT_ROW = range(4)
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class Rules:
         max_word_distance: The same for its common words. Shorter documents get room for chance.
         min_chars_judged: The character classes of a shorter text are not held against it.
         min_words_judged: The same for its common words.
+        major_share: A language with this share of the texts may accept any document, a rarer one only its own.
     """
 
     min_words: int = 50
@@ -54,6 +58,7 @@ class Rules:
     max_word_distance: float = 0.3
     min_chars_judged: int = 150
     min_words_judged: int = 50
+    major_share: float = 0.01
 
     def base_failed(self, n_words: np.ndarray, n_repeat_words: np.ndarray) -> np.ndarray:
         return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
@@ -66,6 +71,7 @@ class Reference:
     The first of the words is the empty one, which stands for all that have no letter.
     """
 
+    lang: str
     class_shares: list[float]
     words: list[str]
     word_counts: list[int]
@@ -134,6 +140,7 @@ def _chunk_counts(langs: pa.Array, texts: Texts, rules: Rules) -> Iterator[pa.Ta
     pairs, counts = np.unique((lang_of[owners] << 32 | words.codes)[passed[owners]], return_counts=True)
     yield table(WORD_ROW, pairs >> 32, forms.take(pairs & 0xFFFFFFFF), counts)
     yield table(TOTAL_ROW, lang_of[passed], pa.repeat("", passed.sum()), np.diff(words.offsets)[passed])
+    yield table(TEXT_ROW, lang_of[passed], pa.repeat("", passed.sum()), np.ones(passed.sum(), np.int64))
     roots = (np.sqrt(_shares(classes[passed])) / ROOT_STEP).astype(np.int64)
     for own in CLASSES:
         yield table(CLASS_ROW, lang_of[passed], pa.repeat(str(own), passed.sum()), roots[:, own].copy())
@@ -144,20 +151,48 @@ def _summed(tables: list[pa.Table]) -> pa.Table:
     return sums.rename_columns({"count_sum": "count"})
 
 
-def _mass_copies_once(docs: DataFrame, rows: int) -> DataFrame:
+def _mass_copies_once(docs: DataFrame) -> DataFrame:
     """Keep one row of each text with so many copies that it would shape a reference; there are at most a thousand."""
     copies = docs.groupBy(F.xxhash64("text").alias("hash")).count()
-    crowding = copies.where(F.col("count") > max(1, rows * MASS_COPY_SHARE)).collect()
+    crowding = copies.where(F.col("count") > max(1, docs.count() * MASS_COPY_SHARE)).collect()
     copied = F.xxhash64("text").isin([row["hash"] for row in crowding])
     return docs.where(~copied).union(docs.where(copied).distinct())
 
 
-def build_references(docs: DataFrame, rules: Rules = Rules(), common_words: int = COMMON_WORDS) -> dict[str, Reference]:
+def _references(ranked: DataFrame, common_words: int) -> DataFrame:
+    """Gather each language's highest counts, numbered by ``place``, into one row."""
+    kind, item = F.col("kind"), F.col("item")
+
+    def total(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("count")).otherwise(0))
+
+    def listed(chosen: Column, order: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(chosen, F.struct(F.col(order).alias("order"), "item", "count"))))
+
+    languages = ranked.groupBy("lang").agg(
+        total(kind == TEXT_ROW).alias("texts"),
+        total(kind == TOTAL_ROW).alias("all_words"),
+        total((kind == WORD_ROW) & (item == "")).alias("letterless"),
+        F.transform(listed(kind == CLASS_ROW, "item"), lambda root: root["count"] ** 2).alias("squares"),
+        F.slice(listed((kind == WORD_ROW) & (item != ""), "place"), 1, common_words).alias("common"),
+    )
+    other_words = "aggregate(common.count, all_words - letterless, (rest, used) -> rest - used)"
+    all_squares = "aggregate(squares, 0d, (so_far, other) -> so_far + other)"
+    return languages.selectExpr(
+        "lang",
+        "texts",
+        f"transform(squares, square -> zeroifnull(try_divide(square, {all_squares}))) AS class_shares",
+        "concat(array(''), common.item) AS words",
+        f"concat(array(letterless), common.count, array({other_words})) AS word_counts",
+    )
+
+
+def build_references(docs: DataFrame, rules: Rules = Rules(), common_words: int = COMMON_WORDS) -> DataFrame:
     """Count the histograms of each ``lang`` over all documents that pass the base rules, mass copies once.
 
-    Character shares are averaged by their square roots, so that a minority of junk hardly moves them.
-    A null language counts as ``""``. One with under ``LEAST_LANGUAGE_SHARE`` of the documents gets no
-    reference of its own, which bounds the result. An empty table gives no references.
+    Returns a stored table with a row for every such language, however rare: its number of ``texts``
+    and the fields of :class:`Reference`. Character shares are averaged by their square roots, so that a
+    minority of junk hardly moves them. A null language counts as ``""``, and an empty table gives no rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,24 +206,11 @@ def build_references(docs: DataFrame, rules: Rules = Rules(), common_words: int
             yield from _summed(pending).to_batches()
 
     docs = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.col("text").cast("binary"))
-    rows = docs.count()
-    large = docs.groupBy("lang").count().where(F.col("count") >= rows * LEAST_LANGUAGE_SHARE).collect()
-    docs = _mass_copies_once(docs, rows).where(F.col("lang").isin([row["lang"] for row in large]))
-    partial = docs.mapInArrow(count, "lang string, kind int, item string, count bigint")
+    partial = _mass_copies_once(docs).mapInArrow(count, "lang string, kind int, item string, count bigint")
     counts = partial.groupBy("lang", "kind", "item").agg(F.sum("count").alias("count"))
     order = [F.col("item") != "", F.desc("count"), "item"]
-    top = top_k_per_group(counts, ["lang", "kind"], order, max(common_words + 1, len(CLASSES)), "place")
-
-    found: dict[str, tuple[dict, dict, dict]] = {}
-    for row in sorted(top.collect(), key=lambda row: (row["lang"], row["place"])):
-        found.setdefault(row["lang"], ({}, {"": 0}, {}))[row["kind"]][row["item"]] = row["count"]
-    references = {}
-    for lang, (roots, words, total) in found.items():
-        common = list(words)[: common_words + 1]
-        listed = [words[word] for word in common]
-        class_shares = _shares(np.square([float(roots[str(own)]) for own in CLASSES])).tolist()
-        references[lang] = Reference(class_shares, common, [*listed, total[""] - sum(listed)])
-    return references
+    ranked = top_k_per_group(counts, ["lang", "kind"], order, max(common_words + 1, len(CLASSES)), "place")
+    return materialize(_references(ranked, common_words))
 
 
 def jensen_shannon(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -209,20 +231,25 @@ def _allowed(limit: float, bins: int, n_words: np.ndarray) -> np.ndarray:
     return np.sqrt(limit**2 + 2 * (bins - 1) / (8 * np.log(2) * np.maximum(n_words, 1)))
 
 
-def _judge(texts: Texts, references: Mapping[str, Reference], rules: Rules) -> dict:
+def _judge(texts: Texts, major: Sequence[Reference], own: pa.Array, rules: Rules) -> dict:
+    """Hold each text against the ``major`` references and its ``own``, which is JSON, or null if it has no other."""
+    minor = own.dictionary_encode()
+    references = [*major, *(Reference(**json.loads(stored)) for stored in minor.dictionary.to_pylist())]
+    own_number = pc.add(minor.indices, len(major)).fill_null(-1).to_numpy()
+
     words, classes = Words.of(texts), _class_histograms(texts)
     n_words, n_repeat_words = np.diff(words.offsets), _repeat_words(words)
     base_failed = rules.base_failed(n_words, n_repeat_words)
     long_in_chars, long_in_words = classes.sum(axis=1) >= rules.min_chars_judged, n_words >= rules.min_words_judged
 
-    known = sorted({word for reference in references.values() for word in reference.words})
+    known = sorted({word for reference in references for word in reference.words})
     places = pc.index_in(_plain_forms(words), pa.array(known, pa.string())).fill_null(-1).to_numpy()[words.codes]
     pairs, counts = np.unique((words.owners() << 32 | places)[places >= 0], return_counts=True)
 
     nearest, best = np.zeros(len(texts), np.int64), np.full((4, len(texts)), np.inf)
-    for number, reference in enumerate(references.values()):
+    for number, reference in enumerate(references):
         bins = np.full(len(known), len(reference.words))
-        bins[[known.index(word) for word in reference.words]] = range(len(reference.words))
+        bins[[bisect_left(known, word) for word in reference.words]] = range(len(reference.words))
         common = np.zeros((len(texts), len(reference.word_counts)), np.int64)
         common[pairs >> 32, bins[pairs & 0xFFFFFFFF]] = counts
         common[:, -1] = n_words - common[:, :-1].sum(axis=1)
@@ -233,10 +260,11 @@ def _judge(texts: Texts, references: Mapping[str, Reference], rules: Rules) -> d
         # Any reference that accepts a text comes before all that do not.
         rejected = odd_chars | odd_words
         measured = np.stack([2 * rejected + by_chars + by_words, rejected, by_chars, by_words])
-        closer = measured[0] < best[0]
+        closer = (measured[0] < best[0]) & ((number < len(major)) | (own_number == number))
         nearest[closer], best[:, closer] = number, measured[:, closer]
 
     unmeasured = np.isinf(best[0]) | (n_words == 0)
+    langs = pa.array([reference.lang for reference in references], pa.string())
     return {
         "n_words": n_words,
         "word_chars": classes.sum(axis=1) - classes[:, SPACE],
@@ -245,26 +273,39 @@ def _judge(texts: Texts, references: Mapping[str, Reference], rules: Rules) -> d
         "n_repeat_words": n_repeat_words,
         "base_failed": base_failed,
         "kept": ~base_failed & (unmeasured | (best[1] == 0)),
-        "nearest_lang": pa.array(list(references), pa.string()).take(pa.array(nearest, mask=unmeasured)),
+        "nearest_lang": langs.take(pa.array(nearest, mask=unmeasured)),
         "char_distance": pa.array(best[2], mask=unmeasured),
         "word_distance": pa.array(best[3], mask=unmeasured),
     }
 
 
-def judge_quality(docs: DataFrame, references: Mapping[str, Reference], rules: Rules = Rules()) -> DataFrame:
+def judge_quality(docs: DataFrame, references: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add each whole ``text``'s base counts, its distances from the language it is nearest to, and ``kept``.
 
     Words are split at ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
     ``SYMBOLS``, ``n_dup_lines`` the non-blank lines equal to an earlier one, and ``n_repeat_words``
     the words in three-word runs that occur twice. A document is kept if it passes the base rules
-    and is close enough to some reference, so a wrong or missing ``lang`` does it no harm.
+    and is close enough to the reference of its own ``lang`` or to that of any major language. So a
+    rare language is judged by its own standard, and a wrong or missing ``lang`` does a major one no harm.
 
     A null or blank text has no words, fails the base rules and has null distances. Without
-    references only the base rules apply. A tie goes to the first reference. Each row is judged on
-    its own, an empty table stays empty, and columns named like a result are replaced. No shuffle.
+    references only the base rules apply. A tie goes to the first major language by name. Each row is
+    judged on its own, an empty table stays empty, and columns named like a result are replaced.
+    At most ``1 / major_share`` references are collected; the others are joined on ``lang``, which
+    shuffles only if they are too many for Spark to broadcast.
     """
+    require_share(rules.major_share, "major_share")
+    is_major = F.col("texts") >= rules.major_share * (references.agg(F.sum("texts")).first()[0] or 0)
+    major = [Reference(**row.asDict()) for row in sorted(references.where(is_major).drop("texts").collect())]
+    minor = references.where(~is_major).drop("texts").select("lang", F.to_json(F.struct("*")).alias("own"))
+
+    text = F.col("text").cast("binary")
+    if "lang" in docs.columns:
+        rows = boxed(docs, text=text, lang=F.coalesce("lang", F.lit(""))).join(minor, "lang", "left").drop("lang")
+    else:
+        rows = boxed(docs, text=text, own=F.lit(None).cast("string"))
     schema = (
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
         "base_failed boolean, kept boolean, nearest_lang string, char_distance double, word_distance double"
     )
-    return with_text_results(docs, lambda texts: _judge(texts, references, rules), schema)
+    return unboxed_with_results(rows, lambda chunk, texts: _judge(texts, major, chunk["own"], rules), schema)

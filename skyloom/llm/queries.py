@@ -55,7 +55,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's base counts, its distances from the corpus's languages, and whether it is kept."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    return judge_quality(docs.select("doc_id", "text"), build_references(docs)).drop("text")
+    return judge_quality(docs.select("doc_id", "text", "lang"), build_references(docs)).drop("text", "lang")
 
 
 def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from skyloom.llm import queries
 from skyloom.llm.datasets import read_corpus_table
 from skyloom.llm.quality import SPACE, Rules, build_references, jensen_shannon, judge_quality
+from skyloom.session import setting
 from tests.helpers import assert_rows, frame, plan_of, rows
 from tests.llm.corpora import ODD_TEXTS, STOP_WORDS, documents, prose, with_clashing_columns
 
@@ -42,7 +43,8 @@ def test_jensen_shannon_distance():
 
 
 def test_references_count_mass_copies_once_and_failed_documents_not_at_all(references):
-    assert list(references) == ["", "en"]
+    references = {row.lang: row for row in references.orderBy("lang").collect()}
+    assert list(references) == ["", "en"] and references["en"].texts == 61
     assert set(references["en"].words[: len(STOP_WORDS) + 1]) == {"", *STOP_WORDS}
     assert sum(references["en"].word_counts) == 61 * 120
     spaces = np.mean([prose(seed).count(" ") / len(prose(seed)) for seed in range(61)])
@@ -60,6 +62,19 @@ def test_divergent_documents_go_and_ordinary_ones_of_any_length_stay(spark, refe
     assert_rows(judged.where("doc_id IN (4, 6)"), [(4, "en"), (6, "")], "doc_id", "nearest_lang")
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_a_rare_language_is_judged_by_its_own_reference_and_vouches_for_no_other(spark, broadcast_bytes):
+    # Made-up junk that has a language label to itself, and more of its kind under a common label.
+    data = [(prose(seed), "en", True) for seed in range(250)] + [("Too short.", "en", False)] * 20_000
+    data += [(other_language(prose(1, 400)), "rare", True), (prose(300), "rare-wrong", True), (prose(301), None, True)]
+    data += [(prose(2, 400).upper(), "loud", True), (prose(3, 400).upper(), "en", False)]
+    docs = with_clashing_columns(frame(spark, "text string, lang string, wanted boolean", data), "own", "texts")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        judged = judge_quality(docs, build_references(docs))
+        assert_rows(judged, data, "text", "lang", "kept")
+        assert ("hashpartitioning" in plan_of(judged)) == (broadcast_bytes == "-1")
+
+
 def test_a_text_below_the_guards_is_not_judged_by_its_histograms(spark, references):
     judged = judge_quality(documents(spark, [(1, "LOUD | SHORT | TEXT")]), references, Rules(min_words=1))
     assert rows(judged, "kept", "char_distance > 0.5") == [(True, True)]
@@ -71,14 +86,14 @@ def test_odd_rows_and_clashing_columns(spark, references, with_references):
     texts = [*ODD_TEXTS, half_repeated, "x\n \n \nx\nx \n#*$%&|<>@"]
     data = [*enumerate(texts), (None, prose(1)), (3, prose(2)), (3, prose(2))]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", data), "kept")
-    judged = judge_quality(docs, references if with_references else {})
+    judged = judge_quality(docs, references if with_references else references.limit(0))
     assert_rows(judged, [base_counts(*row) for row in data], *BASE)
     assert set(rows(judged, "row", "kept AND base_failed")) == {("mine", False)}
     assert "Exchange" not in plan_of(judged) and plan_of(judged.where("kept")).count("ArrowEvalPython") == 1
 
 
 def test_empty_table_and_only_null_texts(spark, references):
-    assert build_references(documents(spark, []).selectExpr("text", "'en' AS lang")) == {}
+    assert build_references(documents(spark, []).selectExpr("text", "'en' AS lang")).isEmpty()
     assert judge_quality(documents(spark, []), references).isEmpty()
     assert rows(judge_quality(documents(spark, [(1, None)]), references), "kept", "word_distance") == [(False, None)]
 
