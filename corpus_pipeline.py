@@ -25,7 +25,7 @@ from skyloom.sources.scratch import scratch_scope
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules; null and empty texts go, and equal rows fare alike."""
-    return unboxed(judge_quality(boxed(docs, text="text"), build_references(docs)).where("kept"), [])
+    return unboxed(judge_quality(boxed(docs, text="text", lang="lang"), build_references(docs)).where("kept"), [])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
