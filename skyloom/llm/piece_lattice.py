@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from skyloom.llm.arrays import opens_run, owners_of, ranges
+from skyloom.llm.arrays import offsets_of, opens_run, owners_of, ranges
 from skyloom.llm.prefix_free import suffix_ranks
 from skyloom.llm.texts import Texts
 
@@ -58,6 +58,22 @@ class Lattice:
         order = order[opens_run(spans[order])]
         return cls(words, starts[order], ends[order], pieces[order])
 
+    def reserving(self, symbols: Sequence[int]) -> Lattice:
+        """Let some pieces claim their bytes, leftmost and then longest first, and drop all other edges over those."""
+        found = np.flatnonzero(np.isin(self.pieces, symbols))
+        if not len(found):
+            return self
+        claimed, claims, position = np.zeros(len(self.words.data), bool), [], 0
+        for edge in found[np.lexsort((-self.ends[found], self.starts[found]))]:
+            if self.starts[edge] >= position:
+                position = self.ends[edge]
+                claimed[self.starts[edge] : position] = True
+                claims.append(edge)
+        claimed_before = offsets_of(claimed)
+        kept = claimed_before[self.starts] == claimed_before[self.ends]
+        kept[claims] = True
+        return Lattice(self.words, self.starts[kept], self.ends[kept], self.pieces[kept])
+
     def _edges(self) -> zip:
         """Iterate over number, start, end and piece of each edge; all words start from position 0."""
         opens_word = np.zeros(len(self.words.data) + 1, bool)
@@ -107,9 +123,13 @@ def _prefixes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width:
 
 
 class Merges:
-    """Says which pieces of a byte-pair model can stand side by side, and remembers its answers in ``known``."""
+    """Says which pieces of a byte-pair model can stand side by side, and remembers its answers in ``known``.
+
+    ``symbols`` are the pieces that stand for themselves and merge with nothing.
+    """
 
-    def __init__(self, pieces: list[str], scores: list[float]) -> None:
+    def __init__(self, pieces: list[str], scores: list[float], symbols: Sequence[int] = ()) -> None:
+        self._inert = {UNKNOWN_CHARACTER, *symbols}
         self._pieces = [*pieces, ""]
         self._scores: Mapping[str, float] = {piece: score for piece, score in zip(pieces, scores) if piece}
         self._histories: dict[int, list[tuple[float, str, str]]] = {}
@@ -145,7 +165,7 @@ class Merges:
         """Say whether merging the characters of two pieces gives just these two."""
         if len(self.known) >= REMEMBERED_PAIRS:
             self.known.clear()
-        formed = right == UNKNOWN_CHARACTER or self._history(right)[-1][1] == self._pieces[right]
-        apart = formed and (UNKNOWN_CHARACTER in (left, right) or self._never_joined(left, right))
+        formed = right in self._inert or self._history(right)[-1][1] == self._pieces[right]
+        apart = formed and (left in self._inert or right in self._inert or self._never_joined(left, right))
         self.known[left * self.width + right] = apart
         return apart

@@ -27,6 +27,8 @@ from skyloom.llm.word_cache import CHUNK_BYTES, WordCache, once_per_worker
 SPACE_MARK = "▁"
 LATTICE_BYTES = 256 << 10
 UNKNOWN_PENALTY = 10.0
+# A unigram model scores a user-defined piece this much for each byte after its first.
+SYMBOL_BONUS = 0.1
 
 
 def _separable_pairs(pieces: list[str]) -> np.ndarray:
@@ -39,20 +41,24 @@ def _separable_pairs(pieces: list[str]) -> np.ndarray:
 
 
 class PieceModel:
-    """A unigram or byte-pair model, read from the bytes of its file."""
+    """A unigram or byte-pair model with any user-defined symbols, read from the bytes of its file."""
 
     def __init__(self, serialized: bytes) -> None:
         model = sentencepiece_model_pb2.ModelProto.FromString(serialized)
         kind, settings = type(model).SentencePiece, model.trainer_spec
         if settings.model_type not in (settings.UNIGRAM, settings.BPE) or settings.treat_whitespace_as_suffix:
             raise ValueError("only unigram and byte-pair models that put spaces before words are supported")
-        if any(piece.type in (kind.USER_DEFINED, kind.UNUSED) for piece in model.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if any(piece.type == kind.UNUSED for piece in model.pieces):
+            raise ValueError("models with unused pieces are not supported")
 
         self._processor = SentencePieceProcessor(model_proto=serialized)
-        self._pieces = [piece.piece if piece.type == kind.NORMAL else "" for piece in model.pieces]
+        self._pieces = [piece.piece if piece.type in (kind.NORMAL, kind.USER_DEFINED) else "" for piece in model.pieces]
+        self._symbols = [number for number, piece in enumerate(model.pieces) if piece.type == kind.USER_DEFINED]
         self._scores = [piece.score for piece in model.pieces]
-        self._merges = Merges(self._pieces, self._scores) if settings.model_type == settings.BPE else None
+        for number in self._symbols:
+            self._scores[number] = SYMBOL_BONUS * (len(self._pieces[number].encode()) - 1)
+        byte_pair = settings.model_type == settings.BPE
+        self._merges = Merges(self._pieces, self._scores, self._symbols) if byte_pair else None
         self._vocabulary = Texts.of(pa.array(self._pieces))
         self._separable = _separable_pairs(self._pieces)
         self._cache = WordCache()
@@ -73,6 +79,7 @@ class PieceModel:
     def _segment(self, words: Texts) -> pa.Array:
         lattice = Lattice.over(words, self._vocabulary)
         if self._merges:
+            lattice = lattice.reserving(self._symbols)
             path = lattice.merged_path(self._merges)
         else:
             least = min(score for piece, score in zip(self._pieces, self._scores) if piece)

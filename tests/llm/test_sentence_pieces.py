@@ -17,6 +17,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 FEW_LETTERS = st.text("ab\x00é", min_size=1, max_size=25)
 PARTS = st.sampled_from([*" \n\x00.=-aeinrst01é東🙂▁", "  ", "the", "ing", "<s>", "<0x41>", "======", "aaa", "ла"])
+# Made-up symbols that overlap each other and ordinary pieces.
+SYMBOLS = ["<turn>", "<turn", "turn>>>", "▁<sep>", "e=t", "\n", "東🙂"]
 
 
 def model_file():
@@ -27,7 +29,10 @@ def model_file():
 def model_pair(kind):
     """Return this library's reading of a model and the package's; unigram models reuse the byte-pair vocabulary."""
     model = sentencepiece_model_pb2.ModelProto.FromString(Path(model_file()).read_bytes())
-    if kind != "byte-pair":
+    if kind.endswith("with symbols"):
+        for symbol in SYMBOLS:
+            model.pieces.add(piece=symbol, type=type(model).SentencePiece.USER_DEFINED)
+    if kind.startswith("unigram"):
         model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
         for number, piece in enumerate(model.pieces):
             piece.score = -1 - number % 5
@@ -63,6 +68,16 @@ def test_ids_and_texts_equal_those_of_the_models_own_tokenizer(kind, texts):
     assert model.decode(ids).strings().to_pylist() == [processor.decode(listed) for listed in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("kind", ["byte-pair with symbols", "unigram with symbols"])
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(PARTS | st.sampled_from([*SYMBOLS, " <sep>", ">>"]), max_size=30).map("".join), min_size=1))
+def test_user_defined_symbols_stay_whole_as_in_the_models_own_tokenizer(kind, texts):
+    model, processor = model_pair(kind)
+    ids = model.encode(Texts.of(pa.array(texts)))
+    assert ids.to_pylist() == processor.encode(texts)
+    assert model.decode(ids).strings().to_pylist() == [processor.decode(listed) for listed in ids.to_pylist()]
+
+
 def test_odd_rows_and_clashing_columns_make_the_round_trip(spark):
     data = [*enumerate([*ODD_TEXTS, prose(1, 40_000), "x" * 100_000, " " * 99]), (None, "twice"), (None, "twice")]
     encoded = encode_pieces(with_clashing_columns(documents(spark, data), "piece_ids", "decoded"), model_file())
