@@ -24,7 +24,8 @@ from skyloom.llm.license_notices import FUNCTION_WORDS, LOOKALIKES, OPENINGS, TE
 from skyloom.parameters import require_count, require_share
 from skyloom.sources.scratch import materialize, scratch_scope
 
-PARAGRAPH_BREAK = r"\n"
+# Any line break, except after a line of 55 to 120 characters that stops in mid-sentence, as wrapped ones do.
+PARAGRAPH_BREAK = r"\n(?<!(?:\A|\n)[^\n]{54,119}[^\s.!?]\r?\n)"
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 4096
 BACKGROUND_DOCUMENTS = 200
@@ -205,6 +206,8 @@ def scan_licenses(
     ``min_probability``, the best ``containment`` of one of that family's templates, and whether that
     is enough to be ``confirmed``. ``licenses`` lists the confirmed families once each, sorted.
 
+    ``paragraph_break`` is a pattern; by default each line is a paragraph, and wrapped lines stay together.
+
     A null or empty text has two empty lists. A tie goes to unknown, and then to the first family by
     name. Each row is scanned on its own, an empty table stays empty, and columns named like a
     result are replaced. No shuffle.

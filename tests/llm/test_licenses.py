@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from skyloom.llm import queries
@@ -33,6 +35,18 @@ def test_templates_and_unseen_wordings_get_their_family(spark, model):
     assert dict(rows(scan_licenses(documents(spark, enumerate(expected)), model), "text", "licenses")) == expected
 
 
+@pytest.mark.parametrize(("width", "margin", "line_end"), [(72, "# ", "\n"), (79, " * ", "\r\n"), (100, "", "\n")])
+def test_a_notice_wrapped_over_several_lines_is_one_paragraph(spark, model, width, margin, line_end):
+    def wrapped(notice):
+        lines = textwrap.wrap(notice, width, initial_indent=margin, subsequent_indent=margin)
+        return line_end.join([prose(1), *lines, "", "All rights reserved."])
+
+    families = ("agpl", "bsd", "gpl", "lgpl", "mit", "mpl")
+    scanned = scan_licenses(documents(spark, enumerate(wrapped(TEMPLATES[name][1]) for name in families)), model)
+    expected = [(key, [family, "proprietary"], [1, 3]) for key, family in enumerate(families)]
+    assert_rows(scanned, expected, "doc_id", "licenses", "notices.paragraph")
+
+
 def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
     scanned = scan_licenses(documents(spark, [(1, "All rights reserved.")]), model, {"proprietary": ["Keep out now"]})
     assert rows(scanned, "licenses", "notices.family", "notices.confirmed") == [([], ["proprietary"], [False])]
