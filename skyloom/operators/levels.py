@@ -11,19 +11,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyloom.functions.vectors import DIMENSION
 from skyloom.operators.distribution import lookup
 from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks, nearest_centre, sum_rows
-from skyloom.operators.nearest import DEFAULT_MATCHES
-from skyloom.operators.scanning import Search, probed_cells_in_order, run_search, shelf_count
+from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join, trial_search
+from skyloom.operators.scanning import MAX_BROADCAST_QUERIES, Search, probed_cells_in_order, run_search, shelf_count
 from skyloom.operators.vectors import map_vectors, merge_sums, pack_vectors, partial_sums
-from skyloom.parameters import require_count
-from skyloom.sources.scratch import materialize
+from skyloom.parameters import require_count, require_share
+from skyloom.sources.scratch import materialize, scratch_scope
 
 LEAF_SIZE = 64
 FANOUT = 16
 TASK_ROWS = 4096
 SPLIT_PASSES = 4
 DEFAULT_BEAM = 12
+# Asked of a trial, so that the queries outside it still find nine in ten true matches.
+DEFAULT_RECALL = 0.97
 PREFIX_LEVELS = 3
 BRANCH_ROWS = 1 << 18
 _PLACED_SCHEMA = "cell_path array<int>, vec binary"
@@ -147,25 +150,16 @@ def branch_count(vectors: int) -> int:
     return next((count for count in counts if count * BRANCH_ROWS >= vectors), counts[-1])
 
 
-def search_levels(
-    queries: DataFrame,
-    cells: DataFrame,
-    rows: DataFrame,
-    query_key: str,
-    key: str,
-    k: int = DEFAULT_MATCHES,
-    beam: int = DEFAULT_BEAM,
-) -> DataFrame:
-    """Follow each query's ``beam`` nearest cells down the levels, then score the ``rows`` of the cells it ends in.
+def _among_cells(query_key: str, key: str, k: int, shelves: int, cells: int) -> Search:
+    """Describe a search whose queries each list so many cells; the longer the lists, the fewer are broadcast."""
+    few = MAX_BROADCAST_QUERIES * DIMENSION // (DIMENSION + 2 * cells)
+    return Search([query_key], key, k, shelves=shelves, max_broadcast=few)
 
-    The centres are joined level by level and never broadcast, so their number has no limit. ``rows``
-    has a ``cell_id`` and is stored by ``branch``, and a few queries open only the branches they end in.
-    """
-    require_count(beam, "beam", minimum=k)
-    depth, size = cells.selectExpr("zeroifnull(max(level))", "zeroifnull(max(vectors))").first()
-    shelves = shelf_count(queries.sparkSession, size)
+
+def _descend(queries: DataFrame, cells: DataFrame, query_key: str, beam: int, depth: int, shelves: int) -> DataFrame:
+    """Follow each query's ``beam`` nearest cells down the levels, and list the leaves it ends in as its ``cells``."""
     root = f"array({cell_id('cast(array() AS array<int>)')})"
-    probing = pack_vectors(queries.select(query_key, "vec")).selectExpr("*", f"{root} AS cells", f"{root} AS leaves")
+    probing = queries.selectExpr(query_key, "vec", f"{root} AS cells", f"{root} AS leaves")
     tree = cells.selectExpr(
         "level",
         f"{cell_id('cell_path')} AS child",
@@ -175,7 +169,7 @@ def search_levels(
     )
     for level in range(1, depth + 1):
         children = tree.where(f"level = {level}").drop("level")
-        nearest = run_search(Search([query_key], "child", beam, shelves=shelves), probing, children)
+        nearest = run_search(_among_cells(query_key, "child", beam, shelves, beam), probing, children)
         entered = nearest.groupBy(query_key).agg(
             F.expr("collect_list(child) FILTER (WHERE NOT is_leaf) AS inner"),
             F.expr("collect_list(child) FILTER (WHERE is_leaf) AS reached"),
@@ -183,10 +177,60 @@ def search_levels(
         leaves = "reached" if level == 1 else "coalesce(concat(leaves, reached), leaves)"
         state = query_key, "vec", "nvl(inner, array()) AS cells", f"{leaves} AS leaves"
         probing = materialize(probing.join(entered, query_key, "left").selectExpr(*state))
+    return probing.selectExpr(query_key, "vec", "leaves AS cells")
+
+
+def _trial_queries(queries: DataFrame, rows: DataFrame, query_key: str, key: str, k: int) -> DataFrame:
+    """Draw some of the queries, each with the leaves that hold its true matches as ``wanted``."""
+    asked, matched = trial_search(queries, queries.count(), rows.select(key, "cell_id", "vec"), query_key, key, k)
+    truth = pa.table({"trial": matched["_query"], "vec": asked["vec"], "leaf": matched["cell_id"]})
+    pairs = queries.sparkSession.createDataFrame(truth, "trial bigint, vec binary, leaf bigint")
+    return materialize(pairs.groupBy("trial", "vec").agg(F.collect_list("leaf").alias("wanted")))
+
+
+def search_levels(
+    queries: DataFrame,
+    cells: DataFrame,
+    rows: DataFrame,
+    query_key: str,
+    key: str,
+    k: int = DEFAULT_MATCHES,
+    beam: int = DEFAULT_BEAM,
+    recall: float = DEFAULT_RECALL,
+) -> DataFrame:
+    """Follow each query's nearest cells down the levels, then score the ``rows`` of the cells it ends in.
+
+    The number of cells followed starts at ``beam`` and doubles until a trial of the queries reaches the
+    share ``recall`` of their true matches. Once it spans the widest level, all rows are scored.
+
+    The centres are joined level by level and never broadcast, so their number has no limit. ``rows`` has a
+    ``cell_id`` and is stored by ``branch``; after the trial's one scan, a few queries open only their branches.
+    """
+    require_count(beam, "beam", minimum=k)
+    require_share(recall, "recall")
+    levels = cells.groupBy("level").agg(F.count("*").alias("width"), F.max("vectors").alias("size"))
+    depth, width, size = levels.select(*(F.zeroifnull(F.max(name)) for name in levels.columns)).first()
+    shelves = shelf_count(queries.sparkSession, size)
+    queries = materialize(pack_vectors(queries.select(query_key, "vec")))
+
+    def suffices(trial: DataFrame, beam: int) -> bool:
+        with scratch_scope():
+            reached = _descend(trial, cells, "trial", beam, depth, shelves).join(trial.drop("vec"), "trial")
+            hits = "sum(size(filter(wanted, leaf -> array_contains(cells, leaf))))"
+            return reached.selectExpr(f"nvl({hits} / sum(size(wanted)), 1)").first()[0] >= recall
+
+    if beam < width:
+        with scratch_scope():
+            trial = _trial_queries(queries, rows, query_key, key, k)
+            while beam < width and not suffices(trial, beam):
+                beam *= 2
+    if beam >= width:
+        return knn_join(queries, rows.drop("cell_id", "branch"), query_key, key, k)
 
     def probed_branches(stored: DataFrame, few: pa.Table) -> DataFrame:
         branches = np.unique(pc.list_flatten(few["cells"]).to_numpy() % branch_count(size))
         return probed_cells_in_order(stored.where(f"branch IN ({', '.join(map(str, branches)) or 'NULL'})"), few)
 
-    at_leaves = probing.selectExpr(query_key, "vec", "leaves AS cells")
-    return run_search(Search([query_key], key, k, shelves=shelves), at_leaves, rows, probed_branches).drop("branch")
+    at_leaves = _descend(queries, cells, query_key, beam, depth, shelves)
+    search = _among_cells(query_key, key, k, shelves, beam * depth)
+    return run_search(search, at_leaves, rows, probed_branches).drop("branch")

@@ -162,6 +162,14 @@ def test_a_layered_search_opens_only_the_branches_it_ends_in(spark, tmp_path):
     assert rows(found) == [(0, 1, 2, "word 2", 0.0)]
 
 
+def test_the_beam_widens_until_vectors_without_topics_are_found(spark, tmp_path):
+    points, asking = np.split(unit_rows(np.random.default_rng(8).normal(size=(3040, 384))), [3000])
+    indexing.build_levels(vector_frame(spark, points), tmp_path)
+    found = indexing.search_layered(vector_frame(spark, asking, "query_id"), tmp_path)
+    assert recall_of(rows(found.drop("text")), dict(enumerate(asking)), dict(enumerate(points))) >= 0.9
+    assert indexing.search_layered(vector_frame(spark, [], "query_id"), tmp_path).isEmpty()
+
+
 def test_a_search_opens_only_the_probed_shelves(spark, index):
     found = index.search(vector_frame(spark, QUERIES[:1], "query_id"), "query_id", k=1, n_probe=1)
     assert re.search(r"PartitionFilters: \[[^]]*shelf#\d+ = \d", plan_of(found))
