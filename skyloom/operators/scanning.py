@@ -58,6 +58,7 @@ class Search:
         dim: The length of a usable vector; other rows are left out.
         max_broadcast: The most queries to broadcast.
         tile_rows: The rows on each side of a tile.
+        reach: A column of the queries; each matches only distances up to and including its own value.
     """
 
     query_keys: Sequence[str]
@@ -73,6 +74,7 @@ class Search:
     dim: int = DIMENSION
     max_broadcast: int = MAX_BROADCAST_QUERIES
     tile_rows: int = TILE_ROWS
+    reach: str | None = None
 
     def __post_init__(self) -> None:
         require_number(self.radius, "radius")
@@ -114,6 +116,8 @@ class _Scan:
         self.vectors = as_matrix(queries["vec"])
         # The largest distance that still matters to each query; it falls as closer rows turn up.
         self.reach = np.full(len(queries), float(search.radius))
+        if search.reach:
+            self.reach = np.minimum(self.reach, queries[search.reach].to_numpy())
         if search.shelves:
             cells = queries["cells"].combine_chunks()
             self.probing = _group_by_cell(pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy())
@@ -232,6 +236,8 @@ def run_search(
     If the queries are few enough to collect, ``narrow`` may use them to filter the corpus scan.
     """
     needed = [*search.query_keys, "vec", *(search.as_of or ())[:1], *(["cells"] if search.shelves else [])]
+    if search.reach:
+        needed.append(search.reach)
     queries = usable_vectors(queries.select(*needed), search.dim)
     if search.as_of:
         queries, corpus = queries.dropna(subset=search.as_of[0]), corpus.dropna(subset=search.as_of[1])

@@ -356,6 +356,17 @@ def test_the_projection_matches_a_direct_decomposition(spark, tmp_path):
     assert np.allclose(load_components(version / "components").coordinates(points), coordinates, atol=1e-6)
 
 
+def test_a_shortened_search_is_exact_despite_copies_and_a_poor_projection(spark, tmp_path):
+    points, asking = np.split(unit_rows(np.random.default_rng(9).normal(size=(820, 384))), [800])
+    points[:150] = asking[0] = 0
+    asking[1:5] = points[200:204]
+    vectors, questions = vector_frame(spark, points), vector_frame(spark, asking, "query_id")
+    for corpus in (vectors, vectors.where("vector_id >= 150")):
+        indexing.shorten_vectors(corpus, tmp_path, dimensions=4)
+        exact = knn_join(questions, corpus, "query_id", "vector_id")
+        assert_rows(indexing.search_shortened(questions, corpus, tmp_path), rows(exact))
+
+
 def test_the_projection_of_the_delivered_vectors_keeps_the_most_variance(spark, medium_data, stored):
     variances = np.linalg.eigvalsh(np.cov(np.array(list(stored.values()), float).T))[::-1]
     expected = np.column_stack([range(1, 33), variances[:32], variances.cumsum()[:32] / variances.sum()])
