@@ -22,7 +22,7 @@ from skyloom.functions.vectors import DIMENSION
 from skyloom.operators.distribution import spread
 from skyloom.operators.keys import new_keys
 from skyloom.operators.matrices import as_lists, as_matrix, blocks
-from skyloom.operators.nearest import DEFAULT_MATCHES, trial_search
+from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join, trial_search
 from skyloom.operators.ordering import top_k_per_group
 from skyloom.operators.vectors import map_vectors, measure_pairs, pack_vectors
 from skyloom.parameters import require_count, require_share
@@ -37,9 +37,6 @@ DEPTH = 4
 LEAST_LIST_SIZE = 4
 DEFAULT_RECALL = 0.87
 POSTING_SCHEMA = "band bigint, vec_hash bigint"
-# The empty prefix, which all trees share. Its list ensures that every query finds enough matches.
-ROOT_BAND = 0
-MAX_MATCHES = 32
 _ENTRY = np.dtype([("dimension", "<u2"), ("value", "<f4")])
 # Each dimension's handicap in each draw. This generator never changes with numpy, as a stored index requires.
 _HANDICAPS = np.random.RandomState(0).standard_exponential((TREES * DEPTH, DIMENSION)).astype(np.float32)
@@ -123,9 +120,8 @@ def _postings(vectors: DataFrame, list_size: int) -> DataFrame:
     longest = F.col("place") % DEPTH == DEPTH - 1
     early = top_k_per_group(listed.where(~longest), ["band"], ["priority"], list_size).drop("match_rank")
     by_tree = early.union(listed.where(longest)).groupBy("vec_hash", F.expr(f"place div {DEPTH}"))
-    root = vectors.orderBy("priority").limit(MAX_MATCHES).select(F.lit(ROOT_BAND), "vec_hash")
     in_trees = by_tree.agg(F.min("band").alias("band")).select("band", "vec_hash")
-    return in_trees.union(root).union(vectors.select("vec_hash", "vec_hash")).sortWithinPartitions("band")
+    return in_trees.union(vectors.select("vec_hash", "vec_hash")).sortWithinPartitions("band")
 
 
 class SignatureIndex:
@@ -156,24 +152,28 @@ class SignatureIndex:
         return self
 
     def search(self, queries: DataFrame, query_key: str, k: int = DEFAULT_MATCHES) -> DataFrame:
-        """Find about the ``k`` nearest rows of every query, measuring only the vectors on its bands' lists."""
+        """Find about the ``k`` nearest rows of every query, measuring only the vectors on its bands' lists.
+
+        A query that meets fewer than ``k`` different vectors there is searched exactly, against all rows.
+        """
         require_count(k, "k", minimum=1)
-        if k > MAX_MATCHES:
-            raise ValueError(f"this index finds at most {MAX_MATCHES} matches for a query")
         (key,), rows = self.table.key, self.table.read()
         asking = materialize(_with_bands(queries.select(query_key, "vec")))
-        probes = spread(asking).selectExpr(query_key, f"explode(concat(bands, array(vec_hash, {ROOT_BAND}))) AS band")
+        probes = spread(asking).selectExpr(query_key, "explode(concat(bands, array(vec_hash))) AS band")
         postings = self.postings.read()
         candidates = probes.join(postings, "band").select(query_key, "vec_hash").distinct()
 
         listed = materialize(postings.join(probes.select("band").distinct(), "band").select("vec_hash").distinct())
         first_copies = materialize(top_k_per_group(rows.join(listed, "vec_hash"), ["vec_hash"], [key], k, "_copy"))
         pairs = candidates.join(first_copies.where("_copy = 1").select("vec_hash", "vec"), "vec_hash")
-        pairs = pairs.join(asking.select(query_key, F.col("vec").alias("_asked")), query_key)
+        served = materialize(pairs.groupBy(query_key).count().where(F.col("count") >= k).select(query_key))
+        pairs = pairs.join(asking.join(served, query_key).select(query_key, F.col("vec").alias("_asked")), query_key)
         measured = pairs.select(query_key, "vec_hash", _sparse_distance("vec", "_asked").alias("distance"))
         nearest = top_k_per_group(measured, [query_key], ["distance", "vec_hash"], k).drop("match_rank")
         ranked = top_k_per_group(nearest.join(first_copies, "vec_hash"), [query_key], ["distance", key], k)
-        return ranked.select(query_key, "match_rank", *rows.drop("vec", "vec_hash").columns, "distance")
+        unserved = queries.join(served, query_key, "left_anti")
+        exact = knn_join(unserved, rows.drop("vec_hash"), query_key, key, k, decode=_from_sparse)
+        return ranked.select(exact.columns).union(exact)
 
 
 def build_signature_index(

@@ -261,6 +261,18 @@ def test_a_stored_signature_index_answers_every_query_in_full(spark, tmp_path):
     assert recall_of(rows(found.drop("text")), dict(enumerate(asking)), dict(enumerate(points))) == 1
 
 
+def test_a_query_that_meets_too_few_signatures_is_searched_exactly(spark, tmp_path):
+    # The true matches have the most entries, and the one they share with the query is too small to be drawn.
+    points, asking = 2 * np.eye(43, 384, dtype=np.float32), np.eye(1, 384, 383, dtype=np.float32)
+    points[40:] /= 2
+    points[40:, 383] = 1e-6
+    index = build_signature_index(vector_frame(spark, points), tmp_path, "vector_id")
+    question = vector_frame(spark, asking, "query_id")
+    for k in (3, 40):
+        exact = knn_join(question, vector_frame(spark, points), "query_id", "vector_id", k)
+        assert_rows(index.search(question, "query_id", k), rows(exact))
+
+
 def test_recall_and_cost_rise_with_effort(spark, medium_data, asked, stored):
     efforts, query_counts, vector_counts, means, recalls, shares = zip(
         *sorted(rows(queries.vector_index_recall(spark, medium_data)))
