@@ -8,9 +8,11 @@ mostly by its domain, and one with many by itself.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 from statistics import NormalDist
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ MAX_BAD_RATE = 0.5
 CONFIDENCE = 0.9
 # How many pages' worth of evidence a prior may count for.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 200.0
-# Common public suffixes of two labels. Every last label is a suffix too.
-PUBLIC_SUFFIXES = tuple("ac.uk co.in co.jp co.kr co.nz co.uk co.za com.au com.br com.cn org.uk".split())
+# An unchanged copy of the Public Suffix List (publicsuffix.org). Every last label is a suffix too.
+SUFFIX_LIST = "public_suffix_list.dat"
 # Words typical of gambling, adult, pharmacy and link spam.
 SPAM_TERMS = ("adult", "bets", "casino", "escort", "jackpot", "pills", "poker", "porn", "spam", "viagra", "xxx")
 RULE_LIST = "array<struct<verdict: string, host: string, path: string>>"
@@ -58,19 +60,41 @@ def spam_label(terms: Sequence[str] = SPAM_TERMS) -> Column:
     return F.when(F.isnotnull("html"), F.rlike(F.lower("url"), pattern) | in_body)
 
 
+def listed_suffixes() -> list[str]:
+    """Return all rules of the packaged Public Suffix List, with its wildcards (``*.``) and exceptions (``!``)."""
+    lines = files("skyloom.llm").joinpath(SUFFIX_LIST).read_text(encoding="utf-8").splitlines()
+    return [line.split()[0] for line in lines if line.strip() and not line.startswith("//")]
+
+
+def _suffix_lengths(public_suffixes: Sequence[str]) -> dict[str, int]:
+    """Map the ending that each rule names, in Unicode and in Punycode, to the labels in its hosts' suffix."""
+    lengths = {}
+    for rule in public_suffixes:
+        parts = rule.removeprefix("!").removeprefix("*.").split(".")
+        encoded = [part if part.isascii() else f"xn--{part.encode('punycode').decode()}" for part in parts]
+        for ending in map(".".join, (parts, encoded)):
+            lengths[ending] = max(lengths.get(ending, 1), rule.count(".") + 1 - rule.startswith("!"))
+    return lengths
+
+
 def _with_ancestors(hosts: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
     """Add ``domain`` and ``suffix``, ignoring user, port and final dot; an IP address is its own domain."""
     name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?\z", "")
-    labels = F.lit(1)
-    for length in sorted({suffix.count(".") + 1 for suffix in public_suffixes}):
-        labels = F.when(F.substring_index(name, ".", -length).isin(*public_suffixes), length).otherwise(labels)
+    lengths, labels = _suffix_lengths(public_suffixes), F.col("labels")
+    hosts = hosts.withColumn("labels", F.lit(1))
+    # Longer endings come later and overrule shorter ones. The list of suffixes bounds each broadcast.
+    for dots in sorted({ending.count(".") for ending in lengths}):
+        listed = [{"ending": ending, "listed": lengths[ending]} for ending in lengths if ending.count(".") == dots]
+        rules = F.broadcast(hosts.sparkSession.createDataFrame(pa.Table.from_pylist(listed)))
+        hosts = hosts.join(rules, F.substring_index(name, ".", -dots - 1) == F.col("ending"), "left")
+        hosts = hosts.withColumn("labels", F.coalesce("listed", labels)).drop("ending", "listed")
     address = name.rlike(r"^(\[.*|[\d.]*)\z")
 
     def last(count: Column) -> Column:
         return F.call_function("substring_index", name, F.lit("."), -count)
 
     domain, suffix = F.when(address, name).otherwise(last(labels + 1)), F.when(address, "").otherwise(last(labels))
-    return hosts.withColumns({"domain": domain, "suffix": suffix})
+    return hosts.withColumns({"domain": domain, "suffix": suffix}).drop("labels")
 
 
 def _prior_strength(nodes: DataFrame) -> float:
@@ -95,13 +119,14 @@ def _lower_quantile(alpha: Column, beta: Column, confidence: float) -> Column:
 
 
 def host_reputation(
-    pages: DataFrame, confidence: float = CONFIDENCE, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES
+    pages: DataFrame, confidence: float = CONFIDENCE, public_suffixes: Sequence[str] | None = None
 ) -> DataFrame:
     """Return each ``host``'s posterior ``bad_rate`` and the ``bad_rate_bound`` it exceeds with this ``confidence``.
 
     ``pages`` has a ``url`` and a boolean label ``bad``. Pages with a null label give no evidence, but
     their hosts are listed with what their domains suggest. The rates of the suffixes are shrunk to
     that of all pages, those of the domains to their suffix, and those of the hosts to their domain.
+    ``public_suffixes`` takes the place of :func:`listed_suffixes`, for a newer list or one of your own.
     """
     if not 0.5 <= confidence < 1:
         raise ValueError(f"confidence must be from 0.5 to below 1, got {confidence!r}")
@@ -109,7 +134,7 @@ def host_reputation(
     outcomes = pages.select(host_of("url").alias("host"), "bad").withColumn("bad", F.expr("if(host = '', NULL, bad)"))
     counts = outcomes.groupBy("host").agg(F.count_if("bad").alias("bad"), F.count("bad").alias("labelled"))
     with scratch_scope() as keep:
-        hosts = materialize(_with_ancestors(counts, public_suffixes))
+        hosts = materialize(_with_ancestors(counts, listed_suffixes() if public_suffixes is None else public_suffixes))
         bad, labelled = (value or 0 for value in hosts.agg(*sums).first())
         nodes = hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit((bad + 0.5) / (labelled + 1)))
         for level in ("suffix", "domain", "host"):

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyloom.llm import queries
-from skyloom.llm.urls import Rule, _lower_quantile, host_reputation, judge_urls, spam_label
+from skyloom.llm.urls import Rule, _lower_quantile, _with_ancestors, host_reputation, judge_urls, spam_label
 from tests.helpers import assert_rows, frame, rows
 from tests.llm.corpora import assert_native, with_clashing_columns
 
@@ -43,6 +43,31 @@ def test_thin_evidence_is_shrunk_to_the_domain_and_strong_evidence_is_not(spark,
     assert reputation.where("NOT (bad_rate_bound BETWEEN 0 AND bad_rate AND bad_rate < 1)").isEmpty()
 
 
+def test_a_new_host_of_a_bad_domain_is_blocked_under_any_public_suffix(spark):
+    # Made-up sites under real suffixes.
+    suffixes = ["gov.uk", "com.mx", "com.tr", "co.id", "k12.ca.us", "any.ck", "公司.cn", "xn--55qx5d.cn"]
+    data, expected = [], {}
+    for suffix in suffixes:
+        data += [page for number in range(12) for page in outcomes(f"www.site{number}.{suffix}", 1, 40)]
+        data += [page for number in range(6) for page in outcomes(f"m{number}.shady.{suffix}", 12, 0)]
+        expected |= {f"new.shady.{suffix}": "block", f"new.site1.{suffix}": "allow"}
+    unlabelled = [page for host in expected for page in outcomes(host, 0, 0)]
+    judged = judge_urls(frame(spark, PAGES, unlabelled), host_reputation(frame(spark, PAGES, data + unlabelled)))
+    assert dict(rows(judged, "host", "verdict")) == expected
+
+
+def test_suffix_rules_may_have_wildcards_and_exceptions(spark):
+    # Made-up hosts.
+    expected = [
+        ("a.b.c.kobe.jp", "b.c.kobe.jp", "c.kobe.jp"),
+        ("a.city.kobe.jp", "city.kobe.jp", "kobe.jp"),
+        ("a.b.jp", "b.jp", "jp"),
+        ("a.b.test", "b.test", "test"),
+    ]
+    hosts = frame(spark, "host string", [row[:1] for row in expected])
+    assert_rows(_with_ancestors(hosts, ["jp", "*.kobe.jp", "!city.kobe.jp"]), expected)
+
+
 def test_the_bound_is_close_to_the_true_beta_quantile(spark):
     shapes = [(0.6, 3.0), (2.5, 0.6), (5.0, 5.0), (40.0, 1.0), (3.0, 900.0)]
     found = frame(spark, "a double, b double", shapes).select(_lower_quantile(F.col("a"), F.col("b"), 0.9))
