@@ -46,6 +46,12 @@ class Texts:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in self.binary().to_pylist()], pa.large_string())
 
+    def hashes(self) -> np.ndarray:
+        """Return a 64-bit hash of each text."""
+        # Unlike to_pylist, this makes the bytes without an Arrow scalar for each, which costs more than hashing them.
+        texts = self.binary().to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64, len(self))
+
     def ascii_lowered(self) -> Texts:
         capital = self.data - np.uint8(ord("A")) < 26
         return Texts(self.data | capital.view(np.uint8) * np.uint8(32), self.offsets)
@@ -115,8 +121,7 @@ class Words:
 
         A text with fewer words, but at least one, has a single shingle of them all.
         """
-        digests = map(xxhash.xxh3_64_intdigest, self.vocabulary.binary().to_pylist())
-        hashes = np.fromiter(digests, np.uint64, len(self.vocabulary))[self.codes]
+        hashes = self.vocabulary.hashes()[self.codes]
         lengths = np.diff(self.offsets)
         counts = np.where(lengths < size, lengths > 0, lengths - size + 1)
         firsts, owners = ranges(self.offsets[:-1], counts), owners_of(offsets_of(counts))

@@ -21,6 +21,15 @@ class WordCache:
 
     def __init__(self) -> None:
         self._words, self._tokens = pa.array([], pa.large_binary()), pa.array([], TOKEN_LISTS)
+        # The words' hashes in ascending order, and the place of each one's word.
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def _find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Return each word's place, or -1, at a cost that hardly depends on how full the cache is."""
+        if not len(self._words):
+            return np.full(len(words), -1, np.int32)
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return np.where(pc.equal(self._words.take(places), words), places, -1)
 
     def encode(self, texts: Texts, opens_word: np.ndarray, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """Return the list of token ids of each text; ``opens_word`` marks the bytes before which it may be cut."""
@@ -29,14 +38,23 @@ class WordCache:
         bounds = np.flatnonzero(cuts)
         encoded = Texts(texts.data, bounds).binary().dictionary_encode()
 
-        places = pc.index_in(encoded.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        unseen = encoded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        hashes = Texts.of(encoded.dictionary).hashes()
+        order = np.argsort(hashes)
+        words, hashes = encoded.dictionary.take(order), hashes[order]
+        places = self._find(words, hashes)
+        new = places < 0
+        unseen = words.filter(new)
+        places[new] = len(self._words) + np.arange(len(unseen))
         tokens = pa.concat_arrays([self._tokens, encode_words(unseen)]) if len(unseen) else self._tokens
-        if self._words.nbytes + unseen.nbytes + tokens.nbytes <= CACHE_BYTES:
+        if len(unseen) and self._words.nbytes + unseen.nbytes + tokens.nbytes <= CACHE_BYTES:
             self._words, self._tokens = pa.concat_arrays([self._words, unseen]), tokens
+            slots = np.searchsorted(self._hashes, hashes[new])
+            self._hashes = np.insert(self._hashes, slots, hashes[new])
+            self._places = np.insert(self._places, slots, places[new])
 
-        by_word = tokens.take(places[encoded.indices.to_numpy()])
+        by_code = np.empty_like(places)
+        by_code[order] = places
+        by_word = tokens.take(by_code[encoded.indices.to_numpy()])
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(bounds, texts.offsets)), by_word.values)
 
 
