@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.distribution import spread
+from skyloom.operators.distribution import shuffled, spread
 from skyloom.operators.keys import new_keys
 from skyloom.operators.matrices import as_lists, as_matrix, blocks
 from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join, trial_search
@@ -124,6 +124,14 @@ def _postings(vectors: DataFrame, list_size: int) -> DataFrame:
     return in_trees.union(vectors.select("vec_hash", "vec_hash")).sortWithinPartitions("band")
 
 
+def _meeting_enough(probes: DataFrame, postings: DataFrame, query_key: str, k: int) -> DataFrame:
+    """List the queries that meet ``k`` different vectors; the first ``k`` of every list are enough to tell."""
+    heads = top_k_per_group(postings, ["band"], ["vec_hash"], k).groupBy("band")
+    met = probes.join(shuffled(heads.agg(F.collect_list("vec_hash").alias("head"))), "band").groupBy(query_key)
+    counts = met.agg(F.expr("size(array_distinct(flatten(collect_list(head)))) AS _met"))
+    return counts.where(F.col("_met") >= k).select(query_key)
+
+
 class SignatureIndex:
     """The index of sparse vectors stored under a path, by default in its current version."""
 
@@ -160,18 +168,22 @@ class SignatureIndex:
         (key,), rows = self.table.key, self.table.read()
         asking = materialize(_with_bands(queries.select(query_key, "vec")))
         probes = spread(asking).selectExpr(query_key, "explode(concat(bands, array(vec_hash))) AS band")
-        postings = self.postings.read()
-        candidates = probes.join(postings, "band").select(query_key, "vec_hash").distinct()
-
-        listed = materialize(postings.join(probes.select("band").distinct(), "band").select("vec_hash").distinct())
-        first_copies = materialize(top_k_per_group(rows.join(listed, "vec_hash"), ["vec_hash"], [key], k, "_copy"))
-        pairs = candidates.join(first_copies.where("_copy = 1").select("vec_hash", "vec"), "vec_hash")
-        served = materialize(pairs.groupBy(query_key).count().where(F.col("count") >= k).select(query_key))
-        pairs = pairs.join(asking.join(served, query_key).select(query_key, F.col("vec").alias("_asked")), query_key)
+        with scratch_scope() as keep:
+            probed = materialize(self.postings.read().join(shuffled(probes.select("band").distinct()), "band"))
+            listed = rows.join(shuffled(materialize(probed.select("vec_hash").distinct())), "vec_hash")
+            first_copies = keep(top_k_per_group(listed, ["vec_hash"], [key], k, "_copy"))
+            vectors = first_copies.where("_copy = 1").select("vec_hash", "vec")
+            postings = keep(probed.join(shuffled(vectors.drop("vec")), "vec_hash").distinct())
+        served = materialize(_meeting_enough(probes, postings, query_key, k))
+
+        # One shuffle serves both the removal of repeated pairs and the join with their vectors.
+        candidates = probes.join(shuffled(postings), "band").drop("band").repartition("vec_hash").distinct()
+        asked = asking.select(query_key, F.col("vec").alias("_asked")).join(shuffled(served), query_key)
+        pairs = candidates.join(shuffled(vectors), "vec_hash").join(shuffled(asked), query_key)
         measured = pairs.select(query_key, "vec_hash", _sparse_distance("vec", "_asked").alias("distance"))
         nearest = top_k_per_group(measured, [query_key], ["distance", "vec_hash"], k).drop("match_rank")
-        ranked = top_k_per_group(nearest.join(first_copies, "vec_hash"), [query_key], ["distance", key], k)
-        unserved = queries.join(served, query_key, "left_anti")
+        ranked = top_k_per_group(nearest.join(shuffled(first_copies), "vec_hash"), [query_key], ["distance", key], k)
+        unserved = queries.join(shuffled(served), query_key, "left_anti")
         exact = knn_join(unserved, rows.drop("vec_hash"), query_key, key, k, decode=_from_sparse)
         return ranked.select(exact.columns).union(exact)
 

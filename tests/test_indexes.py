@@ -273,6 +273,18 @@ def test_a_query_that_meets_too_few_signatures_is_searched_exactly(spark, tmp_pa
         assert_rows(index.search(question, "query_id", k), rows(exact))
 
 
+def test_a_search_after_an_insert_sends_no_side_of_a_join_through_the_driver(spark, tmp_path):
+    texts = spark.range(60).selectExpr("id AS text_id", "concat('text ', id % 40) AS text")
+    asked = words.embed_words(texts.toDF("id", "word"), "word")
+    words.create_text_index(spark, tmp_path)
+    for load in (texts.where("text_id < 30"), texts):
+        index = words.insert_texts(load, tmp_path, examples=asked)
+    found = index.search(asked, "word")
+    matches = rows(found)
+    assert len({(word, key) for word, _, key, *_ in matches}) == len(matches) == 120
+    assert "BroadcastExchange" not in plan_of(found)
+
+
 def test_recall_and_cost_rise_with_effort(spark, medium_data, asked, stored):
     efforts, query_counts, vector_counts, means, recalls, shares = zip(
         *sorted(rows(queries.vector_index_recall(spark, medium_data)))
