@@ -285,6 +285,15 @@ def test_a_search_after_an_insert_sends_no_side_of_a_join_through_the_driver(spa
     assert "BroadcastExchange" not in plan_of(found)
 
 
+def test_an_indexed_word_search_sends_no_side_of_a_join_through_the_driver(spark, tmp_path):
+    corpus = [(key, f"text {key}", hour(0)) for key in range(40)]
+    requests = [(key, hour(0), word, None) for key, word in enumerate(["text 7", "texts 12", "Ω"])]
+    data_dir = write_datasets(spark, tmp_path, corpus_texts=corpus, search_requests=requests)
+    found = queries.word_search_indexed(spark, data_dir)
+    assert len(rows(found)) == 9
+    assert "BroadcastExchange" not in plan_of(found)
+
+
 def test_recall_and_cost_rise_with_effort(spark, medium_data, asked, stored):
     efforts, query_counts, vector_counts, means, recalls, shares = zip(
         *sorted(rows(queries.vector_index_recall(spark, medium_data)))
