@@ -3,9 +3,11 @@
 import math
 import re
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyloom.operators.compression import CODE_BYTES, compress_vectors, search_compressed
 from skyloom.operators.encoders import trigram_encoder
@@ -321,6 +323,20 @@ def test_small_leaves_are_refined_until_the_graph_reaches_its_recall(spark):
     assert recall_of(graph, dict(enumerate(points)), dict(enumerate(points)), skip_self=True) >= 0.9
 
 
+def test_a_graph_without_topics_takes_one_round_of_jobs(spark):
+    points = unit_rows(np.random.default_rng(10).normal(size=(700, 384)))
+    write, writes = DataFrameWriter.parquet, []
+
+    def counting(writer, path):
+        writes.append(path)
+        assert len(writes) <= 8
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", counting):
+        graph = rows(indexing.neighbour_graph(vector_frame(spark, points), leaf_size=24))
+    assert recall_of(graph, dict(enumerate(points)), dict(enumerate(points)), skip_self=True) >= 0.9
+
+
 @pytest.mark.parametrize("count", [0, 1, 2])
 def test_a_tiny_table_links_all_its_rows(spark, count):
     assert indexing.neighbour_graph(vector_frame(spark, POINTS[1 : count + 1])).count() == count * (count - 1)
