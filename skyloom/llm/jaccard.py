@@ -120,12 +120,14 @@ class _Cells:
         profiles: One row for each document.
         sets: One row for each different set that may have a partner; ``class_id`` is its least ``doc_id``.
         seats: The ``cell`` and ``part`` of each such set, and that cell's number of ``parts``.
+        contents: The ``shingles`` of each set that has a seat, with the list of its ``seats``.
     """
 
     join: _Join
     profiles: DataFrame
     sets: DataFrame
     seats: DataFrame
+    contents: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, words: int, similarity: float, block_bytes: int, part_shingles: int) -> _Cells:
@@ -134,7 +136,7 @@ class _Cells:
         join = _Join(words, Threshold.of(similarity))
         blocks = Blocks.of(docs, block_bytes)
         profiles = materialize(map_with_frequencies(blocks, join.shingle_sets, join.profile, PROFILES))
-        carried = (F.first(name).alias(name) for name in ("n_shingles", "shingles", "rarest"))
+        carried = (F.first(name).alias(name) for name in ("n_shingles", "rarest"))
         classes = profiles.dropna(subset="digest").groupBy("digest")
         sets = materialize(classes.agg(F.min("doc_id").alias("class_id"), *carried))
 
@@ -147,24 +149,29 @@ class _Cells:
         parts = F.least(F.ceil(F.sum("n_shingles") / part_shingles), F.count("*"))
         sizes = materialize(members.groupBy("cell").agg(parts.alias("parts")))
         seats = members.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
-        return cls(join, profiles, sets, materialize(seats.drop("n_shingles")))
+        seats = materialize(seats.drop("n_shingles"))
 
-    def _search(self, seats: DataFrame, every_link: bool) -> DataFrame:
-        return self.join.search(seats.join(self.sets.select("digest", "shingles"), "digest"), every_link)
+        # Shingles outweigh their text, so they meet their seats in the same shuffle that drops their copies.
+        taken = seats.groupBy("digest").agg(F.collect_list(F.struct("cell", "part", "parts")).alias("seats"))
+        contents = materialize(classes.agg(F.first("shingles").alias("shingles")).join(taken, "digest"))
+        return cls(join, profiles, sets, seats, contents)
 
     def links_within_parts(self, every_link: bool = False) -> DataFrame:
         """Search each part. Some sets also sit in a second one, so a crowd's parts end up in one component."""
         second_part = F.pmod(F.xxhash64("digest", "cell"), "parts")
-        guests = self.seats.where((lot("cell", "digest") < GUEST_SHARE) & (second_part != F.col("part")))
-        seats = self.seats.union(guests.withColumn("part", second_part))
-        return self._search(seats.withColumn("visiting", F.lit(False)), every_link)
+        seats = self.contents.select("digest", "shingles", F.inline("seats"))
+        guests = seats.where((lot("cell", "digest") < GUEST_SHARE) & (second_part != F.col("part")))
+        seats = seats.union(guests.withColumn("part", second_part))
+        return self.join.search(seats.withColumn("visiting", F.lit(False)), every_link)
 
     def links_across_parts(self, visitors: DataFrame, every_link: bool = False) -> DataFrame:
         """Take some seats to every other part of their cell."""
         trips = visitors.selectExpr("cell", "digest", "part AS home", "explode(sequence(0, parts - 1)) AS part")
         trips = trips.where("part <> home").selectExpr("cell", "part", "digest", "true AS visiting")
         visited = self.seats.join(materialize(visitors.select("cell").distinct()), "cell")
-        return self._search(trips.union(visited.selectExpr("cell", "part", "digest", "false")), every_link)
+        seats = trips.union(visited.selectExpr("cell", "part", "digest", "false"))
+        in_crowds = self.contents.where("array_max(seats.parts) > 1").drop("seats")
+        return self.join.search(seats.join(in_crowds, "digest"), every_link)
 
     def components(self) -> DataFrame:
         """Return the ``component`` of each linked set's ``digest``."""

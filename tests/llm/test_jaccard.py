@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
@@ -7,11 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from skyloom.llm import queries
 from skyloom.llm.datasets import read_corpus_table
 from skyloom.llm.divide_skip import InvertedLists, Threshold, merge_skip
 from skyloom.llm.jaccard import _Cells, jaccard_components, jaccard_links
+from skyloom.session import setting
 from tests.helpers import assert_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -88,6 +91,21 @@ def test_a_crowd_of_near_copies_is_joined_without_visiting_all_parts(spark, monk
     assert visitor_counts == [0]
 
 
+def test_shingles_need_no_shuffle_of_their_own_to_meet_their_seats(spark, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explaining(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    data = [(1, prose(1, 70)), (2, prose(1, 70) + " more"), (3, prose(2, 70))]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_rows(jaccard_components(documents(spark, data)), [(1, 1), (2, 1), (3, 3)], "doc_id", "component_id")
+    shuffles = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\bshingles#", columns)) for columns in shuffles) == 1
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     data = edited_copies()
     classes = {shingle_set(text, 3): key for key, text in sorted(data, reverse=True)}
