@@ -12,6 +12,8 @@ from skyloom.operators.encoders import trigram_encoder
 from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join
 from skyloom.operators.ordering import top_k_per_group
 from skyloom.plans.galaxies.rules import DEFAULT_THRESHOLD, DISTANCE
+from skyloom.session import small_batches
+from skyloom.sources.scratch import materialize
 
 
 def look_up_names(
@@ -21,7 +23,8 @@ def look_up_names(
     entries = validate_query_text(typed, "typed_name").where("is_valid")
     queries = embed_texts(entries, "typed_name", encoder, packed=True)
     names = embed_texts(spread(galaxies.where("name <> ''").select("name", DISTANCE)), "name", encoder, packed=True)
-    return knn_join(queries, names, "entry_id", "name", k, decimals=TEXT_DECIMALS)
+    with small_batches(galaxies.sparkSession):
+        return materialize(knn_join(queries, names, "entry_id", "name", k, decimals=TEXT_DECIMALS))
 
 
 def search_descriptions(

@@ -2,8 +2,9 @@ import math
 
 import pytest
 
+from skyloom.operators.encoders import trigram_encoder
 from skyloom.operators.keys import quarantine_of
-from skyloom.plans.galaxies import audit, classification, feed, load, queries, reports, runs
+from skyloom.plans.galaxies import audit, classification, feed, load, matching, queries, reports, runs
 from skyloom.plans.galaxies.rules import DEFAULT_TABLE, DISTANCE, qualifying
 from skyloom.sources.datasets import read_dataset
 from skyloom.sources.tables import Table
@@ -217,3 +218,15 @@ def test_quantiles_keep_values_that_a_double_cannot_hold(spark):
     records = [extract(1, "far", 2**53 + 1), extract(2, "odd", -(2**63) + 1, kind=None)]
     found = reports.distance_quantiles(extracts(spark, records))
     assert set(rows(found, "type_of_galaxy", "distance")) == {("Wisp", 2**53 + 1), (None, -(2**63) + 1)}
+
+
+def test_a_large_catalog_is_encoded_in_small_batches(spark):
+    def encoder(texts):
+        if len(texts) > 2048:
+            raise ValueError(f"a batch has {len(texts)} texts")
+        return trigram_encoder(texts)
+
+    numbers = spark.range(2500 * spark.sparkContext.defaultParallelism)
+    catalog = numbers.selectExpr("concat('Wisp ', id) AS name", f"int(id) AS {DISTANCE}")
+    found = matching.look_up_names(frame(spark, "galaxy_name_list", [(1, "Wisp 2345")]), catalog, encoder, k=1)
+    assert rows(found) == [(1, 1, "Wisp 2345", 2345, 0.0)]
