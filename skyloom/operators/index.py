@@ -25,7 +25,7 @@ from skyloom.operators.nearest import DEFAULT_MATCHES, trial_search
 from skyloom.operators.scanning import MAX_BROADCAST_QUERIES, Search, run_search, shelf_count
 from skyloom.operators.vectors import map_vectors, pack_vectors
 from skyloom.parameters import require_count, require_share
-from skyloom.session import shuffle_width
+from skyloom.session import shuffle_width, small_batches
 from skyloom.sources.folders import Folder
 from skyloom.sources.scratch import materialize, scratch_scope
 from skyloom.sources.tables import Table
@@ -126,7 +126,8 @@ class VectorIndex:
 
     def append(self, df: DataFrame) -> VectorIndex:
         """Add the usable rows whose key is not yet indexed; no centre and no stored row moves."""
-        self.table.append(_assigned(new_keys(df, self.read(), [self.key]), self.key, self._centres))
+        with small_batches(self.spark):
+            self.table.append(_assigned(new_keys(df, self.read(), [self.key]), self.key, self._centres))
         return self
 
     def route(self, queries: DataFrame, n_probe: int, k: int = DEFAULT_MATCHES) -> DataFrame:
@@ -211,7 +212,7 @@ def build_vector_index(
         require_count(n_cells, "n_cells", minimum=1)
     require_share(training_share, "training_share")
     spark = corpus.sparkSession
-    with scratch_scope(), Folder(spark, path).new_version() as version:
+    with scratch_scope(), small_batches(spark), Folder(spark, path).new_version() as version:
         vectors = materialize(spread(pack_vectors(corpus, dim)))
         rows = vectors.count()
         learned = learn_cells(vectors, rows, n_cells or math.ceil(math.sqrt(rows)), dim, seed, passes, training_share)

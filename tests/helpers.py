@@ -85,6 +85,24 @@ def distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.array([np.sqrt(np.square(points.astype(float) - query).sum(axis=1)) for query in queries])
 
 
+@contextmanager
+def batches_of_at_most(spark: SparkSession, most: int) -> Iterator[None]:
+    """Fail any job of the block that maps over an Arrow batch of more rows."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def checked(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if len(batch) > most:
+            raise ValueError(f"a batch has {len(batch)} rows")
+        return batch
+
+    def checking(df: DataFrame, function, schema) -> DataFrame:
+        return map_in_arrow(df, lambda batches: function(map(checked, batches)), schema)
+
+    with mock.patch.object(frame_type, "mapInArrow", checking):
+        yield
+
+
 @contextmanager
 def stop_before_publishing(table_name: str) -> Iterator[None]:
     """Expect a job to die after writing a commit's files to the named table, but before they become visible."""

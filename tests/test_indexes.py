@@ -25,6 +25,7 @@ from skyloom.sources.folders import Folder
 from skyloom.sources.tables import Table
 from tests.helpers import (
     assert_rows,
+    batches_of_at_most,
     distances,
     frame,
     hour,
@@ -107,6 +108,14 @@ def test_probing_every_cell_is_exact_search(spark, index, options):
     assert_rows(index.search(asking, "query_id", n_probe=index.cell_count, **options), rows(exact))
 
 
+def test_an_index_is_built_and_grown_in_small_batches(spark, tmp_path):
+    vectors = spark.range(6000, numPartitions=1).selectExpr("id", "array(float(id % 77), float(id % 91)) AS vec")
+    with batches_of_at_most(spark, 2048):
+        index = build_vector_index(vectors.where("id < 3000"), tmp_path, "id", dim=2, passes=1).append(vectors)
+    assert index.read().count() == 6000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
+
+
 def test_the_measured_effort_serves_vectors_without_topics(spark, tmp_path):
     points, asking = np.split(np.random.default_rng(6).normal(size=(1560, 384)).astype(np.float32), [1500])
     build_vector_index(vector_frame(spark, points), tmp_path, "vector_id", recall=indexing.INDEX_RECALL)
