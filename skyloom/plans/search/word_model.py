@@ -22,7 +22,7 @@ from skyloom.operators.matrices import as_lists, as_matrix, as_packed, in_blocks
 from skyloom.operators.vectors import map_vectors, merge_sums, partial_sums
 from skyloom.parameters import require_count
 from skyloom.plans.search.requests import listed_words
-from skyloom.session import shuffle_width
+from skyloom.session import shuffle_width, small_batches
 from skyloom.sources.scratch import materialize
 from skyloom.sources.tables import Table
 
@@ -72,7 +72,8 @@ def train_word_model(
         voting = lookup(listings, winners, key, "listing", hot=hot[key])
     votes = _count_votes(voting, "text", hot["text"])
     model = map_vectors(votes, _direction, "list_count bigint, vec array<float>", packed_type=np.float64)
-    return table.replace(model, key=["text"])
+    with small_batches(requests.sparkSession):
+        return table.replace(model, key=["text"])
 
 
 def word_model_encoder(table: Table) -> VocabularyEncoder:

@@ -13,9 +13,10 @@ from skyloom.operators.embedding import VocabularyEncoder, embed_query, embed_te
 from skyloom.operators.encoders import SENTENCE_MODEL, SentenceModelEncoder, trigram_encoder
 from skyloom.operators.keys import quarantine_of
 from skyloom.plans.search import queries, requests, storage, word_model, words
+from skyloom.session import shuffle_width
 from skyloom.sources.datasets import read_dataset
 from skyloom.sources.tables import Table
-from tests.helpers import assert_rows, frame, hour, rows, stop_before_publishing
+from tests.helpers import assert_rows, batches_of_at_most, frame, hour, rows, stop_before_publishing
 
 
 def plain_trigrams(text: str) -> np.ndarray:
@@ -182,6 +183,14 @@ def test_words_listed_together_are_learned_to_lie_close(spark, medium_data):
     assert 0 < within < 0.7 * spread(model)
 
 
+def test_a_model_is_trained_in_small_batches(spark, table):
+    count = 2 * shuffle_width(spark) * 1024
+    lists = spark.range(count).selectExpr("id AS request_id", "array(string(id div 2), 'common') AS list_of_words")
+    with batches_of_at_most(spark, 2048):
+        model = word_model.train_word_model(lists, table)
+    assert rows(model.read(), "count(*)", "sum(list_count)") == [(count // 2 + 1, 2 * count)]
+
+
 def test_a_learned_model_matches_by_use_where_spelling_misleads(spark, table):
     sky, farm = ["star", "sun", "moon", "comet"], ["start", "cow", "barn", "hay"]
     lists = [[word for word in topic if word != left_out] for topic in (sky, farm) for left_out in topic]
