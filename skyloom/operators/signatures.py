@@ -3,8 +3,11 @@
 Sparse encodings, such as counts of trigrams, do not gather around centres, so cells serve them
 badly. Here each tree draws a few of a vector's dimensions, so that similar vectors tend to draw the
 same, and every prefix of that draw is a *band* with a stored list of postings. A vector is listed
-under its shortest band that has room. So bands grow longer where the index is crowded, and a query
-meets a bounded number of vectors. Each insert sizes its own lists for a measured recall.
+under its shortest band that has room. So bands grow longer where the index is crowded. Each insert
+sizes its own lists for a measured recall.
+
+The lists of the longest bands grow with the corpus, so a search never turns its pairs into rows: a list
+and the queries that probe it go to the same task, which passes on only each probe's nearest vectors.
 """
 
 from __future__ import annotations
@@ -15,17 +18,19 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyloom.functions.vectors import DIMENSION
-from skyloom.operators.distribution import shuffled, spread
+from skyloom.operators.distribution import find_hot_keys, shuffled, spread
 from skyloom.operators.keys import new_keys
-from skyloom.operators.matrices import as_lists, as_matrix, blocks
+from skyloom.operators.matrices import as_lists, as_matrix, blocks, close_pairs
 from skyloom.operators.nearest import DEFAULT_MATCHES, knn_join, trial_search
 from skyloom.operators.ordering import top_k_per_group
-from skyloom.operators.vectors import map_vectors, measure_pairs, pack_vectors
+from skyloom.operators.scanning import TILE_ROWS
+from skyloom.operators.vectors import map_vectors, pack_vectors
 from skyloom.parameters import require_count, require_share
+from skyloom.session import small_batches
 from skyloom.sources.folders import Folder
 from skyloom.sources.scratch import materialize, scratch_scope
 from skyloom.sources.tables import Table
@@ -36,6 +41,8 @@ TREES = 24
 DEPTH = 4
 LEAST_LIST_SIZE = 4
 DEFAULT_RECALL = 0.87
+# Most lists are short, and a product of more probes would be spent on each other's lists.
+PROBES_AT_ONCE = 128
 POSTING_SCHEMA = "band bigint, vec_hash bigint"
 _ENTRY = np.dtype([("dimension", "<u2"), ("value", "<f4")])
 # Each dimension's handicap in each draw. This generator never changes with numpy, as a stored index requires.
@@ -80,17 +87,6 @@ def _with_bands(df: DataFrame) -> DataFrame:
     return sparse.withColumn("vec_hash", F.xxhash64("vec"))
 
 
-def _sparse_distance(left: str, right: str) -> Column:
-    def decode(vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        coded = vectors.dictionary_encode()
-        return _from_sparse(coded.dictionary), coded.indices
-
-    def measure(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure_pairs(lefts[part], rights[part], decode) for part in blocks(len(lefts))])
-
-    return F.arrow_udf(measure, "double").asNondeterministic()(left, right)
-
-
 def _list_size(vectors: DataFrame, examples: DataFrame, recall: float, skip_equal: bool) -> int:
     """Measure how long lists must be for some example queries to meet the share ``recall`` of their true matches."""
     examples, k = examples.selectExpr("xxhash64(vec) AS example", "vec"), DEFAULT_MATCHES + skip_equal
@@ -102,7 +98,10 @@ def _list_size(vectors: DataFrame, examples: DataFrame, recall: float, skip_equa
 
     # A match is met if it is early enough on some band that it shares with its query.
     bands = as_matrix(matched["bands"])
-    pairs, places = np.nonzero(_bands(as_matrix(asked["vec"])) == bands)
+    depths = (_bands(as_matrix(asked["vec"])) == bands).reshape(-1, TREES, DEPTH).sum(axis=2)
+    # In each tree, it is earliest on the longest such band.
+    pairs, trees = np.nonzero(depths)
+    places = trees * DEPTH + depths[pairs, trees] - 1
     shared = pa.table({"pair": pairs, "band": bands[pairs, places], "own": matched["priority"].take(pairs)})
     # The number of trial queries bounds this broadcast.
     wanted = F.broadcast(vectors.sparkSession.createDataFrame(shared))
@@ -124,12 +123,61 @@ def _postings(vectors: DataFrame, list_size: int) -> DataFrame:
     return in_trees.union(vectors.select("vec_hash", "vec_hash")).sortWithinPartitions("band")
 
 
-def _meeting_enough(probes: DataFrame, postings: DataFrame, query_key: str, k: int) -> DataFrame:
-    """List the queries that meet ``k`` different vectors; the first ``k`` of every list are enough to tell."""
-    heads = top_k_per_group(postings, ["band"], ["vec_hash"], k).groupBy("band")
-    met = probes.join(shuffled(heads.agg(F.collect_list("vec_hash").alias("head"))), "band").groupBy(query_key)
-    counts = met.agg(F.expr("size(array_distinct(flatten(collect_list(head)))) AS _met"))
-    return counts.where(F.col("_met") >= k).select(query_key)
+def _nearest_on_lists(probes: pa.Table, listed: pa.Table, k: int) -> pa.Table:
+    """Pair each of a few probes with the ``k`` nearest vectors of its own ``_list``; ties go to the lower hash."""
+    queries, reach = _from_sparse(probes["vec"]), np.full(len(probes), np.inf)
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    for part in blocks(len(listed)):
+        groups = probes["_list"].to_numpy(), listed["_list"][part].to_numpy()
+        left, right, distances = close_pairs(queries, _from_sparse(listed["vec"][part]), reach, k, groups=groups)
+        found = left, listed["vec_hash"][part].to_numpy()[right], distances
+        left, hashes, distances = map(np.concatenate, zip(best, found))
+        order = np.lexsort((hashes, distances, left))
+        kept = order[np.arange(len(order)) - np.searchsorted(left[order], left[order]) < k]
+        best = left[kept], hashes[kept], distances[kept]
+    left, hashes, distances = best
+    return pa.table({"_query": probes["_query"].take(left), "vec_hash": hashes, "distance": distances})
+
+
+def _measure_lists(probes: DataFrame, listed: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """Return ``_query``, ``vec_hash`` and ``distance`` of the ``k`` nearest vectors on each probe's band.
+
+    ``listed`` holds the ``postings`` with their vectors. Lists are dealt out to shelves; of a hot
+    band, each part of the list meets each part of the probes.
+    """
+    hot = {"_probe_part": find_hot_keys(probes, "band"), "_list_part": find_hot_keys(postings, "band")}
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    shelves = max(cores, probes.count() // TILE_ROWS, postings.count() // TILE_ROWS)
+
+    def shelved(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        placed = side.withColumn(own, hot[own].salt("band", key))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), hot[other].parts_of("band") - 1)))
+        named = repeated.select(key, "vec", F.xxhash64("band", *hot).alias("_list"))
+        return named.withColumn("_shelf", F.pmod("_list", F.lit(shelves))).groupBy("_shelf")
+
+    def measure_shelf(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(asking):
+            return _nearest_on_lists(asking, stored[:0], k)
+        asking, stored = asking.sort_by("_list"), stored.sort_by("_list")
+        lists, wanted = stored["_list"].to_numpy(), asking["_list"].to_numpy()
+        starts, ends = np.searchsorted(lists, wanted), np.searchsorted(lists, wanted, "right")
+        return pa.concat_tables(
+            _nearest_on_lists(asking[part], stored[starts[part][0] : ends[part][-1]], k)
+            for part in blocks(len(asking), PROBES_AT_ONCE)
+        ).combine_chunks()
+
+    schema = probes.selectExpr("_query", "0L AS vec_hash", "0D AS distance").schema.toNullable()
+    probe_shelves = shelved(probes, "_query", "_probe_part", "_list_part")
+    list_shelves = shelved(listed, "vec_hash", "_list_part", "_probe_part")
+    return probe_shelves.cogroup(list_shelves).applyInArrow(measure_shelf, schema)
+
+
+def _meeting_enough(measured: DataFrame, k: int) -> DataFrame:
+    """List the queries that meet ``k`` different vectors, each with its ``_nearest``."""
+    # A vector met on several bands has the same distance on all of them, and so takes one rank.
+    rank = F.dense_rank().over(Window.partitionBy("_query").orderBy("distance", "vec_hash"))
+    leading = measured.withColumn("_rank", rank).where(f"_rank <= {k}").groupBy("_query")
+    return leading.agg(F.expr("collect_set(struct(vec_hash, distance)) AS _nearest")).where(F.size("_nearest") == k)
 
 
 class SignatureIndex:
@@ -148,7 +196,7 @@ class SignatureIndex:
         """
         require_share(recall, "recall")
         (key,) = self.table.key
-        with scratch_scope():
+        with scratch_scope(), small_batches(df.sparkSession):
             fresh = materialize(pack_vectors(new_keys(df, self.table.read(), [key]) if self.table.last_commit else df))
             different = _with_bands(spread(fresh.select("vec").distinct()))
             vectors = materialize(different.withColumn("priority", F.expr(_PRIORITY)))
@@ -166,24 +214,20 @@ class SignatureIndex:
         """
         require_count(k, "k", minimum=1)
         (key,), rows = self.table.key, self.table.read()
-        asking = materialize(_with_bands(queries.select(query_key, "vec")))
-        probes = spread(asking).selectExpr(query_key, "explode(concat(bands, array(vec_hash))) AS band")
         with scratch_scope() as keep:
-            probed = materialize(self.postings.read().join(shuffled(probes.select("band").distinct()), "band"))
-            listed = rows.join(shuffled(materialize(probed.select("vec_hash").distinct())), "vec_hash")
-            first_copies = keep(top_k_per_group(listed, ["vec_hash"], [key], k, "_copy"))
-            vectors = first_copies.where("_copy = 1").select("vec_hash", "vec")
-            postings = keep(probed.join(shuffled(vectors.drop("vec")), "vec_hash").distinct())
-        served = materialize(_meeting_enough(probes, postings, query_key, k))
-
-        # One shuffle serves both the removal of repeated pairs and the join with their vectors.
-        candidates = probes.join(shuffled(postings), "band").drop("band").repartition("vec_hash").distinct()
-        asked = asking.select(query_key, F.col("vec").alias("_asked")).join(shuffled(served), query_key)
-        pairs = candidates.join(shuffled(vectors), "vec_hash").join(shuffled(asked), query_key)
-        measured = pairs.select(query_key, "vec_hash", _sparse_distance("vec", "_asked").alias("distance"))
-        nearest = top_k_per_group(measured, [query_key], ["distance", "vec_hash"], k).drop("match_rank")
+            keyed = queries.select(query_key, "vec").toDF("_query", "vec").dropna(subset="_query")
+            asking = spread(materialize(_with_bands(keyed)))
+            probes = asking.selectExpr("_query", "vec", "explode(concat(bands, array(vec_hash))) AS band")
+            probed = self.postings.read().join(shuffled(probes.select("band").distinct()), "band")
+            postings = materialize(probed.distinct())
+            vectors = top_k_per_group(rows, ["vec_hash"], [key], 1, "_copy").select("vec_hash", "vec")
+            measured = _measure_lists(probes, postings.join(shuffled(vectors), "vec_hash"), postings, k)
+            served = keep(_meeting_enough(measured, k).withColumnRenamed("_query", query_key))
+
+        nearest = served.select(query_key, F.inline("_nearest"))
+        first_copies = top_k_per_group(rows.drop("vec"), ["vec_hash"], [key], k, "_copy")
         ranked = top_k_per_group(nearest.join(shuffled(first_copies), "vec_hash"), [query_key], ["distance", key], k)
-        unserved = queries.join(shuffled(served), query_key, "left_anti")
+        unserved = queries.join(shuffled(served.select(query_key)), query_key, "left_anti")
         exact = knn_join(unserved, rows.drop("vec_hash"), query_key, key, k, decode=_from_sparse)
         return ranked.select(exact.columns).union(exact)
 

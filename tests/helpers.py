@@ -103,6 +103,22 @@ def batches_of_at_most(spark: SparkSession, most: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def joins_of_at_most(spark: SparkSession, most: int) -> Iterator[None]:
+    """Fail any join of the block that has more rows."""
+    frame_type = type(spark.range(0))
+    join = frame_type.join
+
+    def checking(df: DataFrame, *arguments) -> DataFrame:
+        joined = join(df, *arguments)
+        count = joined.count()
+        assert count <= most, f"a join has {count} rows"
+        return joined
+
+    with mock.patch.object(frame_type, "join", checking):
+        yield
+
+
 @contextmanager
 def stop_before_publishing(table_name: str) -> Iterator[None]:
     """Expect a job to die after writing a commit's files to the named table, but before they become visible."""

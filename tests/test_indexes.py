@@ -17,9 +17,10 @@ from skyloom.operators.levels import level_centres, split_into_levels
 from skyloom.operators.matrices import unit_rows
 from skyloom.operators.nearest import knn_join
 from skyloom.operators.projection import load_components
-from skyloom.operators.signatures import SignatureIndex, build_signature_index
+from skyloom.operators.signatures import TREES, SignatureIndex, build_signature_index
 from skyloom.operators.vectors import pack_vectors, usable_vectors
 from skyloom.plans.search import indexing, queries, words
+from skyloom.session import setting
 from skyloom.sources.datasets import read_dataset
 from skyloom.sources.folders import Folder
 from skyloom.sources.tables import Table
@@ -29,6 +30,7 @@ from tests.helpers import (
     distances,
     frame,
     hour,
+    joins_of_at_most,
     plan_of,
     rows,
     topic_vectors,
@@ -305,6 +307,19 @@ def test_an_indexed_word_search_sends_no_side_of_a_join_through_the_driver(spark
     assert "BroadcastExchange" not in plan_of(found)
 
 
+@pytest.mark.parametrize("partitions", ["8", "64"], ids=["whole_lists", "split_lists"])
+def test_long_lists_are_searched_in_full_without_a_row_for_each_pair(spark, tmp_path, small_keys_are_hot, partitions):
+    # One dimension wins every draw, so every query meets every vector in every tree.
+    vectors = np.zeros((1250, 384), np.float32)
+    vectors[:, 0], vectors[:, 1:6] = 1e6, np.random.default_rng(0).random((1250, 5))
+    corpus = vector_frame(spark, np.vstack([vectors[:1100], vectors[1090:1100]]))
+    asking = vector_frame(spark, vectors[1095:], "query_id").selectExpr("nullif(query_id, 9) AS query_id", "vec")
+    index = build_signature_index(corpus.where("vector_id < 1100"), tmp_path, "vector_id").append(corpus)
+    with setting(spark, "spark.sql.shuffle.partitions", partitions), joins_of_at_most(spark, 1110 * (TREES + 1)):
+        found = index.search(asking, "query_id")
+    assert_rows(found, rows(knn_join(asking, corpus, "query_id", "vector_id")))
+
+
 def test_recall_and_cost_rise_with_effort(spark, medium_data, asked, stored):
     efforts, query_counts, vector_counts, means, recalls, shares = zip(
         *sorted(rows(queries.vector_index_recall(spark, medium_data)))
