@@ -34,7 +34,8 @@ INCIDENT_GAP_HOURS = 36
 
 def track_sightings(responses: DataFrame, table: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep when each person was first and last listed on each craft, and in how many snapshots."""
-    delivered = drop_redeliveries(responses.select(*POLL_ORDER, "status_code", "body"), "response_id")
+    answered = responses.where(f"status_code < {FIRST_ERROR_STATUS}")
+    delivered = drop_redeliveries(answered.select(*POLL_ORDER, "status_code", "body"), "response_id")
     sightings = (
         snapshots(delivered)
         .selectExpr("inline(people)", "fetched_at")

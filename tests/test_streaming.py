@@ -13,7 +13,18 @@ from skyloom.sources.scratch import scratch_path
 from skyloom.streaming import galaxies, queries, roster, search
 from skyloom.streaming.runner import COMPACT_EVERY, table_updates
 from tests.comparison import run_sql
-from tests.helpers import assert_rows, body, extract, frame, hour, response, rows, stop_before_publishing, vector_frame
+from tests.helpers import (
+    assert_rows,
+    body,
+    extract,
+    frame,
+    hour,
+    response,
+    rows,
+    stop_before_publishing,
+    vector_frame,
+    write_datasets,
+)
 
 
 @pytest.fixture
@@ -140,6 +151,31 @@ def test_sightings_count_each_snapshot_once(deliver, table):
     assert_rows(table.read(), [("Ada", "Kite", hour(1), hour(5), 2), ("Bo", "Kite", hour(5), hour(5), 1)])
 
 
+def test_failed_responses_are_not_shuffled_or_remembered_for_sightings(spark, table, tmp_path):
+    listing = body(("Ada", "Kite"))
+    failed = [response(at, listing, status=status) for at, status in enumerate([400, 503, None], start=10)]
+    data_dir = write_datasets(spark, tmp_path, roster_responses=[response(1, listing, status=399), *failed])
+    stream = roster.track_sightings(stream_dataset(spark, data_dir, "roster_responses"), table, tmp_path / "checkpoint")
+    stream.awaitTermination()
+    states = [state for batch in stream.recentProgress for state in batch.stateOperators]
+    assert [state.numRowsUpdated for state in states if state.operatorName == "dedupe"] == [1]
+    assert_rows(table.read(), [("Ada", "Kite", hour(1), hour(1), 1)])
+
+
+def test_sightings_pass_over_broken_bodies_and_their_copies(deliver, table):
+    # The bodies are made up, and most are broken on purpose.
+    listing = body(("", ""), ("Ada", None), (None, "Kite"))
+    odd = [response(at, text) for at, text in enumerate([listing, None, "", listing[:-1], body()])]
+    odd.append(response(8, listing, status=None))
+    deliver(
+        "roster_responses",
+        lambda stream, checkpoint: roster.track_sightings(stream, table, checkpoint),
+        odd * 2,
+        [*odd, (9, None, None, None, 200, None, listing)],
+    )
+    assert_rows(table.read(), [("", "", hour(0), hour(0), 2)])
+
+
 def test_a_late_response_never_displaces_the_head_count(deliver, table):
     deliver(
         "roster_responses",
