craft_daily_occupancy: shuffle weeks instead of days

Symptom: Counting people and endpoints per craft and day shuffled 112 MB for 22 MB of input.
Evidence: The two distinct counts sent every name and endpoint once for each day (1,397,901 rows, 52 MB), then 1,135,597 partial counts (26 MB) for 366,773 result rows.
Fix: Send each name and endpoint once a week with the weekdays it was seen on, count all seven days in one row, and unfold the days last. The first shuffle is still keyed by name and endpoint, so a crowded craft stays spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 357 -> 309 s, shuffle 1.15 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1378 -> 870 s, shuffle 6.59 -> 1.87 GB, spill 2.07 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 89 -> 39 s, peak JVM execution memory of a task 885 -> 302 MB; with hot keys, at 1 GB of input CPU 320 -> 302 s, shuffle 1.15 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -12,6 +12,7 @@ from skyloom.plans.roster.payloads import POLL_ORDER, set_of_people, snapshots
 from skyloom.sources.scratch import materialize
 
 STAY_KEY = ["endpoint_id", "name", "craft"]
+WEEKDAYS = range(7)
 _ARRIVED = set_of_people("array_except", "people", "before")
 _LEFT = set_of_people("array_except", "before", "people")
 
@@ -72,11 +73,30 @@ def stays(responses: DataFrame) -> DataFrame:
 
 
 def daily_occupancy(responses: DataFrame) -> DataFrame:
-    """Count the different people on each craft per day, and the endpoints that reported anyone there."""
+    """Count the different people on each craft per day, and the endpoints that reported anyone there.
+
+    A craft lists the same people and endpoints for days on end, so the shuffles carry weeks and not days.
+    They are still keyed by name and endpoint, so a crowded craft is shared among all tasks.
+    """
     listed = snapshots(responses).selectExpr("date(fetched_at) AS fetch_date", "endpoint_id", "inline(people)")
-    return listed.groupBy("fetch_date", "craft").agg(
-        F.countDistinct("name").alias("people"), F.countDistinct("endpoint_id").alias("endpoints")
+    # A null date counts on the first day of a null week.
+    seen = listed.selectExpr(
+        "trunc(fetch_date, 'week') AS week",
+        "zeroifnull(weekday(fetch_date)) AS day",
+        "craft",
+        "stack(2, name, NULL, NULL, endpoint_id) AS (name, endpoint_id)",
+    )
+    weekly = seen.groupBy("week", "craft", "name", "endpoint_id").agg(F.expr("bit_or(shiftleft(1, day)) AS days"))
+    counts = weekly.groupBy("week", "craft").agg(
+        *(
+            F.expr(f"count({column}) FILTER (WHERE getbit(days, {day}) = 1) AS {column}_{day}")
+            for column in ("name", "endpoint_id")
+            for day in WEEKDAYS
+        )
     )
+    by_day = ", ".join(f"{day}, name_{day}, endpoint_id_{day}" for day in WEEKDAYS)
+    daily = counts.selectExpr("week", "craft", f"stack({len(WEEKDAYS)}, {by_day}) AS (day, people, endpoints)")
+    return daily.where("people > 0").selectExpr("date_add(week, day) AS fetch_date", "craft", "people", "endpoints")
 
 
 def crew_networks(responses: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyloom.session import setting
 from skyloom.sources.datasets import SCHEMAS
 from skyloom.sources.folders import Folder
 
@@ -48,6 +49,18 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Run a plan that has no branches, and return the rows that each of its shuffles wrote, the last first."""
+    with setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        df.collect()
+    node, written = df._jdf.queryExecution().executedPlan(), []
+    while not node.children().isEmpty():
+        if node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        node = node.children().head()
+    return written
+
+
 def hour(number: float) -> datetime:
     return datetime(2024, 7, 1) + timedelta(hours=number)
 

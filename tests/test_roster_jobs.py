@@ -16,7 +16,7 @@ from skyloom.sources.http import Client, http_get, http_json_source
 from skyloom.sources.tables import Table
 from skyloom.streaming.roster import follow_roster
 from tests.comparison import assert_matches_sql
-from tests.helpers import assert_rows, body, frame, hour, response, rows, stop_before_publishing
+from tests.helpers import assert_rows, body, frame, hour, response, rows, shuffled_rows, stop_before_publishing
 
 
 def responses(spark, *data):
@@ -182,6 +182,35 @@ def test_very_long_lists_are_compared_whole(spark):
     assert_rows(changes, [("ab", "c", "left"), ("", "", "left"), ("a", "bc", "arrived")], "name", "craft", "change")
 
 
+def test_occupancy_shuffles_a_crew_once_a_week_and_task(spark):
+    crew = body(*((f"Person {number}", "Kite") for number in range(20)))
+    polls = responses(spark, *(response(number, crew, at=number) for number in range(7 * 24)))
+    occupancy = history.daily_occupancy(polls)
+    totals, members, _ = shuffled_rows(occupancy)
+    assert members <= (20 + 1) * spark.sparkContext.defaultParallelism
+    assert totals <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_rows(occupancy, [(hour(24 * day).date(), "Kite", 20, 1) for day in range(7)])
+
+
+def test_occupancy_keeps_days_apart_and_counts_odd_rows(spark):
+    ada, both = body(("Ada", "Kite")), body(("Ada", "Kite"), ("Ada", "Kite"), ("Ada", ""), ("", "Kite"))
+    # A Sunday and its Monday, the two sides of a new year, and a day before 1970.
+    days = [6, 7, 183, 184, -20_000]
+    polls = [response(day, ada, at=24 * day + 23.999) for day in days]
+    polls += [
+        response(1, both, endpoint=2, at=24 * 7),
+        response(2, ada, endpoint=None, at=24 * 9),
+        response(3, body((None, "Kite"), ("Bo", None)), at=24 * 10),
+        response(4, None, at=24 * 11),
+        (5, 1, None, None, 200, None, both),
+    ]
+    expected = [(hour(24 * day).date(), "Kite", *((2, 2) if day == 7 else (1, 1))) for day in days]
+    expected += [(hour(24 * 7).date(), "", 1, 1), (hour(24 * 9).date(), "Kite", 1, 0)]
+    expected += [(None, "Kite", 2, 1), (None, "", 1, 1)]
+    assert_rows(history.daily_occupancy(responses(spark, *polls, *polls)), expected)
+    assert_rows(history.daily_occupancy(responses(spark)), [])
+
+
 @pytest.fixture(scope="module")
 def busy_endpoint(spark, tmp_path_factory) -> str:
     """A folder in which one endpoint has most responses, with tied times, outages and a changing crew."""
