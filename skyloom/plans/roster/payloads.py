craft_daily_occupancy: parse responses where they are read

Symptom: All raw bodies were shuffled before parsing, 34 MB of the query's 79 MB.
Evidence: The input's 8 even files already gave all 6 cores work. The round-robin shuffle also scattered each person's days over all tasks, so 967,465 weekly rows left them.
Fix: with_payloads leaves a scan of even files alone, as it did a large input; a single or lopsided file is still spread. The other roster jobs share this step; their cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 357 -> 309 s, shuffle 1.15 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1378 -> 870 s, shuffle 6.59 -> 1.87 GB, spill 2.07 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 89 -> 39 s, peak JVM execution memory of a task 885 -> 302 MB; with hot keys, at 1 GB of input CPU 320 -> 302 s, shuffle 1.15 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -61,7 +61,8 @@ def with_payloads(responses: DataFrame, schema: StructType = PAYLOAD_SCHEMA) ->
     """
     allow_repeated_keys(responses.sparkSession)
     answer = F.expr(f"if(status_code < {FIRST_ERROR_STATUS}, body, NULL)")
-    parsed = spread(responses).select("*", fields_once(parse_json_payload(answer, schema, PAYLOAD_SCHEMA.names)))
+    payload = fields_once(parse_json_payload(answer, schema, PAYLOAD_SCHEMA.names))
+    parsed = spread(responses, keep_even_files=True).select("*", payload)
     outcome = f"""
         CASE WHEN status_code IS NULL THEN 'no_reply'
              WHEN status_code >= {FIRST_ERROR_STATUS} THEN 'http_error'

@@ -5,8 +5,9 @@ from unittest import mock
 import pytest
 
 from skyloom.operators.distribution import spread
+from skyloom.plans.roster import queries as roster
 from skyloom.plans.search import queries as search
-from tests.helpers import assert_rows, frame, hour, plan_of
+from tests.helpers import assert_rows, body, frame, hour, plan_of, response
 
 
 def write_a_file_a_row(spark, folder, dataset, data) -> str:
@@ -49,3 +50,14 @@ def test_vectors_in_even_files_are_exported_whole_without_a_shuffle(spark, tmp_p
     with mock.patch.object(search, "write_entries", wraps=search.write_entries) as write_entries:
         assert_rows(search.vector_entry_exchange(spark, data_dir), kept)
     assert "Exchange" not in plan_of(write_entries.call_args.args[0])
+
+
+def test_responses_in_even_files_are_parsed_where_they_are_read(spark, tmp_path, cores):
+    # The bodies are made up, and some are broken on purpose.
+    listing = body(("Ada", "Kite"))
+    polls = [response(number, listing, endpoint=number, at=0) for number in range(cores)]
+    odd = [response(-1, None), response(-2, listing[:-1]), response(-3, listing, status=None)]
+    data_dir = write_a_file_a_row(spark, tmp_path, "roster_responses", polls * 2 + odd)
+    occupancy = roster.craft_daily_occupancy(spark, data_dir)
+    assert not is_spread(occupancy)
+    assert_rows(occupancy, [(hour(0).date(), "Kite", 1, cores)])
